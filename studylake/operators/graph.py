@@ -1,0 +1,80 @@
+"""Graph algorithms as joins and aggregates, with lineage cut by reliable checkpoints."""
+
+import itertools
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from studylake.operators.keys import look_up
+from studylake.storage.scratch import checkpoint
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Add ``component`` to ``nodes``: an id that exactly the nodes connected by edges share.
+
+    ``nodes`` has a column ``node`` and the undirected ``edges`` have two columns of node ids.
+    Each pass merges every node into its neighbour, or itself, of lowest hash and drops the edges
+    that become loops. The graph shrinks by a constant share per pass even along a long chain
+    (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    """
+    edges = checkpoint(_simple(edges.toDF("a", "b")))
+    merges = []
+    for salt in itertools.count():
+        if edges.isEmpty():
+            break
+        merges.append(checkpoint(_merge_targets(edges, salt)))
+        renamed = edges.join(merges[-1].toDF("a", "new_a"), "a")
+        renamed = renamed.join(merges[-1].toDF("b", "new_b"), "b")
+        edges = checkpoint(_simple(renamed.select("new_a", "new_b").toDF("a", "b")))
+
+    # Later passes are smaller, so following the merges from the last one joins the least data.
+    labelled = nodes.withColumn("component", F.col("node"))
+    resolved = None
+    for step in [*reversed(merges), labelled]:
+        resolved = step if resolved is None else _follow(step, resolved)
+    return resolved
+
+
+def page_rank(
+    nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
+    """``node`` and its PageRank ``score`` over edges ``source``, ``target`` and ``weight``.
+
+    A node without outgoing edges hands its score evenly to all. Since scores sum to one, all that
+    does not travel along an edge is one number, the ``baseline`` that every node gets.
+    """
+    node_count = nodes.count()
+    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
+    share = (damping * F.col("weight") / F.col("total")).alias("share")
+    routes = checkpoint(look_up(edges, outgoing, "source").select("source", "target", share))
+    received = routes.select(F.col("target").alias("source"), F.lit(0.0).alias("received")).limit(0)
+    baseline = 1 / max(node_count, 1)
+    for _ in range(iterations):
+        sent = F.col("share") * (F.zeroifnull("received") + baseline)
+        arrivals = routes.join(received, "source", "left").groupBy("target").agg(F.sum(sent))
+        received = checkpoint(arrivals.toDF("source", "received"))
+        travelled = received.agg(F.zeroifnull(F.sum("received"))).first()[0]
+        baseline = (1 - travelled) / max(node_count, 1)
+    return nodes.join(received.toDF("node", "received"), "node", "left").select(
+        "node", (F.zeroifnull("received") + baseline).alias("score")
+    )
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
+    return edges.where("a != b").select(*ends).distinct()
+
+
+def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(salt))
+
+    lower_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
+    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("choice"))
+    return choices.groupBy("node").agg(F.min_by("choice", rank("choice")).alias("component"))
+
+
+def _follow(labels: DataFrame, later_merges: DataFrame) -> DataFrame:
+    followed = labels.join(later_merges.toDF("component", "merged_into"), "component", "left")
+    final = F.coalesce("merged_into", "component")
+    return followed.withColumn("component", final).select(*labels.columns)
