@@ -17,7 +17,7 @@ from studylake.storage.store import Tables
 
 def portfolios(tables: Tables) -> DataFrame:
     """Each lead sponsor's studies, how they ended, its reach, and its rank within its class."""
-    leads = tables["study_sponsors"].where(F.col("role") == "LEAD")
+    leads = tables["study_sponsors"].where(F.col("role") == "LEAD").distinct()
     led = leads.join(tables["studies"], "nct_id")
     totals = led.groupBy("sponsor_id").agg(
         F.count("*").alias("studies"),
@@ -74,7 +74,7 @@ def networks(tables: Tables) -> DataFrame:
 
 def influence(tables: Tables, iterations: int = 20) -> DataFrame:
     """Each sponsor's PageRank ``score``, where collaborators vote for the leads that they join."""
-    links = _known_links(tables)
+    links = _known_links(tables).distinct()
 
     def in_role(role: str, name: str) -> DataFrame:
         return links.where(F.col("role") == role).select("nct_id", F.col("sponsor_id").alias(name))

@@ -109,7 +109,7 @@ def ingest_sql(
         raise ValueError("a database source needs both a connection URL and a query")
     with _open_runs(staging, _single_run(staging, SQL_SOURCE, "sql")) as opened:
         rows = read_query(staging.spark, url, query, parallel, options)
-        ordered = rows if parallel is None else rows.sortWithinPartitions(parallel.column)
+        ordered = rows if parallel is None else rows.sortWithinPartitions(parallel.column_name)
         return _stage_rows(staging, opened, ordered)
 
 

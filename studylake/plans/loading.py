@@ -159,14 +159,14 @@ def link_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the links between studies and conditions; return them by name."""
     tables = _load(spark, folder, "conditions", "study_conditions")
     links = tables["study_conditions"].join(tables["conditions"], "condition_id")
-    return links.select("nct_id", "name")
+    return links.select("nct_id", "name").distinct()
 
 
 def link_sponsors(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the links between studies and sponsors; return them by name and role."""
     tables = _load(spark, folder, "sponsors", "study_sponsors")
     links = tables["study_sponsors"].join(tables["sponsors"], "sponsor_id")
-    return links.select("nct_id", "name", "role")
+    return links.select("nct_id", "name", "role").distinct()
 
 
 def link_locations(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,13 +60,12 @@ def cells_of(record: Column) -> Column:
 
 def kept_columns(header: Column) -> Column:
     """A map from normalized name to cell index. Of headers that collide, the last is kept."""
-    names = F.transform(header, normalize_header)
-    distinct = F.array_distinct(names)
+    backwards = F.reverse(F.transform(header, normalize_header))
+    names = F.reverse(F.array_distinct(backwards))
     last_index = F.transform(
-        distinct,
-        lambda name: (F.array_size(names) - F.array_position(F.reverse(names), name)).cast("int"),
+        names, lambda name: (F.array_size(header) - F.array_position(backwards, name)).cast("int")
     )
-    return F.map_from_arrays(distinct, last_index)
+    return F.map_from_arrays(names, last_index)
 
 
 def named_cells(cells: Column, columns: Column) -> Column:

@@ -13,11 +13,19 @@ _FETCH_SIZE = 1000
 
 
 class ParallelRead(NamedTuple):
-    """Fetch a query over several connections, split by ranges of a numeric or time column."""
+    """Fetch a query over several connections, split by ranges of a numeric or time column.
+
+    ``column`` is written as the database expects it, in quotes if need be.
+    """
 
     column: str
     connections: int = 8
 
+    @property
+    def column_name(self) -> str:
+        """The column as Spark knows it."""
+        return self.column.strip('"`[]')
+
 
 def read_query(
     spark: SparkSession,
@@ -42,7 +50,7 @@ def read_query(
         return read(result)
     return read(
         result,
-        partitionColumn=column,
+        partitionColumn=parallel.column_name,
         lowerBound=low,
         upperBound=high,
         numPartitions=parallel.connections,
