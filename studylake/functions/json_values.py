@@ -1,36 +1,87 @@
-"""Typed views of JSON values held as variants. A value of the wrong shape reads as missing."""
+"""JSON read by a declared schema, where a value of the wrong shape counts as missing.
+
+``from_json`` alone falls short of that in two ways: one misshapen entry costs it the whole list,
+and it reads a list or object in place of text as its JSON text. Variants have neither flaw but are
+slow to turn into text. So single values are read as variants, while whole documents go through
+``from_json`` and only the few that show signs of trouble are repaired.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def as_text(value: Column) -> Column:
-    """A JSON string as it is and a number or boolean as its text; null for anything else."""
-    is_scalar = F.isnull(as_list(value)) & F.isnull(value.try_cast("map<string,variant>"))
-    return F.when(is_scalar, value.cast("string"))
+_OPENING_QUOTE = r'(?<!\\)"'
+# Any spaces and then "[" or "{", each written plainly or as an escape.
+_SPACES_AND_BRACKET = r"(?: |\\u0{2}20)*+(?:[\[{]|\\u0{2}[57][bB])"
+_BRACKETED_VALUE = _OPENING_QUOTE + r'[\[{](?:[^"\\]++|\\.)*+"(?!:)'
 
 
-def as_count(value: Column) -> Column:
-    """A non-negative JSON integer; null for anything else, including digits in a string."""
-    number = F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
-    return F.when(number >= 0, number)
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, computing the value only once however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), 0)
+
+
+def text_leaves(path: str, kind: T.DataType) -> list[Column]:
+    """Arrays that together hold the text in a parsed object, list or list of objects."""
+    if isinstance(kind, T.StringType):
+        return [F.array(path)]
+    if isinstance(kind, T.StructType):
+        return [leaf for f in kind for leaf in text_leaves(f"{path}.{f.name}", f.dataType)]
+    if kind == T.ArrayType(T.StringType()):
+        return [F.col(path)]
+    if isinstance(kind, T.ArrayType):
+        return [F.col(f"{path}.{f.name}") for f in kind.elementType if f.dataType == T.StringType()]
+    return []
+
+
+def any_bracketed(leaves: list[Column]) -> Column:
+    """Whether any of the :func:`text_leaves` could be the JSON text of a list or an object."""
+
+    def is_bracketed(text: Column) -> Column:
+        return text.startswith("[") | text.startswith("{")
+
+    return F.exists(F.array(*leaves), lambda texts: F.exists(texts, is_bracketed))
+
+
+def without_misshapen_values(text: Column, schema: T.StructType) -> Column:
+    """JSON text reduced to the values that fit a schema; null if it is unreadable.
+
+    A cast from variant drops each misshapen entry alone, but also prints containers as text. To
+    tell those from strings that begin with a bracket, such strings get a leading space meanwhile.
+    """
+    marked = F.regexp_replace(text, f"{_OPENING_QUOTE}(?={_SPACES_AND_BRACKET})", '" ')
+    fitted = F.to_json(F.try_parse_json(marked).try_cast(schema))
+    scalars_only = F.regexp_replace(fitted, _BRACKETED_VALUE, "null")
+    return F.regexp_replace(scalars_only, f"{_OPENING_QUOTE} (?={_SPACES_AND_BRACKET})", '"')
+
+
+def entries(values: Column) -> Column:
+    """The non-null elements of a list; empty if the list is missing."""
+    return F.coalesce(F.array_compact(values), F.array())
 
 
 def as_list(value: Column) -> Column:
-    """The elements of a JSON array; null for anything else."""
+    """The elements of a variant that is a JSON array; null for anything else."""
     return value.try_cast("array<variant>")
 
 
-def as_object(value: Column, *keys: str) -> Column:
-    """A struct of the given keys of a JSON object; null for anything else."""
-    return value.try_cast(_struct_of(keys))
+def as_text(value: Column) -> Column:
+    """A variant that is a string, number or boolean as text; null for anything else."""
+    is_scalar = F.isnull(as_list(value)) & F.isnull(value.try_cast("map<string,variant>"))
+    return F.when(is_scalar, value.cast("string"))
 
 
-def as_objects(value: Column, *keys: str) -> Column:
-    """The objects in a JSON array, as in :func:`as_object`; empty if it is no array."""
-    entries = value.try_cast(f"array<{_struct_of(keys)}>")
-    return F.coalesce(F.array_compact(entries), F.array())
+def as_count(value: Column) -> Column:
+    """A variant that is a non-negative JSON integer; null for all else, even digits in a string."""
+    number = F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+    return F.when(number >= 0, number)
 
 
-def _struct_of(keys: tuple[str, ...]) -> str:
-    return f"struct<{','.join(f'`{key}`:variant' for key in keys)}>"
+def is_true(value: Column) -> Column:
+    """Whether a variant is the JSON value ``true``; never null."""
+    is_boolean_true = value.try_cast("boolean") & (F.schema_of_variant(value) == "BOOLEAN")
+    return F.coalesce(is_boolean_true, F.lit(False))

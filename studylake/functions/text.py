@@ -37,9 +37,14 @@ def empty_to_null(text: Column) -> Column:
     return F.nullif(text, F.lit(""))
 
 
+def first_match(text: Column, pattern: str, group: int = 0) -> Column:
+    """A group of the first match, or null. Unlike ``regexp_substr`` it matches only once."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+
+
 def clean_text(text: Column) -> Column:
     """Trim the text; null if nothing is left."""
-    return empty_to_null(trim(text))
+    return first_match(text, f"(?s)[^{SPACES}](?:.*[^{SPACES}])?")
 
 
 def has_text(text: Column) -> Column:
@@ -49,7 +54,7 @@ def has_text(text: Column) -> Column:
 
 def whole_match(text: Column, pattern: str) -> Column:
     """The trimmed text if all of it matches ``pattern``, else null."""
-    return empty_to_null(F.regexp_extract(text, rf"^{SPACE}*+({pattern}){SPACE}*+\z", 1))
+    return first_match(text, rf"^{SPACE}*+({pattern}){SPACE}*+\z", 1)
 
 
 def title_case(text: Column) -> Column:
@@ -68,6 +73,12 @@ def split_packed(cell: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(cell, F.lit("")), F.lit(item), 0)
 
 
+def split_at_commas(text: Column) -> Column:
+    """The trimmed pieces between commas, empty ones included."""
+    piece = f"{SPACE}*+((?:[^,]*[^,{SPACES}])?){SPACE}*+,"
+    return F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(piece), 1)
+
+
 def fold_case_and_spacing(text: Column) -> Column:
     """Trim, lower-case and shrink each run of white space to one space."""
     return F.regexp_replace(F.lower(trim(text)), f"{SPACE}+", " ")

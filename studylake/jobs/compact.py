@@ -23,7 +23,7 @@ def without_copies(staged: DataFrame) -> DataFrame:
 
 def compact(staging: Staging, target: Staging) -> None:
     """Fill a new staging area with the ledger, the file logs and one copy of each payload."""
-    if target.version() > 0:
+    if not target.is_new():
         raise ValueError(f"{target.root} is already in use")
     tables = dict(staging.snapshot())
     tables["raw_studies"] = without_copies(tables["raw_studies"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from studylake.concurrency import run_together
 from studylake.operators.keys import ids_after, look_up
-from studylake.operators.ordering import in_slices, with_totals_before
+from studylake.operators.ordering import Total, with_totals_before
 from studylake.operators.payloads import with_lookup_id
 from studylake.sources import api_pages, csv_exports, deliveries
 from studylake.sources.database import ParallelRead, read_query, row_payloads
@@ -157,10 +157,10 @@ class _OpenRuns:
 
 @contextmanager
 def _open_runs(staging: Staging, planned: DataFrame) -> Iterator[_OpenRuns]:
-    """Store runs as running, numbered in row order, and close them as failed on any error."""
+    """Store the planned runs as running, and close them as failed on any error."""
     last_run_id, last_record_id = staging.last_ids()
     start = {
-        "run_id": ids_after(F.lit(last_run_id).cast("bigint")),
+        "run_id": F.col("runs_before") + (last_run_id + 1),
         "started_at": _now(),
         "status": F.lit("running"),
         "last_record_id": F.lit(last_record_id),
@@ -191,8 +191,9 @@ def _closed(runs: DataFrame, staged: Column, error: Column) -> DataFrame:
 
 
 def _single_run(staging: Staging, source_name: str, source_type: str) -> DataFrame:
-    return staging.spark.range(1, numPartitions=1).select(
-        F.lit(source_name).alias("source_name"), F.lit(source_type).alias("source_type")
+    one_row = staging.spark.range(1, numPartitions=1).toDF("runs_before")
+    return one_row.withColumns(
+        {"source_name": F.lit(source_name), "source_type": F.lit(source_type)}
     )
 
 
@@ -200,7 +201,8 @@ def _runs_for(files: DataFrame, api_source: str) -> DataFrame:
     csv_source = F.when(F.col("source_type") == "csv", F.concat(F.lit("csv:"), F.min("file_path")))
     source_name = csv_source.otherwise(api_source).alias("source_name")
     first_file_id = F.min("file_id").alias("first_file_id")
-    return files.groupBy(*_RUN).agg(source_name, first_file_id).orderBy(*_RUN)
+    runs = files.groupBy(*_RUN).agg(source_name, first_file_id)
+    return with_totals_before(runs, _RUN, runs_before=Total(F.lit(1)))
 
 
 def _ingest_path(
@@ -295,9 +297,12 @@ def _tally(parsed: DataFrame, opened: _OpenRuns, max_records: int | None) -> Dat
     runs = opened.runs.select(*_RUN, "run_id", "source_name").join(errors, _RUN, "left")
     files = look_up(parsed.drop("body", "selected"), runs, _RUN)
     wanted = F.when(F.isnull("run_error"), F.col("n_selected")).otherwise(0)
-    placed = in_slices(files, "run_id", "file_id")
-    placed = with_totals_before(placed, ["run_id"], ["file_id"], found_before=F.col("n_found"))
-    placed = with_totals_before(placed, [], ["run_id", "file_id"], wanted_before=wanted)
+    placed = with_totals_before(
+        files,
+        ["run_id", "file_id"],
+        found_before=Total(F.col("n_found"), per=("run_id",)),
+        wanted_before=Total(wanted),
+    )
     if max_records is not None:
         wanted = F.least(wanted, F.greatest(max_records - F.col("wanted_before"), F.lit(0)))
     return placed.withColumns(

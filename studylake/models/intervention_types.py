@@ -23,7 +23,7 @@ def inferred_types(interventions: DataFrame) -> Predictions:
         .when(F.right("nct_id", F.lit(1)).isin("0", "1"), "test")
         .otherwise("train")
     )
-    examples = with_features(interventions.withColumn("subset", subset), _tokens())
+    examples = with_features(interventions.withColumn("subset", subset), _tokens(), _FEATURE_COUNT)
     train = examples.where("subset = 'train'")
     indexer = StringIndexer(
         inputCol="intervention_type", outputCol="label", stringOrderType="alphabetAsc"

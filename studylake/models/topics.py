@@ -3,7 +3,8 @@
 from functools import reduce
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, Normalizer
+from pyspark.ml.feature import IDF, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ _EMPTY_WORDS = (
     "for from long participants patients prevent randomized safety study term the treated "
     "treatment trial untreated usual versus with without"
 ).split()
+_ITERATIONS = 12
 _SEED = 1
 
 
@@ -57,12 +59,23 @@ def _term_mentions(tables: Tables) -> DataFrame:
 def _cluster(mentions: DataFrame, topics: int) -> DataFrame:
     weighted = F.collect_set(F.array_repeat(bucket("term"), F.col("fields")))
     bags = mentions.groupBy("nct_id").agg(F.flatten(weighted).alias("bag"))
-    counts = checkpoint(with_features(bags, F.col("bag")).select("nct_id", "features"))
-    if counts.isEmpty():
+    counts = checkpoint(with_features(bags, F.col("bag")))
+    different_bags = counts.select(F.xxhash64(F.sort_array(F.array_distinct("bag")))).distinct()
+    if different_bags.limit(2).count() < 2:
         return counts.select("nct_id", F.lit(0).alias("topic_id"))
-    rarity = IDF(inputCol="features", outputCol="weights", minDocFreq=2).fit(counts)
-    vectors = Normalizer(inputCol="weights", outputCol="direction").transform(rarity.transform(counts))
-    k_means = KMeans(featuresCol="direction", predictionCol="topic_id", k=topics, seed=_SEED)
+
+    # Adding one keeps a term that every study uses from leaving a study without a direction.
+    rarity = Vectors.dense(IDF(inputCol="features").fit(counts).idf.toArray() + 1)
+    weigh = ElementwiseProduct(scalingVec=rarity, inputCol="features", outputCol="weights")
+    vectors = weigh.transform(counts)
+    k_means = KMeans(
+        featuresCol="weights",
+        predictionCol="topic_id",
+        k=topics,
+        distanceMeasure="cosine",
+        maxIter=_ITERATIONS,
+        seed=_SEED,
+    )
     return k_means.fit(vectors).transform(vectors).select("nct_id", "topic_id")
 
 

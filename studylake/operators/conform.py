@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from studylake.functions import codes
 from studylake.functions.dates import completion_unless_early, parse_date
-from studylake.functions.json_values import as_list, as_text
+from studylake.functions.json_values import as_list, as_text, is_true
 from studylake.functions.quantities import age_mentions, parse_age_years, parse_enrollment
 from studylake.functions.text import clean_text
 from studylake.operators import issues, lists
@@ -37,8 +37,10 @@ def _cleaned(field: str, clean: Callable[[Column], Column]) -> _Value:
 
 
 def _phase() -> Column:
-    listed = F.transform(as_list(raw("phase_list")), as_text)
-    return codes.clean_phases(F.coalesce(listed, codes.phase_tokens(raw("phase"))))
+    """Nested records give their phases as a list or, like flat ones, as text."""
+    listed = F.transform(as_list(raw("phase_value")), as_text)
+    text = F.coalesce(raw("phase"), as_text(raw("phase_value")))
+    return codes.clean_phases(F.coalesce(listed, codes.phase_tokens(text)))
 
 
 def _age_limit(field: str, mention: int) -> _Value:
@@ -59,7 +61,7 @@ _VALUES = {
     "official_title": _cleaned("official_title", clean_text),
     "study_type": _cleaned("study_type", codes.clean_enum),
     "overall_status": _cleaned("overall_status", codes.clean_enum),
-    "phase": _Value(("phase", "phase_list"), _phase),
+    "phase": _Value(("phase", "phase_value"), _phase),
     "enrollment": _cleaned("enrollment", parse_enrollment),
     "enrollment_type": _cleaned("enrollment_type", codes.clean_enrollment_type),
     "start_date": _cleaned("start_date", parse_date),
@@ -67,7 +69,7 @@ _VALUES = {
     "completion_date": _cleaned("completion_date", parse_date),
     "posted_date": _cleaned("posted_date", parse_date),
     "why_stopped": _cleaned("why_stopped", clean_text),
-    "has_results": _cleaned("has_results", lambda flag: F.coalesce(flag, F.lit(False))),
+    "has_results": _cleaned("has_results", is_true),
     "sex": _cleaned("sex", codes.clean_sex),
     "min_age_years": _age_limit("minimum_age", 0),
     "max_age_years": _age_limit("maximum_age", 1),

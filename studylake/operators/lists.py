@@ -8,15 +8,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from studylake.functions.codes import OUTCOME_TYPES, clean_enum
-from studylake.functions.json_values import as_count, as_list, as_object, as_objects, as_text
-from studylake.functions.text import clean_text, split_packed, title_case, trim
+from studylake.functions.json_values import as_count, entries
+from studylake.functions.text import clean_text, split_at_commas, split_packed, title_case
 from studylake.operators.payloads import raw
 
 
 def conditions() -> Column:
     """Condition names in title case, without repeats."""
-    nested = F.coalesce(F.transform(as_list(raw("condition_list")), _clean_json_text), F.array())
-    names = F.concat(F.array_compact(nested), split_packed(raw("conditions")))
+    nested = entries(F.transform(raw("condition_list"), clean_text))
+    names = F.concat(nested, split_packed(raw("conditions")))
     return F.array_distinct(F.transform(names, title_case))
 
 
@@ -27,14 +27,10 @@ def sponsors() -> Column:
         role = F.when(position == 0, "LEAD").otherwise("COLLABORATOR")
         return _struct(name=name, agency_class=agency_class, role=role)
 
-    entries = F.concat(
-        F.array(as_object(raw("lead_sponsor"), "name", "class")),
-        as_objects(raw("collaborators"), "name", "class"),
-    )
     nested = F.transform(
-        entries,
+        F.concat(F.array(raw("lead_sponsor")), entries(raw("collaborators"))),
         lambda entry, position: sponsor(
-            _clean_json_text(entry["name"]), clean_enum(as_text(entry["class"])), position
+            clean_text(entry["name"]), clean_enum(entry["class"]), position
         ),
     )
     flat = F.transform(
@@ -46,11 +42,11 @@ def sponsors() -> Column:
 def interventions() -> Column:
     """``intervention_type``, ``name`` and ``description``. Flat items read ``Type: Name``."""
     nested = F.transform(
-        as_objects(raw("intervention_list"), "type", "name", "description"),
+        entries(raw("intervention_list")),
         lambda entry: _struct(
-            intervention_type=clean_enum(as_text(entry["type"])),
-            name=_clean_json_text(entry["name"]),
-            description=_clean_json_text(entry["description"]),
+            intervention_type=clean_enum(entry["type"]),
+            name=clean_text(entry["name"]),
+            description=clean_text(entry["description"]),
         ),
     )
     flat = F.transform(
@@ -83,17 +79,15 @@ def locations() -> Column:
         )
 
     nested = F.transform(
-        as_objects(raw("location_list"), "facility", "city", "state", "country"),
+        entries(raw("location_list")),
         lambda entry: _struct(
-            facility=_clean_json_text(entry["facility"]),
-            city=_clean_json_text(entry["city"]),
-            state=_clean_json_text(entry["state"]),
-            country=title_case(_clean_json_text(entry["country"])),
+            facility=clean_text(entry["facility"]),
+            city=clean_text(entry["city"]),
+            state=clean_text(entry["state"]),
+            country=title_case(clean_text(entry["country"])),
         ),
     )
-    items = F.transform(
-        split_packed(raw("locations")), lambda item: F.transform(F.split(item, ","), trim)
-    )
+    items = F.transform(split_packed(raw("locations")), split_at_commas)
     return F.concat(nested, F.transform(items, from_pieces))
 
 
@@ -102,11 +96,11 @@ def outcomes() -> Column:
 
     def of_type(outcome_type: str) -> Column:
         return F.transform(
-            as_objects(raw(f"{outcome_type.lower()}_outcomes"), "measure", "timeFrame"),
+            entries(raw(f"{outcome_type.lower()}_outcomes")),
             lambda entry: _struct(
                 outcome_type=F.lit(outcome_type),
-                measure=_clean_json_text(entry["measure"]),
-                time_frame=_clean_json_text(entry["timeFrame"]),
+                measure=clean_text(entry["measure"]),
+                time_frame=clean_text(entry["timeFrame"]),
             ),
         )
 
@@ -123,12 +117,12 @@ def adverse_events() -> Column:
 
     def events(field: str, is_serious: bool) -> Column:
         return F.transform(
-            as_objects(raw(field), "term", "organSystem", "stats"),
+            entries(raw(field)),
             lambda entry: _struct(
-                event_term=_clean_json_text(entry["term"]),
+                event_term=clean_text(entry["term"]),
                 is_serious=F.lit(is_serious),
-                organ_system=_clean_json_text(entry["organSystem"]),
-                arms=F.transform(as_objects(entry["stats"], "numAffected", "numAtRisk"), arm),
+                organ_system=clean_text(entry["organSystem"]),
+                arms=F.transform(entries(entry["stats"]), arm),
             ),
         )
 
@@ -136,12 +130,8 @@ def adverse_events() -> Column:
     return _having("event_term", both)
 
 
-def _clean_json_text(value: Column) -> Column:
-    return clean_text(as_text(value))
-
-
-def _having(field: str, entries: Column) -> Column:
-    return F.filter(entries, lambda entry: F.isnotnull(entry[field]))
+def _having(field: str, listed: Column) -> Column:
+    return F.filter(listed, lambda entry: F.isnotnull(entry[field]))
 
 
 def _no_text() -> Column:

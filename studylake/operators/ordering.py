@@ -6,6 +6,7 @@ carried across the cuts.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,35 +25,39 @@ def in_slices(rows: DataFrame, *order: str) -> DataFrame:
     return checkpoint(rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()))
 
 
-def with_totals_before(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[str], **amounts: Column
-) -> DataFrame:
-    """Add, for each named amount, its sum over the group's earlier rows; 0 for the first.
+class Total(NamedTuple):
+    """An amount to sum up, starting anew with each value of the ``per`` columns."""
 
-    ``sliced`` comes from :func:`in_slices` by ``group`` and then ``order``, which together must
-    identify a row and hold no nulls. With an empty ``group`` the totals run over all rows.
+    amount: Column
+    per: tuple[str, ...] = ()
+
+
+def with_totals_before(rows: DataFrame, order: Sequence[str], **totals: Total) -> DataFrame:
+    """Add each named total over the rows that come earlier; 0 for the first row of its group.
+
+    ``order`` must identify a row, hold no nulls, and begin with each total's ``per`` columns.
     """
-    part = [*group, SLICE]
-    earlier_rows = Window.partitionBy(*part).orderBy(*order).rowsBetween(*EARLIER_ROWS)
-    earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(*EARLIER_ROWS)
-    # Only the first group in a slice can have begun before it, so one row per slice remains.
-    carried = (
-        sliced.groupBy(*part)
-        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-        .select(
-            *part,
-            F.count("*").over(earlier_slices).alias("slices_before"),
-            *(F.sum(name).over(earlier_slices).alias(f"carried_{name}") for name in amounts),
-        )
-        .where(F.col("slices_before") > 0)
-    )
-    within = sliced.withColumns(
-        {name: F.sum(amount).over(earlier_rows) for name, amount in amounts.items()}
-    )
-    return within.join(F.broadcast(carried), part, "left").select(
-        *sliced.columns,
-        *((F.zeroifnull(name) + F.zeroifnull(f"carried_{name}")).alias(name) for name in amounts),
-    )
+    sliced = in_slices(rows, *order)
+    has_cuts = sliced.rdd.getNumPartitions() > 1
+    result = sliced.repartition(SLICE)
+    for name, total in totals.items():
+        part = [*total.per, SLICE]
+        earlier = Window.partitionBy(*part).orderBy(*order).rowsBetween(*EARLIER_ROWS)
+        result = result.withColumn(name, F.zeroifnull(F.sum(total.amount).over(earlier)))
+        if has_cuts:
+            result = result.join(F.broadcast(_carried(sliced, total)), part, "left")
+            result = result.withColumn(name, F.col(name) + F.zeroifnull("carried")).drop("carried")
+    return result.select(*rows.columns, *totals)
+
+
+def _carried(sliced: DataFrame, total: Total) -> DataFrame:
+    """What a group brings into a slice from earlier ones.
+
+    Only the first group in a slice can have begun before it, so this has at most a row per slice.
+    """
+    earlier = Window.partitionBy(*total.per).orderBy(SLICE).rowsBetween(*EARLIER_ROWS)
+    per_slice = sliced.groupBy(*total.per, SLICE).agg(F.sum(total.amount).alias("carried"))
+    return per_slice.withColumn("carried", F.sum("carried").over(earlier)).dropna()
 
 
 def running_sum(amount: Column | str, group: Sequence[str], order: Column | str) -> Column:

@@ -1,19 +1,23 @@
 """Raw fields of staged payloads, in the registry's nested layout or the flat one of exports.
 
-Each payload is parsed once, by a declared schema that holds only the fields asked for. Leaves are
-read as variants, so that a value of the wrong shape counts as missing and spoils no other field.
+Each payload is parsed once, by a declared schema that holds only the fields asked for. Scalars are
+read as text, so that a bad value reaches the issue log and spoils no other field.
 """
 
 from collections.abc import Iterable
 from functools import cache, reduce
+from operator import getitem
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from studylake.functions.json_values import as_text
+from studylake.functions import json_values
+from studylake.functions.json_values import STRICT_JSON
 from studylake.functions.text import empty_to_null, trim
 
+_MISREAD = "misread_document"
 _NESTED_MARKER = "protocolSection"
 _IDENTITY = "protocolSection.identificationModule"
 _STATUS = "protocolSection.statusModule"
@@ -39,7 +43,7 @@ TEXT_FIELDS = {
     "overall_status": TextField(
         f"{_STATUS}.overallStatus", ("status", "overall_status", "recruitment")
     ),
-    "phase": TextField(f"{_DESIGN}.phases", ("phases", "phase")),
+    "phase": TextField(None, ("phases", "phase")),
     "enrollment": TextField(f"{_DESIGN}.enrollmentInfo.count", ("enrollment",)),
     "enrollment_type": TextField(f"{_DESIGN}.enrollmentInfo.type"),
     "start_date": TextField(f"{_STATUS}.startDateStruct.date", ("start_date",)),
@@ -60,40 +64,63 @@ TEXT_FIELDS = {
     "healthy_volunteers": TextField(f"{_ELIGIBILITY}.healthyVolunteers"),
 }
 
-# Parts of nested records that are passed on as JSON values.
-JSON_FIELDS = {
-    "has_results": "hasResults",
-    "phase_list": f"{_DESIGN}.phases",
-    "condition_list": "protocolSection.conditionsModule.conditions",
-    "lead_sponsor": f"{_SPONSORS}.leadSponsor",
-    "collaborators": f"{_SPONSORS}.collaborators",
-    "intervention_list": "protocolSection.armsInterventionsModule.interventions",
-    "location_list": "protocolSection.contactsLocationsModule.locations",
-    "primary_outcomes": f"{_OUTCOMES}.primaryOutcomes",
-    "secondary_outcomes": f"{_OUTCOMES}.secondaryOutcomes",
-    "other_outcomes": f"{_OUTCOMES}.otherOutcomes",
-    "eligibility_module": _ELIGIBILITY,
-    "serious_events": f"{_EVENTS}.seriousEvents",
-    "other_events": f"{_EVENTS}.otherEvents",
+
+class NestedPart(NamedTuple):
+    """A part of nested records that is passed on whole: its path and its declared type."""
+
+    path: str
+    kind: T.DataType
+
+
+_TEXT, _ANY = T.StringType(), T.VariantType()
+
+
+def _object(*text_keys: str, **others: T.DataType) -> T.StructType:
+    members = {**dict.fromkeys(text_keys, _TEXT), **others}
+    return T.StructType([T.StructField(key, kind) for key, kind in members.items()])
+
+
+def _objects(*text_keys: str, **others: T.DataType) -> T.ArrayType:
+    return T.ArrayType(_object(*text_keys, **others))
+
+
+_OUTCOME_LIST = _objects("measure", "timeFrame")
+_EVENT_LIST = _objects("term", "organSystem", stats=_objects(numAffected=_ANY, numAtRisk=_ANY))
+
+NESTED_PARTS = {
+    "has_results": NestedPart("hasResults", _ANY),
+    "phase_value": NestedPart(f"{_DESIGN}.phases", _ANY),
+    "condition_list": NestedPart("protocolSection.conditionsModule.conditions", T.ArrayType(_TEXT)),
+    "lead_sponsor": NestedPart(f"{_SPONSORS}.leadSponsor", _object("name", "class")),
+    "collaborators": NestedPart(f"{_SPONSORS}.collaborators", _objects("name", "class")),
+    "intervention_list": NestedPart(
+        "protocolSection.armsInterventionsModule.interventions",
+        _objects("type", "name", "description"),
+    ),
+    "location_list": NestedPart(
+        "protocolSection.contactsLocationsModule.locations",
+        _objects("facility", "city", "state", "country"),
+    ),
+    "primary_outcomes": NestedPart(f"{_OUTCOMES}.primaryOutcomes", _OUTCOME_LIST),
+    "secondary_outcomes": NestedPart(f"{_OUTCOMES}.secondaryOutcomes", _OUTCOME_LIST),
+    "other_outcomes": NestedPart(f"{_OUTCOMES}.otherOutcomes", _OUTCOME_LIST),
+    # A map, because even keys that nobody reads make the module count as present.
+    "eligibility_module": NestedPart(_ELIGIBILITY, T.MapType(_TEXT, _TEXT)),
+    "serious_events": NestedPart(f"{_EVENTS}.seriousEvents", _EVENT_LIST),
+    "other_events": NestedPart(f"{_EVENTS}.otherEvents", _EVENT_LIST),
 }
 
 # Where the lookup copy of the study ID is taken from, in order of precedence.
 _LOOKUP_ID_PATHS = ("nct_id", "nct_number", "nctid", f"{_IDENTITY}.nctId")
 
-# The eligibility module is a map because even keys that nobody reads make it count as present.
-_TYPED_PATHS = {"hasResults": "boolean", _ELIGIBILITY: "map<string,variant>"}
-
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def with_raw_fields(staged: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add ``is_nested`` and, for each field, its uncleaned value as the column :func:`raw`."""
-    fields = list(dict.fromkeys(fields))
-    paths = [TEXT_FIELDS["nct_id"].path, *(path for field in fields for path in _paths_of(field))]
-    document = F.from_json("payload", _schema_of(paths), STRICT_JSON)
-    # Behind a generator, the parse is not copied into each filter that gets pushed down.
+    """Add ``is_nested`` and, for the ID and each field, its uncleaned value as :func:`raw`."""
+    fields = tuple(dict.fromkeys(("nct_id", *fields)))
+    first_reading, document = _readings(fields)
     return (
-        staged.select("*", F.explode(F.array(document)).alias("document"))
+        staged.select("*", first_reading)
+        .select(*staged.columns, document)
         .select("*", _is_nested())
         .select(*staged.columns, "is_nested", *map(_raw_value, fields))
     )
@@ -111,8 +138,9 @@ def layout() -> Column:
 
 
 def json_at(payload: Column, path: str) -> Column:
-    """The JSON value at one dotted path of a payload."""
-    return _member(F.from_json(payload, _schema_of([path]), STRICT_JSON), path)
+    """The value at one dotted path of a payload, as a variant."""
+    document = F.from_json(payload, _schema_of({path: _ANY}), STRICT_JSON)
+    return reduce(getitem, path.split("."), document)
 
 
 def with_lookup_id(records: DataFrame) -> DataFrame:
@@ -120,8 +148,9 @@ def with_lookup_id(records: DataFrame) -> DataFrame:
 
     It is trimmed but not checked: judging a record is left to the load.
     """
-    document = F.from_json("payload", _schema_of(_LOOKUP_ID_PATHS), STRICT_JSON)
-    return records.withColumn("document", document).select(*records.columns, _lookup_id())
+    schema = _schema_of(dict.fromkeys(_LOOKUP_ID_PATHS, _ANY))
+    parsed = records.withColumn("document", F.from_json("payload", schema, STRICT_JSON))
+    return parsed.select(*records.columns, _lookup_id())
 
 
 def with_top_level_values(staged: DataFrame) -> DataFrame:
@@ -133,51 +162,65 @@ def with_top_level_values(staged: DataFrame) -> DataFrame:
 
 @cache
 def _lookup_id() -> Column:
-    candidates = (empty_to_null(as_text(F.col(f"document.{path}"))) for path in _LOOKUP_ID_PATHS)
-    return trim(F.coalesce(*candidates)).alias("nct_id")
+    texts = (json_values.as_text(F.col(_inside("document", path))) for path in _LOOKUP_ID_PATHS)
+    return trim(F.coalesce(*map(empty_to_null, texts))).alias("nct_id")
+
+
+@cache
+def _readings(fields: tuple[str, ...]) -> tuple[Column, Column]:
+    """The payload as ``parsed`` at first sight, and the ``document`` after any repair."""
+    kinds = {path: kind for field in fields for path, kind in _kinds_of(field).items()}
+    schema = _schema_of(kinds).add(_MISREAD, _TEXT)
+    parsed = F.from_json("payload", schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _MISREAD})
+    leaves = [leaf for field in fields for leaf in _leaves_of(field)]
+    is_doubtful = F.isnotnull(f"parsed.{_MISREAD}") | json_values.any_bracketed(leaves)
+    repaired = F.from_json(json_values.without_misshapen_values(F.col("payload"), schema), schema)
+    document = F.when(is_doubtful, repaired).otherwise(F.col("parsed"))
+    # Behind a generator, the parse is not copied into each filter that gets pushed down.
+    return parsed.alias("parsed"), F.explode(F.array(document)).alias("document")
 
 
-def _member(document: Column, path: str) -> Column:
-    return reduce(lambda value, key: value[key], path.split("."), document)
+@cache
+def _leaves_of(field: str) -> list[Column]:
+    kinds = _kinds_of(field).items()
+    nested = (json_values.text_leaves(_inside("parsed", path), kind) for path, kind in kinds)
+    return [leaf for leaves in nested for leaf in leaves]
 
 
 @cache
 def _is_nested() -> Column:
-    """A null section parses like a missing one, so doubtful payloads have their keys listed."""
-    payload = F.col("payload")
-    may_hold_key = payload.contains(_NESTED_MARKER) | payload.contains("\\u00")
-    has_key = F.array_contains(F.json_object_keys(payload), _NESTED_MARKER)
-    found = F.isnotnull(f"document.{_NESTED_MARKER}") | (may_hold_key & has_key)
+    """A null section parses like a missing one, so payloads without one have their keys listed."""
+    has_key = F.array_contains(F.json_object_keys("payload"), _NESTED_MARKER)
+    found = F.isnotnull(f"document.{_NESTED_MARKER}") | has_key
     return F.coalesce(found, F.lit(False)).alias("is_nested")
 
 
 @cache
 def _raw_value(field: str) -> Column:
-    is_nested = F.col("is_nested")
-    if field in JSON_FIELDS:
-        return F.when(is_nested, F.col(f"document.{JSON_FIELDS[field]}")).alias(f"raw_{field}")
-    path, keys = TEXT_FIELDS[field]
-    value = F.when(is_nested, as_text(F.col(f"document.{path}")) if path else None)
+    path, keys = (NESTED_PARTS[field].path, ()) if field in NESTED_PARTS else TEXT_FIELDS[field]
+    value = F.when(F.col("is_nested"), F.col(_inside("document", path)) if path else None)
     if keys:
-        value = value.otherwise(F.coalesce(*(as_text(F.col(f"document.`{key}`")) for key in keys)))
+        value = value.otherwise(F.coalesce(*(_inside("document", key) for key in keys)))
     return value.alias(f"raw_{field}")
 
 
-def _paths_of(field: str) -> list[str]:
-    if field in JSON_FIELDS:
-        return [JSON_FIELDS[field]]
+def _kinds_of(field: str) -> dict[str, T.DataType]:
+    """The dotted paths that a field reads, each with its type."""
+    if field in NESTED_PARTS:
+        return dict([NESTED_PARTS[field]])
     path, keys = TEXT_FIELDS[field]
-    return [path, *keys] if path else list(keys)
+    return dict.fromkeys([path, *keys] if path else keys, _TEXT)
 
 
-def _schema_of(paths: Iterable[str], prefix: str = "") -> str:
-    """The struct type that holds the given dotted paths."""
-    below: dict[str, list[str]] = {}
-    for path in paths:
+def _schema_of(kinds: dict[str, T.DataType]) -> T.StructType:
+    """The struct that holds the given dotted paths. A path that has a type hides those below it."""
+    below: dict[str, dict[str, T.DataType]] = {}
+    for path, kind in kinds.items():
         key, _, rest = path.partition(".")
-        below.setdefault(key, []).extend([rest] if rest else [])
-    members = []
-    for key, rests in below.items():
-        kind = _schema_of(rests, f"{prefix}{key}.") if rests else "variant"
-        members.append(f"`{key}`:{_TYPED_PATHS.get(prefix + key, kind)}")
-    return f"struct<{','.join(members)}>"
+        below.setdefault(key, {})[rest] = kind
+    members = {key: rest[""] if "" in rest else _schema_of(rest) for key, rest in below.items()}
+    return _object(**members)
+
+
+def _inside(column: str, path: str) -> str:
+    return ".".join(f"`{key}`" for key in (column, *path.split(".")))

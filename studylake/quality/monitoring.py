@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from studylake.functions.codes import source_kind
 from studylake.functions.dates import utc_date
+from studylake.functions.json_values import STRICT_JSON
 from studylake.operators.conform import conform
 from studylake.operators.keys import look_up
-from studylake.operators.ordering import in_slices, with_totals_before
-from studylake.operators.payloads import STRICT_JSON
+from studylake.operators.ordering import Total, with_totals_before
 
 _MICROS_PER_SECOND = 1_000_000
 
@@ -80,14 +80,12 @@ def run_alerts(
 def _with_usual_volume(runs: DataFrame, history: int) -> DataFrame:
     """A moving mean as the difference of two running totals, since one source has most runs."""
     volume = F.when(F.col("status") == "success", F.col("records_loaded"))
-    order = ["started_at", "run_id"]
-    runs = runs.select("source_name", *order, "status", "records_loaded")
+    order = ["source_name", "started_at", "run_id"]
     totals = with_totals_before(
-        in_slices(runs, "source_name", *order),
-        ["source_name"],
+        runs.select(*order, "status", "records_loaded"),
         order,
-        runs_before=F.isnotnull(volume).cast("bigint"),
-        volume_before=volume,
+        runs_before=Total(F.isnotnull(volume).cast("bigint"), per=("source_name",)),
+        volume_before=Total(volume, per=("source_name",)),
     )
     # Exactly ``history`` counted runs later, a counted run is the oldest one in the mean.
     oldest = totals.where(F.isnotnull(volume)).select(

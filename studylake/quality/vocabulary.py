@@ -55,7 +55,7 @@ def condition_terms(staged: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
     by_typo = (
         within_edits(names.where(F.length("query") >= _MIN_LENGTH_FOR_TYPO), synonyms, 1)
-        .where(_digits("query") == _digits("entry"))
+        .where(_markers("query") == _markers("entry"))
         .join(synonyms, "entry")
         .groupBy("query", F.lit(_MATCH_TYPES.index("typo")).alias("way"))
         .agg(*_term_range())
@@ -102,6 +102,6 @@ def _sorted_words(column: str) -> Column:
     return F.array_join(F.sort_array(_telling_words(column)), " ")
 
 
-def _digits(column: str) -> Column:
-    """A different number is a different condition rather than a typo: type 1 is not type 2."""
-    return F.regexp_replace(column, r"\D+", "")
+def _markers(column: str) -> Column:
+    """Numbers and short words. Type 1 is no typo of type 2, nor hepatitis A of hepatitis B."""
+    return F.regexp_extract_all(column, F.lit(r"\d+|(?<!\S)\S{1,3}(?!\S)"), 0)

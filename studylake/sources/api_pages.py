@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.dates import parse_date
-from studylake.functions.json_values import as_list, as_text
-from studylake.operators.payloads import JSON_FIELDS, STRICT_JSON, TEXT_FIELDS, json_at
+from studylake.functions.json_values import STRICT_JSON, as_list, as_text, bind
+from studylake.operators.payloads import NESTED_PARTS, TEXT_FIELDS, json_at
 
 
 def with_payloads(pages: DataFrame) -> DataFrame:
@@ -17,16 +17,15 @@ def with_payloads(pages: DataFrame) -> DataFrame:
 
 def matching_condition(payload: Column, term: str) -> Column:
     """The study's first condition that contains ``term`` in any case; null if none does."""
-    conditions = F.transform(as_list(json_at(payload, JSON_FIELDS["condition_list"])), as_text)
+    listed = as_list(json_at(payload, NESTED_PARTS["condition_list"].path))
+    conditions = F.transform(listed, as_text)
     wanted = F.lower(F.lit(term))
     return F.get(F.filter(conditions, lambda name: F.lower(name).contains(wanted)), 0)
 
 
 def posted_date(payload: Column) -> Column:
     """When this version of the study was posted; null if that is missing or unreadable."""
-    text = as_text(json_at(payload, TEXT_FIELDS["posted_date"].path))
-    # Going through a lambda binds the text once, so the payload is not parsed for each use.
-    return F.get(F.transform(F.array(text), parse_date), 0)
+    return bind(as_text(json_at(payload, TEXT_FIELDS["posted_date"].path)), parse_date)
 
 
 @cache
@@ -42,7 +41,7 @@ def _flaw() -> Column:
         is_alone = (F.array_size(parsed["pages"]) == 1) & F.isnotnull(F.get(parsed["pages"], 0))
         return is_alone & parsed["complete"] & F.isnull(parsed["unreadable"])
 
-    is_sound = F.exists(F.array(wrapped), is_one_object)
+    is_sound = bind(wrapped, is_one_object)
     message = F.when(is_sound, None).otherwise("the page is not one complete JSON object")
     return message.alias("error_message")
 
@@ -58,5 +57,5 @@ def _payloads() -> Column:
         respelled = F.transform(typed, lambda value: F.coalesce(F.to_json(value), F.lit("null")))
         return F.when(only_objects, elements).otherwise(respelled)
 
-    studies = F.when(F.isnull("error_message"), F.get(F.transform(F.array(copied), as_json), 0))
+    studies = F.when(F.isnull("error_message"), bind(copied, as_json))
     return F.coalesce(studies, F.array()).alias("payloads")

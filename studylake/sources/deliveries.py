@@ -31,19 +31,14 @@ def describe_files(spark: SparkSession, files: list[FileInfo], source_type: str)
     return spark.createDataFrame(rows, columns)
 
 
-def read_files(
-    spark: SparkSession,
-    files: list[FileInfo],
-    source_type: str,
-    whole_file_bytes: int = WHOLE_FILE_BYTES,
-) -> DataFrame:
+def read_files(spark: SparkSession, files: list[FileInfo], source_type: str) -> DataFrame:
     """The rows of :func:`describe_files` with each file's text in ``body``.
 
     A large CSV file gives several rows of one delivery, each a part that repeats the header.
     """
     described = describe_files(spark, files, source_type)
     is_csv = source_type == "csv"
-    large = {file.path for file in files if is_csv and file.size > whole_file_bytes}
+    large = {file.path for file in files if is_csv and file.size > WHOLE_FILE_BYTES}
     whole = [file.path for file in files if file.path not in large]
     bodies = [_read_whole(spark, whole)] if whole else []
     bodies += [read_in_parts(spark, sorted(large))] if large else []

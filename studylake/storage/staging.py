@@ -37,6 +37,8 @@ class Staging(TableStore):
 
     def last_ids(self) -> tuple[int, int]:
         """The highest run id and record id in use; 0 where there is none yet."""
+        if self.is_new():
+            return 0, 0
         ledger = self.read("ingestion_runs")
         run_id, record_id = ledger.agg(F.max("run_id"), F.max("last_record_id")).first()
         if record_id is None:

@@ -51,6 +51,10 @@ class TableStore:
         newest = next(self._files.matches_descending(f"{self.root}/{_ANY_VERSION}*"), None)
         return 0 if newest is None else _version_of(newest)
 
+    def is_new(self) -> bool:
+        """Whether there is neither a seed nor a commit."""
+        return not self._seed and self.version() == 0
+
     def published_pattern(self, table: str) -> str:
         """A glob pattern for every published folder of a table."""
         return f"{self.root}/{_ANY_VERSION}*/{table}"

@@ -14,7 +14,10 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.driver.memory": "4g",
+        # Tests run many tiny jobs, for which the optimizing compiler never pays off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.enabled": "false",
     }
     session = build_session("local[*]", settings)
@@ -41,12 +44,15 @@ def configure(spark):
 
     def apply(settings):
         for key, value in settings.items():
-            previous.setdefault(key, spark.conf.get(key))
+            previous.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield apply
     for key, value in previous.items():
-        spark.conf.set(key, value)
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture

@@ -2,15 +2,8 @@
 
 import pytest
 
-from studylake.plans import analytics, cleaning, ingestion, loading, quality, records, reports
 from studylake.plans.sql import FREE_COLUMNS, stated_jobs, statement_for
-from tests.comparison import assert_matches_statement
-
-
-def find_job(name):
-    modules = (analytics, cleaning, ingestion, loading, quality, records, reports)
-    (job,) = (getattr(module, name) for module in modules if hasattr(module, name))
-    return job
+from tests.comparison import assert_matches_statement, find_job
 
 
 @pytest.mark.parametrize("name", stated_jobs())
