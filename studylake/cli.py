@@ -2,7 +2,7 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
 
@@ -34,7 +34,7 @@ def _command_line() -> argparse.ArgumentParser:
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
         return added
@@ -79,7 +79,8 @@ def _ingest_csv(lake: StudyLake, options: argparse.Namespace) -> int:
 def _ingest_api(lake: StudyLake, options: argparse.Namespace) -> int:
     """Stage the stored pages of one API pull."""
     limit = options.max_records or None
-    return _show_runs(lake.ingest_api(options.folder, options.condition, limit, options.incremental))
+    ingested = lake.ingest_api(options.folder, options.condition, limit, options.incremental)
+    return _show_runs(ingested)
 
 
 def _ingest_sql(lake: StudyLake, options: argparse.Namespace) -> int:
@@ -107,6 +108,6 @@ def _report(lake: StudyLake, options: argparse.Namespace) -> None:
 
 
 def _show_runs(ingested: Ingested) -> int:
-    runs = ingested.runs.select("run_id", "source_name", "status", "records_loaded", "error_message")
-    runs.orderBy("status", "run_id").show(_PRINTED_ROWS, truncate=False)
+    columns = ("run_id", "source_name", "status", "records_loaded", "error_message")
+    ingested.runs.select(*columns).orderBy("status", "run_id").show(_PRINTED_ROWS, truncate=False)
     return 0 if ingested.failures().isEmpty() else 1

@@ -1,11 +1,23 @@
-"""Independent Spark actions run side by side, so that none leaves the cluster idle."""
+"""Ways to keep all of a cluster's cores busy."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def spread(scan: DataFrame, unique_key: str) -> DataFrame:
+    """Repartition a file scan that has at most half as many splits as the cluster has cores.
+
+    JSON compresses so well that a few splits can hold minutes of parsing. Larger inputs
+    are returned as they are, without a shuffle.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores, unique_key)
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -5,7 +5,7 @@ source is read. Its records and its final state are then published in one commit
 all its records or none. Any number of runs are handled by the same few Spark jobs.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime

@@ -13,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studylake.concurrency import run_together
+from studylake.concurrency import run_together, spread
 from studylake.operators import merge
 from studylake.operators.conform import conform, unnest, winners_of
 from studylake.operators.issues import issue_rows
@@ -98,7 +98,8 @@ def process(
     job_time: datetime | None = None,
 ) -> LoadStats:
     """Load all of staging, or one run, whose count of rejected records then goes to the ledger."""
-    stats = load_records(staging.records(run_id), warehouse, run_id=run_id, job_time=job_time)
+    staged = spread(staging.records(run_id), "id")
+    stats = load_records(staged, warehouse, run_id=run_id, job_time=job_time)
     if run_id is not None:
         staging.note_rejected(run_id, stats.rejected)
     return stats

@@ -43,15 +43,17 @@ def early_stop_risk(tables: Tables, cutoff: date = DEFAULT_CUTOFF) -> Prediction
         features.site_tokens(tables),
     )
     examples = checkpoint(studies.select("nct_id", _subset("label", cutoff), "label", "features"))
+    train_label, test_label = _only("train", "label"), _only("test", "label")
     train_rows, train_rate, test_rate = examples.agg(
-        F.count(_only("train", "label")), F.avg(_only("train", "label")), F.avg(_only("test", "label"))
+        F.count(train_label), F.avg(train_label), F.avg(test_label)
     ).first()
 
     if _has_both_labels(train_rate):
         model = LogisticRegression(
             maxIter=_ITERATIONS, regParam=_PRIOR_ROWS / train_rows, standardization=False
         ).fit(examples.where("subset = 'train'"))
-        scored = model.transform(examples).withColumn("stop_risk", vector_to_array("probability")[1])
+        risk = vector_to_array(F.col("probability"))[1]
+        scored = model.transform(examples).withColumn("stop_risk", risk)
     else:
         scored = examples.withColumn("stop_risk", F.lit(0.5 if train_rate is None else train_rate))
     rows = scored.select("nct_id", "subset", "label", "stop_risk")

@@ -35,7 +35,8 @@ def inferred_types(interventions: DataFrame) -> Predictions:
         namer = IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types)
         scored = namer.transform(model.transform(examples))
     else:
-        scored = examples.withColumn("predicted_type", F.lit(next(iter(types), None)).cast("string"))
+        only_type = F.lit(types[0] if types else None).cast("string")
+        scored = examples.withColumn("predicted_type", only_type)
     rows = checkpoint(
         scored.select("intervention_id", "subset", "intervention_type", "predicted_type")
     )

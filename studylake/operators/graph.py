@@ -1,12 +1,15 @@
 """Graph algorithms as joins and aggregates, with lineage cut by reliable checkpoints."""
 
 import itertools
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.operators.keys import look_up
-from studylake.storage.scratch import checkpoint
+from studylake.storage.scratch import checkpoint, materialize
+
+_STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -40,24 +43,40 @@ def page_rank(
 ) -> DataFrame:
     """``node`` and its PageRank ``score`` over edges ``source``, ``target`` and ``weight``.
 
-    A node without outgoing edges hands its score evenly to all. Since scores sum to one, all that
-    does not travel along an edge is one number, the ``baseline`` that every node gets.
+    In each iteration, all that does not travel along an edge is shared evenly among the nodes.
+    A score is thus a sum of such even shares, each carried some number of steps along the edges.
+    The steps can be taken without knowing the shares, so no iteration waits for a global total.
     """
-    node_count = nodes.count()
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("total"))
     share = (damping * F.col("weight") / F.col("total")).alias("share")
-    routes = checkpoint(look_up(edges, outgoing, "source").select("source", "target", share))
-    received = routes.select(F.col("target").alias("source"), F.lit(0.0).alias("received")).limit(0)
-    baseline = 1 / max(node_count, 1)
-    for _ in range(iterations):
-        sent = F.col("share") * (F.zeroifnull("received") + baseline)
-        arrivals = routes.join(received, "source", "left").groupBy("target").agg(F.sum(sent))
-        received = checkpoint(arrivals.toDF("source", "received"))
-        travelled = received.agg(F.zeroifnull(F.sum("received"))).first()[0]
-        baseline = (1 - travelled) / max(node_count, 1)
-    return nodes.join(received.toDF("node", "received"), "node", "left").select(
-        "node", (F.zeroifnull("received") + baseline).alias("score")
-    )
+    routes = materialize(look_up(edges, outgoing, "source").select("source", "target", share))
+    walks = _walks(nodes, routes, iterations)
+
+    carried = dict(walks.groupBy("steps").sum("amount").collect())
+    shares: list[float] = []
+    for _ in range(iterations + 1):
+        under_way = sum(share * carried.get(steps, 0) for steps, share in enumerate(shares, 1))
+        shares.insert(0, (1 - under_way) / carried.get(0, 1))
+    score = F.sum(F.col("amount") * F.get(F.lit(shares), F.col("steps")))
+    return walks.groupBy("node").agg(score.alias("score"))
+
+
+def _walks(nodes: DataFrame, routes: DataFrame, max_steps: int) -> DataFrame:
+    """The ``amount`` that reaches each ``node`` in exactly ``steps`` steps if all start with 1."""
+    # With this filter stated, each step's shuffle serves both its own rows and the next step.
+    routes = routes.where(F.isnotnull("target")).withColumnRenamed("source", "node")
+    arriving = F.sum(F.col("share") * F.col("amount")).alias("amount")
+    latest = nodes.select("node", F.lit(1.0).alias("amount"))
+    blocks = [latest.withColumn("steps", F.lit(0))]
+    for first in range(1, max_steps + 1, _STEPS_PER_CHECKPOINT):
+        block = []
+        for steps in range(first, min(first + _STEPS_PER_CHECKPOINT, max_steps + 1)):
+            sent = routes.join(latest, "node")
+            latest = sent.groupBy("target").agg(arriving).withColumnRenamed("target", "node")
+            block.append(latest.withColumn("steps", F.lit(steps)))
+        blocks.append(checkpoint(reduce(DataFrame.union, block)))
+        latest = blocks[-1].where(F.col("steps") == steps).drop("steps")
+    return reduce(DataFrame.union, blocks)
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylake.concurrency import spread
 from studylake.jobs.ingest import Selection, ingest_files
 from studylake.operators.payloads import with_top_level_values
 from studylake.sources import api_pages, csv_exports
-from studylake.sources.tables import read_table, spread
+from studylake.sources.tables import read_table
 from studylake.storage.scratch import new_scratch_folder
 from studylake.storage.staging import Staging
 

@@ -80,7 +80,8 @@ def process_resume_after_stop(
         load_records(staged.where(is_later), warehouse, on_written=cancel)
     load_records(staged.where(is_later), warehouse)
 
-    last_call = F.when(F.isnull("staged_id"), 0).when(F.col("load_action") == "kept", 1).otherwise(2)
+    is_kept = F.col("load_action") == "kept"
+    last_call = F.when(F.isnull("staged_id"), 0).when(is_kept, 1).otherwise(2)
     return _with_row_counts(warehouse.snapshot(), _CHILD_COUNTS).select(
         "nct_id", last_call.alias("last_call"), "overall_status", "enrollment", *_CHILD_COUNTS
     )
@@ -192,13 +193,14 @@ def load_adverse_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, folder: str, *stored_tables: str) -> Warehouse:
-    return Warehouse(spark, new_scratch_folder(spark), StoredWarehouse(spark, folder, stored_tables))
+    stored = StoredWarehouse(spark, folder, stored_tables)
+    return Warehouse(spark, new_scratch_folder(spark), stored)
 
 
 def _lake(
     spark: SparkSession, folder: str, stored_tables: tuple[str, ...], with_ledger: bool = False
 ) -> StudyLake:
-    seed = {"raw_studies": read_staged(spark, folder)}
+    seed = {"raw_studies": read_table(spark, folder, "raw_studies")}
     if with_ledger:
         seed["ingestion_runs"] = read_table(spark, folder, "ingestion_runs")
     staging = Staging(spark, new_scratch_folder(spark), seed)
@@ -214,7 +216,8 @@ def _load(spark: SparkSession, folder: str, *tables: str) -> Tables:
 def _merged_names(
     spark: SparkSession, folder: str, table: str, key: str, *attributes: str
 ) -> DataFrame:
-    merged = _with_kept_id(_load(spark, folder, table)[table], read_table(spark, folder, table), key)
+    written = _load(spark, folder, table)[table]
+    merged = _with_kept_id(written, read_table(spark, folder, table), key)
     return merged.select("name", key, "kept_id", *attributes, F.isnull("kept_id").alias("is_new"))
 
 
@@ -225,7 +228,7 @@ def _with_kept_id(written: DataFrame, stored: DataFrame, key: str) -> DataFrame:
 
 def _with_row_counts(tables: Tables, counted: dict[str, str]) -> DataFrame:
     """The studies with a column for each counted table: its number of rows for that study."""
-    rows = (tables[table].select("nct_id", F.lit(table).alias("table")) for table in counted.values())
+    rows = (tables[name].select("nct_id", F.lit(name).alias("table")) for name in counted.values())
     counts = (F.count_if(F.col("table") == table).alias(name) for name, table in counted.items())
     per_study = reduce(DataFrame.union, rows).groupBy("nct_id").agg(*counts)
     return tables["studies"].join(per_study, "nct_id", "left").fillna(0, list(counted))

@@ -7,6 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studylake.concurrency import spread
 from studylake.models import forecasts, intervention_types, topics
 from studylake.models.features import Predictions
 from studylake.sources.tables import StoredWarehouse, read_table
@@ -26,7 +27,7 @@ def predict_duration(spark: SparkSession, folder: str) -> DataFrame:
 
 def infer_intervention_type(spark: SparkSession, folder: str) -> DataFrame:
     """Every intervention's likely type, learned from the names and descriptions of typed ones."""
-    interventions = read_table(spark, folder, "interventions")
+    interventions = spread(read_table(spark, folder, "interventions"), "intervention_id")
     return _reported(intervention_types.inferred_types(interventions), "predicted_type")
 
 

@@ -2,7 +2,8 @@ WITH listed AS (
     SELECT outcome FROM studies, unnest(outcomes) AS entries(outcome) WHERE outcome IS NOT NULL
 )
 SELECT 'required' AS rule_name, count(*) AS violations FROM studies
-    WHERE nct_id IS NULL OR brief_title IS NULL OR first_loaded_at IS NULL OR last_updated_at IS NULL
+    WHERE nct_id IS NULL OR brief_title IS NULL
+        OR first_loaded_at IS NULL OR last_updated_at IS NULL
 UNION ALL SELECT 'id_pattern', count(*) FROM studies WHERE NOT regexp_full_match(nct_id, 'NCT\d{8}')
 UNION ALL SELECT 'enrollment', count(*) FROM studies WHERE enrollment < 0
 UNION ALL SELECT 'enrollment_type', count(*) FROM studies

@@ -28,8 +28,9 @@ WITH checked(table_name, check_name, verdicts) AS (
         ARRAY(SELECT nct_id NOT IN (SELECT nct_id FROM studies) FROM study_locations)
     UNION ALL SELECT 'interventions', 'missing_study',
         ARRAY(SELECT nct_id NOT IN (SELECT nct_id FROM studies) FROM interventions)
-    UNION ALL SELECT 'study_conditions', 'missing_name',
-        ARRAY(SELECT condition_id NOT IN (SELECT condition_id FROM conditions) FROM study_conditions)
+    UNION ALL SELECT 'study_conditions', 'missing_name', ARRAY(
+        SELECT condition_id NOT IN (SELECT condition_id FROM conditions) FROM study_conditions
+    )
     UNION ALL SELECT 'study_sponsors', 'missing_name',
         ARRAY(SELECT sponsor_id NOT IN (SELECT sponsor_id FROM sponsors) FROM study_sponsors)
     UNION ALL SELECT 'study_locations', 'missing_name', ARRAY(

@@ -9,5 +9,6 @@ SELECT
     sorted[(n + 3) // 4] AS q1,
     sorted[(3 * n + 3) // 4] AS q3
 FROM studies AS s JOIN peers
-    ON s.study_type IS NOT DISTINCT FROM peers.study_type AND s.phase IS NOT DISTINCT FROM peers.phase
+    ON s.study_type IS NOT DISTINCT FROM peers.study_type
+    AND s.phase IS NOT DISTINCT FROM peers.phase
 WHERE n >= 5 AND enrollment > q3 + 10::BIGINT * (q3 - q1)

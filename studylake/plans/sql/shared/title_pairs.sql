@@ -2,7 +2,9 @@
 title_words AS (
     SELECT nct_id, len(words) AS n_words, unnest(words) AS word
     FROM (
-        SELECT nct_id, list_distinct(regexp_extract_all(lower(brief_title), '[\pL\p{Nd}]+')) AS words
+        SELECT
+            nct_id,
+            list_distinct(regexp_extract_all(lower(brief_title), '[\pL\p{Nd}]+')) AS words
         FROM studies
     )
 ),

@@ -3,7 +3,8 @@ WITH latest AS (
     SELECT * FROM accepted QUALIFY id = max(id) OVER (PARTITION BY nct_id, is_nested)
 )
 SELECT
-    nct_id, pair[1] AS field_name, pair[2] AS nested_value, pair[3] AS flat_value, nested_id, flat_id
+    nct_id, pair[1] AS field_name, pair[2] AS nested_value, pair[3] AS flat_value,
+    nested_id, flat_id
 FROM (
     SELECT nct_id, n.id AS nested_id, c.id AS flat_id, unnest([
         ['study_type', n.study_type, c.study_type],

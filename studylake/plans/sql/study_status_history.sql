@@ -5,7 +5,7 @@ WITH numbered AS (
         overall_status,
         ingested_at,
         row_number() OVER (PARTITION BY nct_id ORDER BY ingested_at, id) AS place,
-        row_number() OVER (PARTITION BY nct_id, overall_status ORDER BY ingested_at, id) AS repeat_no
+        row_number() OVER (PARTITION BY nct_id, overall_status ORDER BY ingested_at, id) AS nth
     FROM accepted
 )
 SELECT
@@ -16,4 +16,4 @@ SELECT
     lead(min(ingested_at)) OVER (PARTITION BY nct_id ORDER BY min(place)) AS valid_to,
     count(*) AS records
 FROM numbered
-GROUP BY nct_id, overall_status, place - repeat_no
+GROUP BY nct_id, overall_status, place - nth

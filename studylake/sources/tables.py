@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylake.concurrency import spread
 from studylake.functions.dates import duration_days
 from studylake.schemas import EXCHANGE_TABLES, ddl
 from studylake.storage.warehouse import CHILD_TABLES, NAME_TABLES
@@ -20,18 +21,6 @@ def read_staged(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "raw_studies"), "id")
 
 
-def spread(scan: DataFrame, unique_key: str) -> DataFrame:
-    """Repartition a file scan that has under half as many splits as the cluster has cores.
-
-    JSON compresses so well that a few splits can hold minutes of parsing. Larger inputs
-    are returned as they are, without a shuffle.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * scan.rdd.getNumPartitions() >= cores:
-        return scan
-    return scan.repartition(cores, unique_key)
-
-
 class StoredWarehouse(Mapping):
     """The warehouse tables of an exchange folder, each opened when it is asked for.
 

@@ -39,6 +39,10 @@ class FileSystem:
         )
         return sorted(file for file in listed if file.path.rsplit("/", 1)[1][0] not in "._")
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self._fs.mkdirs(self._path(path))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylake.storage.filesystem import FileSystem
 
+_MIN_BYTES_PER_TASK = 2 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder. Only a local session may leave it unconfigured."""
@@ -53,7 +55,11 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     spark = frame.sparkSession
     path = _unused_path(folder or new_scratch_folder(spark))
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    # Spark would give each tiny file its own task, and each task would write a tiny file in turn.
+    tasks_worth = FileSystem(spark, path).size(path) // _MIN_BYTES_PER_TASK + 1
+    is_small = tasks_worth < spark.sparkContext.defaultParallelism
+    return table.coalesce(tasks_worth) if is_small else table
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -71,7 +71,7 @@ class AwkwardTables:
         ages = (self.pick(None, *map(Decimal, ("-1", "0.5", "18", "100.01"))) for _ in range(2))
         return {
             "nct_id": study_id(number),
-            "brief_title": self.pick("a b c d e f g", " ".join(words) + "?", ", ".join(words) + "."),
+            "brief_title": self.pick("a b c d e f g", " ".join(words), ", ".join(words) + "?"),
             "study_type": self.pick(None, "INTERVENTIONAL"),
             "overall_status": self.pick(*STATUSES),
             "phase": self.pick(None, "NA", "NA", "UNKNOWN"),
@@ -120,7 +120,7 @@ class AwkwardTables:
             "study_locations": (
                 (n, some_study(), None, None, None, self.pick(None, self.key(5))) for n in numbers
             ),
-            "interventions": ((n, some_study(), None, f"Drug {self.key(9)}", None) for n in numbers),
+            "interventions": ((n, some_study(), None, f"D{self.key(9)}", None) for n in numbers),
         }
 
 

@@ -45,7 +45,8 @@ def test_text_is_trimmed_and_blank_becomes_null(check):
 
 def test_study_ids(check):
     valid = dict.fromkeys(["NCT01234567", f"{WIDE_SPACE}nCt01234567\n"], ("NCT01234567", None))
-    broken = [None, " ", "NCT0123456", "NCT012345678", "NCT 1234567", "NCT0123456７", "x NCT01234567"]
+    broken = [None, " ", "NCT0123456", "NCT012345678", "NCT 1234567", "NCT0123456７"]
+    broken.append("see NCT01234567")
     check(cleaning.normalize_study_ids, valid | dict.fromkeys(broken, (None, "invalid_nct_id")))
 
 
@@ -142,7 +143,8 @@ def test_flags(check):
 
 
 def test_title_case_agrees_with_python(check):
-    names = ["ABQ-2x/dor's lesion of éva", "h1n1", "β-CELL  診療所x", "ǆa ßb ﬁx", "ΟΔΟΣ", "İSTANBUL", ""]
+    names = ["ABQ-2x/dor's lesion of éva", "h1n1", "β-CELL  診療所x", ""]
+    names += ["ǆa ßb ﬁx", "ΟΔΟΣ", "İSTANBUL"]
     check(applying(text.title_case), {name: name.title() for name in names} | {None: None})
 
 

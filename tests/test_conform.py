@@ -168,13 +168,15 @@ def test_only_a_nested_true_means_results(column_of):
 
 def test_a_blank_lead_is_not_replaced_by_a_collaborator(column_of):
     collaborators = [None, {"name": " Owl Lab ", "class": "other gov"}]
-    modules = [{"leadSponsor": lead, "collaborators": collaborators} for lead in ({"name": ""}, None)]
+    leads = ({"name": ""}, None)
+    modules = [{"leadSponsor": lead, "collaborators": collaborators} for lead in leads]
     sponsors = column_of("sponsors", *(nested(sponsorCollaborators=module) for module in modules))
     assert sponsors == [[("Owl Lab", "OTHER_GOV", "COLLABORATOR")]] * 2
 
 
 def test_flat_interventions_split_at_the_first_colon(column_of):
-    (found,) = column_of("interventions", flat(interventions="Walking| : Rest|Drug: |Diet plan:a:b"))
+    cell = "Walking| : Rest|Drug: |Diet plan:a:b"
+    (found,) = column_of("interventions", flat(interventions=cell))
     assert found == [(None, "Walking", None), (None, "Rest", None), ("DIET_PLAN", "a:b", None)]
 
 

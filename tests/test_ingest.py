@@ -27,12 +27,13 @@ def in_arrival_order(staging, *columns):
 
 
 def test_each_csv_file_of_a_folder_is_a_run(lake, tmp_path):
-    bodies = {"b": "NCT Number\n x2 \nx3", "a": "nct id\nx1", "c": "a\n1,2", "d": "", "_SUCCESS": ""}
-    folder = write_files(tmp_path / "new exports", **bodies)
+    bodies = {"b": "NCT Number\n x2 \nx3", "a": "nct id\nx1", "c": "a\n1,2", "d": ""}
+    folder = write_files(tmp_path / "new exports", _SUCCESS="", **bodies)
     ingested = lake.ingest_csv(folder)
 
     assert in_arrival_order(lake.staging, "run_id", "nct_id") == [(1, "x1"), (2, "x2"), (2, "x3")]
-    assert sorted_rows(lake.staging.runs(), "run_id", "source_name", "status", "records_loaded") == [
+    ledger = lake.staging.runs()
+    assert sorted_rows(ledger, "run_id", "source_name", "status", "records_loaded") == [
         (1, f"csv:file:{folder}/a", "success", 1),
         (2, f"csv:file:{folder}/b", "success", 2),
         (3, f"csv:file:{folder}/c", "failed", 0),
@@ -113,14 +114,17 @@ def test_database_rows_are_staged_as_json_in_order(spark, lake, parallel):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     at = datetime(2026, 1, 31, 8, 5, tzinfo=UTC)
     rows = [(n, " nct1", "N/A", date(2026, 1, 31), Decimal("12.50"), at, None) for n in range(9)]
-    columns = "n long, nct_id string, note string, day date, cost decimal(6,2), seen timestamp, x int"
+    columns = (
+        "n long, nct_id string, note string, day date, cost decimal(6,2), seen timestamp, x int"
+    )
     spark.createDataFrame(rows, columns).coalesce(1).write.jdbc(url, "trials")
 
     ingested = lake.ingest_sql(url, "SELECT * FROM trials", parallel)
     same = {"nct_id": " nct1", "note": "N/A", "day": "2026-01-31", "cost": "12.50", "seen": str(at)}
     payloads = [json.loads(text) for (text,) in in_arrival_order(lake.staging, "payload")]
     assert payloads == [{"n": n, **same, "x": None} for n in range(9)]
-    assert rows_of(ingested.runs, "source_type", "status", "records_loaded") == [("sql", "success", 9)]
+    (run,) = ingested.runs.collect()
+    assert (run.source_type, run.status, run.records_loaded) == ("sql", "success", 9)
 
 
 def test_a_source_that_fails_halfway_stages_nothing(spark, lake):
@@ -137,7 +141,8 @@ def test_a_database_source_needs_a_url_and_a_query(lake):
 
 
 def test_new_records_arrive_after_those_already_staged(spark, tmp_path):
-    staging = Staging(spark, str(tmp_path), {"raw_studies": staged(spark, {}, first_id=70, run_id=9)})
+    earlier = staged(spark, {}, first_id=70, run_id=9)
+    staging = Staging(spark, str(tmp_path), {"raw_studies": earlier})
     ingest_files(staging, table(spark, "landing_files", file_rows("csv", "a\n1")))
     assert in_arrival_order(staging, "id", "run_id") == [(70, 9), (71, 10)]
 

@@ -61,7 +61,8 @@ def test_a_sparse_reload_clears_values_and_child_rows(spark, lake):
     load_records(staged(spark, full_record(), full_record(OTHER_STUDY, "Lark")), lake.warehouse)
     load_records(staged(spark, flat(), flat(OTHER_STUDY, title=" ")), lake.warehouse)
 
-    assert sorted_rows(lake.warehouse.read("studies"), "nct_id", "overall_status", "load_action") == [
+    studies = lake.warehouse.read("studies")
+    assert sorted_rows(studies, "nct_id", "overall_status", "load_action") == [
         (STUDY, None, "updated"),
         (OTHER_STUDY, "RECRUITING", "kept"),
     ]
@@ -71,7 +72,8 @@ def test_a_sparse_reload_clears_values_and_child_rows(spark, lake):
 
 
 def test_superseded_records_add_names_but_no_links(spark, lake):
-    records = staged(spark, flat(conditions="old"), flat(conditions="new"), flat("", conditions="x"))
+    rejected = flat("bad", conditions="unseen")
+    records = staged(spark, flat(conditions="old"), flat(conditions="new"), rejected)
     load_records(records, lake.warehouse, ["study_conditions"])
     names = lake.warehouse.read("conditions")
     assert sorted_rows(names, "name") == [("New",), ("Old",)]

@@ -61,7 +61,9 @@ def test_repeated_sites_count_and_ties_go_by_name(spark):
 
 
 def test_a_share_of_no_studies_is_unknown(spark):
-    tables = warehouse_tables(spark, studies=[], conditions=[(1, "Flu")], study_conditions=[("a", 1)])
+    tables = warehouse_tables(
+        spark, studies=[], conditions=[(1, "Flu")], study_conditions=[("a", 1)]
+    )
     assert rows_of(reports.conditions(tables)) == [("Flu", 1, None)]
 
 

@@ -49,7 +49,9 @@ def test_networks_and_partner_counts(tables, links):
 
 def test_influence_is_page_rank(tables, links):
     votes = Counter(
-        (a[1], b[1]) for a, b in links_in_one_study(links) if (a[2], b[2]) == ("COLLABORATOR", "LEAD")
+        (a[1], b[1])
+        for a, b in links_in_one_study(links)
+        if (a[2], b[2]) == ("COLLABORATOR", "LEAD")
     )
     scores = dict(rows_of(sponsors.influence(tables)))
     assert scores == pytest.approx(brute_force.page_rank(SPONSOR_IDS, votes), rel=1e-11)

@@ -93,7 +93,10 @@ def test_a_superseded_version_leaves_no_trace_in_the_live_report(feed, reports):
     second = staged_rows(flat(), first_id=20) + staged_rows(flat(OTHER_STUDY, status="Withdrawn"))
     feed(live_reports.track_enrollment, reports, "raw_studies", first, second)
     assert rows_of(reports.read("enrollment", version=1)) == [("RECRUITING", 2, 905, 900)]
-    assert sorted_rows(reports.read("enrollment")) == [(None, 1, None, None), ("RECRUITING", 1, 5, 5)]
+    assert sorted_rows(reports.read("enrollment")) == [
+        (None, 1, None, None),
+        ("RECRUITING", 1, 5, 5),
+    ]
 
 
 def test_staging_itself_can_be_followed_as_a_stream(spark, lake, reports, tmp_path):
