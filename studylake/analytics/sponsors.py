@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from studylake.functions.codes import is_completed, is_stopped_early
 from studylake.functions.text import letters_and_digits, trim
 from studylake.concurrency import run_together
-from studylake.operators.graph import connected_components, page_rank
+from studylake.operators.components import connected_components
 from studylake.operators.keys import look_up
 from studylake.operators.ordering import running_sum
+from studylake.operators.page_rank import page_rank
 from studylake.operators.pairs import meetings_away_from_home, with_home_groups
 from studylake.operators.similarity import one_edit_links
 from studylake.storage.scratch import checkpoint
@@ -74,20 +75,16 @@ def networks(tables: Tables) -> DataFrame:
 
 def influence(tables: Tables, iterations: int = 20) -> DataFrame:
     """Each sponsor's PageRank ``score``, where collaborators vote for the leads that they join."""
-    links = _known_links(tables).distinct()
-
-    def in_role(role: str, name: str) -> DataFrame:
-        return links.where(F.col("role") == role).select("nct_id", F.col("sponsor_id").alias(name))
-
-    votes = (
-        in_role("COLLABORATOR", "source")
-        .join(in_role("LEAD", "target"), "nct_id")
-        .where("source != target")
-        .groupBy("source", "target")
-        .agg(F.count("*").alias("weight"))
+    members = (
+        _known_links(tables)
+        .groupBy(F.col("nct_id").alias("group"), F.col("sponsor_id").alias("node"))
+        .agg(
+            F.bool_or(F.col("role") == "COLLABORATOR").alias("votes"),
+            F.bool_or(F.col("role") == "LEAD").alias("stands"),
+        )
     )
     sponsors = tables["sponsors"].select(F.col("sponsor_id").alias("node"))
-    return page_rank(sponsors, votes, iterations).withColumnRenamed("node", "sponsor_id")
+    return page_rank(sponsors, members, iterations).withColumnRenamed("node", "sponsor_id")
 
 
 def name_clusters(tables: Tables) -> DataFrame:

@@ -6,26 +6,25 @@ from pyspark.sql import functions as F
 from studylake.storage.staging import Staging
 
 
-def without_copies(staged: DataFrame) -> DataFrame:
-    """The last copy of each distinct payload, with the ``first_id`` and number of ``copies``.
+def compact(staging: Staging, target: Staging) -> None:
+    """Fill a new staging area with the ledger, the file logs and one copy of each payload.
 
-    Keeping the last copy means that every study keeps its winner.
+    The last copy is kept, so every study keeps its winner. The old staging area is not changed.
     """
-    others = F.struct(*(name for name in staged.columns if name != "payload"))
-    # Payloads share long beginnings, so a hash in front makes them much cheaper to sort.
-    copies = staged.groupBy(F.xxhash64("payload"), "payload").agg(
-        F.max_by(others, "id").alias("kept"),
-        F.min("id").alias("first_id"),
-        F.count("*").alias("copies"),
-    )
-    return copies.select("kept.*", "payload", "first_id", "copies")
-
-
-def compact(staging: Staging, target: Staging) -> None:
-    """Fill a new staging area with the ledger, the file logs and one copy of each payload."""
     if not target.is_new():
         raise ValueError(f"{target.root} is already in use")
     tables = dict(staging.snapshot())
-    tables["raw_studies"] = without_copies(tables["raw_studies"])
+    tables["raw_studies"] = _without_copies(tables["raw_studies"])
     tables["ingestion_runs"] = staging.runs().drop("revision")
     target.create(tables)
+
+
+def _without_copies(staged: DataFrame) -> DataFrame:
+    others = F.struct(*staged.drop("payload", "first_id", "copies").columns)
+    # Payloads share long beginnings, so a hash in front makes them much cheaper to sort.
+    copies = staged.groupBy(F.xxhash64("payload"), "payload").agg(
+        F.max_by(others, "id").alias("kept"),
+        F.min(F.coalesce("first_id", "id")).alias("first_id"),
+        F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
+    )
+    return copies.select("kept.*", "payload", "first_id", "copies")

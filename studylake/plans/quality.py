@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studylake.jobs.compact import without_copies
+from studylake.jobs.compact import compact
 from studylake.quality import audits, duplicates, monitoring, plausibility, vocabulary
 from studylake.sources.tables import StoredWarehouse, read_staged, read_table
-from studylake.storage.scratch import materialize
+from studylake.storage.scratch import new_scratch_folder
+from studylake.storage.staging import Staging
 
 
 def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,5 +88,7 @@ def payload_key_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_staging(spark: SparkSession, folder: str) -> DataFrame:
     """Write a new staging table with one copy of each payload; return what each row stands for."""
-    compacted = materialize(without_copies(read_table(spark, folder, "raw_studies")))
-    return compacted.select("id", "run_id", "first_id", "copies")
+    seed = {"raw_studies": read_table(spark, folder, "raw_studies")}
+    compacted = Staging(spark, new_scratch_folder(spark))
+    compact(Staging(spark, new_scratch_folder(spark), seed), compacted)
+    return compacted.records().select("id", "run_id", "first_id", "copies")

@@ -4,11 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studylake.operators.conform import LISTS, accepted_records, conform, unnest
-from studylake.operators.payloads import TEXT_FIELDS, layout, raw, with_raw_fields
+from studylake.operators.payloads import TEXT_FIELDS, layout, raw, with_lookup_id, with_raw_fields
 from studylake.schemas import STUDY_VALUES
 from studylake.sources.tables import read_staged
 
 
+def extract_study_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup ID that each payload gives, and whether the stored lookup column differs."""
+    staged = read_staged(spark, folder).withColumnRenamed("nct_id", "stored_id")
+    return with_lookup_id(staged).selectExpr(
+        "id", "nct_id", "stored_id", "nct_id IS DISTINCT FROM stored_id AS differs"
+    )
+
+
 def detect_format(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each record is nested (``api``) or flat (``csv``), judged by its content alone."""
     return with_raw_fields(read_staged(spark, folder), []).select("id", layout().alias("layout"))

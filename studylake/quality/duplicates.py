@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.text import fold_case_and_spacing, words
-from studylake.operators.graph import connected_components
+from studylake.operators.components import connected_components
 from studylake.operators.keys import look_up
 from studylake.operators.pairs import tiled_join
 from studylake.operators.similarity import similar_sets

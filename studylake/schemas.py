@@ -117,11 +117,14 @@ EXCHANGE_TABLES: dict[str, Schema] = {
 
 STAGING_TABLES: dict[str, Schema] = {
     # ``id`` is the arrival order. ``record_no`` is the record's place in its file or pull.
+    # Only compaction fills ``first_id`` and ``copies``, for the deliveries that a row stands for.
     "raw_studies": {
         **EXCHANGE_TABLES["raw_studies"],
         "delivery_id": "bigint",
         "file_id": "bigint",
         "record_no": "bigint",
+        "first_id": "bigint",
+        "copies": "bigint",
     },
     # One row per change of a run; the highest ``revision`` is its current state. ``run_key`` is
     # the id of the file or pull that the run read.

@@ -1,8 +1,11 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -17,6 +20,7 @@ class FileSystem:
     """The file system that holds ``location``, as the session is configured to reach it."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._location = location
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -52,10 +56,22 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def remove(self, path: str) -> None:
-        """Delete a folder with everything in it."""
-        self._fs.delete(self._path(path), True)
-
-    def remove_on_exit(self, path: str) -> None:
-        """Delete an existing folder when the application ends."""
-        self._fs.deleteOnExit(self._path(path))
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a new folder inside the location, and delete it when the ``with`` block ends."""
+        folder = self._new_folder()
+        try:
+            yield folder.toString()
+        finally:
+            self._fs.delete(folder, True)
+
+    def folder_until_exit(self) -> str:
+        """Make a new folder inside the location, to be deleted when the application ends."""
+        folder = self._new_folder()
+        self._fs.deleteOnExit(folder)
+        return folder.toString()
+
+    def _new_folder(self) -> JavaObject:
+        folder = self._path(self._location, f"studylake-{uuid.uuid4().hex}")
+        self._fs.mkdirs(folder)
+        return folder

@@ -5,8 +5,7 @@ Nothing here lives on an executor, so losing one never loses an intermediate res
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,23 +27,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """Make an empty folder of our own that lasts until the application ends."""
-    folder = _unused_path(shared_folder(spark))
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    files.remove_on_exit(folder)
-    return folder
+    return FileSystem(spark, shared_folder(spark)).folder_until_exit()
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
     """Make an empty folder of our own that lasts until the ``with`` block ends."""
-    folder = _unused_path(shared_folder(spark))
-    files = FileSystem(spark, folder)
-    files.make_folder(folder)
-    try:
-        yield folder
-    finally:
-        files.remove(folder)
+    return FileSystem(spark, shared_folder(spark)).temporary_folder()
 
 
 def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
@@ -53,7 +41,7 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     Later steps read only the columns they need, and Spark plans their joins by its real size.
     """
     spark = frame.sparkSession
-    path = _unused_path(folder or new_scratch_folder(spark))
+    path = f"{folder or new_scratch_folder(spark)}/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     table = spark.read.schema(frame.schema).parquet(path)
     # Spark would give each tiny file its own task, and each task would write a tiny file in turn.
@@ -66,7 +54,3 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage; cheaper than a table for narrow rows."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
-
-
-def _unused_path(parent: str) -> str:
-    return f"{parent}/studylake-{uuid.uuid4().hex}"

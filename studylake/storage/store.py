@@ -12,11 +12,14 @@ that renames folders atomically, and one writer at a time.
 
 import itertools
 import uuid
+from collections import ChainMap
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studylake.concurrency import run_together
 from studylake.schemas import Schema, ddl
 from studylake.storage.filesystem import FileSystem
 
@@ -113,9 +116,8 @@ class TableStore:
         if not missing:
             return
         with self.commit() as commit:
-            for table in missing:
-                is_given = contents is not None and table in contents
-                commit.write(table, contents[table] if is_given else commit.before[table])
+            initial = ChainMap({} if contents is None else contents, commit.before)
+            commit.write_all({table: initial[table] for table in missing})
 
 
 class Commit:
@@ -131,6 +133,10 @@ class Commit:
         """Replace a table by ``rows``, or append them if it is a log."""
         fit_schema(rows, self._store.schemas[table]).write.parquet(f"{self.folder}/{table}")
 
+    def write_all(self, tables: Tables) -> None:
+        """Write several tables side by side."""
+        run_together(self._store.spark, [partial(self.write, *entry) for entry in tables.items()])
+
     def read(self, table: str) -> DataFrame:
         """The rows that this commit wrote. Ask again after publishing, as the folder moves."""
         return self._store.read_folders(table, [f"{self.folder}/{table}"])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studylake.operators import pairs
-from studylake.operators.graph import connected_components
+from studylake.operators.components import connected_components
 from studylake.operators.keys import look_up
 from studylake.operators.ordering import SLICE, Total, in_slices, with_totals_before
 from studylake.operators.similarity import similar_sets, within_edits

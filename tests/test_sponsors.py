@@ -7,6 +7,7 @@ from itertools import combinations, product
 import pytest
 
 from studylake.analytics import sponsors
+from studylake.operators import page_rank
 from tests import brute_force
 from tests.builders import rows_of, sorted_rows, warehouse_tables
 
@@ -19,6 +20,7 @@ def links():
     rng = random.Random(4)
     rows = [("huge", sponsor, "COLLABORATOR") for sponsor in SPONSOR_IDS[:60]]
     rows += [("large", sponsor, "COLLABORATOR") for sponsor in SPONSOR_IDS[40:70]]
+    rows += [("large", sponsor, "LEAD") for sponsor in SPONSOR_IDS[60:80]]
     for study in ["huge", *map(str, range(70))]:
         rows.append((study, rng.choice([0, *rng.sample(SPONSOR_IDS, 2)]), "LEAD"))
         for sponsor in rng.sample([*SPONSOR_IDS, *range(1, 60, 3)], rng.randrange(3)):
@@ -47,7 +49,9 @@ def test_networks_and_partner_counts(tables, links):
     ]
 
 
-def test_influence_is_page_rank(tables, links):
+@pytest.mark.parametrize("edges_per_member", [1, 1000])
+def test_influence_is_page_rank_with_or_without_pools(tables, links, monkeypatch, edges_per_member):
+    monkeypatch.setattr(page_rank, "MAX_EDGES_PER_MEMBER", edges_per_member)
     votes = Counter(
         (a[1], b[1])
         for a, b in links_in_one_study(links)

@@ -63,6 +63,15 @@ def test_a_late_record_never_replaces_a_newer_one(feed, lake):
     assert rows_of(tables["rejected_records"], "id") == [(11,)]
 
 
+def test_two_streams_can_feed_one_store(spark, reports, tmp_path):
+    for number, nct_id in enumerate((STUDY, OTHER_STUDY)):
+        inbox, checkpoint = (str(tmp_path / f"{name}-{number}") for name in ("inbox", "checkpoint"))
+        table(spark, "raw_studies", staged_rows(flat(nct_id))).write.parquet(inbox)
+        stream = watch_folder(spark, inbox, "raw_studies")
+        live_reports.track_enrollment(stream, reports, Schedule(checkpoint)).awaitTermination()
+    assert rows_of(reports.read("enrollment"), "trials") == [(2,)]
+
+
 def test_late_rows_count_on_their_own_day(feed, reports):
     first = staged_rows(flat(), flat("bad"))
     late = staged_rows(flat(title=""), source="manual", ingested_at=NOON - timedelta(days=365))
