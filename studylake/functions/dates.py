@@ -3,14 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from studylake.functions.text import SPACE, empty_to_null, has_text, whole_match
+from studylake.functions.arrays import bind
+from studylake.functions.text import SPACE, has_text, whole_match
 
-_MONTHS = "january february march april may june july august september october november december"
+_MONTHS = (
+    "january february march april may june july august september october november december"
+).split()
 _YEAR = r"(?!0000)\d{4}"
 # 2021-07-09, 2021-07 and 2021.
 _NUMERIC_DATE = rf"{_YEAR}(?:-\d\d?){{0,2}}"
-# July 9, 2021 and July 2021. The groups are month, day and year.
-_NAMED_DATE = rf"^{SPACE}*+([A-Za-z]++){SPACE}++(?:(\d\d?),{SPACE}++)?({_YEAR}){SPACE}*+\z"
+# July 9, 2021 and July 2021.
+_NAMED_DATE = rf"[A-Za-z]++{SPACE}++(?:\d\d?,{SPACE}++)?{_YEAR}"
 # In a readable date, a day shows as a second hyphen or as a comma.
 _NAMES_A_DAY = r"-\d++-|,"
 
@@ -23,13 +26,16 @@ def parse_date(text: Column) -> Column:
 
     A missing month or day is taken to be the first.
     """
-    month, day, year = (F.regexp_extract(text, _NAMED_DATE, group) for group in (1, 2, 3))
-    month_number = F.array_position(F.split(F.lit(_MONTHS), " "), F.lower(month))
-    from_names = F.when(
-        text.rlike(_NAMED_DATE),
-        F.concat_ws("-", year, month_number.cast("string"), empty_to_null(day)),
-    )
-    return F.coalesce(whole_match(text, _NUMERIC_DATE), from_names).try_cast("date")
+    named_parts = F.regexp_extract_all(whole_match(text, _NAMED_DATE), F.lit(r"\w++"), 0)
+    numeric = F.coalesce(whole_match(text, _NUMERIC_DATE), bind(named_parts, _in_numbers))
+    return numeric.try_cast("date")
+
+
+def _in_numbers(parts: Column) -> Column:
+    """Month name, optional day and year as ``2021-7-9``. An unknown name gives month 0."""
+    month = F.find_in_set(F.lower(F.get(parts, 0)), F.lit(",".join(_MONTHS))).cast("string")
+    day = F.when(F.array_size(parts) == 3, F.get(parts, 1)).otherwise("1")
+    return F.concat(F.element_at(parts, -1), F.lit("-"), month, F.lit("-"), day)
 
 
 def date_issue(text: Column, parsed: Column) -> Column:

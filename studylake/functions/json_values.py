@@ -6,8 +6,6 @@ slow to turn into text. So single values are read as variants, while whole docum
 ``from_json`` and only the few that show signs of trouble are repaired.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +18,6 @@ _SPACES_AND_BRACKET = r"(?: |\\u0{2}20)*+(?:[\[{]|\\u0{2}[57][bB])"
 _BRACKETED_VALUE = _OPENING_QUOTE + r'[\[{](?:[^"\\]++|\\.)*+"(?!:)'
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, computing the value only once however often ``use`` refers to it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def text_leaves(path: str, kind: T.DataType) -> list[Column]:
     """Arrays that together hold the text in a parsed object, list or list of objects."""
     if isinstance(kind, T.StringType):
@@ -59,11 +52,6 @@ def without_misshapen_values(text: Column, schema: T.StructType) -> Column:
     return F.regexp_replace(scalars_only, f"{_OPENING_QUOTE} (?={_SPACES_AND_BRACKET})", '"')
 
 
-def entries(values: Column) -> Column:
-    """The non-null elements of a list; empty if the list is missing."""
-    return F.coalesce(F.array_compact(values), F.array())
-
-
 def as_list(value: Column) -> Column:
     """The elements of a variant that is a JSON array; null for anything else."""
     return value.try_cast("array<variant>")

@@ -1,51 +1,52 @@
-"""Connected components as joins and aggregates, with lineage cut by reliable checkpoints."""
+"""Connected components by randomized contraction, as joins and aggregates.
 
-import itertools
+Each pass merges every node into the node of lowest hash within two edges of it, and drops the
+edges that become loops. A hub swallows its neighbourhood at once, and even a long chain shrinks by
+a constant share per pass (after Boegeholz, Brand and Todor, "In-database connected component
+analysis", ICDE 2020).
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studylake.operators.keys import look_up
 from studylake.storage.scratch import checkpoint
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Add ``component`` to ``nodes``: an id that exactly the nodes connected by edges share.
 
-    ``nodes`` has a column ``node`` and the undirected ``edges`` have two columns of node ids.
-    Each pass merges every node into its neighbour, or itself, of lowest hash and drops the edges
-    that become loops. The graph shrinks by a constant share per pass even along a long chain
-    (Boegeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+    ``nodes`` has a column ``node``, and the undirected ``edges`` have two columns of node ids.
     """
-    edges = checkpoint(_simple(edges.toDF("a", "b")))
-    merges = []
-    for salt in itertools.count():
-        if edges.isEmpty():
-            break
-        merges.append(checkpoint(_merge_targets(edges, salt)))
-        renamed = edges.join(merges[-1].toDF("a", "new_a"), "a")
-        renamed = renamed.join(merges[-1].toDF("b", "new_b"), "b")
-        edges = checkpoint(_simple(renamed.select("new_a", "new_b").toDF("a", "b")))
+    edges = _distinct_edges(edges)
+    merges: list[DataFrame] = []
+    while not edges.isEmpty():
+        targets = checkpoint(_merge_targets(edges, salt=len(merges)))
+        merges.append(targets)
+        renamed = edges.join(targets.toDF("a", "new_a"), "a").join(targets.toDF("b", "new_b"), "b")
+        edges = _distinct_edges(renamed.select("new_a", "new_b"))
 
     # Later passes are smaller, so following the merges from the last one joins the least data.
-    labelled = nodes.withColumn("component", F.col("node"))
-    resolved = None
-    for step in [*reversed(merges), labelled]:
-        resolved = step if resolved is None else _follow(step, resolved)
+    labels = [nodes.withColumn("component", F.col("node")), *merges]
+    resolved = labels.pop()
+    while labels:
+        resolved = _follow(labels.pop(), resolved)
     return resolved
 
 
-def _simple(edges: DataFrame) -> DataFrame:
-    ends = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return edges.where("a != b").select(*ends).distinct()
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    ends = F.least(*edges.columns).alias("a"), F.greatest(*edges.columns).alias("b")
+    return checkpoint(edges.select(*ends).where("a != b").distinct())
 
 
 def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(node, F.lit(salt))
+    def lowest(node: str) -> Column:
+        return F.min_by(node, F.xxhash64(node, F.lit(salt))).alias("component")
 
-    lower_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
-    choices = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("choice"))
-    return choices.groupBy("node").agg(F.min_by("choice", rank("choice")).alias("component"))
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    near = arcs.select("neighbour", F.explode(F.array("node", "neighbour")).alias("near"))
+    within_one = near.groupBy("neighbour").agg(lowest("near"))
+    return look_up(arcs, within_one, "neighbour").groupBy("node").agg(lowest("component"))
 
 
 def _follow(labels: DataFrame, later_merges: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ in any record, so each list is the concatenation of both readings. Source order
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from studylake.functions.arrays import entries
 from studylake.functions.codes import OUTCOME_TYPES, clean_enum
-from studylake.functions.json_values import as_count, entries
+from studylake.functions.json_values import as_count
 from studylake.functions.text import clean_text, split_at_commas, split_packed, title_case
 from studylake.operators.payloads import raw
 

@@ -16,7 +16,7 @@ from studylake.storage.scratch import checkpoint, materialize
 
 # A group with more voters and more candidates than this pools its votes instead of listing edges.
 MAX_EDGES_PER_MEMBER = 8
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_CHECKPOINT = 4
 
 
 def page_rank(

@@ -3,28 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.concurrency import spread
 from studylake.jobs.ingest import Selection, ingest_files
 from studylake.operators.payloads import with_top_level_values
 from studylake.sources import api_pages, csv_exports
-from studylake.sources.tables import read_table
+from studylake.sources.tables import read_landed, read_table
 from studylake.storage.scratch import new_scratch_folder
 from studylake.storage.staging import Staging
 
 
 def scan_csv_cells(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the sound CSV files as text, with missing-value tokens as nulls."""
-    return csv_exports.read_cells(spread(_files(spark, folder, "csv"), "file_id"))
+    return csv_exports.read_cells(read_landed(spark, folder, "csv"))
 
 
 def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Each CSV header with its normalized name, and whether a later column takes that name."""
-    return csv_exports.read_headers(_files(spark, folder, "csv"))
+    return csv_exports.read_headers(read_landed(spark, folder, "csv"))
 
 
 def ingest_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the CSV files; return each staged record with its numbers of keys and of values."""
-    staged = ingest_files(_new_staging(spark), _files(spark, folder, "csv")).records
+    staged = ingest_files(_new_staging(spark), read_landed(spark, folder, "csv")).records
     return with_top_level_values(staged).selectExpr(
         "file_id", "int(record_no)", "source", "nct_id", "n_keys", "n_filled", "payload"
     )
@@ -32,7 +31,7 @@ def ingest_csv_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_api_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Stage every study of the sound API pulls, unchanged and in page order."""
-    staged = ingest_files(_new_staging(spark), _files(spark, folder, "json_api")).records
+    staged = ingest_files(_new_staging(spark), read_landed(spark, folder, "json_api")).records
     return staged.selectExpr(
         "delivery_id", "int(record_no)", "file_id", "source", "nct_id", "payload"
     )
@@ -43,8 +42,8 @@ def ingest_api_by_condition(
 ) -> DataFrame:
     """Stage only the first studies about one condition; return each with the entry that matched."""
     selection = Selection(condition=condition, max_records=max_records)
-    staged = ingest_files(_new_staging(spark), _files(spark, folder, "json_api"), selection).records
-    return staged.select(
+    pages = read_landed(spark, folder, "json_api")
+    return ingest_files(_new_staging(spark), pages, selection).records.select(
         "delivery_id",
         F.col("record_no").cast("int"),
         "nct_id",
@@ -57,7 +56,7 @@ def ingest_updated_since(spark: SparkSession, folder: str) -> DataFrame:
     ledger = {"ingestion_runs": read_table(spark, folder, "ingestion_runs")}
     staging = Staging(spark, new_scratch_folder(spark), ledger)
     selection = Selection(updated_since=staging.last_api_pull_date())
-    return ingest_files(staging, _files(spark, folder, "json_api"), selection).records.select(
+    return ingest_files(staging, read_landed(spark, folder, "json_api"), selection).records.select(
         "delivery_id",
         F.col("record_no").cast("int"),
         "nct_id",
@@ -69,7 +68,7 @@ def ingest_updated_since(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_run_ledger(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest all files; return the ledger, with one row per CSV file and API pull."""
     staging = _new_staging(spark)
-    ingest_files(staging, read_table(spark, folder, "landing_files"))
+    ingest_files(staging, read_landed(spark, folder))
     return staging.runs().selectExpr(
         "first_file_id",
         "run_id",
@@ -83,9 +82,5 @@ def ingest_run_ledger(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _files(spark: SparkSession, folder: str, source_type: str) -> DataFrame:
-    return read_table(spark, folder, "landing_files").where(F.col("source_type") == source_type)
-
-
 def _new_staging(spark: SparkSession) -> Staging:
     return Staging(spark, new_scratch_folder(spark))

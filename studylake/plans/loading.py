@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from studylake.jobs.load import load_records, validate
 from studylake.lake import StudyLake
 from studylake.operators.keys import highest
-from studylake.sources.tables import StoredWarehouse, read_staged, read_table
+from studylake.sources.tables import StoredWarehouse, read_landed, read_staged, read_table
 from studylake.storage.scratch import new_scratch_folder
 from studylake.storage.staging import Staging
 from studylake.storage.store import Tables
@@ -106,7 +106,7 @@ def rebuild_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def sources_to_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole chain: ingest files and database rows, load them, and report on completion."""
     lake = StudyLake.open(spark, new_scratch_folder(spark), new_scratch_folder(spark))
-    lake.ingest_files(read_table(spark, folder, "landing_files"))
+    lake.ingest_files(read_landed(spark, folder))
     arrival_order = ("record_id", "overall_status", "interventions")
     lake.ingest_rows(read_table(spark, folder, "external_trials"), arrival_order)
     lake.process()

@@ -5,8 +5,9 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studylake.functions.arrays import bind
 from studylake.functions.dates import parse_date
-from studylake.functions.json_values import STRICT_JSON, as_list, as_text, bind
+from studylake.functions.json_values import STRICT_JSON, as_list, as_text
 from studylake.operators.payloads import NESTED_PARTS, TEXT_FIELDS, json_at
 
 

@@ -21,6 +21,12 @@ def read_staged(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "raw_studies"), "id")
 
 
+def read_landed(spark: SparkSession, folder: str, source_type: str | None = None) -> DataFrame:
+    """The folder's delivered files, or those of one type, spread like :func:`read_staged`."""
+    files = spread(read_table(spark, folder, "landing_files"), "file_id")
+    return files if source_type is None else files.where(F.col("source_type") == source_type)
+
+
 class StoredWarehouse(Mapping):
     """The warehouse tables of an exchange folder, each opened when it is asked for.
 
