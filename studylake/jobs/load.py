@@ -1,23 +1,24 @@
 """The load from staging into the warehouse, and its dry run.
 
-Payloads are parsed and cleaned in one pass into a scratch table. One aggregate picks each study's
-winner, the warehouse tables are written side by side, and a single commit publishes them. A load
-that stops halfway therefore leaves no trace and can simply be started again.
+Most staged records are superseded, so a load reads in two passes. The first takes from every record
+only what every record contributes: its issues and its names. The second cleans in full just each
+study's winner. The tables are written side by side and published by a single commit, so a load
+that stops halfway leaves no trace and can simply be started again.
 """
 
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.concurrency import run_together, spread
 from studylake.operators import merge
-from studylake.operators.conform import conform, unnest, winners_of
+from studylake.operators.conform import conform, unnest
 from studylake.operators.issues import issue_rows
-from studylake.operators.keys import highest, ids_after
+from studylake.operators.keys import highest, ids_after, with_ids_in
 from studylake.schemas import STUDY_VALUES
 from studylake.storage.scratch import materialize, temporary_folder
 from studylake.storage.staging import Staging
@@ -28,7 +29,7 @@ from studylake.storage.warehouse import Warehouse
 _FROM_RECORDS = {
     "conditions": ("conditions",),
     "sponsors": ("sponsors",),
-    "countries": ("locations",),
+    "countries": ("countries",),
     "data_quality_issues": ("issues",),
     "rejected_records": ("rejection", "rejected_payload"),
 }
@@ -119,6 +120,7 @@ def load_records(
     """Clean staged records and merge them into the warehouse in one commit.
 
     Args:
+        staged: ``id`` (unique, in order of arrival), ``run_id``, ``source`` and ``payload``.
         tables: The tables to refresh. A link table brings its name table along.
         run_id: The run to log the issues under.
         job_time: The time to stamp on changed studies and on issues; by default now.
@@ -133,56 +135,58 @@ def load_records(
     tables = {*tables, *(_NAME_TABLE_OF[table] for table in tables if table in _NAME_TABLE_OF)}
     from_records = [table for table in _FROM_RECORDS if table in tables]
     from_winners = [table for table in _FROM_WINNERS if table in tables]
-    record_columns = [name for table in from_records for name in _FROM_RECORDS[table]]
-    winner_columns = [name for table in from_winners for name in _FROM_WINNERS[table]]
+    staged = staged.select("id", "run_id", "source", "payload")
     spark = warehouse.spark
 
     with temporary_folder(spark) as scratch, warehouse.commit(tag) as commit:
-        cleaned = conform(
-            staged.select("id", "run_id", "source", "payload"), record_columns + winner_columns
-        )
-        load = _Load(commit, materialize(cleaned, scratch), run_id, job_time or datetime.now(UTC))
+        checked = conform(staged, [name for table in from_records for name in _FROM_RECORDS[table]])
+        records = materialize(checked.drop("brief_title"), scratch)
+        load = _Load(commit, records, run_id, job_time or datetime.now(UTC))
 
         def write(table: str, build: Callable[[str], DataFrame]) -> None:
             commit.write(table, build(table))
             if on_written is not None:
                 on_written(table)
 
-        def pick_winners() -> DataFrame | None:
+        def clean_winners() -> DataFrame | None:
             if not from_winners:
                 return None
-            return materialize(load.winners(winner_columns, only_newer), scratch)
+            columns = [name for table in from_winners for name in _FROM_WINNERS[table]]
+            return materialize(load.winners(staged, columns, only_newer), scratch)
 
         first_writes = [partial(write, table, load.from_records) for table in from_records]
-        winners, stats, *_ = run_together(spark, [pick_winners, load.stats, *first_writes])
+        winners, *_ = run_together(spark, [clean_winners, *first_writes])
         build = partial(load.from_winners, winners)
         run_together(spark, [partial(write, table, build) for table in from_winners])
-    return stats
+        return load.stats
 
 
 @dataclass(frozen=True)
 class _Load:
-    """Builds the new contents of each table from the cleaned records of one load."""
+    """Builds the new contents of each table. ``records`` is the result of the first pass."""
 
     commit: Commit
     records: DataFrame
     run_id: int | None
     job_time: datetime
 
-    @property
+    @cached_property
     def accepted(self) -> DataFrame:
         return self.records.where(~F.col("rejected"))
 
+    @cached_property
     def stats(self) -> LoadStats:
         issues = F.sum(F.array_size("issues")) if "issues" in self.records.columns else F.lit(0)
         counts = F.count_if(~F.col("rejected")), F.count_if("rejected"), F.zeroifnull(issues)
         return LoadStats(*self.records.agg(*counts).first())
 
-    def winners(self, columns: list[str], only_newer: bool) -> DataFrame:
-        winners = winners_of(self.accepted.select("nct_id", "id", "source", *columns))
+    def winners(self, staged: DataFrame, columns: list[str], only_newer: bool) -> DataFrame:
+        latest = self.accepted.groupBy("nct_id").agg(F.max("id").alias("id"))
         if only_newer:
-            return merge.newer_than_stored(winners, self.commit.before["studies"])
-        return winners
+            latest = merge.newer_than_stored(latest, self.commit.before["studies"])
+        winners = conform(with_ids_in(staged, latest.select("id"), self.stats.loaded), columns)
+        # Where records can arrive late, the very same record can also arrive twice.
+        return winners.dropDuplicates(["nct_id"]) if only_newer else winners
 
     def from_records(self, table: str) -> DataFrame:
         before, detected_at = self.commit.before, F.lit(self.job_time).alias("detected_at")

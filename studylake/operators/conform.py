@@ -79,6 +79,7 @@ _VALUES = {
     "sponsors": _Value(("sponsors", "lead_sponsor", "collaborators"), lists.sponsors),
     "interventions": _Value(("interventions", "intervention_list"), lists.interventions),
     "locations": _Value(("locations", "location_list"), lists.locations),
+    "countries": _Value(("locations", "location_list"), lists.countries),
     "outcomes": _Value(
         ("primary_outcomes", "secondary_outcomes", "other_outcomes"), lists.outcomes
     ),
@@ -100,8 +101,8 @@ def conform(staged: DataFrame, columns: Sequence[str] = FULL_RECORD) -> DataFram
 
     The result has the staged columns other than ``payload``, then ``layout``, ``rejected``, the
     cleaned ``nct_id`` and ``brief_title``, and ``columns``. Those may be any of ``FULL_RECORD``,
-    ``posted_date``, ``adverse_events``, ``rejection`` and ``rejected_payload``. A record is
-    rejected without a valid ID or a title; it then has empty lists and no eligibility.
+    ``posted_date``, ``countries``, ``adverse_events``, ``rejection`` and ``rejected_payload``.
+    A record is rejected without a valid ID or a title; it then has empty lists and no eligibility.
     """
     columns = list(dict.fromkeys(["nct_id", "brief_title", *columns]))
     values = dict.fromkeys(name for out in columns for name in _COMPOSED_OF.get(out, (out,)))
@@ -159,6 +160,6 @@ def _output(name: str) -> Column:
         value = issues.rejection()
     elif name == "rejected_payload":
         value = F.when(rejected, F.col("payload"))
-    elif name in (*LISTS, "adverse_events"):
+    elif name in (*LISTS, "countries", "adverse_events"):
         value = F.when(rejected, F.array()).otherwise(value)
     return value.alias(name)

@@ -92,6 +92,14 @@ def locations() -> Column:
     return F.concat(nested, F.transform(items, from_pieces))
 
 
+def countries() -> Column:
+    """The country names among the :func:`locations`, at a fraction of their cost."""
+    nested = entries(F.transform(raw("location_list")["country"], clean_text))
+    with_country = F.filter(split_packed(raw("locations")), lambda item: item.contains(","))
+    flat = F.transform(with_country, lambda item: clean_text(F.substring_index(item, ",", -1)))
+    return F.transform(F.array_union(nested, F.array_compact(flat)), title_case)
+
+
 def outcomes() -> Column:
     """``outcome_type``, ``measure`` and ``time_frame``: primary, secondary, then other ones."""
 

@@ -53,8 +53,7 @@ def merge_conditions(stored: DataFrame, accepted: DataFrame, links: DataFrame) -
 
 def merge_countries(stored: DataFrame, accepted: DataFrame, sites: DataFrame) -> DataFrame:
     """Add the country names that are not stored yet; stored names keep their ids."""
-    mentions = unnest(accepted, "locations").select(F.col("country").alias("name"))
-    return _add_names(stored, mentions.where(F.col("name") != ""), "country_id", sites)
+    return _add_names(stored, unnest(accepted, "countries"), "country_id", sites)
 
 
 def merge_sponsors(stored: DataFrame, accepted: DataFrame, links: DataFrame) -> DataFrame:

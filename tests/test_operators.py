@@ -8,9 +8,8 @@ from itertools import combinations, pairwise, product
 import pytest
 from pyspark.sql import functions as F
 
-from studylake.operators import pairs
+from studylake.operators import keys, pairs
 from studylake.operators.components import connected_components
-from studylake.operators.keys import look_up
 from studylake.operators.ordering import SLICE, Total, in_slices, with_totals_before
 from studylake.operators.similarity import similar_sets, within_edits
 from tests import brute_force
@@ -42,11 +41,18 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, configure):
         }
     )
     rows = spark.range(20_000, numPartitions=8).selectExpr("id", "greatest(id, 19000) AS key")
-    joined = look_up(rows, rows.groupBy("key").count(), "key")
+    joined = keys.look_up(rows, rows.groupBy("key").count(), "key")
     assert len(joined.collect()) == 20_000
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_selecting_by_more_ids_than_can_be_broadcast_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 16)
+    selected = keys.with_ids_in(spark.range(-900, 900), spark.range(-700, 2100, 7), most_ids=400)
+    assert sorted_rows(selected) == [(number,) for number in range(-700, 900, 7)]
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_tiled_join_spreads_a_hot_key_and_loses_no_match(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_ROWS", 8)

@@ -55,7 +55,7 @@ def test_each_file_is_staged_exactly_once(feed, lake):
 def test_a_late_record_never_replaces_a_newer_one(feed, lake):
     newer = staged_rows(flat(title="New", conditions="Gout"), flat("bad"), first_id=10)
     late = staged_rows(flat(title="Old", conditions="Flu|Cough"), flat(OTHER_STUDY, "Other"))
-    feed(loading.load_arriving_records, lake.warehouse, "raw_studies", newer, late)
+    feed(loading.load_arriving_records, lake.warehouse, "raw_studies", newer, late * 2)
 
     tables = lake.warehouse.snapshot()
     assert sorted_rows(tables["studies"], "staged_id", "brief_title") == [(2, "Other"), (10, "New")]
