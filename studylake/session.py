@@ -11,6 +11,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a larger method, so wide projections are better left unfused.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # One load generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Delete a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column makes large plans slow to build.

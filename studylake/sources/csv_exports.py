@@ -35,6 +35,7 @@ MISSING_VALUE_TOKENS = (
     "null",
 )
 
+NOT_UTF8 = "the file is not UTF-8 text"
 NO_HEADER = "the file has no header row"
 UNCLOSED_QUOTE = "the file ends inside a quoted cell"
 TOO_MANY_CELLS = "a record has more cells than the header"
@@ -145,7 +146,8 @@ def _columns() -> Column:
 def _flaw() -> Column:
     widest = F.array_max(F.transform("rows", F.array_size))
     return (
-        F.when(F.array_size("rows") == 0, NO_HEADER)
+        F.when(~F.is_valid_utf8("body"), NOT_UTF8)
+        .when(F.array_size("rows") == 0, NO_HEADER)
         .when(~F.col("is_closed"), UNCLOSED_QUOTE)
         .when(widest > F.array_size(F.get("rows", 0)), TOO_MANY_CELLS)
     )

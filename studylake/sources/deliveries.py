@@ -1,5 +1,8 @@
 """Files in storage as a table of delivered files, the form in which the ingest takes them."""
 
+import re
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,6 +11,7 @@ from studylake.storage.filesystem import FileInfo, FileSystem
 
 # A CSV file above this size is not held as one value, but cut into parts.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
+_COMPRESSED_SUFFIXES = (".gz", ".bz2")
 # Parts take the file ids that follow their file's own.
 _FILE_ID_STEP = 1_000_000_000
 
@@ -34,15 +38,14 @@ def describe_files(spark: SparkSession, files: list[FileInfo], source_type: str)
 def read_files(spark: SparkSession, files: list[FileInfo], source_type: str) -> DataFrame:
     """The rows of :func:`describe_files` with each file's text in ``body``.
 
-    A large CSV file gives several rows of one delivery, each a part that repeats the header.
+    A large or compressed CSV file gives a row for each of its parts, which all repeat the header.
     """
-    described = describe_files(spark, files, source_type)
     is_csv = source_type == "csv"
-    large = {file.path for file in files if is_csv and file.size > WHOLE_FILE_BYTES}
-    whole = [file.path for file in files if file.path not in large]
-    bodies = [_read_whole(spark, whole)] if whole else []
-    bodies += [read_in_parts(spark, sorted(large))] if large else []
-    parts = bodies[0] if len(bodies) == 1 else bodies[0].unionByName(bodies[1])
+    large = [_exact_pattern(file) for file in files if is_csv and _may_be_large(file)]
+    whole = [_exact_pattern(file) for file in files if not (is_csv and _may_be_large(file))]
+    readers = ((_read_whole, whole), (read_in_parts, large))
+    parts = reduce(DataFrame.unionByName, (read(spark, paths) for read, paths in readers if paths))
+    described = describe_files(spark, files, source_type)
     # Spark's readers skip empty files, which must still end in a failed run.
     return described.join(parts, "file_path", "left").select(
         (F.col("file_id") + F.zeroifnull("part_no")).alias("file_id"),
@@ -53,6 +56,15 @@ def read_files(spark: SparkSession, files: list[FileInfo], source_type: str) ->
     )
 
 
+def _may_be_large(file: FileInfo) -> bool:
+    return file.size > WHOLE_FILE_BYTES or file.path.endswith(_COMPRESSED_SUFFIXES)
+
+
+def _exact_pattern(file: FileInfo) -> str:
+    """Spark takes each path as a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path)
+
+
 def _read_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
     contents = spark.read.format("binaryFile").load(paths)
     return contents.select(

@@ -1,5 +1,6 @@
 """Ingestion into staging, and the run ledger. The files, broken ones included, are made up."""
 
+import gzip
 import json
 import uuid
 from datetime import UTC, date, datetime
@@ -10,6 +11,7 @@ import pytest
 from studylake.jobs.compact import compact
 from studylake.jobs.ingest import IngestError, Selection, ingest_files
 from studylake.sources import deliveries
+from studylake.sources.csv_exports import NOT_UTF8
 from studylake.sources.database import ParallelRead
 from studylake.storage.staging import Staging
 from tests.builders import file_rows, nested, page, rows_of, sorted_rows, staged, study_id, table
@@ -45,6 +47,17 @@ def test_each_csv_file_of_a_folder_is_a_run(lake, tmp_path):
     assert set(rows_of(at_first, "status", "completed_at")) == {("running", None)}
 
 
+def test_compressed_oddly_named_and_wrongly_encoded_files(lake, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    (folder / "a [1] {x}*.csv").write_text("nct_id\né1", encoding="utf-8")
+    (folder / "b [2].csv.gz").write_bytes(gzip.compress("nct_id\né2".encode()))
+    (folder / "c.csv").write_text("nct_id\né3", encoding="latin-1")
+    ingested = lake.ingest_csv(str(folder))
+    assert in_arrival_order(lake.staging, "nct_id") == [("é1",), ("é2",)]
+    assert rows_of(ingested.failures(), "error_message") == [(f"file:{folder}/c.csv: {NOT_UTF8}",)]
+
+
 def test_a_missing_file_ends_in_a_failed_run(lake, tmp_path):
     with pytest.raises(IngestError, match="no file found"):
         lake.ingest_csv(str(tmp_path / "absent.csv"))
