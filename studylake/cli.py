@@ -11,7 +11,7 @@ from studylake.jobs.ingest import DEFAULT_MAX_RECORDS, Ingested
 from studylake.lake import StudyLake
 from studylake.session import build_session
 from studylake.sources.database import ParallelRead
-from studylake.sources.tables import StoredWarehouse
+from studylake.sources.tables import FolderTables
 
 _log = logging.getLogger("studylake")
 _PRINTED_ROWS = 1000
@@ -40,7 +40,7 @@ def _command_line() -> argparse.ArgumentParser:
         return added
 
     init = command("init", _init)
-    init.add_argument("--from-tables", help="import a folder of <table>.parquet warehouse tables")
+    init.add_argument("--from-tables", help="start from a folder of <table>.parquet files")
 
     command("ingest-csv", _ingest_csv).add_argument("path", help="a CSV file or a folder of them")
 
@@ -68,7 +68,7 @@ def _command_line() -> argparse.ArgumentParser:
 def _init(lake: StudyLake, options: argparse.Namespace) -> None:
     """Create the tables that are missing."""
     folder = options.from_tables
-    lake.create(StoredWarehouse(lake.warehouse.spark, folder) if folder else None)
+    lake.create(FolderTables.all_present(lake.warehouse.spark, folder) if folder else None)
 
 
 def _ingest_csv(lake: StudyLake, options: argparse.Namespace) -> int:

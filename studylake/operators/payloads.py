@@ -35,6 +35,7 @@ class TextField(NamedTuple):
     keys: tuple[str, ...] = ()
 
 
+# The registry's JSON paths, and the column names that different exports use for the same field.
 TEXT_FIELDS = {
     "nct_id": TextField(f"{_IDENTITY}.nctId", ("nct_number", "nct_id", "nctid")),
     "brief_title": TextField(f"{_IDENTITY}.briefTitle", ("title", "brief_title", "study_title")),

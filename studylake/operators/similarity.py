@@ -9,32 +9,37 @@ from studylake.operators.keys import look_up
 from studylake.operators.pairs import tiled_join
 from studylake.storage.scratch import checkpoint
 
+ONE_EDIT_KEY = ("key_low", "key_high")
 # Sets of this many words are matched by triples of words. Smaller ones hold no triple, and larger
 # ones would need too many, so both are matched by single words.
 _TRIPLE_SIZES = range(3, 41)
 
 
+def with_one_edit_keys(rows: DataFrame, text: str) -> DataFrame:
+    """Copy each row once per ``ONE_EDIT_KEY``, which two texts share only if within one edit.
+
+    A key stands for the text with a wildcard in place of one character or in one gap. It is made
+    of two independent hashes, so it has 128 bits whatever the length of the text.
+    """
+    slots = rows.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    before, after = F.expr(f"left({text}, slot DIV 2)"), F.expr(f"substr({text}, (slot + 3) DIV 2)")
+    halves = F.xxhash64(F.length(before), before, after), F.xxhash64(after, F.length(after), before)
+    return slots.withColumns(dict(zip(ONE_EDIT_KEY, halves, strict=True))).drop("slot")
+
+
 def one_edit_links(texts: DataFrame) -> DataFrame:
     """Pairs of ids that connect exactly the texts which are chains of single edits apart.
 
-    ``texts`` has ``id`` and distinct ``text``. Each text is keyed with a wildcard in place of each
-    character and in each gap. Texts that share a key are all within one edit of each other, so
+    ``texts`` has ``id`` and distinct ``text``. All texts with the same key match each other, so
     each is linked to just one of them and no pair has to be checked.
     """
-    slots = texts.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length("text"))))
-    before, after = F.expr("left(text, slot DIV 2)"), F.expr("substr(text, (slot + 3) DIV 2)")
-    # Two independent hashes make a key of 128 bits, whatever the length of the text.
-    keyed = slots.select(
-        "id",
-        F.xxhash64(F.length(before), before, after).alias("key_low"),
-        F.xxhash64(after, F.length(after), before).alias("key_high"),
-    )
+    keyed = with_one_edit_keys(texts, "text")
     shared = (
-        keyed.groupBy("key_low", "key_high")
+        keyed.groupBy(*ONE_EDIT_KEY)
         .agg(F.min("id").alias("anchor"), F.max("id").alias("last"))
         .where("anchor < last")
     )
-    return look_up(keyed, shared, ["key_low", "key_high"]).select("id", "anchor")
+    return look_up(keyed, shared, list(ONE_EDIT_KEY)).select("id", "anchor")
 
 
 def within_edits(queries: DataFrame, entries: DataFrame, max_edits: int) -> DataFrame:

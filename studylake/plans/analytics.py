@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylake.analytics import estimates, history, landscape, sponsors
 from studylake.jobs.export import export_documents
-from studylake.sources.tables import StoredWarehouse, read_staged, read_table
+from studylake.sources.tables import FolderTables, read_staged, read_table
 from studylake.storage.scratch import new_scratch_folder
 
 
@@ -36,17 +36,17 @@ def load_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 def export_study_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Write one JSON document per study, for search and dashboards, and return them."""
     target = f"{new_scratch_folder(spark)}/documents"
-    return export_documents(StoredWarehouse(spark, folder), target)
+    return export_documents(FolderTables(spark, folder), target)
 
 
 def condition_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Conditions that are studied together, and how much more often than by chance."""
-    return landscape.condition_pairs(StoredWarehouse(spark, folder))
+    return landscape.condition_pairs(FolderTables(spark, folder))
 
 
 def top_conditions_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most studied conditions in each country."""
-    return landscape.top_conditions_by_country(StoredWarehouse(spark, folder))
+    return landscape.top_conditions_by_country(FolderTables(spark, folder))
 
 
 def active_studies_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def active_studies_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def competing_studies(spark: SparkSession, folder: str) -> DataFrame:
     """How many other studies seek the same patients in the same country at the same time."""
-    return landscape.competition(StoredWarehouse(spark, folder))
+    return landscape.competition(FolderTables(spark, folder))
 
 
 def eligibility_age_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,22 +72,22 @@ def time_to_completion(spark: SparkSession, folder: str) -> DataFrame:
 
 def sponsor_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     """A profile of each lead sponsor: studies, how they ended, participants and reach."""
-    return sponsors.portfolios(StoredWarehouse(spark, folder))
+    return sponsors.portfolios(FolderTables(spark, folder))
 
 
 def sponsor_networks(spark: SparkSession, folder: str) -> DataFrame:
     """Sponsors grouped into networks that shared studies connect."""
-    return sponsors.networks(StoredWarehouse(spark, folder))
+    return sponsors.networks(FolderTables(spark, folder))
 
 
 def sponsor_influence(spark: SparkSession, folder: str) -> DataFrame:
     """Sponsors scored by how much well-connected collaborators join the studies they lead."""
-    return sponsors.influence(StoredWarehouse(spark, folder))
+    return sponsors.influence(FolderTables(spark, folder))
 
 
 def sponsor_name_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Sponsor rows that are spellings of one organization."""
-    return sponsors.name_clusters(StoredWarehouse(spark, folder))
+    return sponsors.name_clusters(FolderTables(spark, folder))
 
 
 def approx_distinct_studies(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def approx_distinct_studies(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated quantiles of study duration per type and phase."""
-    return estimates.duration_quantiles(StoredWarehouse(spark, folder)["studies"])
+    return estimates.duration_quantiles(FolderTables(spark, folder)["studies"])
 
 
 def frequent_facilities(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from studylake.jobs.load import load_records, validate
 from studylake.lake import StudyLake
 from studylake.operators.keys import highest
-from studylake.sources.tables import StoredWarehouse, read_landed, read_staged, read_table
+from studylake.sources.tables import FolderTables, read_landed, read_staged, read_table
 from studylake.storage.scratch import new_scratch_folder
 from studylake.storage.staging import Staging
 from studylake.storage.store import Tables
 from studylake.storage.warehouse import CHILD_TABLES, NAME_TABLES, Warehouse
 
+# Fixed instants rather than the clock, so that a trial run gives the same rows every time.
 DEFAULT_JOB_TIME = datetime(2026, 3, 1, tzinfo=UTC)
 DEFAULT_INCREMENT_START = datetime(2025, 1, 1, tzinfo=UTC)
 
@@ -193,7 +194,7 @@ def load_adverse_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _warehouse(spark: SparkSession, folder: str, *stored_tables: str) -> Warehouse:
-    stored = StoredWarehouse(spark, folder, stored_tables)
+    stored = FolderTables(spark, folder, stored_tables)
     return Warehouse(spark, new_scratch_folder(spark), stored)
 
 

@@ -10,19 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from studylake.concurrency import spread
 from studylake.models import forecasts, intervention_types, topics
 from studylake.models.features import Predictions
-from studylake.sources.tables import StoredWarehouse, read_table
+from studylake.sources.tables import FolderTables, read_table
 
 _log = logging.getLogger(__name__)
 
 
 def predict_early_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Every study's risk of being stopped early, learned from studies that have ended."""
-    return _reported(forecasts.early_stop_risk(StoredWarehouse(spark, folder)), "stop_risk")
+    return _reported(forecasts.early_stop_risk(FolderTables(spark, folder)), "stop_risk")
 
 
 def predict_duration(spark: SparkSession, folder: str) -> DataFrame:
     """Every study's expected duration, learned from completed studies."""
-    return _reported(forecasts.expected_duration(StoredWarehouse(spark, folder)), "predicted_days")
+    return _reported(forecasts.expected_duration(FolderTables(spark, folder)), "predicted_days")
 
 
 def infer_intervention_type(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +33,7 @@ def infer_intervention_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_study_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Every study's research topic, with the topic's size and typical terms."""
-    return topics.study_topics(StoredWarehouse(spark, folder))
+    return topics.study_topics(FolderTables(spark, folder))
 
 
 def _reported(predictions: Predictions, column: str) -> DataFrame:

@@ -4,19 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylake.jobs.compact import compact
 from studylake.quality import audits, duplicates, monitoring, plausibility, vocabulary
-from studylake.sources.tables import StoredWarehouse, read_staged, read_table
+from studylake.sources.tables import FolderTables, read_staged, read_table
 from studylake.storage.scratch import new_scratch_folder
 from studylake.storage.staging import Staging
 
 
 def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
     """The number of violations of each value rule of the warehouse."""
-    return audits.constraint_violations(StoredWarehouse(spark, folder))
+    return audits.constraint_violations(FolderTables(spark, folder))
 
 
 def audit_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The numbers of repeated keys, repeated names and dangling links per table."""
-    return audits.key_violations(StoredWarehouse(spark, folder))
+    return audits.key_violations(FolderTables(spark, folder))
 
 
 def cross_field_rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,7 +37,7 @@ def stale_recruiting_studies(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_registrations(spark: SparkSession, folder: str) -> DataFrame:
     """Studies registered under several IDs with the same title, lead sponsor and dates."""
-    return duplicates.duplicate_registrations(StoredWarehouse(spark, folder))
+    return duplicates.duplicate_registrations(FolderTables(spark, folder))
 
 
 def similar_titles(spark: SparkSession, folder: str) -> DataFrame:

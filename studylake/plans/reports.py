@@ -3,39 +3,39 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.analytics import reports
-from studylake.sources.tables import StoredWarehouse
+from studylake.sources.tables import FolderTables
 
 
 def report_type_phase(spark: SparkSession, folder: str) -> DataFrame:
     """Studies per type and phase, with each group's share of all studies."""
-    return reports.type_phase(StoredWarehouse(spark, folder))
+    return reports.type_phase(FolderTables(spark, folder))
 
 
 def report_conditions(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most studied conditions, with their share of all studies."""
-    return reports.conditions(StoredWarehouse(spark, folder))
+    return reports.conditions(FolderTables(spark, folder))
 
 
 def report_completion(spark: SparkSession, folder: str) -> DataFrame:
     """Completion rates of studies per intervention type."""
-    return reports.completion(StoredWarehouse(spark, folder))
+    return reports.completion(FolderTables(spark, folder))
 
 
 def report_geography(spark: SparkSession, folder: str) -> DataFrame:
     """The ten countries that host the most studies, with their numbers of sites."""
-    return reports.geography(StoredWarehouse(spark, folder))
+    return reports.geography(FolderTables(spark, folder))
 
 
 def report_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and exact median duration, and the range of start dates, per phase."""
-    return reports.timeline(StoredWarehouse(spark, folder))
+    return reports.timeline(FolderTables(spark, folder))
 
 
 def report_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     """Participant numbers per study status."""
-    return reports.enrollment(StoredWarehouse(spark, folder))
+    return reports.enrollment(FolderTables(spark, folder))
 
 
 def report_all(spark: SparkSession, folder: str, top: int = 5) -> DataFrame:
     """Run all six reports and return one summary row for each."""
-    return reports.overview(reports.run_reports(StoredWarehouse(spark, folder), top=top))
+    return reports.overview(reports.run_reports(FolderTables(spark, folder), top=top))

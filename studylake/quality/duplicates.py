@@ -71,7 +71,7 @@ def similar_title_groups(studies: DataFrame, threshold: float = DEFAULT_SIMILARI
 def _titles(studies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each study's ``set_id``, and the distinct word sets with their number of ``copies``."""
     word_set = F.sort_array(F.array_distinct(words(F.col("brief_title"))))
-    worded = studies.select("nct_id", F.array_join(word_set, " ").alias("text"))
+    worded = checkpoint(studies.select("nct_id", F.array_join(word_set, " ").alias("text")))
     titles = checkpoint(
         worded.groupBy("text")
         .agg(F.min("nct_id").alias("set_id"), F.count("*").alias("copies"))

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from studylake.functions.text import words
 from studylake.operators.conform import accepted_records, unnest
-from studylake.operators.similarity import within_edits
+from studylake.operators.keys import look_up
+from studylake.operators.similarity import ONE_EDIT_KEY, with_one_edit_keys, within_edits
 from studylake.storage.scratch import checkpoint
 
 # Words that say nothing about a condition; "s" is what remains of a possessive.
@@ -45,25 +46,15 @@ def condition_terms(staged: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     mentions = unnest(accepted_records(staged, ["conditions"]), "conditions")
     names = mentions.groupBy("name").agg(F.count("*").alias("mentions"))
-    names = checkpoint(names.withColumn("query", _sorted_words("name")))
-    synonyms = vocabulary.withColumn("entry", _sorted_words("synonym"))
+    names = checkpoint(names.withColumn("words", _sorted_words("name")))
+    synonyms = vocabulary.withColumn("words", _sorted_words("synonym"))
 
     initials = F.transform(_telling_words("synonym"), lambda word: F.left(word, F.lit(1)))
-    by_key = _keyed(names, "name", "query", words(F.col("name"))).join(
-        _keyed(synonyms, "synonym", "entry", initials).groupBy("way", "key").agg(*_term_range()),
-        ["way", "key"],
-    )
-    by_typo = (
-        within_edits(names.where(F.length("query") >= _MIN_LENGTH_FOR_TYPO), synonyms, 1)
-        .where(_markers("query") == _markers("entry"))
-        .join(synonyms, "entry")
-        .groupBy("query", F.lit(_MATCH_TYPES.index("typo")).alias("way"))
-        .agg(*_term_range())
-        .join(names, "query")
-    )
-    match = F.struct("way", "first_term", "last_term_id").alias("match")
-    matches = by_key.select("name", match).union(by_typo.select("name", match))
-    best = matches.groupBy("name").agg(F.min("match").alias("match"))
+    letters = words(F.col("name"))
+    by_key = _meet(_keys(names, "name", letters), _keys(synonyms, "synonym", initials), ["key"])
+    long_names = names.where(F.length("words") >= _MIN_LENGTH_FOR_TYPO)
+    by_typo = _meet(_typo_keys(long_names), _typo_keys(synonyms), [*ONE_EDIT_KEY, "markers"])
+    best = by_key.union(by_typo).groupBy("name").agg(F.min("match").alias("match"))
 
     is_clear = F.col("match.first_term.term_id") == F.col("match.last_term_id")
     match_type = (
@@ -78,20 +69,29 @@ def condition_terms(staged: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
-def _keyed(rows: DataFrame, text: str, sorted_words: str, letters: Column) -> DataFrame:
+def _keys(rows: DataFrame, text: str, letters: Column) -> DataFrame:
     """One row per ``way`` of matching by equality, numbered as in ``_MATCH_TYPES``."""
     short_form = F.array_join(letters, "")
     abbreviation = F.when(F.length(short_form) >= _MIN_ABBREVIATION_LENGTH, short_form)
-    keys = F.posexplode(F.array(F.lower(text), F.col(sorted_words), abbreviation))
+    keys = F.posexplode(F.array(F.lower(text), F.col("words"), abbreviation))
     return rows.select("*", keys.alias("way", "key")).where("key != ''")
 
 
-def _term_range() -> tuple[Column, Column]:
-    """The first and last term of a group: enough to tell whether it holds only one."""
-    return (
+def _typo_keys(rows: DataFrame) -> DataFrame:
+    """Numbers and short words must agree: type 1 is no typo of type 2, nor stage II of III."""
+    markers = F.regexp_extract_all("words", F.lit(r"\d+|(?<!\S)\S{1,3}(?!\S)"), 0)
+    marked = rows.withColumns({"markers": markers, "way": F.lit(_MATCH_TYPES.index("typo"))})
+    return with_one_edit_keys(marked, "words")
+
+
+def _meet(names: DataFrame, synonyms: DataFrame, keys: list[str]) -> DataFrame:
+    """Each name's ``match``. A key's first and last term tell whether it leads to only one."""
+    terms = synonyms.groupBy("way", *keys).agg(
         F.min(F.struct("term_id", "term")).alias("first_term"),
         F.max("term_id").alias("last_term_id"),
     )
+    match = F.struct("way", "first_term", "last_term_id").alias("match")
+    return look_up(names, terms, ["way", *keys]).select("name", match)
 
 
 def _telling_words(column: str) -> Column:
@@ -100,8 +100,3 @@ def _telling_words(column: str) -> Column:
 
 def _sorted_words(column: str) -> Column:
     return F.array_join(F.sort_array(_telling_words(column)), " ")
-
-
-def _markers(column: str) -> Column:
-    """Numbers and short words. Type 1 is no typo of type 2, nor hepatitis A of hepatitis B."""
-    return F.regexp_extract_all(column, F.lit(r"\d+|(?<!\S)\S{1,3}(?!\S)"), 0)

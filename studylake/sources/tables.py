@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from studylake.concurrency import spread
 from studylake.functions.dates import duration_days
 from studylake.schemas import EXCHANGE_TABLES, ddl
+from studylake.storage.filesystem import FileSystem
 from studylake.storage.warehouse import CHILD_TABLES, NAME_TABLES
 
+_INSIDE_STUDIES = ("outcomes", "eligibility")
+
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One table of the folder, by its declared schema."""
@@ -27,8 +30,8 @@ def read_landed(spark: SparkSession, folder: str, source_type: str | None = None
     return files if source_type is None else files.where(F.col("source_type") == source_type)
 
 
-class StoredWarehouse(Mapping):
-    """The warehouse tables of an exchange folder, each opened when it is asked for.
+class FolderTables(Mapping):
+    """Tables of an exchange folder, by default its warehouse, each opened when it is asked for.
 
     The exchange format keeps outcomes and eligibility inside ``studies`` and stores no duration;
     here they appear as they do in a :class:`~studylake.storage.warehouse.Warehouse`.
@@ -44,10 +47,19 @@ class StoredWarehouse(Mapping):
         self._folder = folder
         self._tables = tuple(tables)
 
+    @classmethod
+    def all_present(cls, spark: SparkSession, folder: str) -> "FolderTables":
+        """Every table that the folder holds."""
+        files = FileSystem(spark, folder)
+        present = [table for table in EXCHANGE_TABLES if files.exists(f"{folder}/{table}.parquet")]
+        if not present:
+            raise FileNotFoundError(f"no tables found in {folder}")
+        return cls(spark, folder, [*present, *(_INSIDE_STUDIES if "studies" in present else ())])
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self:
             raise KeyError(table)
-        if table not in ("studies", "outcomes", "eligibility"):
+        if table not in ("studies", *_INSIDE_STUDIES):
             return read_table(self._spark, self._folder, table)
         studies = read_table(self._spark, self._folder, "studies")
         if table == "outcomes":
@@ -55,7 +67,7 @@ class StoredWarehouse(Mapping):
             return outcomes.withColumn("outcome_id", F.monotonically_increasing_id() + 1)
         if table == "eligibility":
             return studies.where(F.isnotnull("eligibility")).select("nct_id", "eligibility.*")
-        return studies.drop("eligibility", "outcomes").withColumn("duration_days", duration_days())
+        return studies.drop(*_INSIDE_STUDIES).withColumn("duration_days", duration_days())
 
     def __contains__(self, table: object) -> bool:
         return table in self._tables

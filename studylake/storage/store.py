@@ -94,6 +94,12 @@ class TableStore:
         """All tables as of one commit, by default the latest, whatever is published later."""
         return _Snapshot(self, self.version() if version is None else version)
 
+    def superseded_folders(self, keep: int = 1) -> list[str]:
+        """The folders that a retention job may delete: all but each table's newest ``keep``."""
+        replaced = (table for table in self.schemas if table not in self.log_tables)
+        histories = (self._files.matches_descending(self.published_pattern(t)) for t in replaced)
+        return [folder for history in histories for folder in itertools.islice(history, keep, None)]
+
     @contextmanager
     def commit(self, tag: str | None = None) -> Iterator["Commit"]:
         """Publish all tables written in the ``with`` block, or none of them if it raises."""

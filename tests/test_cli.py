@@ -36,6 +36,7 @@ def test_stored_tables_can_be_imported(run, lake, data_dir):
     stored = lake.warehouse.spark.read.parquet(str(data_dir / "sf0.001" / "studies.parquet"))
     assert lake.warehouse.read("studies").count() == stored.count()
     assert lake.warehouse.read("eligibility").count() == stored.dropna(subset="eligibility").count()
+    assert not lake.staging.records().isEmpty() and not lake.staging.runs().isEmpty()
 
 
 def test_failures_give_exit_code_one(run, tmp_path):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from studylake.models import forecasts, intervention_types, topics
 from studylake.plans import models
-from studylake.sources.tables import StoredWarehouse
+from studylake.sources.tables import FolderTables
 from studylake.storage.warehouse import CHILD_TABLES, NAME_TABLES
 from tests.builders import rows_of, sorted_rows, study_id, warehouse_tables
 
@@ -47,7 +47,7 @@ def test_intervention_types_are_mostly_right(spark, data_dir):
 
 
 def test_risks_use_neither_later_outcomes_nor_enrollment(spark, data_dir):
-    tables = dict(StoredWarehouse(spark, str(data_dir / "sf0.01")))
+    tables = dict(FolderTables(spark, str(data_dir / "sf0.01")))
     is_early = F.col("start_date") < F.lit(forecasts.DEFAULT_CUTOFF)
     altered = tables["studies"].withColumns(
         {

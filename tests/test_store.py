@@ -38,6 +38,7 @@ def test_logs_grow_and_other_tables_are_replaced(store):
     assert contents(store.snapshot()) == {"latest": [2], "log": [0, 1, 2]}
     assert contents(earlier) == {"latest": [1], "log": [0, 1]}
     assert store.has_commit("first") and not store.has_commit("second")
+    assert store.superseded_folders() == [f"file:{store.root}/0000000001-first/latest"]
 
 
 def test_a_commit_that_raises_publishes_nothing(spark, store):
