@@ -1,4 +1,4 @@
-"""The load from staging into the warehouse, and its dry run.
+"""The load from staging into the warehouse.
 
 Most staged records are superseded, so a load reads in two passes. The first takes from every record
 only what every record contributes: its issues and its names. The second cleans in full just each
@@ -10,13 +10,14 @@ from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.concurrency import run_together, spread
 from studylake.operators import merge
-from studylake.operators.conform import conform, unnest
+from studylake.operators.conform import conform
 from studylake.operators.issues import issue_rows
 from studylake.operators.keys import highest, ids_after, with_ids_in
 from studylake.schemas import STUDY_VALUES
@@ -25,34 +26,47 @@ from studylake.storage.staging import Staging
 from studylake.storage.store import Commit
 from studylake.storage.warehouse import Warehouse
 
-# The conformed columns that each table is built from: out of all records, or out of the winners.
+
+class _NameTable(NamedTuple):
+    """A shared table of names: how new ones are merged in, and the table that holds their ids."""
+
+    merge: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
+    used_by: str
+
+
+class _ChildTable(NamedTuple):
+    """A table of per-study rows, built from one column of the winners and from name tables."""
+
+    column: str
+    build: Callable[..., DataFrame]
+    names: tuple[str, ...] = ()
+    key: str | None = None
+
+
+_NAME_TABLES = {
+    "conditions": _NameTable(merge.merge_conditions, used_by="study_conditions"),
+    "sponsors": _NameTable(merge.merge_sponsors, used_by="study_sponsors"),
+    "countries": _NameTable(merge.merge_countries, used_by="study_locations"),
+}
+_CHILD_TABLES = {
+    "study_conditions": _ChildTable("conditions", merge.condition_links, ("conditions",)),
+    "study_sponsors": _ChildTable("sponsors", merge.sponsor_links, ("sponsors",)),
+    "study_locations": _ChildTable("locations", merge.site_rows, ("countries",), "location_id"),
+    "interventions": _ChildTable("interventions", merge.intervention_rows, key="intervention_id"),
+    "outcomes": _ChildTable("outcomes", merge.outcome_rows, key="outcome_id"),
+    "eligibility": _ChildTable("eligibility", merge.eligibility_rows),
+    "adverse_events": _ChildTable("adverse_events", merge.event_rows, key="adverse_event_id"),
+}
+
+# The tables of each pass, with the conformed columns that they need.
 _FROM_RECORDS = {
-    "conditions": ("conditions",),
-    "sponsors": ("sponsors",),
-    "countries": ("countries",),
+    **{table: (table,) for table in _NAME_TABLES},
     "data_quality_issues": ("issues",),
     "rejected_records": ("rejection", "rejected_payload"),
 }
 _FROM_WINNERS = {
     "studies": tuple(STUDY_VALUES),
-    "study_conditions": ("conditions",),
-    "study_sponsors": ("sponsors",),
-    "study_locations": ("locations",),
-    "interventions": ("interventions",),
-    "outcomes": ("outcomes",),
-    "eligibility": ("eligibility",),
-    "adverse_events": ("adverse_events",),
-}
-_NAME_TABLE_OF = {
-    "study_conditions": "conditions",
-    "study_sponsors": "sponsors",
-    "study_locations": "countries",
-}
-_ROW_KEY_OF = {
-    "study_locations": "location_id",
-    "interventions": "intervention_id",
-    "outcomes": "outcome_id",
-    "adverse_events": "adverse_event_id",
+    **{table: (child.column,) for table, child in _CHILD_TABLES.items()},
 }
 ALL_TABLES = (*_FROM_RECORDS, *_FROM_WINNERS)
 
@@ -66,32 +80,6 @@ class LoadStats:
     issues: int
 
 
-def validate(staged: DataFrame) -> DataFrame:
-    """Dry run: count valid and rejected records and each kind of issue, and write nothing.
-
-    The two ``records`` rows come first, then the ``issues`` rows, most frequent first.
-    """
-    verdict = F.when(F.col("rejected"), "rejected").otherwise("valid")
-    kinds = F.transform(
-        "issues", lambda issue: F.concat_ws(": ", issue["field_name"], issue["issue_type"])
-    )
-    found = conform(staged, ["issues"]).select(
-        F.explode(F.array_prepend(kinds, verdict)).alias("label"), F.lit(1).alias("n")
-    )
-    verdicts = ("valid", "rejected")
-    always_shown = staged.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(verdicts))), F.lit(0)
-    )
-    section = F.when(F.col("label").isin(*verdicts), "records").otherwise("issues")
-    return (
-        found.union(always_shown)
-        .groupBy("label")
-        .agg(F.sum("n").alias("n"))
-        .select(section.alias("section"), "label", "n")
-        .orderBy(F.desc("section"), F.desc("n"), "label")
-    )
-
-
 def process(
     staging: Staging,
     warehouse: Warehouse,
@@ -132,7 +120,7 @@ def load_records(
     unknown = set(tables) - set(ALL_TABLES)
     if unknown:
         raise ValueError(f"unknown tables {sorted(unknown)}; choose from {', '.join(ALL_TABLES)}")
-    tables = {*tables, *(_NAME_TABLE_OF[table] for table in tables if table in _NAME_TABLE_OF)}
+    tables = {*tables, *(name for name, names in _NAME_TABLES.items() if names.used_by in tables)}
     from_records = [table for table in _FROM_RECORDS if table in tables]
     from_winners = [table for table in _FROM_WINNERS if table in tables]
     staged = staged.select("id", "run_id", "source", "payload")
@@ -189,38 +177,28 @@ class _Load:
         return winners.dropDuplicates(["nct_id"]) if only_newer else winners
 
     def from_records(self, table: str) -> DataFrame:
-        before, detected_at = self.commit.before, F.lit(self.job_time).alias("detected_at")
-        if table == "conditions":
-            return merge.merge_conditions(before[table], self.accepted, before["study_conditions"])
-        if table == "sponsors":
-            return merge.merge_sponsors(before[table], self.accepted, before["study_sponsors"])
-        if table == "countries":
-            return merge.merge_countries(before[table], self.accepted, before["study_locations"])
         if table == "data_quality_issues":
-            issue_id = ids_after(highest(before[table], "issue_id")).alias("issue_id")
-            run_id = F.lit(self.run_id).alias("run_id")
-            return issue_rows(self.records).select("*", issue_id, run_id, detected_at)
-        payload = F.col("rejected_payload").alias("payload")
-        return self.records.where("rejected").select(
-            "id", "run_id", "nct_id", "rejection.*", "source", payload, detected_at
-        )
+            return self._new_issues()
+        if table == "rejected_records":
+            return self._rejected()
+        names, before = _NAME_TABLES[table], self.commit.before
+        return names.merge(before[table], self.accepted, before[names.used_by])
 
     def from_winners(self, winners: DataFrame, table: str) -> DataFrame:
         stored = self.commit.before[table]
         if table == "studies":
             return merge.upsert_studies(stored, winners, self.job_time)
-        new_rows = self._child_rows(winners, table)
-        return merge.replace_children(stored, winners, new_rows, _ROW_KEY_OF.get(table))
-
-    def _child_rows(self, winners: DataFrame, table: str) -> DataFrame:
-        if table == "study_conditions":
-            return merge.condition_links(winners, self.commit.read("conditions"))
-        if table == "study_sponsors":
-            return merge.sponsor_links(winners, self.commit.read("sponsors"))
-        if table == "study_locations":
-            return merge.site_rows(winners, self.commit.read("countries"))
-        if table == "eligibility":
-            return merge.eligibility_rows(winners)
-        if table == "adverse_events":
-            return merge.adverse_event_rows(winners)
-        return unnest(winners, table)
+        child = _CHILD_TABLES[table]
+        new_rows = child.build(winners, *map(self.commit.read, child.names))
+        return merge.replace_children(stored, winners, new_rows, child.key)
+
+    def _new_issues(self) -> DataFrame:
+        last_id = highest(self.commit.before["data_quality_issues"], "issue_id")
+        stamps = {"run_id": F.lit(self.run_id), "detected_at": F.lit(self.job_time)}
+        return issue_rows(self.records).withColumns({"issue_id": ids_after(last_id), **stamps})
+
+    def _rejected(self) -> DataFrame:
+        rejected = self.records.where("rejected").selectExpr(
+            "id", "run_id", "nct_id", "rejection.*", "source", "rejected_payload AS payload"
+        )
+        return rejected.withColumn("detected_at", F.lit(self.job_time))

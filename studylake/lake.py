@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from studylake.analytics.reports import DEFAULT_TOP, run_reports
 from studylake.concurrency import spread
 from studylake.jobs import ingest, load
+from studylake.jobs.validate import validate
 from studylake.sources.database import ParallelRead
 from studylake.storage.staging import Staging
 from studylake.storage.store import Tables
@@ -68,7 +69,7 @@ class StudyLake:
 
     def validate(self, run_id: int | None = None) -> DataFrame:
         """Count what a load of one run, or of all staging, would accept, reject and log."""
-        return load.validate(spread(self.staging.records(run_id), "id"))
+        return validate(spread(self.staging.records(run_id), "id"))
 
     def process(self, run_id: int | None = None) -> load.LoadStats:
         """Clean one run, or all of staging, and merge it into the warehouse."""

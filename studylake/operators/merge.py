@@ -89,13 +89,23 @@ def site_rows(winners: DataFrame, countries: DataFrame) -> DataFrame:
     return _with_name_id(sites, countries, "country_id", "left")
 
 
+def intervention_rows(winners: DataFrame) -> DataFrame:
+    """The winners' interventions, repeats included."""
+    return unnest(winners, "interventions")
+
+
+def outcome_rows(winners: DataFrame) -> DataFrame:
+    """The winners' outcome measures, repeats included."""
+    return unnest(winners, "outcomes")
+
+
 def eligibility_rows(winners: DataFrame) -> DataFrame:
     """Who may join, for the winners that say anything about it."""
     return winners.where(F.isnotnull("eligibility")).select("nct_id", "eligibility.*")
 
 
-def adverse_event_rows(winners: DataFrame) -> DataFrame:
-    """One row per study, event term and seriousness, with its counts summed over all arms."""
+def event_rows(winners: DataFrame) -> DataFrame:
+    """One row per study, adverse event and seriousness, with its counts summed over all arms."""
     arms = unnest(winners, "adverse_events").select("*", F.inline_outer("arms"))
     named_at = F.when(F.isnotnull("organ_system"), F.col("ordinal"))
     return arms.groupBy("nct_id", "event_term", "is_serious").agg(

@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from studylake.jobs.load import load_records, validate
+from studylake.jobs.load import load_records
+from studylake.jobs.validate import validate
 from studylake.lake import StudyLake
 from studylake.operators.keys import highest
 from studylake.sources.tables import FolderTables, read_landed, read_staged, read_table

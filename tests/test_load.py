@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from studylake.jobs.load import LoadStats, load_records, validate
+from studylake.jobs.load import LoadStats, load_records
+from studylake.jobs.validate import validate
 from studylake.quality.audits import constraint_violations, key_violations
 from studylake.storage.warehouse import CHILD_TABLES, NAME_TABLES, Warehouse
 from tests.builders import (
