@@ -51,7 +51,7 @@ def portfolios(tables: Tables) -> DataFrame:
 def networks(tables: Tables) -> DataFrame:
     """Each sponsor's network of direct and indirect partners, and its number of direct ones."""
     sponsors = tables["sponsors"].select(F.col("sponsor_id").alias("node"))
-    links = _known_links(tables).select("nct_id", "sponsor_id").distinct()
+    links = _teams(tables).select("nct_id", "sponsor_id")
 
     def find_networks() -> DataFrame:
         # Tying each sponsor to the first one of the study connects them all without pairs.
@@ -75,13 +75,8 @@ def networks(tables: Tables) -> DataFrame:
 
 def influence(tables: Tables, iterations: int = 20) -> DataFrame:
     """Each sponsor's PageRank ``score``, where collaborators vote for the leads that they join."""
-    members = (
-        _known_links(tables)
-        .groupBy(F.col("nct_id").alias("group"), F.col("sponsor_id").alias("node"))
-        .agg(
-            F.bool_or(F.col("role") == "COLLABORATOR").alias("votes"),
-            F.bool_or(F.col("role") == "LEAD").alias("stands"),
-        )
+    members = _teams(tables).selectExpr(
+        "nct_id AS group", "sponsor_id AS node", "collaborates AS votes", "leads AS stands"
     )
     sponsors = tables["sponsors"].select(F.col("sponsor_id").alias("node"))
     return page_rank(sponsors, members, iterations).withColumnRenamed("node", "sponsor_id")
@@ -114,8 +109,15 @@ def name_clusters(tables: Tables) -> DataFrame:
     )
 
 
-def _known_links(tables: Tables) -> DataFrame:
-    return tables["study_sponsors"].join(tables["sponsors"], "sponsor_id", "left_semi")
+def _teams(tables: Tables) -> DataFrame:
+    """One row per study and stored sponsor, saying whether it ``leads`` and ``collaborates``."""
+    teams = tables["study_sponsors"].groupBy("nct_id", "sponsor_id")
+    roles = teams.agg(
+        F.bool_or(F.col("role") == "LEAD").alias("leads"),
+        F.bool_or(F.col("role") == "COLLABORATOR").alias("collaborates"),
+    )
+    # Grouping after this join would reuse its partitioning, so a hot sponsor could not be split.
+    return roles.join(tables["sponsors"], "sponsor_id", "left_semi")
 
 
 def _partner_counts(links: DataFrame) -> DataFrame:

@@ -40,9 +40,9 @@ NO_HEADER = "the file has no header row"
 UNCLOSED_QUOTE = "the file ends inside a quoted cell"
 TOO_MANY_CELLS = "a record has more cells than the header"
 
-# A quote only opens at the start of a cell. Quantifiers are possessive, so matching is linear.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_PLAIN_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"
+# A quote only opens at the start of a cell. The loops are possessive, so matching is linear.
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
+_PLAIN_TEXT = r"(?:[^,\r\n]+|\r(?!\n))*+"
 _CELL = rf'(?:"{_QUOTED_TEXT}"|(?!")){_PLAIN_TEXT}'
 RECORD = rf"{_CELL}(?:,{_CELL})*+\r?\n"
 REST_OF_QUOTED_RECORD = rf'{_QUOTED_TEXT}"{_PLAIN_TEXT}(?:,{_CELL})*+\r?\n'

@@ -12,6 +12,7 @@ from studylake.storage.filesystem import FileInfo, FileSystem
 # A CSV file above this size is not held as one value, but cut into parts.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _COMPRESSED_SUFFIXES = (".gz", ".bz2")
+_MAX_BROADCAST_FILES = 500_000
 # Parts take the file ids that follow their file's own.
 _FILE_ID_STEP = 1_000_000_000
 
@@ -46,14 +47,11 @@ def read_files(spark: SparkSession, files: list[FileInfo], source_type: str) ->
     readers = ((_read_whole, whole), (read_in_parts, large))
     parts = reduce(DataFrame.unionByName, (read(spark, paths) for read, paths in readers if paths))
     described = describe_files(spark, files, source_type)
+    listing = F.broadcast(described) if len(files) <= _MAX_BROADCAST_FILES else described
+    delivered = parts.join(listing, "file_path").withColumn("file_id", F.expr("file_id + part_no"))
     # Spark's readers skip empty files, which must still end in a failed run.
-    return described.join(parts, "file_path", "left").select(
-        (F.col("file_id") + F.zeroifnull("part_no")).alias("file_id"),
-        "delivery_id",
-        "file_path",
-        "source_type",
-        F.coalesce("body", F.lit("")).alias("body"),
-    )
+    empty = described.join(parts.select("file_path").distinct(), "file_path", "left_anti")
+    return delivered.drop("part_no").unionByName(empty.withColumn("body", F.lit("")))
 
 
 def _may_be_large(file: FileInfo) -> bool:

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.text import SPACE
-from studylake.operators.keys import look_up
 from studylake.operators.ordering import EARLIER_ROWS
 from studylake.sources.csv_exports import BYTE_ORDER_MARK, RECORD, REST_OF_QUOTED_RECORD
 from studylake.storage.scratch import materialize
@@ -118,11 +117,16 @@ def _with_headers(parts: DataFrame) -> DataFrame:
         .groupBy("file_path")
         .agg(F.min_by("header", "part_no").alias("header"), F.min("part_no").alias("header_part"))
     )
-    headed = F.when(F.col("part_no") > F.col("header_part"), F.concat("header", "body"))
-    return (
-        look_up(parts, headers, "file_path")
+    prefix = F.when(F.col("part_no") > F.col("header_part"), F.col("header")).otherwise("")
+    prefixes = (
+        parts.drop("body")
+        .join(headers, "file_path")
         .where(F.col("part_no") >= F.col("header_part"))
-        .select("file_path", "part_no", F.coalesce(headed, "body").alias("body"))
+        .select("file_path", "part_no", prefix.alias("prefix"))
+    )
+    # Bodies are joined part by part: a join by file would send a whole file to one task.
+    return parts.join(materialize(prefixes), ["file_path", "part_no"]).select(
+        "file_path", "part_no", F.concat("prefix", "body").alias("body")
     )
 
 

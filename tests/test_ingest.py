@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from studylake.jobs.compact import compact
 from studylake.jobs.ingest import IngestError, Selection, ingest_files
@@ -76,6 +77,15 @@ def test_a_large_csv_file_is_one_run_in_file_order(lake, tmp_path, monkeypatch):
     assert lake.staging.read("ingested_files").count() > 2
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_the_parts_of_one_file_go_to_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 1000)
+    lines = (f"{uuid.uuid4()}\n" for _ in range(300_000))
+    files = deliveries.list_files(spark, write_files(tmp_path / "exports", large="".join(lines)))
+    parts = deliveries.read_files(spark, files, "csv")
+    assert len(set(rows_of(parts.select(F.spark_partition_id())))) >= 3
+
+
 def test_one_broken_page_fails_its_whole_pull(spark, lake):
     files = [
         *file_rows("json_api", page(nested()), '{"studies": [', delivery_id=1),
