@@ -24,11 +24,12 @@ def look_up(
 ) -> DataFrame:
     """Join rows to an aggregate that was grouped by the join key.
 
-    Adaptive execution only splits a hot join key if both sides come straight from a shuffle,
-    and an aggregate on the same key would feed the join without one. Rebalancing gives it that
-    shuffle, and Spark still broadcasts it if its measured size turns out small.
+    Adaptive execution only splits a hot join key if both sides come straight from a shuffle, and
+    such an aggregate would feed the join without one. Restating its keys hides how it is
+    partitioned. Spark then shuffles it for the join, or broadcasts it if it is small.
     """
-    return rows.join(summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), on, how)
 
 
 def with_ids_in(rows: DataFrame, ids: DataFrame, most_ids: int) -> DataFrame:

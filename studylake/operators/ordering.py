@@ -39,7 +39,7 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], **totals: Total) -
     """
     sliced = in_slices(rows, *order)
     has_cuts = sliced.rdd.getNumPartitions() > 1
-    result = sliced.repartition(SLICE)
+    result = sliced.repartition(SLICE) if has_cuts else sliced.coalesce(1)
     for name, total in totals.items():
         part = [*total.per, SLICE]
         earlier = Window.partitionBy(*part).orderBy(*order).rowsBetween(*EARLIER_ROWS)
