@@ -3,6 +3,7 @@
 import re
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +29,13 @@ def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
 
 def describe_files(spark: SparkSession, files: list[FileInfo], source_type: str) -> DataFrame:
     """One row per file, without reading any. API pages together make up one delivery."""
-    rows = [
-        (number * _FILE_ID_STEP, number if source_type == "csv" else 1, file.path, source_type)
-        for number, file in enumerate(files, start=1)
-    ]
-    columns = "file_id bigint, delivery_id bigint, file_path string, source_type string"
-    return spark.createDataFrame(rows, columns)
+    numbers = range(1, len(files) + 1)
+    columns = {
+        "file_id": [number * _FILE_ID_STEP for number in numbers],
+        "delivery_id": [number if source_type == "csv" else 1 for number in numbers],
+        "file_path": [file.path for file in files],
+    }
+    return spark.createDataFrame(pa.table(columns)).withColumn("source_type", F.lit(source_type))
 
 
 def read_files(spark: SparkSession, files: list[FileInfo], source_type: str) -> DataFrame:

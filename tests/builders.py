@@ -3,6 +3,10 @@
 import json
 from datetime import UTC, datetime
 
+import pyarrow as pa
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 from studylake.schemas import EXCHANGE_TABLES, WAREHOUSE_TABLES, ddl
 
 STUDY = "NCT00000001"
@@ -61,16 +65,20 @@ def file_rows(source_type, *bodies, first_id=1, delivery_id=None):
 
 
 def table(spark, name, rows):
-    """An exchange table from dicts; the columns that a dict lacks are null."""
-    return spark.createDataFrame(list(rows), ddl(EXCHANGE_TABLES[name]))
+    """An exchange table from tuples or dicts; the columns that a dict lacks are null."""
+    return _frame(spark, EXCHANGE_TABLES[name], rows)
 
 
 def warehouse_tables(spark, **rows):
-    """Warehouse tables from dicts or tuples."""
-    return {
-        name: spark.createDataFrame(list(content), ddl(WAREHOUSE_TABLES[name]))
-        for name, content in rows.items()
-    }
+    """Warehouse tables from tuples or dicts."""
+    return {name: _frame(spark, WAREHOUSE_TABLES[name], content) for name, content in rows.items()}
+
+
+def _frame(spark, schema, rows):
+    """Handing the rows over as Arrow spares each job the start of Python workers."""
+    dicts = [row if isinstance(row, dict) else dict(zip(schema, row, strict=True)) for row in rows]
+    arrow_schema = to_arrow_schema(StructType.fromDDL(ddl(schema)))
+    return spark.createDataFrame(pa.Table.from_pylist(dicts, arrow_schema))
 
 
 def rows_of(frame, *columns):

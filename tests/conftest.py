@@ -7,6 +7,14 @@ import pytest
 
 from studylake import StudyLake, build_session
 
+JAVA_OPTIONS = (
+    # Tests run many tiny jobs, for which the optimizing compiler never pays off.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    f"-Dderby.stream.error.file={os.devnull}",
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,8 +24,7 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
         "spark.driver.memory": "4g",
-        # Tests run many tiny jobs, for which the optimizing compiler never pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(JAVA_OPTIONS),
         "spark.ui.enabled": "false",
     }
     session = build_session("local[*]", settings)
