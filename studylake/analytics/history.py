@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from studylake.functions.dates import months_through, utc_month
 from studylake.operators.conform import accepted_records, winners_of
 from studylake.operators.ordering import EARLIER_ROWS, SLICE, in_slices, running_sum
-from studylake.storage.scratch import checkpoint
+from studylake.storage.scratch import materialize
 
 CONFLICT_FIELDS = (
     "study_type",
@@ -66,7 +66,7 @@ def status_history(staged: DataFrame) -> DataFrame:
     versions = accepted_records(staged, ["overall_status"]).select(
         "nct_id", "ingested_at", "id", "overall_status"
     )
-    starts = _period_starts(in_slices(checkpoint(versions), "nct_id", "ingested_at", "id"))
+    starts = _period_starts(in_slices(materialize(versions), "nct_id", "ingested_at", "id"))
     position = F.col("records_before") + F.col("position")
     next_position = F.coalesce(
         F.col("records_before") + F.col("next_here.position"), "next_later.position", "end_position"

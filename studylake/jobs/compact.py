@@ -15,7 +15,7 @@ def compact(staging: Staging, target: Staging) -> None:
         raise ValueError(f"{target.root} is already in use")
     tables = dict(staging.snapshot())
     tables["raw_studies"] = _without_copies(tables["raw_studies"])
-    tables["ingestion_runs"] = staging.runs().drop("revision")
+    tables["ingestion_runs"] = staging.runs().drop("revision", "staged_in")
     target.create(tables)
 
 
@@ -27,4 +27,5 @@ def _without_copies(staged: DataFrame) -> DataFrame:
         F.min(F.coalesce("first_id", "id")).alias("first_id"),
         F.sum(F.coalesce("copies", F.lit(1))).alias("copies"),
     )
-    return copies.select("kept.*", "payload", "first_id", "copies")
+    # Sorted files let a later read of one run skip most row groups.
+    return copies.select("kept.*", "payload", "first_id", "copies").sortWithinPartitions("id")

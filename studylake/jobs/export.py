@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studylake.functions.arrays import entries
 from studylake.storage.store import Tables
 
 _LISTS = ("conditions", "lead_sponsors", "collaborators", "interventions", "countries")
@@ -22,31 +23,27 @@ def study_documents(tables: Tables) -> DataFrame:
     role = F.col("role")
     by_role = F.when(role == "LEAD", "lead_sponsors").when(role == "COLLABORATOR", "collaborators")
 
-    def entries(rows: DataFrame, list_name: Column) -> DataFrame:
+    def tagged(rows: DataFrame, list_name: Column) -> DataFrame:
         return rows.select("nct_id", list_name.alias("list_name"), "name")
 
     def names_in(list_name: str) -> Column:
-        name = F.when(F.col("list_name") == list_name, F.col("name"))
-        return F.sort_array(F.collect_set(name)).alias(list_name)
+        listed = F.filter("entries", lambda entry: entry["list_name"] == list_name)
+        return F.sort_array(entries(listed["name"])).alias(list_name)
 
     mentions = (
-        entries(conditions, F.lit("conditions")),
-        entries(sponsors, by_role),
-        entries(tables["interventions"], F.lit("interventions")),
-        entries(sites, F.lit("countries")),
+        tagged(conditions, F.lit("conditions")),
+        tagged(sponsors, by_role),
+        tagged(tables["interventions"], F.lit("interventions")),
+        tagged(sites, F.lit("countries")),
     )
     n_sites = F.count_if(F.col("list_name") == "countries").alias("n_sites")
-    lists = reduce(DataFrame.union, mentions).groupBy("nct_id").agg(*map(names_in, _LISTS), n_sites)
+    distinct_entries = F.collect_set(F.struct("list_name", "name")).alias("entries")
+    per_study = reduce(DataFrame.union, mentions).groupBy("nct_id").agg(distinct_entries, n_sites)
     return (
         tables["studies"]
-        .join(lists, "nct_id", "left")
-        .select(
-            "nct_id",
-            "brief_title",
-            "overall_status",
-            *(F.coalesce(name, F.array()).alias(name) for name in _LISTS),
-            F.zeroifnull("n_sites").alias("n_sites"),
-        )
+        .join(per_study, "nct_id", "left")
+        .select("nct_id", "brief_title", "overall_status", *map(names_in, _LISTS), "n_sites")
+        .fillna({"n_sites": 0})
     )
 
 

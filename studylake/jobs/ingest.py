@@ -234,7 +234,7 @@ def _stage_rows(staging: Staging, opened: _OpenRuns, rows: DataFrame) -> Ingeste
         commit.write("raw_studies", with_lookup_id(records))
         count, last_id = commit.read("raw_studies").agg(F.count("*"), F.max("id")).first()
         runs = opened.runs.withColumn("last_record_id", F.lit(last_id or opened.last_record_id))
-        record_runs(commit, _closed(runs, F.lit(count), F.lit(None)))
+        _record_results(commit, _closed(runs, F.lit(count), F.lit(None)))
     return _result_of(commit)
 
 
@@ -259,7 +259,7 @@ def _stage_files(
             "quarantined_files": broken.join(tallies.select("file_id", "run_id"), "file_id"),
         }
         writes = [partial(commit.write, table, rows) for table, rows in outputs.items()]
-        writes.append(partial(record_runs, commit, _final_runs(opened.runs, tallies)))
+        writes.append(partial(_record_results, commit, _final_runs(opened.runs, tallies)))
         run_together(staging.spark, writes)
     return _result_of(commit)
 
@@ -336,6 +336,10 @@ def _final_runs(runs: DataFrame, tallies: DataFrame) -> DataFrame:
     return _closed(finished, F.col("records"), F.col("run_error"))
 
 
+def _record_results(commit: Commit, runs: DataFrame) -> None:
+    record_runs(commit, runs.withColumn("staged_in", F.lit(commit.version)))
+
+
 def _result_of(commit: Commit) -> Ingested:
     return Ingested(commit.read("ingestion_runs"), commit.read("raw_studies"))
 

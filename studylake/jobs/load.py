@@ -19,7 +19,7 @@ from studylake.concurrency import run_together, spread
 from studylake.operators import merge
 from studylake.operators.conform import conform
 from studylake.operators.issues import issue_rows
-from studylake.operators.keys import highest, ids_after, with_ids_in
+from studylake.operators.keys import with_ids_in
 from studylake.schemas import STUDY_VALUES
 from studylake.storage.scratch import materialize, temporary_folder
 from studylake.storage.staging import Staging
@@ -193,9 +193,13 @@ class _Load:
         return merge.replace_children(stored, winners, new_rows, child.key)
 
     def _new_issues(self) -> DataFrame:
-        last_id = highest(self.commit.before["data_quality_issues"], "issue_id")
-        stamps = {"run_id": F.lit(self.run_id), "detected_at": F.lit(self.job_time)}
-        return issue_rows(self.records).withColumns({"issue_id": ids_after(last_id), **stamps})
+        stamps = {
+            "load_no": F.lit(self.commit.version),
+            "issue_no": F.monotonically_increasing_id(),
+            "run_id": F.lit(self.run_id),
+            "detected_at": F.lit(self.job_time),
+        }
+        return issue_rows(self.records).withColumns(stamps)
 
     def _rejected(self) -> DataFrame:
         rejected = self.records.where("rejected").selectExpr(

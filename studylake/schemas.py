@@ -127,7 +127,7 @@ STAGING_TABLES: dict[str, Schema] = {
         "copies": "bigint",
     },
     # One row per change of a run; the highest ``revision`` is its current state. ``run_key`` is
-    # the id of the file or pull that the run read.
+    # the id of the file or pull that the run read, and ``staged_in`` the commit with its records.
     "ingestion_runs": {
         **EXCHANGE_TABLES["ingestion_runs"],
         "records_extracted": "bigint",
@@ -136,6 +136,7 @@ STAGING_TABLES: dict[str, Schema] = {
         "run_key": "bigint",
         "first_file_id": "bigint",
         "last_record_id": "bigint",
+        "staged_in": "bigint",
         "revision": "bigint",
     },
     "ingested_files": {
@@ -186,9 +187,11 @@ WAREHOUSE_TABLES: dict[str, Schema] = {
         "subjects_affected": "bigint",
         "subjects_at_risk": "bigint",
     },
+    # The key is ``load_no``, the warehouse version that logged the issue, with ``issue_no``.
     # ``run_id`` is the run that the load was asked for, and null if it took all of staging.
     "data_quality_issues": {
-        "issue_id": "bigint",
+        "load_no": "bigint",
+        "issue_no": "bigint",
         "run_id": "bigint",
         "staged_id": "bigint",
         "staged_run_id": "bigint",

@@ -20,10 +20,16 @@ class Staging(TableStore):
     def records(self, run_id: int | None = None) -> DataFrame:
         """The staged records of one run, or of all.
 
-        Records are stored in arrival order, so Parquet statistics skip the other runs.
+        The ledger names the commit that holds a run. Within it, and in imported or compacted
+        records, Parquet statistics skip the other runs.
         """
-        records = self.read("raw_studies")
-        return records if run_id is None else records.where(F.col("run_id") == run_id)
+        if run_id is None:
+            return self.read("raw_studies")
+        is_run, version = F.col("run_id") == run_id, None
+        if self.has_table("ingestion_runs"):
+            version = self.read("ingestion_runs").where(is_run).agg(F.max("staged_in")).first()[0]
+        records = self.written_by("raw_studies", version) if version else self.read("raw_studies")
+        return records.where(is_run)
 
     def record_stream(self) -> DataFrame:
         """All staged records as a stream, followed by those that are published later."""

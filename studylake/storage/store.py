@@ -84,6 +84,10 @@ class TableStore:
         seeded = fit_schema(self._seed[table], self.schemas[table])
         return seeded.union(self.read_folders(table, paths)) if paths else seeded
 
+    def written_by(self, table: str, version: int) -> DataFrame:
+        """The rows that one commit wrote to a table."""
+        return self.read_folders(table, [f"{self.root}/{version:0{_VERSION_DIGITS}d}*/{table}"])
+
     def read_folders(self, table: str, paths: list[str]) -> DataFrame:
         """The rows in some folders of a table."""
         if not paths:

@@ -130,6 +130,7 @@ def test_only_a_successful_pull_moves_the_incremental_start(lake, tmp_path):
     assert lake.ingest_api(pull, incremental=True).records.count() == 3
     second = lake.ingest_api(pull, incremental=True)
     assert sorted_rows(second.records, "id", "nct_id") == [(4, "new"), (5, "unknown")]
+    assert lake.staging.records(run_id=3).inputFiles() == second.records.inputFiles()
 
 
 @pytest.mark.parametrize("parallel", [None, ParallelRead('"n"', connections=3)])
@@ -179,6 +180,7 @@ def test_compaction_keeps_the_last_copy_and_the_ledger(spark, lake, tmp_path):
 
     assert in_arrival_order(compacted, "id", "nct_id") == [(2, "b"), (3, "a"), (4, "A")]
     assert sorted_rows(compacted.runs(), "run_id", "records_rejected") == [(1, 3), (2, 0)]
+    assert rows_of(compacted.records(run_id=2), "id") == [(4,)]
     assert compacted.last_ids() == (2, 4)
     with pytest.raises(ValueError, match="already in use"):
         compact(lake.staging, compacted)

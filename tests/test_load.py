@@ -55,7 +55,7 @@ def test_loading_twice_only_grows_the_issue_log(spark, lake):
         assert rows_of(warehouse.read(name)) == rows_of(first[name])
     times = (F.unix_seconds(column) for column in ("first_loaded_at", "last_updated_at"))
     assert rows_of(warehouse.read("studies"), *times) == [(MONDAY.timestamp(), TUESDAY.timestamp())]
-    assert warehouse.read("data_quality_issues").select("issue_id").distinct().count() == 4
+    assert len(set(rows_of(warehouse.read("data_quality_issues"), "load_no", "issue_no"))) == 4
 
 
 def test_a_sparse_reload_clears_values_and_child_rows(spark, lake):
