@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from studylake.jobs.compact import compact
-from studylake.quality import audits, duplicates, monitoring, plausibility, vocabulary
+from studylake.quality import audits, duplicates, monitoring, plausibility, rejections, vocabulary
 from studylake.sources.tables import FolderTables, read_staged, read_table
 from studylake.storage.scratch import new_scratch_folder
 from studylake.storage.staging import Staging
@@ -64,6 +64,11 @@ def map_conditions_to_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
     return vocabulary.condition_terms(read_staged(spark, folder), terms)
 
 
+def review_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The study that each rejected record is probably about, and whether that study is missing."""
+    return rejections.review(read_staged(spark, folder), read_table(spark, folder, "studies"))
+
+
 def run_quality_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per staged run: accepted and rejected records, issues, duration and throughput."""
     runs = read_table(spark, folder, "ingestion_runs")
