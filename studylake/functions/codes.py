@@ -28,8 +28,8 @@ def clean_study_id(text: Column) -> Column:
 
 def clean_enum(text: Column) -> Column:
     """Upper snake case, so ``Active, not recruiting`` gives ``ACTIVE_NOT_RECRUITING``."""
-    joined = F.regexp_replace(F.upper(clean_text(text)), f"[{SPACES},/-]+", "_")
-    return F.btrim(joined, F.lit("_"))
+    joined = F.regexp_replace(F.upper(text), f"[{SPACES},/-]+", "_")
+    return F.when(has_text(text), F.btrim(joined, F.lit("_")))
 
 
 def clean_enrollment_type(text: Column) -> Column:

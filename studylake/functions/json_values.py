@@ -6,6 +6,8 @@ slow to turn into text. So single values are read as variants, while whole docum
 ``from_json`` and only the few that show signs of trouble are repaired.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,26 +20,24 @@ _SPACES_AND_BRACKET = r"(?: |\\u0{2}20)*+(?:[\[{]|\\u0{2}[57][bB])"
 _BRACKETED_VALUE = _OPENING_QUOTE + r'[\[{](?:[^"\\]++|\\.)*+"(?!:)'
 
 
-def text_leaves(path: str, kind: T.DataType) -> list[Column]:
-    """Arrays that together hold the text in a parsed object, list or list of objects."""
-    if isinstance(kind, T.StringType):
-        return [F.array(path)]
-    if isinstance(kind, T.StructType):
-        return [leaf for f in kind for leaf in text_leaves(f"{path}.{f.name}", f.dataType)]
-    if kind == T.ArrayType(T.StringType()):
-        return [F.col(path)]
-    if isinstance(kind, T.ArrayType):
-        return [F.col(f"{path}.{f.name}") for f in kind.elementType if f.dataType == T.StringType()]
-    return []
-
+def has_bracketed_text(parsed: Mapping[str, T.DataType]) -> Column:
+    """Whether any text in some parsed columns could be the JSON text of a list or an object.
 
-def any_bracketed(leaves: list[Column]) -> Column:
-    """Whether any of the :func:`text_leaves` could be the JSON text of a list or an object."""
+    The columns, given with their types, may be text, objects, or lists of either.
+    """
+    texts, lists = [], []
+    for name, kind in parsed.items():
+        is_list = isinstance(kind, T.ArrayType)
+        found, element = (lists, kind.elementType) if is_list else (texts, kind)
+        if isinstance(element, T.StringType):
+            found.append(name)
+        elif isinstance(element, T.StructType):
+            found += [f"{name}.{f.name}" for f in element if isinstance(f.dataType, T.StringType)]
 
     def is_bracketed(text: Column) -> Column:
         return text.startswith("[") | text.startswith("{")
 
-    return F.exists(F.array(*leaves), lambda texts: F.exists(texts, is_bracketed))
+    return F.exists(F.array(F.array(*texts), *lists), lambda values: F.exists(values, is_bracketed))
 
 
 def without_misshapen_values(text: Column, schema: T.StructType) -> Column:

@@ -33,18 +33,13 @@ def trim(text: Column) -> Column:
 
 
 def empty_to_null(text: Column) -> Column:
-    """Turn the empty string into null."""
-    return F.nullif(text, F.lit(""))
-
-
-def first_match(text: Column, pattern: str, group: int = 0) -> Column:
-    """A group of the first match, or null. Unlike ``regexp_substr`` it matches only once."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
+    """Turn the empty string into null. Unlike ``nullif``, this computes the text only once."""
+    return F.get(F.array_remove(F.array(text), ""), 0)
 
 
 def clean_text(text: Column) -> Column:
     """Trim the text; null if nothing is left."""
-    return first_match(text, f"(?s)[^{SPACES}](?:.*[^{SPACES}])?")
+    return empty_to_null(F.regexp_extract(text, f"(?s)[^{SPACES}](?:.*[^{SPACES}])?", 0))
 
 
 def has_text(text: Column) -> Column:
@@ -54,7 +49,7 @@ def has_text(text: Column) -> Column:
 
 def whole_match(text: Column, pattern: str) -> Column:
     """The trimmed text if all of it matches ``pattern``, else null."""
-    return first_match(text, rf"^{SPACE}*+({pattern}){SPACE}*+\z", 1)
+    return empty_to_null(F.regexp_extract(text, rf"^{SPACE}*+({pattern}){SPACE}*+\z", 1))
 
 
 def title_case(text: Column) -> Column:

@@ -1,7 +1,6 @@
 """The lists of a study record, built from its raw fields.
 
-Nested records bring JSON arrays and flat ones ``|``-packed cells. Only one of the two is filled
-in any record, so each list is the concatenation of both readings. Source order is kept.
+Nested records bring JSON arrays and flat ones ``|``-packed cells. Source order is kept.
 """
 
 from pyspark.sql import Column
@@ -16,8 +15,8 @@ from studylake.operators.payloads import raw
 
 def conditions() -> Column:
     """Condition names in title case, without repeats."""
-    nested = entries(F.transform(raw("condition_list"), clean_text))
-    names = F.concat(nested, split_packed(raw("conditions")))
+    nested = F.array_compact(F.transform(raw("condition_list"), clean_text))
+    names = _by_layout(nested, split_packed(raw("conditions")))
     return F.array_distinct(F.transform(names, title_case))
 
 
@@ -29,7 +28,7 @@ def sponsors() -> Column:
         return _struct(name=name, agency_class=agency_class, role=role)
 
     nested = F.transform(
-        F.concat(F.array(raw("lead_sponsor")), entries(raw("collaborators"))),
+        F.concat(F.array(raw("lead_sponsor")), raw("collaborators")),
         lambda entry, position: sponsor(
             clean_text(entry["name"]), clean_enum(entry["class"]), position
         ),
@@ -37,13 +36,13 @@ def sponsors() -> Column:
     flat = F.transform(
         split_packed(raw("sponsors")), lambda name, position: sponsor(name, _no_text(), position)
     )
-    return _having("name", F.concat(nested, flat))
+    return _having("name", _by_layout(nested, flat))
 
 
 def interventions() -> Column:
     """``intervention_type``, ``name`` and ``description``. Flat items read ``Type: Name``."""
     nested = F.transform(
-        entries(raw("intervention_list")),
+        raw("intervention_list"),
         lambda entry: _struct(
             intervention_type=clean_enum(entry["type"]),
             name=clean_text(entry["name"]),
@@ -58,7 +57,7 @@ def interventions() -> Column:
             description=_no_text(),
         ),
     )
-    return _having("name", F.concat(nested, flat))
+    return _having("name", _by_layout(nested, flat))
 
 
 def locations() -> Column:
@@ -80,7 +79,7 @@ def locations() -> Column:
         )
 
     nested = F.transform(
-        entries(raw("location_list")),
+        raw("location_list"),
         lambda entry: _struct(
             facility=clean_text(entry["facility"]),
             city=clean_text(entry["city"]),
@@ -89,15 +88,15 @@ def locations() -> Column:
         ),
     )
     items = F.transform(split_packed(raw("locations")), split_at_commas)
-    return F.concat(nested, F.transform(items, from_pieces))
+    return _by_layout(nested, F.transform(items, from_pieces))
 
 
 def countries() -> Column:
     """The country names among the :func:`locations`, at a fraction of their cost."""
-    nested = entries(F.transform(raw("location_list")["country"], clean_text))
+    nested = F.transform(raw("location_list")["country"], clean_text)
     with_country = F.filter(split_packed(raw("locations")), lambda item: item.contains(","))
     flat = F.transform(with_country, lambda item: clean_text(F.substring_index(item, ",", -1)))
-    return F.transform(F.array_union(nested, F.array_compact(flat)), title_case)
+    return F.transform(F.array_distinct(F.array_compact(_by_layout(nested, flat))), title_case)
 
 
 def outcomes() -> Column:
@@ -105,7 +104,7 @@ def outcomes() -> Column:
 
     def of_type(outcome_type: str) -> Column:
         return F.transform(
-            entries(raw(f"{outcome_type.lower()}_outcomes")),
+            raw(f"{outcome_type.lower()}_outcomes"),
             lambda entry: _struct(
                 outcome_type=F.lit(outcome_type),
                 measure=clean_text(entry["measure"]),
@@ -126,7 +125,7 @@ def adverse_events() -> Column:
 
     def events(field: str, is_serious: bool) -> Column:
         return F.transform(
-            entries(raw(field)),
+            raw(field),
             lambda entry: _struct(
                 event_term=clean_text(entry["term"]),
                 is_serious=F.lit(is_serious),
@@ -139,6 +138,10 @@ def adverse_events() -> Column:
     return _having("event_term", both)
 
 
+def _by_layout(nested: Column, flat: Column) -> Column:
+    return F.when(F.col("is_nested"), nested).otherwise(flat)
+
+
 def _having(field: str, listed: Column) -> Column:
     return F.filter(listed, lambda entry: F.isnotnull(entry[field]))
 

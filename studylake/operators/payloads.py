@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from studylake.functions import json_values
+from studylake.functions.arrays import entries
 from studylake.functions.json_values import STRICT_JSON
 from studylake.functions.text import empty_to_null, trim
 
@@ -116,7 +117,10 @@ _LOOKUP_ID_PATHS = ("nct_id", "nct_number", "nctid", f"{_IDENTITY}.nctId")
 
 
 def with_raw_fields(staged: DataFrame, fields: Iterable[str]) -> DataFrame:
-    """Add ``is_nested`` and, for the ID and each field, its uncleaned value as :func:`raw`."""
+    """Add ``is_nested`` and, for the ID and each field, its uncleaned value as :func:`raw`.
+
+    A nested list comes without its null entries, and is empty if it is missing.
+    """
     fields = tuple(dict.fromkeys(("nct_id", *fields)))
     first_reading, document = _readings(fields)
     return (
@@ -173,21 +177,14 @@ def _readings(fields: tuple[str, ...]) -> tuple[Column, Column]:
     kinds = {path: kind for field in fields for path, kind in _kinds_of(field).items()}
     schema = _schema_of(kinds).add(_MISREAD, _TEXT)
     parsed = F.from_json("payload", schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _MISREAD})
-    leaves = [leaf for field in fields for leaf in _leaves_of(field)]
-    is_doubtful = F.isnotnull(f"parsed.{_MISREAD}") | json_values.any_bracketed(leaves)
+    parts = {_inside("parsed", path): kind for path, kind in kinds.items()}
+    is_doubtful = F.isnotnull(f"parsed.{_MISREAD}") | json_values.has_bracketed_text(parts)
     repaired = F.from_json(json_values.without_misshapen_values(F.col("payload"), schema), schema)
     document = F.when(is_doubtful, repaired).otherwise(F.col("parsed"))
     # Behind a generator, the parse is not copied into each filter that gets pushed down.
     return parsed.alias("parsed"), F.explode(F.array(document)).alias("document")
 
 
-@cache
-def _leaves_of(field: str) -> list[Column]:
-    kinds = _kinds_of(field).items()
-    nested = (json_values.text_leaves(_inside("parsed", path), kind) for path, kind in kinds)
-    return [leaf for leaves in nested for leaf in leaves]
-
-
 @cache
 def _is_nested() -> Column:
     """A null section parses like a missing one, so payloads without one have their keys listed."""
@@ -198,10 +195,16 @@ def _is_nested() -> Column:
 
 @cache
 def _raw_value(field: str) -> Column:
-    path, keys = (NESTED_PARTS[field].path, ()) if field in NESTED_PARTS else TEXT_FIELDS[field]
-    value = F.when(F.col("is_nested"), F.col(_inside("document", path)) if path else None)
-    if keys:
-        value = value.otherwise(F.coalesce(*(_inside("document", key) for key in keys)))
+    def if_nested(path: str | None) -> Column:
+        return F.when(F.col("is_nested"), F.col(_inside("document", path)) if path else None)
+
+    if field in NESTED_PARTS:
+        path, kind = NESTED_PARTS[field]
+        value = entries(if_nested(path)) if isinstance(kind, T.ArrayType) else if_nested(path)
+    else:
+        path, keys = TEXT_FIELDS[field]
+        cells = [_inside("document", key) for key in keys]
+        value = if_nested(path).otherwise(F.coalesce(*cells) if cells else None)
     return value.alias(f"raw_{field}")
 
 
