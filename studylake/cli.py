@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 
 from studylake.analytics.reports import DEFAULT_TOP, REPORTS
 from studylake.jobs.ingest import DEFAULT_MAX_RECORDS, Ingested
@@ -14,7 +15,7 @@ from studylake.sources.database import ParallelRead
 from studylake.sources.tables import FolderTables
 
 _log = logging.getLogger("studylake")
-_PRINTED_ROWS = 1000
+_PRINTED_RUNS = 1000
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -91,7 +92,7 @@ def _ingest_sql(lake: StudyLake, options: argparse.Namespace) -> int:
 
 def _validate(lake: StudyLake, options: argparse.Namespace) -> None:
     """Show what a load would accept, reject and log, without writing."""
-    lake.validate(options.run_id).show(_PRINTED_ROWS, truncate=False)
+    _show_whole(lake.validate(options.run_id))
 
 
 def _process(lake: StudyLake, options: argparse.Namespace) -> None:
@@ -104,10 +105,16 @@ def _report(lake: StudyLake, options: argparse.Namespace) -> None:
     """Print one report or all six."""
     for name, rows in lake.report(options.name, options.top).items():
         print(REPORTS[name].title)
-        rows.show(max(options.top, _PRINTED_ROWS), truncate=False)
+        _show_whole(rows)
+
+
+def _show_whole(summary: DataFrame) -> None:
+    rows = summary.toArrow()
+    summary.sparkSession.createDataFrame(rows).show(rows.num_rows, truncate=False)
 
 
 def _show_runs(ingested: Ingested) -> int:
+    """Print the runs, failed ones first; the ledger has them all."""
     columns = ("run_id", "source_name", "status", "records_loaded", "error_message")
-    ingested.runs.select(*columns).orderBy("status", "run_id").show(_PRINTED_ROWS, truncate=False)
+    ingested.runs.select(*columns).orderBy("status", "run_id").show(_PRINTED_RUNS, truncate=False)
     return 0 if ingested.failures().isEmpty() else 1

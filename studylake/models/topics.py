@@ -60,8 +60,9 @@ def _cluster(mentions: DataFrame, topics: int) -> DataFrame:
     weighted = F.collect_set(F.array_repeat(bucket("term"), F.col("fields")))
     bags = mentions.groupBy("nct_id").agg(F.flatten(weighted).alias("bag"))
     counts = checkpoint(with_features(bags, F.col("bag")))
-    different_bags = counts.select(F.xxhash64(F.sort_array(F.array_distinct("bag")))).distinct()
-    if different_bags.limit(2).count() < 2:
+    fingerprint = F.xxhash64(F.sort_array(F.array_distinct("bag")))
+    studies_differ = counts.agg(F.min(fingerprint) < F.max(fingerprint)).first()[0]
+    if not studies_differ:
         return counts.select("nct_id", F.lit(0).alias("topic_id"))
 
     # Adding one keeps a term that every study uses from leaving a study without a direction.

@@ -12,31 +12,26 @@ from pyspark.sql import functions as F
 from studylake.functions.dates import duration_days
 from studylake.operators.conform import unnest
 from studylake.operators.keys import highest, ids_after, look_up
-from studylake.schemas import STUDY_VALUES
 
 
 def upsert_studies(stored: DataFrame, winners: DataFrame, job_time: datetime) -> DataFrame:
     """Insert new studies and let each winner replace all stored values, nulls included.
 
-    ``load_action`` says whether a row was ``inserted``, ``updated`` or ``kept``.
+    ``load_action`` says whether a row was ``inserted``, ``updated`` or ``kept``. Unlike a full
+    outer join, this lets a small load copy the kept rows without shuffling them.
     """
-    replaced = [*STUDY_VALUES, "staged_id", "source"]
-    before = stored.select(
-        "nct_id", F.struct(*replaced).alias("old"), "first_loaded_at", "last_updated_at"
+    kept = _not_reloaded(stored, winners).withColumn("load_action", F.lit("kept"))
+    first_loads, now = stored.select("nct_id", "first_loaded_at"), F.lit(job_time)
+    loaded = winners.join(first_loads, "nct_id", "left").withColumns(
+        {
+            "staged_id": F.col("id"),
+            "duration_days": duration_days(),
+            "first_loaded_at": F.coalesce("first_loaded_at", now),
+            "last_updated_at": now,
+            "load_action": F.when(F.isnull("first_loaded_at"), "inserted").otherwise("updated"),
+        }
     )
-    incoming = winners.withColumnRenamed("id", "staged_id").select(
-        "nct_id", F.struct(*replaced).alias("new")
-    )
-    is_kept, is_inserted, now = F.isnull("new"), F.isnull("old"), F.lit(job_time)
-    action = F.when(is_kept, "kept").when(is_inserted, "inserted").otherwise("updated")
-    merged = before.join(incoming, "nct_id", "full").withColumn("row", F.coalesce("new", "old"))
-    return merged.select(
-        "nct_id",
-        "row.*",
-        F.when(is_inserted, now).otherwise(F.col("first_loaded_at")).alias("first_loaded_at"),
-        F.when(is_kept, F.col("last_updated_at")).otherwise(now).alias("last_updated_at"),
-        action.alias("load_action"),
-    ).withColumn("duration_days", duration_days())
+    return kept.unionByName(loaded.select(*kept.columns))
 
 
 def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
@@ -124,8 +119,11 @@ def replace_children(
     """
     if key is not None:
         new_rows = new_rows.withColumn(key, ids_after(highest(stored, key)))
-    kept = stored.join(winners.select("nct_id"), "nct_id", "left_anti")
-    return kept.unionByName(new_rows.select(*stored.columns))
+    return _not_reloaded(stored, winners).unionByName(new_rows.select(*stored.columns))
+
+
+def _not_reloaded(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    return stored.join(winners.select("nct_id"), "nct_id", "left_anti")
 
 
 def _add_names(stored: DataFrame, mentions: DataFrame, key: str, users: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ class TableStore:
     def read_folders(self, table: str, paths: list[str]) -> DataFrame:
         """The rows in some folders of a table."""
         if not paths:
-            return fit_schema(self.spark.range(0).limit(0).drop("id"), self.schemas[table])
+            return fit_schema(self.spark.sql("SELECT 1 WHERE false"), self.schemas[table])
         return self.spark.read.schema(ddl(self.schemas[table])).parquet(*paths)
 
     def snapshot(self, version: int | None = None) -> Tables:
