@@ -7,7 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from studylake.operators.conform import accepted_records, winners_of
 from studylake.quality.monitoring import daily_quality
 from studylake.storage.store import TableStore
-from studylake.streaming.runner import Schedule, commit_each_batch
+from studylake.streaming.runner import Schedule, commit_each_batch, query_setting
+
+# Each state partition costs a checkpoint file per batch, and daily counts fill only a few.
+_DAILY_STATE_PARTITIONS = "4"
 
 
 class LiveReports(TableStore):
@@ -50,7 +53,8 @@ def track_daily_quality(
             commit.write("daily_quality", counts)
 
     writer = daily_quality(staged).writeStream.outputMode("complete")
-    return schedule.start(writer.foreachBatch(publish))
+    with query_setting(reports.spark, "spark.sql.shuffle.partitions", _DAILY_STATE_PARTITIONS):
+        return schedule.start(writer.foreachBatch(publish))
 
 
 def track_enrollment(staged: DataFrame, reports: LiveReports, schedule: Schedule) -> StreamingQuery:

@@ -10,7 +10,7 @@ from studylake.jobs.ingest import ingest_files
 from studylake.jobs.load import ALL_TABLES, load_records
 from studylake.storage.staging import Staging
 from studylake.storage.warehouse import Warehouse
-from studylake.streaming.runner import Schedule, commit_each_batch
+from studylake.streaming.runner import Schedule, commit_each_batch, query_setting
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -55,11 +55,5 @@ def drop_redeliveries(staged: DataFrame, output: str, schedule: Schedule) -> Str
         {"payload_hash": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload")}
     )
     first_deliveries = fingerprinted.dropDuplicates(["source", "payload_hash"])
-    settings = staged.sparkSession.conf
-    usual_store = settings.get(_STATE_STORE)
-    # A query copies the session's settings as it starts, so this affects no other query.
-    settings.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with query_setting(staged.sparkSession, _STATE_STORE, _ROCKSDB):
         return schedule.start(first_deliveries.writeStream.format("parquet").option("path", output))
-    finally:
-        settings.set(_STATE_STORE, usual_store)

@@ -1,6 +1,7 @@
 """How streaming jobs are started, and how their batches are applied exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,17 @@ class Schedule:
         return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
 
 
+@contextmanager
+def query_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A setting for the query started in the ``with`` block, which keeps its own copy of it."""
+    usual = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, usual)
+
+
 def watch_folder(
     spark: SparkSession, folder: str, table: str, max_files_per_batch: int | None = None
 ) -> DataFrame:
