@@ -92,11 +92,12 @@ def similar_sets(sets: DataFrame, threshold: float) -> DataFrame:
     counted = look_up(mentions, mentions.groupBy("word").count(), "word")
     ordered = checkpoint(counted.groupBy("set_id").agg(rare_first.alias("words")))
 
-    keyed = ordered.select("set_id", "words", F.explode(_signatures(bound)).alias("signature"))
+    keyed = ordered.select("set_id", F.explode(_signatures(bound)).alias("signature"))
     sizes = keyed.groupBy("signature").agg(F.count("*").alias("size")).where("size > 1")
-    keyed = look_up(keyed, sizes, "signature").select("signature", "size", "set_id", "words")
-    left = keyed.toDF("signature", "size", "set_a", "words_a")
-    right = keyed.toDF("signature", "size", "set_b", "words_b")
+    # Most keys belong to one set alone, so the words are only attached to those that do not.
+    keyed = look_up(keyed, sizes, "signature").join(ordered, "set_id")
+    left = keyed.withColumnsRenamed({"set_id": "set_a", "words": "words_a"})
+    right = keyed.withColumnsRenamed({"set_id": "set_b", "words": "words_b"})
     shared = F.array_size(F.array_intersect("words_a", "words_b")).cast("bigint")
     either = F.array_size("words_a") + F.array_size("words_b") - shared
     return (
