@@ -4,6 +4,9 @@ from datetime import date, timedelta
 
 import pytest
 
+from studylake.jobs.load import process
+from studylake.sources.tables import read_table
+from studylake.storage.warehouse import Warehouse
 from studylake.streaming import live_reports, loading
 from studylake.streaming.runner import Schedule, watch_folder
 from tests.builders import (
@@ -115,3 +118,24 @@ def test_staging_itself_can_be_followed_as_a_stream(spark, lake, reports, tmp_pa
         query = live_reports.track_enrollment(lake.staging.record_stream(), reports, schedule)
         query.awaitTermination()
     assert rows_of(reports.read("enrollment"), "trials") == [(2,)]
+
+
+def test_a_running_load_ends_like_one_batch_load(spark, lake, data_dir, tmp_path):
+    folder = str(data_dir / "sf0.001")
+    schedule = Schedule(str(tmp_path / "checkpoint"), interval="1 second")
+    query = loading.load_arriving_records(lake.staging.record_stream(), lake.warehouse, schedule)
+    try:
+        lake.ingest_files(read_table(spark, folder, "landing_files"))
+        query.processAllAvailable()
+        lake.ingest_rows(read_table(spark, folder, "external_trials"))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    at_once = Warehouse(spark, str(tmp_path / "at-once"))
+    process(lake.staging, at_once)
+
+    def summary(warehouse):
+        sizes = {name: rows.count() for name, rows in warehouse.snapshot().items()}
+        return sizes, sorted_rows(warehouse.read("studies"), "nct_id", "staged_id", "brief_title")
+
+    assert summary(lake.warehouse) == summary(at_once)
