@@ -38,7 +38,7 @@ def with_totals_before(rows: DataFrame, order: Sequence[str], **totals: Total) -
     ``order`` must identify a row, hold no nulls, and begin with each total's ``per`` columns.
     """
     sliced = in_slices(rows, *order)
-    has_cuts = sliced.rdd.getNumPartitions() > 1
+    has_cuts = bool(sliced.agg(F.max(SLICE)).first()[0])
     result = sliced.repartition(SLICE) if has_cuts else sliced.coalesce(1)
     for name, total in totals.items():
         part = [*total.per, SLICE]
