@@ -7,10 +7,15 @@ compatible with the one before, and steps back where none is. A bitfield remembe
 that led nowhere, which keeps the time linear.
 """
 
+import math
 import re
-from collections.abc import Callable, Iterable, Sequence
+import struct
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
-from functools import cached_property, lru_cache
+from functools import cached_property
+from itertools import pairwise
+from operator import add
+from typing import Any
 
 import ahocorasick
 import numpy as np
@@ -22,112 +27,49 @@ from studylake.llm.tasks import with_computed
 # How a model spells the space.
 SPACE_SYMBOL = "▁"
 
-_MAX_CACHE_ENTRIES = 2**19
+_MAX_CACHED_WORDS = 2**19
+_MAX_CACHED_PAIRS = 2**19
 _MAX_CACHED_LENGTH = 48
 
 
 @dataclass(frozen=True, eq=False)
 class PieceCodec:
-    """A vocabulary with byte fallback. Search tables and caches are built where they are used."""
+    """A vocabulary with byte fallback. Its search tables are built where they are used."""
 
     prefix: str
     ids: dict[str, int]
     scores: dict[str, float]
     byte_ids: list[int]
-    surfaces: list[str]
+    surfaces: np.ndarray
 
-    def __getstate__(self) -> dict:
+    def __getstate__(self) -> dict[str, Any]:
         return {field.name: getattr(self, field.name) for field in fields(self)}
 
     def encode(self, text: str | None) -> np.ndarray:
         """The text's ids, without those for begin and end; none for a null or empty text."""
         if not text:
             return np.empty(0, np.int32)
-        # No piece has a space after another character, or a line feed, so none spans these cuts.
-        words = re.findall(r" *[^ \n]+| +|\n", self.prefix + text.replace(SPACE_SYMBOL, " "))
-        return np.frombuffer(b"".join(map(self._encoded_words.__getitem__, words)), np.int32)
+        plain = self.prefix + text.replace(SPACE_SYMBOL, " ")
+        # No piece spans words, so the symbol, now free, marks a cut before each run of spaces.
+        marked = plain.replace(" ", SPACE_SYMBOL + " ").replace(" " + SPACE_SYMBOL, " ")
+        encoded = map(self._encoder.words.__getitem__, marked.split(SPACE_SYMBOL))
+        return np.frombuffer(b"".join(encoded), np.int32)
 
-    def decode(self, ids: Sequence[int] | np.ndarray | None) -> str:
+    def decode(self, ids: Sequence[int] | np.ndarray) -> str:
         """The text of the ids. Each byte that is no part of a character becomes U+FFFD."""
-        ids = np.asarray(() if ids is None else ids, np.int64)
+        ids = np.asarray(ids, np.int64)
         if ids.size and not 0 <= ids.min() <= ids.max() < len(self.surfaces):
             raise ValueError(f"ids must lie between 0 and {len(self.surfaces) - 1}")
-        text = "".join(self._surface_array[ids].tolist())
-        first = next((piece_id for piece_id in ids if self.surfaces[piece_id]), None)
-        if first is not None and self.ids.get(self.surfaces[first]) == first:
-            text = text.removeprefix(self.prefix)
-        return text if text.isascii() else re.sub("[\udc80-\udcff]+", _characters, text)
-
-    def _encode_word(self, word: str) -> bytes:
-        ids: list[int] = []
-        start = 0
-        for at in [at for at, character in enumerate(word) if character not in self.ids]:
-            ids += map(self.ids.get, self._cut(word[start:at]))
-            ids += (self.byte_ids[value] for value in word[at].encode())
-            start = at + 1
-        ids += map(self.ids.get, self._cut(word[start:]))
-        return np.array(ids, np.int32).tobytes()
-
-    def _cut(self, text: str) -> list[str]:
-        """The pieces of a text whose characters are all in the vocabulary."""
-        longest = [""] * (len(text) + 1)
-        for last, piece in self._automaton.iter(text):
-            longest[last + 1 - len(piece)] = piece
-        failed = bytearray(len(text) // 8 + 1)
-        shorter, compatible = self._shorter, self._compatible
-        pieces: list[str] = []
-        position, piece = 0, longest[0]
-        while position < len(text):
-            end = position + len(piece)
-            if not piece:
-                failed[position >> 3] |= 1 << (position & 7)
-                position -= len(pieces[-1])
-                piece = shorter[pieces.pop()]
-            elif failed[end >> 3] >> (end & 7) & 1:
-                piece = shorter[piece]
-            elif compatible(pieces[-1] if pieces else "", piece):
-                pieces.append(piece)
-                position, piece = end, longest[end]
-            else:
-                piece = shorter[piece]
-        return pieces
-
-    def _survive_merging(self, left: str, right: str) -> bool:
-        """Whether merging from single characters ends in the two pieces; ``left`` may be empty."""
-        parts, score_of = list(left + right), self.scores.get
-        scores = [score_of(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-        while scores and (best := max(scores)) > -np.inf:
-            at = scores.index(best)
-            parts[at] += parts.pop(at + 1)
-            del scores[at]
-            for near in range(max(at - 1, 0), min(at + 1, len(scores))):
-                scores[near] = score_of(parts[near] + parts[near + 1], -np.inf)
-        return parts == ([left, right] if left else [right])
-
-    @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        automaton = ahocorasick.Automaton()
-        for piece in self.ids:
-            automaton.add_word(piece, piece)
-        automaton.make_automaton()
-        return automaton
-
-    @cached_property
-    def _shorter(self) -> dict[str, str]:
-        """For each piece, the longest other piece that it starts with, or an empty string."""
-        return {piece: _first_in(self.ids, _prefixes(piece)) for piece in self.ids}
-
-    @cached_property
-    def _compatible(self) -> Callable[[str, str], bool]:
-        return lru_cache(_MAX_CACHE_ENTRIES // 4)(self._survive_merging)
-
-    @cached_property
-    def _encoded_words(self) -> dict[str, bytes]:
-        return _WordCache(self._encode_word)
+        surfaces = self.surfaces[ids].tolist()
+        first = next((at for at, surface in enumerate(surfaces) if surface != SPACE_SYMBOL), None)
+        if first is not None and self.ids.get(surfaces[first]) == ids[first]:
+            surfaces[first] = surfaces[first].removeprefix(self.prefix)
+        text = "".join(surfaces)
+        return text if text.isascii() else re.sub(f"[\udc80-\udcff]+|{SPACE_SYMBOL}", _spelled, text)
 
     @cached_property
-    def _surface_array(self) -> np.ndarray:
-        return np.array(self.surfaces, object)
+    def _encoder(self) -> "_Encoder":
+        return _Encoder(self)
 
 
 def load_codec(model_file: str) -> PieceCodec:
@@ -145,11 +87,14 @@ def load_codec(model_file: str) -> PieceCodec:
             value = int(entry.piece[1:-1], 16)
             byte_ids[value] = piece_id
             surface = bytes([value]).decode(errors="surrogateescape")
+        elif entry.type == kinds.UNKNOWN:
+            surface = model.trainer_spec.unk_surface
         else:
-            surface = model.trainer_spec.unk_surface if entry.type == kinds.UNKNOWN else ""
+            # A control id leaves no text but parts the bytes around it; the symbol holds its place.
+            surface = SPACE_SYMBOL
         surfaces.append(surface)
     prefix = " " if model.normalizer_spec.add_dummy_prefix else ""
-    return PieceCodec(prefix, ids, scores, byte_ids, surfaces)
+    return PieceCodec(prefix, ids, scores, byte_ids, np.array(surfaces, object))
 
 
 def encode_texts(documents: DataFrame, codec: PieceCodec) -> DataFrame:
@@ -176,48 +121,129 @@ def encode_and_decode(documents: DataFrame, codec: PieceCodec) -> DataFrame:
     return with_computed(documents, "text", "ids array<int>, decoded string", round_trip)
 
 
+class _Piece:
+    """A piece, the longest other one that it starts with, and the verdicts on its followers."""
+
+    __slots__ = ("text", "length", "code", "shorter", "followers")
+
+    def __init__(self, text: str, piece_id: int, shorter: "_Piece | None"):
+        self.text, self.length, self.shorter = text, len(text), shorter
+        self.code = struct.pack("i", piece_id)
+        self.followers: dict[_Piece, bool] = {}
+
+
+class _Encoder:
+    """Turns words into their ids, packed as 32-bit integers, and remembers a bounded number."""
+
+    def __init__(self, codec: PieceCodec):
+        self.words = _WordCache(self._encode)
+        self._scores = codec.scores
+        self._byte_codes = [struct.pack("i", piece_id) for piece_id in codec.byte_ids]
+        self._joinable = {pair for text in codec.ids for pair in map(add, text, text[1:])}
+        self._start = _Piece("", 0, None)
+        self._pieces: dict[str, _Piece] = {}
+        self._automaton = ahocorasick.Automaton()
+        for text in sorted(codec.ids):
+            prefixes = (self._pieces.get(text[:length]) for length in reversed(range(len(text))))
+            self._pieces[text] = _Piece(text, codec.ids[text], next(filter(None, prefixes), None))
+        # The automaton tries branches in the order of their arrival, so frequent pieces go first.
+        for text in codec.ids:
+            self._automaton.add_word(text, self._pieces[text])
+        self._automaton.make_automaton()
+        self._known_pairs = 0
+
+    def _encode(self, word: str) -> bytes:
+        """Two characters that stand side by side in no piece part the word for certain."""
+        if self._joinable.issuperset(map(add, word, word[1:])):
+            if word[:1] in self._pieces:
+                return b"".join([piece.code for piece in self._backtrack(word)])
+            return b"".join([self._byte_codes[value] for value in word.encode()])
+        cuts = (at for at in range(1, len(word)) if word[at - 1 : at + 1] not in self._joinable)
+        return b"".join([self.words[word[a:b]] for a, b in pairwise([0, *cuts, len(word)])])
+
+    def _backtrack(self, text: str) -> list[_Piece]:
+        size = len(text)
+        longest: list[_Piece | None] = [None] * size
+        for last, piece in self._automaton.iter(text):
+            longest[last + 1 - piece.length] = piece
+        failed = bytearray(size // 8 + 1)
+        taken, position, piece = [self._start], 0, longest[0]
+        while True:
+            followers = taken[-1].followers
+            while piece is not None:
+                end = position + piece.length
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    is_compatible = followers.get(piece)
+                    if is_compatible or is_compatible is None and self._check(taken[-1], piece):
+                        break
+                piece = piece.shorter
+            if piece is None:
+                failed[position >> 3] |= 1 << (position & 7)
+                position -= taken[-1].length
+                piece = taken.pop().shorter
+            elif end == size:
+                return [*taken[1:], piece]
+            else:
+                taken.append(piece)
+                position, piece = end, longest[end]
+
+    def _check(self, left: _Piece, right: _Piece) -> bool:
+        """Whether merging from single characters ends in these two pieces."""
+        parts, score_of = list(left.text + right.text), self._scores.get
+        scores = [score_of(pair, -math.inf) for pair in map(add, parts, parts[1:])]
+        while scores and (best := max(scores)) > -math.inf:
+            at = scores.index(best)
+            parts[at] += parts.pop(at + 1)
+            del scores[at]
+            if at > 0:
+                scores[at - 1] = score_of(parts[at - 1] + parts[at], -math.inf)
+            if at < len(scores):
+                scores[at] = score_of(parts[at] + parts[at + 1], -math.inf)
+
+        self._known_pairs += 1
+        if self._known_pairs % _MAX_CACHED_PAIRS == 0:
+            for piece in self._pieces.values():
+                piece.followers.clear()
+        left.followers[right] = parts == ([left.text, right.text] if left.text else [right.text])
+        return left.followers[right]
+
+
 class _WordCache(dict):
-    """Encodes a word when it is first asked for, and starts over when it is full."""
+    """Encodes a word when it is first asked for. Frequent words come early, so the late ones go."""
 
     def __init__(self, encode: Callable[[str], bytes]):
         self._encode = encode
 
     def __missing__(self, word: str) -> bytes:
         encoded = self._encode(word)
-        if len(self) >= _MAX_CACHE_ENTRIES:
-            self.clear()
+        if len(self) >= _MAX_CACHED_WORDS:
+            for _ in range(_MAX_CACHED_WORDS // 4):
+                self.popitem()
         if len(word) <= _MAX_CACHED_LENGTH:
             self[word] = encoded
         return encoded
 
 
-def _prefixes(piece: str) -> Iterable[str]:
-    return (piece[:length] for length in range(len(piece) - 1, 0, -1))
-
-
-def _first_in(known: dict[str, int], candidates: Iterable[str]) -> str:
-    return next((candidate for candidate in candidates if candidate in known), "")
-
-
-def _characters(escaped_bytes: re.Match) -> str:
-    raw = escaped_bytes[0].encode(errors="surrogateescape")
+def _spelled(escaped: re.Match) -> str:
+    raw = escaped[0].removeprefix(SPACE_SYMBOL).encode(errors="surrogateescape")
     return re.sub("[\udc80-\udcff]", "�", raw.decode(errors="surrogateescape"))
 
 
 def _require_support(model: ModelProto) -> None:
-    kinds, normalizer = ModelProto.SentencePiece, model.normalizer_spec
+    kinds, spec = ModelProto.SentencePiece, model.normalizer_spec
+    pieces = {entry.piece for entry in model.pieces if entry.type == kinds.NORMAL}
     needs = {
         "be of type BPE": model.trainer_spec.model_type == TrainerSpec.BPE,
         "fall back to bytes": model.trainer_spec.byte_fallback,
-        "leave characters as they are": not normalizer.precompiled_charsmap
+        "leave characters as they are": not spec.precompiled_charsmap
         and not model.denormalizer_spec.precompiled_charsmap,
-        "keep all spaces": normalizer.escape_whitespaces and not normalizer.remove_extra_whitespaces,
+        "keep all spaces": spec.escape_whitespaces and not spec.remove_extra_whitespaces,
         "have no user-defined or unused pieces": all(
             entry.type not in (kinds.USER_DEFINED, kinds.UNUSED) for entry in model.pieces
         ),
-        "have no piece that spans words or lines": not any(
-            re.search(f"[^{SPACE_SYMBOL}]{SPACE_SYMBOL}|.\n|\n.| ", entry.piece, re.DOTALL)
-            for entry in model.pieces
+        "have each character of a piece as a piece": pieces.issuperset("".join(pieces)),
+        "have no piece that spans words": not any(
+            re.search(f"[^{SPACE_SYMBOL}]{SPACE_SYMBOL}| ", piece) for piece in pieces
         ),
     }
     if unmet := [need for need, is_met in needs.items() if not is_met]:

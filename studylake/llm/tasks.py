@@ -1,9 +1,11 @@
 """Run Python code over a column in Arrow batches of bounded size."""
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -20,15 +22,16 @@ def with_computed(
 ) -> DataFrame:
     """Add the ``fields``, given as DDL, that ``compute`` returns for each value of a column.
 
-    Only that column goes to the Python worker. ``compute`` is unpickled once per task, so it may
-    carry a model and keep a cache.
+    Only that column goes to the Python worker. ``compute`` is broadcast and lives as long as the
+    worker, so it may carry a model of bounded size and keep a cache.
     """
     schema = StructType.fromDDL(fields)
     arrow_type = to_arrow_type(schema)
+    shared = rows.sparkSession.sparkContext.broadcast(_WithCode(compute))
 
     def over_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in _slices(batches):
-            yield pa.array([compute(value) for value in values.to_pylist()], arrow_type)
+            yield pa.array(list(map(shared.value, values.to_pylist())), arrow_type)
 
     # The optimizer would otherwise copy the call into every filter on its result.
     computed = F.arrow_udf(over_batches, schema).asNondeterministic()(column)
@@ -36,6 +39,16 @@ def with_computed(
     return unpacked(packed(rows, computed=computed), results)
 
 
+class _WithCode:
+    """Unpickles as the function itself, which a broadcast would otherwise send only by name."""
+
+    def __init__(self, function: Callable):
+        self._pickled = cloudpickle.dumps(function)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
 def _slices(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         step = max(1, len(batch) * SLICE_BYTES // max(batch.nbytes, 1))
