@@ -8,6 +8,7 @@ charge by its setting: aimed at someone, denied, or only reported. So "you idiot
 import re
 from collections.abc import Iterator, Mapping
 from functools import reduce
+from typing import NamedTuple
 
 import ahocorasick
 
@@ -45,6 +46,13 @@ _TOKEN = re.compile(
 )
 
 
+class Match(NamedTuple):
+    """Where a clause starts in the lower-cased text, and its weight."""
+
+    start: int
+    weight: float
+
+
 class AbuseGrammar:
     """The composed transducer with a lexicon, which maps words and stems to class and weight."""
 
@@ -62,14 +70,18 @@ class AbuseGrammar:
                 self._triggers.add_word(entry.removesuffix("*"))
         self._triggers.make_automaton()
 
-    def clause_weights(self, text: str | None) -> list[float]:
-        """The weights of the clauses that match. One without any insult or threat has no path."""
+    def matches(self, text: str | None) -> list[Match]:
+        """The clauses that match, in order. One without any insult or threat has no path."""
         text = (text or "").lower()
         if not self._may_match(text):
             return []
-        clauses = filter(self._may_match, _CLAUSE.findall(re.sub(r"n['’]t\b", " not", text)))
-        weights = (self._transducer.weigh(map(self._classify, _TOKEN.finditer(c))) for c in clauses)
-        return [min(weight, MAX_CLAUSE_WEIGHT) for weight in weights if weight]
+        clauses = (clause for clause in _CLAUSE.finditer(text) if self._may_match(clause[0]))
+        found = (Match(clause.start(), self._weigh(clause[0])) for clause in clauses)
+        return [match for match in found if match.weight]
+
+    def _weigh(self, clause: str) -> float:
+        tokens = _TOKEN.finditer(re.sub(r"n['’]t\b", " not", clause))
+        return min(self._transducer.weigh(map(self._classify, tokens)), MAX_CLAUSE_WEIGHT)
 
     def _may_match(self, text: str) -> bool:
         return len(self._triggers) > 0 and next(self._triggers.iter(text), None) is not None

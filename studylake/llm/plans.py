@@ -49,11 +49,11 @@ def standard_codec(tokenizer_dir: str | None = None) -> PieceCodec:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's toxicity, with the number and weight of the clauses behind it."""
+    """Every document's toxicity, with its abusive clauses and the weight of its worst passage."""
     documents = read_documents(spark, folder)
     model = fit_toxicity_model(documents, read_training_labels(spark, folder))
     scored = score_toxicity(documents, model)
-    return scored.select(*_prediction(MIN_TOXIC_SCORE), "n_clauses", "clause_weight")
+    return scored.select(*_prediction(MIN_TOXIC_SCORE), "n_clauses", "passage_weight")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

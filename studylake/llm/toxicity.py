@@ -1,24 +1,29 @@
 """Score texts for toxicity by the clauses that :mod:`~studylake.llm.abuse_grammar` matches.
 
-Labelled documents teach the grammar further insults, in any language, and calibrate how the total
-weight of a text's clauses becomes a probability.
+Labelled documents teach the grammar further insults, in any language, and calibrate how the
+weight of a text's worst passage becomes a probability. No amount of clean text around that passage
+dilutes it, and stray words that lie far apart do not add up.
 """
 
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate
+from operator import mul
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.arrays import bind
-from studylake.llm.abuse_grammar import AbuseGrammar
+from studylake.llm.abuse_grammar import AbuseGrammar, Match
 from studylake.llm.tasks import with_computed
 from studylake.llm.training import known_labels, labelled_sample
 from studylake.storage.scratch import materialize, temporary_folder
 
-# Coefficients of 1, the clauses' weight and the length, under which a weight of 2 scores 0.82.
-UNTRAINED = (-4.5, 5.5, 0.0)
+PASSAGE_CHARS = 2000
+# Coefficients of 1, a passage's weight and its length: a short text of weight 2 scores 0.93.
+UNTRAINED = (-4.5, 6.5, -0.5)
 
 STEM_LENGTHS = range(4, 9)
 MAX_CANDIDATES = 1000
@@ -38,19 +43,19 @@ class ToxicityModel:
     coefficients: tuple[float, ...] = UNTRAINED
 
     def assess(self, text: str | None) -> tuple[float, int, float]:
-        """The text's score, its number of matched clauses and their total weight."""
-        weights = self.grammar.clause_weights(text)
-        features = _features(sum(weights), len(text or ""))
-        log_odds = sum(a * b for a, b in zip(features, self.coefficients))
-        return (1 + math.tanh(log_odds / 2)) / 2, len(weights), sum(weights)
+        """The text's score, its number of matched clauses, and the weight of its worst passage."""
+        matches = self.grammar.matches(text)
+        weight = _worst_passage(matches)
+        log_odds = sum(map(mul, _features(weight, len(text or "")), self.coefficients))
+        return (1 + math.tanh(log_odds / 2)) / 2, len(matches), weight
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, from 0 to 1, with the ``n_clauses`` and ``clause_weight`` behind it.
+    """Add ``score``, from 0 to 1, with the ``n_clauses`` and ``passage_weight`` behind it.
 
     The whole text is read. A null or empty one scores like a short text in which nothing matches.
     """
-    fields = "score double, n_clauses long, clause_weight double"
+    fields = "score double, n_clauses long, passage_weight double"
     return with_computed(documents, "text", fields, model.assess)
 
 
@@ -68,13 +73,23 @@ def fit_toxicity_model(
             return ToxicityModel(AbuseGrammar({}))
         grammar = AbuseGrammar(_learn_insults(materialize(_word_uses(sample), folder)))
         scored = score_toxicity(sample, ToxicityModel(grammar))
-        examples = sorted(scored.select("label", "clause_weight", F.length("text")).collect())
+        # A toxic text in which nothing matches shows a gap in the lexicon, not what a match means.
+        telling = scored.where("label = 0 OR n_clauses > 0")
+        examples = sorted(telling.select("label", "passage_weight", F.length("text")).collect())
     features = np.array([_features(weight, length) for _, weight, length in examples])
     return ToxicityModel(grammar, _calibrate(features, np.array([row.label for row in examples])))
 
 
-def _features(clause_weight: float, length: int) -> tuple[float, ...]:
-    return 1.0, math.log1p(clause_weight), math.log1p(length / 1000)
+def _worst_passage(matches: list[Match]) -> float:
+    """The highest total weight of clauses that start within ``PASSAGE_CHARS`` of each other."""
+    starts = [match.start for match in matches]
+    totals = [0.0, *accumulate(match.weight for match in matches)]
+    ends = (bisect_left(starts, start + PASSAGE_CHARS) for start in starts)
+    return max((totals[end] - totals[first] for first, end in enumerate(ends)), default=0.0)
+
+
+def _features(passage_weight: float, length: int) -> tuple[float, ...]:
+    return 1.0, math.log1p(passage_weight), min(length / PASSAGE_CHARS, 1.0)
 
 
 def _word_uses(sample: DataFrame) -> DataFrame:
@@ -83,8 +98,8 @@ def _word_uses(sample: DataFrame) -> DataFrame:
     A use is the word between its two neighbours and counts once, however often it was copied.
     """
 
-    def in_context(words):
-        def use(word, at):
+    def in_context(words: Column) -> Column:
+        def use(word: Column, at: Column) -> Column:
             context = F.hash(F.get(words, at - 1), F.get(words, at + 1))
             return F.struct(word.alias("word"), context.alias("context"))
 
