@@ -24,9 +24,11 @@ BUCKET_ROWS = 128
 MIN_PROJECTIONS = 4
 MAX_PROJECTIONS = 24
 
+_FINDINGS = "node long, root long, links long"
+
 
 class StableHashes:
-    """Tables for ``n_vectors`` that miss a pair right at ``min_cosine`` with chance ``max_miss``."""
+    """Tables for ``n_vectors`` that miss a pair at ``min_cosine`` with chance ``max_miss``."""
 
     def __init__(self, n_vectors: int, min_cosine: float, max_miss: float, seed: int):
         radius = math.sqrt(2 - 2 * min_cosine)
@@ -69,7 +71,7 @@ def near_duplicate_vectors(
     block_rows: int = 1024,
     seed: int = 0,
 ) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and ``kept`` to rows with a ``vec_id`` and an ``embedding``.
+    """Add ``n_links``, ``component_id`` and ``kept`` to rows with ``vec_id`` and ``embedding``.
 
     ``n_links`` counts the other rows at ``min_cosine`` or more, in double precision. A component is
     named after its smallest id, and rows with that id are kept; nulls count as the largest id. A
@@ -98,12 +100,14 @@ def near_duplicate_vectors(
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), folder)
         n_nodes = nodes.count()
         hashes = StableHashes(n_nodes, min_cosine, max_miss, seed)
-        hashed = with_computed(nodes, "vector", "buckets array<long>", lambda v: (hashes.buckets(v),))
+        hashed = with_computed(
+            nodes, "vector", "buckets array<long>", lambda vector: (hashes.buckets(vector),)
+        )
         n_packs = n_nodes * hashes.tables // (4 * block_rows) + 1
         found = materialize(
             _tiled(materialize(hashed, folder), n_packs, block_rows, folder)
             .groupBy("pack", "low", "high")
-            .applyInArrow(lambda pack: _check(pack, min_cosine), "node long, root long, links long"),
+            .applyInArrow(lambda pack: _check(pack, min_cosine), _FINDINGS),
             folder,
         )
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))

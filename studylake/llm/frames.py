@@ -24,7 +24,7 @@ def document_key() -> Column:
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
-    """The caller's columns inside the struct ``row``, where no working column can clash with them."""
+    """The caller's columns inside the struct ``row``, where no working column clashes with them."""
     named = (column.alias(name) for name, column in working.items())
     return rows.select(F.struct("*").alias("row"), *named)
 

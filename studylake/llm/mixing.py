@@ -31,7 +31,7 @@ def mix_sources(
 ) -> DataFrame:
     """A sequence of ``length`` rows in which each ``source`` has its share; one row per use.
 
-    Adds ``position`` (from 0, without gaps), ``block`` (the position's run of ``block_rows`` rows of
+    Adds ``position`` (from 0, without gaps), ``block`` (its run of ``block_rows`` rows from
     one source) and ``epoch`` (how often the document was used before). The rows are not sorted.
 
     Each source is shuffled by ``doc_id`` and ``seed`` and starts over when it runs out, so no
@@ -93,7 +93,7 @@ def tempered_shares(
     An exponent of 1 keeps the proportions of the corpus, and 0 makes all sources equal.
     """
     total = sum(rows**exponent for rows in sizes.values())
-    return {name: max(1, round(resolution * rows**exponent / total)) for name, rows in sizes.items()}
+    return {name: max(1, round(resolution * n**exponent / total)) for name, n in sizes.items()}
 
 
 def pfair_period(shares: Sequence[int]) -> list[list[int]]:

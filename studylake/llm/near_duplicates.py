@@ -70,14 +70,15 @@ def near_duplicate_groups(documents: DataFrame, similarity: Similarity = Similar
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each of the :func:`near_duplicate_groups`, even if that row is repeated."""
+    """Exactly one row of each of the :func:`near_duplicate_groups`, even if it is repeated."""
     per_key = _decisions(documents, similarity).groupBy("key", "kept").count()
     affected = materialize(per_key.where("NOT kept OR count > 1"))
     rows = packed(documents, key=document_key())
     survivors = rows.join(as_lookup(affected), "key", "left_anti")
     if not (repeated := affected.where("kept")).isEmpty():
         twins = rows.join(as_lookup(repeated), "key", "left_semi")
-        survivors = survivors.unionByName(latest_per_key(twins, ["key"], F.col("row").cast("string")))
+        one_twin = latest_per_key(twins, ["key"], F.col("row").cast("string"))
+        survivors = survivors.unionByName(one_twin)
     return survivors.select("row.*")
 
 
@@ -198,6 +199,7 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
     sets = [shingles.values.to_numpy() for shingles in tile["shingles"]]
     sizes = np.array([len(shingles) for shingles in sets])
     first_block = np.count_nonzero(blocks == blocks[0])
+    threshold = float(similarity.threshold)
 
     links = []
     for own in range(first_block):
@@ -209,7 +211,7 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         if not others.size:
             continue
         estimates, log_ratios = estimate_jointly(
-            registers[own], sizes[own], registers[others], sizes[others], float(similarity.threshold)
+            registers[own], sizes[own], registers[others], sizes[others], threshold
         )
         likeliest_first = np.argsort(-estimates)
         is_plausible = log_ratios[likeliest_first] <= -math.log(similarity.max_miss)

@@ -27,6 +27,8 @@ from studylake.llm.tasks import with_computed
 # How a model spells the space.
 SPACE_SYMBOL = "▁"
 
+# While decoding, a byte above 127 is held as the surrogate that Python escapes it with.
+_RAW_BYTE = "[\udc80-\udcff]"
 _MAX_CACHED_WORDS = 2**19
 _MAX_CACHED_PAIRS = 2**19
 _MAX_CACHED_LENGTH = 48
@@ -65,7 +67,7 @@ class PieceCodec:
         if first is not None and self.ids.get(surfaces[first]) == ids[first]:
             surfaces[first] = surfaces[first].removeprefix(self.prefix)
         text = "".join(surfaces)
-        return text if text.isascii() else re.sub(f"[\udc80-\udcff]+|{SPACE_SYMBOL}", _spelled, text)
+        return text if text.isascii() else re.sub(f"{_RAW_BYTE}+|{SPACE_SYMBOL}", _spelled, text)
 
     @cached_property
     def _encoder(self) -> "_Encoder":
@@ -226,7 +228,7 @@ class _WordCache(dict):
 
 def _spelled(escaped: re.Match) -> str:
     raw = escaped[0].removeprefix(SPACE_SYMBOL).encode(errors="surrogateescape")
-    return re.sub("[\udc80-\udcff]", "�", raw.decode(errors="surrogateescape"))
+    return re.sub(_RAW_BYTE, "\N{REPLACEMENT CHARACTER}", raw.decode(errors="surrogateescape"))
 
 
 def _require_support(model: ModelProto) -> None:

@@ -84,7 +84,7 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's secrets as ``kind:start:end``, with counts and a digest of the pattern hits."""
+    """Every document's secrets as ``kind:start:end``, with counts and a digest of pattern hits."""
     documents = read_documents(spark, folder)
     model = secret_scan.fit_randomness_model(secret_scan.labelled_tokens(documents))
 

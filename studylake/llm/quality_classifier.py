@@ -106,7 +106,7 @@ class QualityNetwork:
             gradients["bytes"][offset] += sums.reshape(256, FILTERS)
 
     def _strongest(self, text: bytes, chunk_windows: int) -> tuple[np.ndarray, np.ndarray]:
-        """Each second-layer filter's highest response, and the inputs of the window that gave it."""
+        """Each second-layer filter's highest response, and the inputs of the window behind it."""
         n_cells = max(-(-len(text) // CELL_BYTES), CELL_WIDTH)
         padding = bytes([_PADDING])
         lead = padding * (_CONTEXT_BYTES + BYTE_WIDTH - 1)
@@ -120,7 +120,8 @@ class QualityNetwork:
             start = first_cell * CELL_BYTES
             inputs = _inputs(padded[start : start + chunk_bytes])
             cells = cell_mean @ self._byte_responses(inputs).reshape(-1, CELL_BYTES, FILTERS)
-            runs = as_strided(cells, (len(cells) - CELL_WIDTH + 1, CELL_WIDTH * FILTERS), cells.strides)
+            n_windows = len(cells) - CELL_WIDTH + 1
+            runs = as_strided(cells, (n_windows, CELL_WIDTH * FILTERS), cells.strides)
             responses = runs.copy() @ self.weights["cells"] + self.weights["cell_bias"]
             best = responses.argmax(axis=0)
             highest = responses[best, np.arange(FILTERS)]

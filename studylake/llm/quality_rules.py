@@ -144,7 +144,8 @@ def apply_cutoffs(
     )
     failed = F.array_compact(F.array(*verdicts))
     kept = ~F.col("base_failed") & (F.size(failed) == 0)
-    return unpacked(rows, {"base_failed": F.col("base_failed"), "kept": kept, "failed_rules": failed})
+    results = {"base_failed": F.col("base_failed"), "kept": kept, "failed_rules": failed}
+    return unpacked(rows, results)
 
 
 def binomial_tail(successes: int, trials: int, chance: float) -> float:
@@ -164,7 +165,9 @@ def binomial_tail(successes: int, trials: int, chance: float) -> float:
     return total
 
 
-def _best_certified_rung(bad: np.ndarray, good: np.ndarray, rate: float, level: float) -> int | None:
+def _best_certified_rung(
+    bad: np.ndarray, good: np.ndarray, rate: float, level: float
+) -> int | None:
     """Both arrays hold the documents that each rung rejects, and last their total."""
     certified = 0
     while certified < len(LADDER) and binomial_tail(good[certified], good[-1], rate) <= level:

@@ -162,7 +162,7 @@ def _learn_insults(uses: DataFrame) -> dict[str, float]:
         taken = candidates[best]
         insults[taken.entry] = 1 - (taken.clean / all_clean) / (taken.toxic / all_toxic)
         explained |= np.isin(draws, draws[entry_nos == best])
-        is_open &= [not (_covers(name, taken.entry) or _covers(taken.entry, name)) for name in names]
+        is_open &= [not (_covers(n, taken.entry) or _covers(taken.entry, n)) for n in names]
 
 
 def _covers(entry: str, other: str) -> bool:

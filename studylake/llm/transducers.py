@@ -19,7 +19,7 @@ class Arc(NamedTuple):
 
 @dataclass(frozen=True)
 class Transducer:
-    """Per state, the arcs by input symbol and the weight of stopping there. State 0 is the start."""
+    """Per state, the arcs by input symbol and the weight of stopping there. It starts in 0."""
 
     arcs: list[dict[str, list[Arc]]]
     finals: list[float]
