@@ -18,7 +18,7 @@ from studylake.storage.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a network trained on the folder's labels rejects; nothing, if a label is lacking."""
+    """Drop what a network trained on the folder's labels rejects; with one label only, nothing."""
     network = fit_quality_network(docs, plans.read_training_labels(spark, sf_dir))
     scored = score_quality(_beside(docs, "text"), network)
     return scored.where(F.col("score") >= plans.MIN_QUALITY_SCORE).select("row.*")
