@@ -1,38 +1,86 @@
 """JSON read by a declared schema, where a value of the wrong shape counts as missing.
 
-``from_json`` alone falls short of that in two ways: one misshapen entry costs it the whole list,
-and it reads a list or object in place of text as its JSON text. Variants have neither flaw but are
-slow to turn into text. So single values are read as variants, while whole documents go through
-``from_json`` and only the few that show signs of trouble are repaired.
+``from_json`` alone falls short of that: it ignores text after the first value, one misshapen entry
+costs it the whole list, it reads a list or object in place of text as its JSON text, and it alters
+fractions. So documents get one quick reading, and the few that show signs of trouble a careful one.
+In both, the last of repeated keys wins.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from studylake.functions.arrays import bind
+
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
 _OPENING_QUOTE = r'(?<!\\)"'
 # Any spaces and then "[" or "{", each written plainly or as an escape.
 _SPACES_AND_BRACKET = r"(?: |\\u0{2}20)*+(?:[\[{]|\\u0{2}[57][bB])"
-_BRACKETED_VALUE = _OPENING_QUOTE + r'[\[{](?:[^"\\]++|\\.)*+"(?!:)'
+_BRACKETED_VALUE = rf"{_OPENING_QUOTE}[\[{{]{REST_OF_STRING}(?!:)"
+# Numbers that do not survive being read and printed: fractions, exponents and minus zero.
+_MAY_HOLD_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
+_UP_TO_FRAGILE_NUMBER = (
+    rf'\G((?:[^"\d-]++|"{REST_OF_STRING}|(?!-0)-?\d++(?![.eE]))*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+)
+
+
+def quick_reading(text: Column, schema: T.StructType) -> Column:
+    """The text's ``values`` if it is ``complete``, and its copy in ``misread`` after any error.
+
+    Spark stops after the first JSON value, so the text is wrapped to expose whatever follows.
+    """
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit('],"complete":true}'))
+    wrapper = T.StructType().add("values", T.ArrayType(schema)).add("complete", "boolean")
+    options = {**STRICT_JSON, "columnNameOfCorruptRecord": "misread"}
+    return F.from_json(wrapped, wrapper.add("misread", "string"), options)
+
+
+def is_flawless(reading: Column) -> Column:
+    """Whether a :func:`quick_reading` found exactly one object, and no error; never null."""
+    is_alone = (F.array_size(reading["values"]) == 1) & F.isnotnull(F.get(reading["values"], 0))
+    return (is_alone & reading["complete"] & F.isnull(reading["misread"])).eqNullSafe(True)
+
+
+def is_one_object(text: Column) -> Column:
+    """Whether the text is one valid JSON object and nothing else."""
+    return bind(quick_reading(text, T.StructType().add("any", "string")), is_flawless)
+
 
+def may_respell_numbers(text: Column) -> Column:
+    """Whether a quick reading might print one of the text's numbers differently."""
+    return text.rlike(_MAY_HOLD_FRAGILE_NUMBER)
 
-def has_bracketed_text(parsed: Mapping[str, T.DataType]) -> Column:
-    """Whether any text in some parsed columns could be the JSON text of a list or an object.
 
-    The columns, given with their types, may be text, objects, or lists of either.
+def member(document: Column, kind: T.DataType, path: str) -> Column:
+    """The value at a dotted path. A map holds every repeat of a key, so the last is looked up."""
+    for key in path.split("."):
+        if isinstance(kind, T.MapType):
+            from_end = F.array_position(F.reverse(F.map_keys(document)), key).cast("int")
+            document = F.get(F.reverse(F.map_values(document)), from_end - 1)
+            kind = kind.valueType
+        else:
+            document, kind = document[key], kind[key].dataType
+    return document
+
+
+def has_bracketed_text(parsed: Iterable[tuple[Column, T.DataType]]) -> Column:
+    """Whether any text in some parsed values could be the JSON text of a list or an object.
+
+    The values, given with their types, may be text, objects, or lists of either.
     """
     texts, lists = [], []
-    for name, kind in parsed.items():
+    for value, kind in parsed:
         is_list = isinstance(kind, T.ArrayType)
         found, element = (lists, kind.elementType) if is_list else (texts, kind)
         if isinstance(element, T.StringType):
-            found.append(name)
+            found.append(value)
         elif isinstance(element, T.StructType):
-            found += [f"{name}.{f.name}" for f in element if isinstance(f.dataType, T.StringType)]
+            found += [value[f.name] for f in element if isinstance(f.dataType, T.StringType)]
 
     def is_bracketed(text: Column) -> Column:
         return text.startswith("[") | text.startswith("{")
@@ -40,16 +88,18 @@ def has_bracketed_text(parsed: Mapping[str, T.DataType]) -> Column:
     return F.exists(F.array(F.array(*texts), *lists), lambda values: F.exists(values, is_bracketed))
 
 
-def without_misshapen_values(text: Column, schema: T.StructType) -> Column:
-    """JSON text reduced to the values that fit a schema; null if it is unreadable.
+def careful_reading(text: Column, schema: T.StructType) -> Column:
+    """The values of a JSON object that fit a schema; null if the text is anything else.
 
-    A cast from variant drops each misshapen entry alone, but also prints containers as text. To
-    tell those from strings that begin with a bracket, such strings get a leading space meanwhile.
+    Fragile numbers are put in quotes, and list entries are read one by one. To tell containers from
+    strings that begin with a bracket, such strings get a leading space meanwhile.
     """
-    marked = F.regexp_replace(text, f"{_OPENING_QUOTE}(?={_SPACES_AND_BRACKET})", '" ')
-    fitted = F.to_json(F.try_parse_json(marked).try_cast(schema))
+    quoted = F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, '$1"$2"')
+    marked = F.regexp_replace(quoted, f"{_OPENING_QUOTE}(?={_SPACES_AND_BRACKET})", '" ')
+    fitted = F.to_json(_entry_by_entry(marked, schema))
     scalars_only = F.regexp_replace(fitted, _BRACKETED_VALUE, "null")
-    return F.regexp_replace(scalars_only, f"{_OPENING_QUOTE} (?={_SPACES_AND_BRACKET})", '"')
+    unmarked = F.regexp_replace(scalars_only, f"{_OPENING_QUOTE} (?={_SPACES_AND_BRACKET})", '"')
+    return F.when(is_one_object(text), F.from_json(unmarked, schema))
 
 
 def as_list(value: Column) -> Column:
@@ -73,3 +123,28 @@ def is_true(value: Column) -> Column:
     """Whether a variant is the JSON value ``true``; never null."""
     is_boolean_true = value.try_cast("boolean") & (F.schema_of_variant(value) == "BOOLEAN")
     return F.coalesce(is_boolean_true, F.lit(False))
+
+
+def _entry_by_entry(text: Column, schema: T.StructType) -> Column:
+    """Read each list of objects as a list of texts first, and then each of those by itself."""
+    loose_schema = _with_text_entries(schema)
+    loose = F.from_json(text, loose_schema)
+    return loose if loose_schema == schema else bind(loose, lambda value: _filled(value, schema))
+
+
+def _filled(loose: Column, kind: T.DataType) -> Column:
+    def entry(text: Column) -> Column:
+        return F.when(text.startswith("{"), _entry_by_entry(text, kind.elementType))
+
+    if _with_text_entries(kind) == kind:
+        return loose
+    if isinstance(kind, T.ArrayType):
+        return F.transform(loose, entry)
+    members = (_filled(loose[field.name], field.dataType).alias(field.name) for field in kind)
+    return F.when(F.isnotnull(loose), F.struct(*members))
+
+
+def _with_text_entries(kind: T.DataType) -> T.DataType:
+    if isinstance(kind, T.StructType):
+        return T.StructType([T.StructField(f.name, _with_text_entries(f.dataType)) for f in kind])
+    return T.ArrayType(T.StringType()) if isinstance(kind, T.ArrayType) else kind

@@ -15,10 +15,9 @@ from pyspark.sql import types as T
 
 from studylake.functions import json_values
 from studylake.functions.arrays import entries
-from studylake.functions.json_values import STRICT_JSON
+from studylake.functions.json_values import STRICT_JSON, member
 from studylake.functions.text import empty_to_null, trim
 
-_MISREAD = "misread_document"
 _NESTED_MARKER = "protocolSection"
 _IDENTITY = "protocolSection.identificationModule"
 _STATUS = "protocolSection.statusModule"
@@ -125,9 +124,9 @@ def with_raw_fields(staged: DataFrame, fields: Iterable[str]) -> DataFrame:
     first_reading, document = _readings(fields)
     return (
         staged.select("*", first_reading)
+        .withColumn("parsed", F.get("reading.values", 0))
         .select(*staged.columns, document)
-        .select("*", _is_nested())
-        .select(*staged.columns, "is_nested", *map(_raw_value, fields))
+        .select(*staged.columns, "is_nested", *_raw_values(fields))
     )
 
 
@@ -173,30 +172,40 @@ def _lookup_id() -> Column:
 
 @cache
 def _readings(fields: tuple[str, ...]) -> tuple[Column, Column]:
-    """The payload as ``parsed`` at first sight, and the ``document`` after any repair."""
-    kinds = {path: kind for field in fields for path, kind in _kinds_of(field).items()}
-    schema = _schema_of(kinds).add(_MISREAD, _TEXT)
-    parsed = F.from_json("payload", schema, {**STRICT_JSON, "columnNameOfCorruptRecord": _MISREAD})
-    parts = {_inside("parsed", path): kind for path, kind in kinds.items()}
-    is_doubtful = F.isnotnull(f"parsed.{_MISREAD}") | json_values.has_bracketed_text(parts)
-    repaired = F.from_json(json_values.without_misshapen_values(F.col("payload"), schema), schema)
-    document = F.when(is_doubtful, repaired).otherwise(F.col("parsed"))
+    """The payload's first ``reading``, and its ``document`` and ``is_nested`` after any second."""
+    kinds = _kinds_of_all(fields)
+    payload, schema = F.col("payload"), _schema_of(kinds)
+    parts = [(member(F.col("parsed"), schema, path), kind) for path, kind in kinds.items()]
+    is_doubtful = (
+        ~json_values.is_flawless(F.col("reading"))
+        | json_values.has_bracketed_text(parts)
+        | json_values.may_respell_numbers(payload)
+    )
+    careful = json_values.careful_reading(payload, schema)
+    document = F.when(is_doubtful, careful).otherwise(F.col("parsed"))
     # Behind a generator, the parse is not copied into each filter that gets pushed down.
-    return parsed.alias("parsed"), F.explode(F.array(document)).alias("document")
+    settled = F.inline(F.transform(F.array(document), _with_layout))
+    return json_values.quick_reading(payload, schema).alias("reading"), settled
 
 
-@cache
-def _is_nested() -> Column:
-    """A null section parses like a missing one, so payloads without one have their keys listed."""
-    has_key = F.array_contains(F.json_object_keys("payload"), _NESTED_MARKER)
-    found = F.isnotnull(f"document.{_NESTED_MARKER}") | has_key
-    return F.coalesce(found, F.lit(False)).alias("is_nested")
+def _with_layout(document: Column) -> Column:
+    """A null section parses like a missing one, so keys are listed where the text may spell it."""
+    payload = F.col("payload")
+    may_have_key = payload.contains(_NESTED_MARKER) | payload.contains(r"\u00")
+    has_key = may_have_key & F.array_contains(F.json_object_keys(payload), _NESTED_MARKER)
+    is_nested = F.isnotnull(document[_NESTED_MARKER]) | F.isnotnull(document) & has_key
+    return F.struct(document.alias("document"), is_nested.eqNullSafe(True).alias("is_nested"))
 
 
 @cache
-def _raw_value(field: str) -> Column:
+def _raw_values(fields: tuple[str, ...]) -> list[Column]:
+    schema = _schema_of(_kinds_of_all(fields))
+    return [_raw_value(field, schema) for field in fields]
+
+
+def _raw_value(field: str, schema: T.StructType) -> Column:
     def if_nested(path: str | None) -> Column:
-        return F.when(F.col("is_nested"), F.col(_inside("document", path)) if path else None)
+        return F.when(F.col("is_nested"), member(F.col("document"), schema, path) if path else None)
 
     if field in NESTED_PARTS:
         path, kind = NESTED_PARTS[field]
@@ -208,6 +217,10 @@ def _raw_value(field: str) -> Column:
     return value.alias(f"raw_{field}")
 
 
+def _kinds_of_all(fields: tuple[str, ...]) -> dict[str, T.DataType]:
+    return {path: kind for field in fields for path, kind in _kinds_of(field).items()}
+
+
 def _kinds_of(field: str) -> dict[str, T.DataType]:
     """The dotted paths that a field reads, each with its type."""
     if field in NESTED_PARTS:

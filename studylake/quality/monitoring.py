@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.functions.codes import source_kind
+from studylake.functions.arrays import bind
 from studylake.functions.dates import utc_date
-from studylake.functions.json_values import STRICT_JSON
+from studylake.functions.json_values import STRICT_JSON, is_one_object
 from studylake.operators.conform import conform
 from studylake.operators.keys import look_up
 from studylake.operators.ordering import Total, with_totals_before
@@ -120,7 +121,7 @@ def key_drift(staged: DataFrame) -> DataFrame:
     """Which top-level keys and modules each source sends, how often filled, and over what time.
 
     Payloads are first grouped by their shape, of which a source has few, and only the shapes are
-    taken apart into keys.
+    taken apart into keys. A key that a payload repeats counts once, with its last value.
     """
 
     def filled_keys(members: Column, prefix: str) -> Column:
@@ -133,13 +134,26 @@ def key_drift(staged: DataFrame) -> DataFrame:
     top = F.from_json("payload", "map<string,string>", STRICT_JSON)
     section = F.from_json("payload", "protocolSection map<string,string>", STRICT_JSON)
     shape = F.concat(filled_keys(top, ""), filled_keys(section.protocolSection, "protocolSection."))
-    shapes = staged.groupBy("source", F.array_distinct(shape).alias("shape")).agg(
+    objects = staged.where(is_one_object(F.col("payload")))
+    shapes = objects.groupBy("source", shape.alias("shape")).agg(
         F.count("*").alias("records"),
         F.min("ingested_at").alias("first_seen"),
         F.max("ingested_at").alias("last_seen"),
     )
+
+    def last_of_each(ordered: Column) -> Column:
+        def is_last(key: Column, index: Column) -> Column:
+            return ~F.get(ordered, index + 1)["key_path"].eqNullSafe(key["key_path"])
+
+        return F.filter(ordered, is_last)
+
+    def placed(key: Column, index: Column) -> Column:
+        path, is_filled = (key[name].alias(name) for name in ("key_path", "is_filled"))
+        return F.struct(path, index.alias("place"), is_filled)
+
+    keys = bind(F.sort_array(F.transform("shape", placed)), last_of_each)
     return (
-        shapes.select("*", F.inline_outer("shape"))
+        shapes.select("*", F.inline_outer(keys))
         .where(F.isnotnull("key_path"))
         .groupBy("source", "key_path")
         .agg(

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from studylake.functions.arrays import bind
 from studylake.functions.dates import parse_date
-from studylake.functions.json_values import STRICT_JSON, as_list, as_text
+from studylake.functions.json_values import (
+    REST_OF_STRING,
+    STRICT_JSON,
+    as_list,
+    as_text,
+    is_one_object,
+)
 from studylake.operators.payloads import NESTED_PARTS, TEXT_FIELDS, json_at
 
 
@@ -31,32 +37,29 @@ def posted_date(payload: Column) -> Column:
 
 @cache
 def _flaw() -> Column:
-    """Spark stops after the first JSON value, so the page is wrapped to expose trailing text."""
-    wrapped = F.from_json(
-        F.concat(F.lit('{"pages":['), F.col("body"), F.lit('],"complete":true}')),
-        "pages array<struct<nextPageToken:string>>, complete boolean, unreadable string",
-        {**STRICT_JSON, "columnNameOfCorruptRecord": "unreadable"},
-    )
-
-    def is_one_object(parsed: Column) -> Column:
-        is_alone = (F.array_size(parsed["pages"]) == 1) & F.isnotnull(F.get(parsed["pages"], 0))
-        return is_alone & parsed["complete"] & F.isnull(parsed["unreadable"])
-
-    is_sound = bind(wrapped, is_one_object)
-    message = F.when(is_sound, None).otherwise("the page is not one complete JSON object")
+    message = F.when(~is_one_object(F.col("body")), "the page is not one complete JSON object")
     return message.alias("error_message")
 
 
 @cache
 def _payloads() -> Column:
-    """Objects are copied token by token. Any other element needs a variant to stay valid JSON."""
+    """Each element is copied as its JSON text, but a string loses its quotes on the way.
+
+    A second reading, with a letter put at the start of every string, shows which need them back.
+    """
     copied = F.from_json("body", "studies array<string>", STRICT_JSON)["studies"]
-    typed = F.from_json("body", "studies array<variant>", STRICT_JSON)["studies"]
+    flagged = F.regexp_replace("body", f'"({REST_OF_STRING})', '"s$1')
+    flags = F.from_json(flagged, "sstudies array<string>", STRICT_JSON)["sstudies"]
+
+    def restored(element: Column, flag: Column) -> Column:
+        quoted = F.regexp_extract(F.to_json(F.array(element)), '(?s)".*"', 0)
+        return F.when(flag.startswith("s"), quoted).otherwise(F.coalesce(element, F.lit("null")))
 
     def as_json(elements: Column) -> Column:
         only_objects = F.forall(elements, lambda element: element.startswith("{"))
-        respelled = F.transform(typed, lambda value: F.coalesce(F.to_json(value), F.lit("null")))
-        return F.when(only_objects, elements).otherwise(respelled)
+        may_be_text = F.col("body").contains('"{') | F.col("body").contains(r'"\u007')
+        careful = F.zip_with(elements, flags, restored)
+        return F.when(only_objects & ~may_be_text, elements).otherwise(careful)
 
     studies = F.when(F.isnull("error_message"), bind(copied, as_json))
     return F.coalesce(studies, F.array()).alias("payloads")

@@ -3,9 +3,11 @@
 import json
 import random
 
+import pytest
+
 from studylake.operators.conform import FULL_RECORD, conform
 from studylake.operators.payloads import with_lookup_id
-from tests.builders import flat, nested, rows_of, staged
+from tests.builders import STUDY, flat, nested, rows_of, staged
 
 SPONSOR = {"name": "Owl Lab", "class": "OTHER"}
 EVENT = {"term": "Rash", "organSystem": "Skin", "stats": [{"numAffected": 2}, {"numAtRisk": 9}]}
@@ -63,3 +65,52 @@ def test_misshapen_values_act_like_nulls(spark):
     )
     for record in conformed:
         assert set(record.countries) == {site.country for site in record.locations if site.country}
+
+
+def spelled(value, rng):
+    """JSON text in which some keys come twice, unread ones too, and 0.5 has an odd spelling."""
+    if isinstance(value, list):
+        return f"[{', '.join(spelled(entry, rng) for entry in value)}]"
+    if not isinstance(value, dict):
+        return "5.0e-1" if value == 0.5 else json.dumps(value)
+    members = [f"{json.dumps(key)}: {spelled(member, rng)}" for key, member in value.items()]
+    earlier = [f'{json.dumps(key)}: "old"' for key in value if shape_of(value[key]) is str]
+    repeats = rng.sample(earlier, len(earlier) // 2) + ['"x": {"a": 1, "a": 2}'] * bool(value)
+    return f"{{{', '.join(repeats + members)}}}"
+
+
+def with_halves(value, half, rng):
+    """Put ``half`` in place of some texts."""
+    if isinstance(value, dict):
+        return {key: with_halves(member, half, rng) for key, member in value.items()}
+    if isinstance(value, list):
+        return [with_halves(entry, half, rng) for entry in value]
+    return half if isinstance(value, str) and rng.random() < 0.03 else value
+
+
+def test_repeated_keys_and_fractions_read_alike_for_any_choice_of_columns(spark):
+    rng = random.Random(10)
+    broken = [damaged(record, rng) for record in rng.choices(SOUND_RECORDS, weights=[1, 4], k=600)]
+    numbers, texts = (with_halves(broken, half, random.Random(1)) for half in (0.5, "5.0e-1"))
+    as_sent = staged(spark, *(spelled(record, rng) for record in numbers))
+    expected = conform(staged(spark, *map(json.dumps, texts)), [*FULL_RECORD, "adverse_events"])
+    for columns in ([], ["official_title"], ["sponsors"], [*FULL_RECORD, "adverse_events"]):
+        found = conform(as_sent, columns)
+        assert found.collect() == expected.select(found.columns).collect()
+
+
+@pytest.mark.parametrize("title", ["T", "[18F] T"])
+def test_numbers_are_logged_as_they_were_spelled(spark, title):
+    numbers = ["-1.50", "-1e3", "3000000000.0", "-5.0"]
+    start = f'{{"x":{{"a":1,"a":2}}, "nct_id": "{STUDY}", "title": "{title}, 1.50", "enrollment": '
+    records = conform(staged(spark, *(f"{start}{number}}}" for number in numbers)), ["issues"])
+    found = rows_of(records, "brief_title", "issues.raw_value")
+    assert found == [(f"{title}, 1.50", [number]) for number in numbers]
+
+
+def test_anything_but_one_valid_object_is_rejected_as_a_flat_record(spark):
+    sound = json.dumps(nested())
+    payloads = [sound + " x", sound + "}", sound * 2, f"{sound},{sound}", f"[{sound}]", sound[:-1]]
+    payloads += ["{'protocolSection':1}", sound[:-1] + ',"n":01.5}', sound[:-3] + ',"n":tru}}}', ""]
+    records = conform(staged(spark, *payloads), [])
+    assert set(rows_of(records, "layout", "rejected")) == {("csv", True)}
