@@ -21,6 +21,8 @@ _PRINTED_RUNS = 1000
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _command_line().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    _log.setLevel(logging.WARNING if options.quiet else logging.INFO)
     lake = StudyLake.open(build_session(), options.staging, options.warehouse)
     try:
         return options.run(lake, options) or 0
@@ -33,6 +35,7 @@ def _command_line() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="studylake", description=__doc__)
     parser.add_argument("--staging", required=True, help="folder of the staging area")
     parser.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    parser.add_argument("--quiet", action="store_true", help="do not log progress")
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable) -> argparse.ArgumentParser:
@@ -45,11 +48,12 @@ def _command_line() -> argparse.ArgumentParser:
 
     command("ingest-csv", _ingest_csv).add_argument("path", help="a CSV file or a folder of them")
 
-    api = command("ingest-api", _ingest_api)
-    api.add_argument("folder", help="page files whose names sort in page order")
-    api.add_argument("--condition", help="keep studies with a condition that contains this text")
-    api.add_argument("--max-records", type=int, default=DEFAULT_MAX_RECORDS, help="0 keeps all")
+    api, search = command("ingest-api", _ingest_api), command("search-api", _search_api)
+    for pull in (api, search):
+        pull.add_argument("folder", help="page files whose names sort in page order")
     api.add_argument("--incremental", action="store_true", help="skip what earlier pulls covered")
+    search.add_argument("--condition", help="keep studies with a condition that contains this text")
+    search.add_argument("--max-records", type=int, default=DEFAULT_MAX_RECORDS, help="0 keeps all")
 
     sql = command("ingest-sql", _ingest_sql)
     sql.add_argument("url", help="JDBC URL")
@@ -63,6 +67,10 @@ def _command_line() -> argparse.ArgumentParser:
     report = command("report", _report)
     report.add_argument("--name", choices=list(REPORTS))
     report.add_argument("--top", type=int, default=DEFAULT_TOP, help="length of the ranked lists")
+
+    for name, run in (("audit", _audit), ("compact", _compact), ("prune-issues", _prune_issues)):
+        command(name, run)
+    command("repair", _repair).add_argument("target", help="new folder for the sound warehouse")
     return parser
 
 
@@ -79,9 +87,13 @@ def _ingest_csv(lake: StudyLake, options: argparse.Namespace) -> int:
 
 def _ingest_api(lake: StudyLake, options: argparse.Namespace) -> int:
     """Stage the stored pages of one API pull."""
+    return _show_runs(lake.ingest_api(options.folder, options.incremental))
+
+
+def _search_api(lake: StudyLake, options: argparse.Namespace) -> int:
+    """Stage only the first studies of an API pull that are about a condition."""
     limit = options.max_records or None
-    ingested = lake.ingest_api(options.folder, options.condition, limit, options.incremental)
-    return _show_runs(ingested)
+    return _show_runs(lake.search_api(options.folder, options.condition, limit))
 
 
 def _ingest_sql(lake: StudyLake, options: argparse.Namespace) -> int:
@@ -108,6 +120,30 @@ def _report(lake: StudyLake, options: argparse.Namespace) -> None:
         _show_whole(rows)
 
 
+def _audit(lake: StudyLake, options: argparse.Namespace) -> None:
+    """Count the violations of every rule of the warehouse and the ledger."""
+    for findings in lake.audit().values():
+        _show_whole(findings)
+
+
+def _compact(lake: StudyLake, options: argparse.Namespace) -> None:
+    """Fold the warehouse's increments, and print the folders that may then be deleted."""
+    lake.compact()
+    for folder in lake.warehouse.superseded_folders():
+        print(folder)
+
+
+def _prune_issues(lake: StudyLake, options: argparse.Namespace) -> None:
+    """Archive repeated and superseded entries of the issue log."""
+    lake.prune_issues()
+
+
+def _repair(lake: StudyLake, options: argparse.Namespace) -> None:
+    """Copy the warehouse without the rows that break its rules, and count those."""
+    removed = lake.repair(options.target).warehouse.read("removed_rows")
+    _show_whole(removed.groupBy("table_name", "reason").count().orderBy("table_name", "reason"))
+
+
 def _show_whole(summary: DataFrame) -> None:
     rows = summary.toArrow()
     summary.sparkSession.createDataFrame(rows).show(rows.num_rows, truncate=False)

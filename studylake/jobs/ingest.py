@@ -5,6 +5,7 @@ source is read. Its records and its final state are then published in one commit
 all its records or none. Any number of runs are handled by the same few Spark jobs.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +30,9 @@ SQL_SOURCE = "sql:external"
 DEFAULT_MAX_RECORDS = 1000
 
 _RUN = ["source_type", "run_key"]
+_PART = ["file_id", "part_no"]
+
+_log = logging.getLogger(__name__)
 
 
 class IngestError(RuntimeError):
@@ -61,6 +65,11 @@ class Selection:
     updated_since: date | None = None
     max_records: int | None = None
 
+    @property
+    def is_limited(self) -> bool:
+        """Whether records may be left out that no earlier pull has staged."""
+        return self.condition is not None or self.max_records is not None
+
     def admits(self, payload: Column) -> Column:
         """Whether a record passes the condition and date filters."""
         passes = F.lit(True)
@@ -73,24 +82,33 @@ class Selection:
 
 
 def ingest_csv(staging: Staging, path: str) -> Ingested:
-    """Stage a CSV file, or each file of a folder as a run of its own."""
+    """Stage a CSV file, or each file in and below a folder as a run of its own."""
     return _ingest_path(staging, path, "csv", f"csv:{path}", Selection())
 
 
 def ingest_api(
+    staging: Staging, folder: str, incremental: bool = False, source_name: str = API_SOURCE
+) -> Ingested:
+    """Stage all of one pull, whose pages are the files in and below ``folder`` in name order.
+
+    An ``incremental`` pull skips what was posted before the last complete pull began.
+    """
+    since = staging.last_api_pull_date() if incremental else None
+    return _ingest_path(staging, folder, "json_api", source_name, Selection(updated_since=since))
+
+
+def search_api(
     staging: Staging,
     folder: str,
     condition: str | None = None,
     max_records: int | None = DEFAULT_MAX_RECORDS,
-    incremental: bool = False,
     source_name: str = API_SOURCE,
 ) -> Ingested:
-    """Stage one pull, whose pages are the files of ``folder`` in name order.
+    """Stage only a pull's first studies about a condition.
 
-    An ``incremental`` pull skips what was posted before the last successful pull began.
+    The ledger marks the run as limited, so a later incremental pull does not skip what it left out.
     """
-    since = staging.last_api_pull_date() if incremental else None
-    selection = Selection(condition, since, max_records)
+    selection = Selection(condition=condition, max_records=max_records)
     return _ingest_path(staging, folder, "json_api", source_name, selection)
 
 
@@ -143,8 +161,9 @@ def ingest_files(
     files = files.where(F.col("source_type").isin("csv", "json_api")).withColumn(
         "run_key", F.when(is_pull, F.col("delivery_id")).otherwise(F.col("file_id"))
     )
-    with _open_runs(staging, _runs_for(files, API_SOURCE)) as opened:
-        return _stage_files(staging, opened, files, selection, tag)
+    with _open_runs(staging, _runs_for(files, API_SOURCE, selection)) as opened:
+        parts = files.withColumns({"part_no": F.lit(0), "text": F.col("body")})
+        return _stage_files(staging, opened, parts, API_SOURCE, selection, tag)
 
 
 @dataclass(frozen=True)
@@ -169,6 +188,7 @@ def _open_runs(staging: Staging, planned: DataFrame) -> Iterator[_OpenRuns]:
     with staging.commit() as opening:
         record_runs(opening, planned.withColumns(start))
     runs = opening.read("ingestion_runs")
+    _log.info("ingest: reading the sources of the runs from %d on", last_run_id + 1)
     try:
         yield _OpenRuns(runs, last_record_id)
     except Exception as error:
@@ -197,27 +217,32 @@ def _single_run(staging: Staging, source_name: str, source_type: str) -> DataFra
     )
 
 
-def _runs_for(files: DataFrame, api_source: str) -> DataFrame:
-    csv_source = F.when(F.col("source_type") == "csv", F.concat(F.lit("csv:"), F.min("file_path")))
-    source_name = csv_source.otherwise(api_source).alias("source_name")
-    first_file_id = F.min("file_id").alias("first_file_id")
-    runs = files.groupBy(*_RUN).agg(source_name, first_file_id)
+def _runs_for(files: DataFrame, api_source: str, selection: Selection) -> DataFrame:
+    runs = files.groupBy(*_RUN).agg(
+        F.min(_source_name(api_source)).alias("source_name"),
+        F.min("file_id").alias("first_file_id"),
+        F.lit(selection.is_limited).alias("is_limited"),
+    )
     return with_totals_before(runs, _RUN, runs_before=Total(F.lit(1)))
 
 
+def _source_name(api_source: str) -> Column:
+    csv_source = F.when(F.col("source_type") == "csv", F.concat(F.lit("csv:"), "file_path"))
+    return csv_source.otherwise(api_source)
+
+
 def _ingest_path(
     staging: Staging, path: str, source_type: str, source_name: str, selection: Selection
 ) -> Ingested:
-    spark, run_key = staging.spark, {"run_key": F.col("delivery_id")}
     try:
-        listed = deliveries.list_files(spark, path)
+        listing = deliveries.list_files(staging.spark, path, source_type)
     except FileNotFoundError:
         with _open_runs(staging, _single_run(staging, source_name, source_type)):
             raise
-    described = deliveries.describe_files(spark, listed, source_type).withColumns(run_key)
-    with _open_runs(staging, _runs_for(described, source_name)) as opened:
-        files = deliveries.read_files(spark, listed, source_type).withColumns(run_key)
-        return _stage_files(staging, opened, files, selection)
+    listing = listing.withColumn("run_key", F.col("delivery_id"))
+    with _open_runs(staging, _runs_for(listing, source_name, selection)) as opened:
+        parts = deliveries.read_files(listing, path, source_type)
+        return _stage_files(staging, opened, parts, source_name, selection)
 
 
 def _stage_rows(staging: Staging, opened: _OpenRuns, rows: DataFrame) -> Ingested:
@@ -241,22 +266,24 @@ def _stage_rows(staging: Staging, opened: _OpenRuns, rows: DataFrame) -> Ingeste
 def _stage_files(
     staging: Staging,
     opened: _OpenRuns,
-    files: DataFrame,
+    parts: DataFrame,
+    api_source: str,
     selection: Selection,
     tag: str | None = None,
 ) -> Ingested:
-    """Parse each file once. Whatever spans files is worked out on one narrow row per file."""
+    """Parse each part of a file once. Whatever spans parts is worked out on one narrow row each."""
     with temporary_folder(staging.spark) as scratch, staging.commit(tag) as commit:
-        parsed = materialize(_parse(files, selection), scratch)
+        parsed = materialize(_parse(parts, selection), scratch)
         tallies = materialize(_tally(parsed, opened, selection.max_records), scratch)
-        broken = parsed.where(F.isnotnull("error_message"))
-        status = F.when(F.isnotnull("error_message"), "quarantined").when(
-            F.isnotnull("run_error"), "skipped"
-        )
+        files = _file_log(tallies)
+        broken = materialize(files.where(F.isnotnull("error_message")), scratch)
+        # Only where a file is broken are the files read again, for the whole of its text.
+        texts = parts.limit(0) if broken.isEmpty() else parts
         outputs = {
-            "raw_studies": _numbered_records(parsed, tallies),
-            "ingested_files": tallies.withColumn("status", status.otherwise("staged")),
-            "quarantined_files": broken.join(tallies.select("file_id", "run_id"), "file_id"),
+            "raw_studies": _numbered_records(parsed, tallies, api_source),
+            "ingested_files": files,
+            "quarantined_files": broken,
+            "quarantined_parts": texts.join(broken.select("file_id", "run_id"), "file_id"),
         }
         writes = [partial(commit.write, table, rows) for table, rows in outputs.items()]
         writes.append(partial(_record_results, commit, _final_runs(opened.runs, tallies)))
@@ -265,7 +292,7 @@ def _stage_files(
 
 
 def _parse(files: DataFrame, selection: Selection) -> DataFrame:
-    """Each file with its ``selected`` records. Only a broken file keeps its body."""
+    """Each part of a file with its ``selected`` records, or its ``error_message``."""
     is_csv = F.col("source_type") == "csv"
     split = csv_exports.with_payloads(files.where(is_csv)).unionByName(
         api_pages.with_payloads(files.where(F.col("source_type") == "json_api"))
@@ -275,31 +302,30 @@ def _parse(files: DataFrame, selection: Selection) -> DataFrame:
     )
     selected = F.filter(numbered, lambda record: selection.admits(record["payload"]))
     return split.select(
-        "file_id",
+        *_PART,
         "delivery_id",
         "file_path",
         *_RUN,
         "error_message",
-        F.when(F.isnotnull("error_message"), F.col("body")).alias("body"),
         F.array_size("payloads").alias("n_found"),
         selected.alias("selected"),
     ).withColumn("n_selected", F.array_size("selected"))
 
 
 def _tally(parsed: DataFrame, opened: _OpenRuns, max_records: int | None) -> DataFrame:
-    """For each file: its run, how many ``records`` it stages, and where their numbers begin."""
+    """For each part: its run, how many ``records`` it stages, and where their numbers begin."""
     reason = F.concat_ws(": ", "file_path", "error_message")
     errors = (
         parsed.where(F.isnotnull("error_message"))
         .groupBy(*_RUN)
-        .agg(F.min_by(reason, "file_id").alias("run_error"))
+        .agg(F.min_by(reason, F.struct("file_id", _flaw_rank())).alias("run_error"))
     )
     runs = opened.runs.select(*_RUN, "run_id", "source_name").join(errors, _RUN, "left")
-    files = look_up(parsed.drop("body", "selected"), runs, _RUN)
+    files = look_up(parsed.drop("selected"), runs, _RUN)
     wanted = F.when(F.isnull("run_error"), F.col("n_selected")).otherwise(0)
     placed = with_totals_before(
         files,
-        ["run_id", "file_id"],
+        ["run_id", *_PART],
         found_before=Total(F.col("n_found"), per=("run_id",)),
         wanted_before=Total(wanted),
     )
@@ -310,13 +336,30 @@ def _tally(parsed: DataFrame, opened: _OpenRuns, max_records: int | None) -> Dat
     )
 
 
-def _numbered_records(parsed: DataFrame, tallies: DataFrame) -> DataFrame:
-    files = parsed.select("file_id", "selected").join(tallies.where("records > 0"), "file_id")
+def _file_log(tallies: DataFrame) -> DataFrame:
+    """One row per file, however many parts it was read in."""
+    files = tallies.groupBy("file_id", "run_id", "file_path", "source_type", "run_error").agg(
+        F.sum("records").alias("records"),
+        F.min_by("error_message", _flaw_rank()).alias("error_message"),
+    )
+    status = F.when(F.isnotnull("error_message"), "quarantined")
+    status = status.when(F.isnotnull("run_error"), "skipped")
+    return files.withColumn("status", status.otherwise("staged"))
+
+
+def _flaw_rank() -> Column:
+    return F.array_position(F.lit(list(csv_exports.FLAWS)), F.col("error_message"))
+
+
+def _numbered_records(parsed: DataFrame, tallies: DataFrame, api_source: str) -> DataFrame:
+    # Nothing but numbers is joined to the payloads, so Spark can broadcast it for very many files.
+    offsets = tallies.select(*_PART, "run_id", "records", "id_before", "found_before")
+    parts = parsed.join(offsets.where("records > 0"), _PART)
     taken = F.slice("selected", 1, F.col("records").cast("int"))
-    records = files.select("*", F.posexplode(taken).alias("offset", "record")).select(
+    records = parts.select("*", F.posexplode(taken).alias("offset", "record")).select(
         (F.col("id_before") + F.col("offset") + 1).alias("id"),
         "run_id",
-        F.col("source_name").alias("source"),
+        _source_name(api_source).alias("source"),
         "record.payload",
         _now().alias("ingested_at"),
         "delivery_id",
@@ -341,7 +384,12 @@ def _record_results(commit: Commit, runs: DataFrame) -> None:
 
 
 def _result_of(commit: Commit) -> Ingested:
-    return Ingested(commit.read("ingestion_runs"), commit.read("raw_studies"))
+    runs = commit.read("ingestion_runs")
+    if _log.isEnabledFor(logging.INFO):
+        failed = F.count_if(F.col("status") == "failed")
+        counts = runs.agg(F.zeroifnull(F.sum("records_loaded")), F.count("*"), failed).first()
+        _log.info("ingest: staged %d records in %d runs, of which %d failed", *counts)
+    return Ingested(runs, commit.read("raw_studies"))
 
 
 def _now() -> Column:

@@ -2,14 +2,15 @@
 
 Most staged records are superseded, so a load reads in two passes. The first takes from every record
 only what every record contributes: its issues and its names. The second cleans in full just each
-study's winner. The tables are written side by side and published by a single commit, so a load
-that stops halfway leaves no trace and can simply be started again.
+study's winner. Only what changes is written, and all of it is published by a single commit, so a
+load that stops halfway leaves no trace and can simply be started again.
 """
 
+import logging
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import UTC, datetime
-from functools import cached_property, partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -17,18 +18,19 @@ from pyspark.sql import functions as F
 
 from studylake.concurrency import run_together, spread
 from studylake.operators import merge
-from studylake.operators.conform import conform
+from studylake.operators.conform import accepted_records, conform, winners_of
 from studylake.operators.issues import issue_rows
-from studylake.operators.keys import with_ids_in
 from studylake.schemas import STUDY_VALUES
 from studylake.storage.scratch import materialize, temporary_folder
 from studylake.storage.staging import Staging
 from studylake.storage.store import Commit
 from studylake.storage.warehouse import Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 class _NameTable(NamedTuple):
-    """A shared table of names: how new ones are merged in, and the table that holds their ids."""
+    """A shared table of names: how the new ones are found, and the table that holds their ids."""
 
     merge: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
     used_by: str
@@ -44,10 +46,11 @@ class _ChildTable(NamedTuple):
 
 
 _NAME_TABLES = {
-    "conditions": _NameTable(merge.merge_conditions, used_by="study_conditions"),
-    "sponsors": _NameTable(merge.merge_sponsors, used_by="study_sponsors"),
-    "countries": _NameTable(merge.merge_countries, used_by="study_locations"),
+    "conditions": _NameTable(merge.new_conditions, used_by="study_conditions"),
+    "sponsors": _NameTable(merge.changed_sponsors, used_by="study_sponsors"),
+    "countries": _NameTable(merge.new_countries, used_by="study_locations"),
 }
+_LINK_TABLES = {names.used_by for names in _NAME_TABLES.values()}
 _CHILD_TABLES = {
     "study_conditions": _ChildTable("conditions", merge.condition_links, ("conditions",)),
     "study_sponsors": _ChildTable("sponsors", merge.sponsor_links, ("sponsors",)),
@@ -127,74 +130,103 @@ def load_records(
     spark = warehouse.spark
 
     with temporary_folder(spark) as scratch, warehouse.commit(tag) as commit:
-        checked = conform(staged, [name for table in from_records for name in _FROM_RECORDS[table]])
-        records = materialize(checked.drop("brief_title"), scratch)
-        load = _Load(commit, records, run_id, job_time or datetime.now(UTC))
 
-        def write(table: str, build: Callable[[str], DataFrame]) -> None:
-            commit.write(table, build(table))
-            if on_written is not None:
-                on_written(table)
+        def check_records() -> DataFrame:
+            columns = [name for table in from_records for name in _FROM_RECORDS[table]]
+            return materialize(conform(staged, columns).drop("brief_title"), scratch)
 
         def clean_winners() -> DataFrame | None:
             if not from_winners:
                 return None
+            latest = winning_records(staged)
+            if only_newer:
+                latest = materialize(latest, scratch)
+                latest = merge.newer_than_stored(latest, warehouse.read("studies", studies=latest))
             columns = [name for table in from_winners for name in _FROM_WINNERS[table]]
-            return materialize(load.winners(staged, columns, only_newer), scratch)
+            return materialize(conform(latest, columns), scratch)
+
+        def append(table: str) -> None:
+            commit.append(table, load.new_rows(table))
+            if _log.isEnabledFor(logging.INFO):
+                written = commit.read(table).count()
+                _log.info("load %d: wrote %d rows to %s", commit.version, written, table)
+            if on_written is not None:
+                on_written(table)
+
+        _log.info("load %d: checking and cleaning the staged records", commit.version)
+        records, winners = run_together(spark, [check_records, clean_winners])
+        load = _Load(warehouse, commit, records, winners, run_id, job_time or datetime.now(UTC))
+        stats = load.stats()
+        _log.info("load %d: %d accepted, %d rejected, %d issues", commit.version, *astuple(stats))
+        # Link tables need the ids of the new names, so they go last.
+        links = [table for table in from_winners if table in _LINK_TABLES]
+        others = [partial(append, table) for table in ALL_TABLES if table in tables - {*links}]
+        run_together(spark, others)
+        note_replaced = partial(load.note_replaced_keys, from_winners, "sponsors" in tables)
+        run_together(spark, [note_replaced, *(partial(append, table) for table in links)])
+    _log.info("load %d: published", commit.version)
+    return stats
+
 
-        first_writes = [partial(write, table, load.from_records) for table in from_records]
-        winners, *_ = run_together(spark, [clean_winners, *first_writes])
-        build = partial(load.from_winners, winners)
-        run_together(spark, [partial(write, table, build) for table in from_winners])
-        return load.stats
+def winning_records(staged: DataFrame) -> DataFrame:
+    """Each study's last accepted staged record, with its cleaned ``nct_id``.
+
+    Every task keeps one record per study, so a study that is sent all the time is shuffled once per
+    task, and nothing is broadcast.
+    """
+    accepted = accepted_records(staged.withColumn("kept_payload", F.col("payload")), [])
+    latest = winners_of(accepted.drop("layout", "brief_title"))
+    return latest.withColumnRenamed("kept_payload", "payload")
 
 
 @dataclass(frozen=True)
 class _Load:
-    """Builds the new contents of each table. ``records`` is the result of the first pass."""
+    """Builds the rows to add to each table, from all checked ``records`` and the ``winners``."""
 
+    warehouse: Warehouse
     commit: Commit
     records: DataFrame
+    winners: DataFrame | None
     run_id: int | None
     job_time: datetime
 
-    @cached_property
-    def accepted(self) -> DataFrame:
-        return self.records.where(~F.col("rejected"))
-
-    @cached_property
     def stats(self) -> LoadStats:
         issues = F.sum(F.array_size("issues")) if "issues" in self.records.columns else F.lit(0)
         counts = F.count_if(~F.col("rejected")), F.count_if("rejected"), F.zeroifnull(issues)
         return LoadStats(*self.records.agg(*counts).first())
 
-    def winners(self, staged: DataFrame, columns: list[str], only_newer: bool) -> DataFrame:
-        latest = self.accepted.groupBy("nct_id").agg(F.max("id").alias("id"))
-        if only_newer:
-            latest = merge.newer_than_stored(latest, self.commit.before["studies"])
-        winners = conform(with_ids_in(staged, latest.select("id"), self.stats.loaded), columns)
-        # Where records can arrive late, the very same record can also arrive twice.
-        return winners.dropDuplicates(["nct_id"]) if only_newer else winners
-
-    def from_records(self, table: str) -> DataFrame:
+    def new_rows(self, table: str) -> DataFrame:
+        before = self.commit.before
         if table == "data_quality_issues":
             return self._new_issues()
         if table == "rejected_records":
             return self._rejected()
-        names, before = _NAME_TABLES[table], self.commit.before
-        return names.merge(before[table], self.accepted, before[names.used_by])
-
-    def from_winners(self, winners: DataFrame, table: str) -> DataFrame:
-        stored = self.commit.before[table]
         if table == "studies":
-            return merge.upsert_studies(stored, winners, self.job_time)
+            stored = self.warehouse.read("studies", studies=self.winners)
+            return merge.loaded_studies(stored, self.winners, self.job_time)
+        if table in _NAME_TABLES:
+            names, accepted = _NAME_TABLES[table], self.records.where(~F.col("rejected"))
+            return names.merge(before[table], accepted, before[names.used_by])
         child = _CHILD_TABLES[table]
-        new_rows = child.build(winners, *map(self.commit.read, child.names))
-        return merge.replace_children(stored, winners, new_rows, child.key)
+        all_names = (before[n].union(self.commit.read(n).drop("load_no")) for n in child.names)
+        rows = child.build(self.winners, *all_names)
+        return rows if child.key is None else merge.with_fresh_keys(rows, before[table], child.key)
+
+    def note_replaced_keys(self, study_tables: list[str], with_sponsors: bool) -> None:
+        """It is the winners that decide what is replaced, so an empty list clears the old rows."""
+        keys = []
+        if study_tables:
+            keys.append(self.winners.select("nct_id", F.lit(study_tables)))
+        if with_sponsors:
+            sponsors = self.commit.read("sponsors")
+            keys.append(sponsors.select(F.col("sponsor_id").cast("string"), F.lit(["sponsors"])))
+        if keys:
+            noted = reduce(DataFrame.union, keys).toDF("key", "tables")
+            version = F.lit(self.commit.version)
+            self.commit.append("replaced_keys", noted.withColumn("replaced_in", version))
 
     def _new_issues(self) -> DataFrame:
         stamps = {
-            "load_no": F.lit(self.commit.version),
             "issue_no": F.monotonically_increasing_id(),
             "run_id": F.lit(self.run_id),
             "detected_at": F.lit(self.job_time),

@@ -1,4 +1,4 @@
-"""One entry point for all stages: ingest, validate, process and report."""
+"""One entry point for all stages: ingest, validate, process, report and upkeep."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from studylake.analytics.reports import DEFAULT_TOP, run_reports
 from studylake.concurrency import spread
-from studylake.jobs import ingest, load
+from studylake.jobs import ingest, load, maintain
 from studylake.jobs.validate import validate
+from studylake.quality import audits
 from studylake.sources.database import ParallelRead
 from studylake.storage.staging import Staging
 from studylake.storage.store import Tables
@@ -36,18 +37,21 @@ class StudyLake:
         self.warehouse.create(contents)
 
     def ingest_csv(self, path: str) -> ingest.Ingested:
-        """Stage a CSV file, or each file of a folder."""
+        """Stage a CSV file, or each file in and below a folder."""
         return ingest.ingest_csv(self.staging, path)
 
-    def ingest_api(
+    def ingest_api(self, folder: str, incremental: bool = False) -> ingest.Ingested:
+        """Stage all studies in a folder of API pages, or all that earlier pulls did not cover."""
+        return ingest.ingest_api(self.staging, folder, incremental)
+
+    def search_api(
         self,
         folder: str,
         condition: str | None = None,
         max_records: int | None = ingest.DEFAULT_MAX_RECORDS,
-        incremental: bool = False,
     ) -> ingest.Ingested:
-        """Stage the studies in a folder of API pages."""
-        return ingest.ingest_api(self.staging, folder, condition, max_records, incremental)
+        """Stage only the first studies about a condition from a folder of API pages."""
+        return ingest.search_api(self.staging, folder, condition, max_records)
 
     def ingest_sql(
         self,
@@ -78,3 +82,26 @@ class StudyLake:
     def report(self, name: str | None = None, top: int = DEFAULT_TOP) -> dict[str, DataFrame]:
         """The named report, or all six, over one consistent state of the warehouse."""
         return run_reports(self.warehouse.snapshot(), name, top)
+
+    def audit(self) -> dict[str, DataFrame]:
+        """The violations of all value rules, keys and references. Nothing is changed."""
+        tables = self.warehouse.snapshot()
+        return {
+            "values": audits.constraint_violations(tables),
+            "keys": audits.key_violations(tables),
+            "logs and details": audits.log_and_detail_violations(tables, self.staging.runs()),
+        }
+
+    def compact(self) -> None:
+        """Fold the increments that loads added to the warehouse into whole tables."""
+        maintain.compact_warehouse(self.warehouse)
+
+    def prune_issues(self) -> None:
+        """Archive the issue log's repeated entries, and those about superseded records."""
+        maintain.prune_issue_log(self.staging, self.warehouse)
+
+    def repair(self, target_path: str) -> "StudyLake":
+        """The lake with a new warehouse, which holds only the rows that break no rule."""
+        repaired = Warehouse(self.warehouse.spark, target_path)
+        maintain.repair_warehouse(self.warehouse.snapshot(), repaired)
+        return StudyLake(self.staging, repaired)

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most rows, of one or two integers each, that are broadcast to select rows by id.
-MAX_BROADCAST_ROWS = 2**23
-
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the highest ``order`` for each key.
@@ -32,21 +29,6 @@ def look_up(
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), on, how)
 
 
-def with_ids_in(rows: DataFrame, ids: DataFrame, most_ids: int) -> DataFrame:
-    """The wide ``rows`` whose ``id`` is among at most ``most_ids``, without shuffling the others.
-
-    Too many ids to broadcast are folded into a Bloom filter of fixed size, with one 64-bit word
-    per row. Only the rows that pass it go on to the exact join.
-    """
-    if most_ids <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(ids), "id", "left_semi")
-    word = F.pmod(F.xxhash64("id"), F.lit(MAX_BROADCAST_ROWS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, pmod(hash(id, {seed}), 64))" for seed in range(3)))
-    sieve = ids.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
-    passes = (word == F.col("word")) & (bits.bitwiseAND(F.col("bits")) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi").join(ids, "id", "left_semi")
-
-
 def highest(rows: DataFrame, column: str) -> Column:
     """The largest value of a column as a scalar subquery; 0 if there is none."""
     return F.coalesce(rows.agg(F.max(column)).scalar(), F.lit(0))

@@ -1,4 +1,4 @@
-"""How a load changes each warehouse table, as pure functions of stored and incoming rows.
+"""The rows that a load adds to each warehouse table, as pure functions of stored and incoming rows.
 
 Names are taken from all accepted records, while studies and their child rows come from each
 study's winner alone. Applying the same records twice changes no business data.
@@ -14,15 +14,13 @@ from studylake.operators.conform import unnest
 from studylake.operators.keys import highest, ids_after, look_up
 
 
-def upsert_studies(stored: DataFrame, winners: DataFrame, job_time: datetime) -> DataFrame:
-    """Insert new studies and let each winner replace all stored values, nulls included.
+def loaded_studies(stored: DataFrame, winners: DataFrame, job_time: datetime) -> DataFrame:
+    """The row of each winner's study, which replaces all stored values, nulls included.
 
-    ``load_action`` says whether a row was ``inserted``, ``updated`` or ``kept``. Unlike a full
-    outer join, this lets a small load copy the kept rows without shuffling them.
+    ``load_action`` says whether the study was ``inserted`` or ``updated``.
     """
-    kept = _not_reloaded(stored, winners).withColumn("load_action", F.lit("kept"))
     first_loads, now = stored.select("nct_id", "first_loaded_at"), F.lit(job_time)
-    loaded = winners.join(first_loads, "nct_id", "left").withColumns(
+    return winners.join(first_loads, "nct_id", "left").withColumns(
         {
             "staged_id": F.col("id"),
             "duration_days": duration_days(),
@@ -31,7 +29,6 @@ def upsert_studies(stored: DataFrame, winners: DataFrame, job_time: datetime) ->
             "load_action": F.when(F.isnull("first_loaded_at"), "inserted").otherwise("updated"),
         }
     )
-    return kept.unionByName(loaded.select(*kept.columns))
 
 
 def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
@@ -41,28 +38,29 @@ def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
     return winners.join(loaded, is_outdated, "left_anti")
 
 
-def merge_conditions(stored: DataFrame, accepted: DataFrame, links: DataFrame) -> DataFrame:
-    """Add the condition names that are not stored yet; stored names keep their ids."""
-    return _add_names(stored, unnest(accepted, "conditions"), "condition_id", links)
+def new_conditions(stored: DataFrame, accepted: DataFrame, links: DataFrame) -> DataFrame:
+    """The condition names that are not stored yet, with new ids."""
+    return _unseen_names(stored, unnest(accepted, "conditions"), "condition_id", links)
 
 
-def merge_countries(stored: DataFrame, accepted: DataFrame, sites: DataFrame) -> DataFrame:
-    """Add the country names that are not stored yet; stored names keep their ids."""
-    return _add_names(stored, unnest(accepted, "countries"), "country_id", sites)
+def new_countries(stored: DataFrame, accepted: DataFrame, sites: DataFrame) -> DataFrame:
+    """The country names that are not stored yet, with new ids."""
+    return _unseen_names(stored, unnest(accepted, "countries"), "country_id", sites)
 
 
-def merge_sponsors(stored: DataFrame, accepted: DataFrame, links: DataFrame) -> DataFrame:
-    """Add unseen sponsors, and fill a missing class from the name's first mention.
+def changed_sponsors(stored: DataFrame, accepted: DataFrame, links: DataFrame) -> DataFrame:
+    """Unseen sponsors, and those whose missing class the name's first mention fills.
 
     A known class is never overwritten, and later mentions in the same load are not consulted.
     """
     first_class = F.min_by("agency_class", F.struct("id", "ordinal")).alias("first_class")
     mentioned = unnest(accepted, "sponsors", "id").groupBy("name").agg(first_class)
     new_id = ids_after(_last_id("sponsor_id", stored, links))
-    return stored.join(mentioned, "name", "full").select(
-        F.coalesce("sponsor_id", new_id).alias("sponsor_id"),
-        "name",
-        F.coalesce("agency_class", "first_class").alias("agency_class"),
+    changed = mentioned.join(_among(stored, mentioned), "name", "left").where(
+        "sponsor_id IS NULL OR agency_class IS NULL AND first_class IS NOT NULL"
+    )
+    return changed.withColumns(
+        {"sponsor_id": F.coalesce("sponsor_id", new_id), "agency_class": F.col("first_class")}
     )
 
 
@@ -110,25 +108,20 @@ def event_rows(winners: DataFrame) -> DataFrame:
     )
 
 
-def replace_children(
-    stored: DataFrame, winners: DataFrame, new_rows: DataFrame, key: str | None = None
-) -> DataFrame:
-    """Swap the child rows of reloaded studies for ``new_rows``, which get fresh ``key`` values.
-
-    It is the winners that decide what is dropped, so an empty new list clears the old rows.
-    """
-    if key is not None:
-        new_rows = new_rows.withColumn(key, ids_after(highest(stored, key)))
-    return _not_reloaded(stored, winners).unionByName(new_rows.select(*stored.columns))
+def with_fresh_keys(new_rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Give new child rows ``key`` values above all stored ones."""
+    return new_rows.withColumn(key, ids_after(highest(stored, key)))
 
 
-def _not_reloaded(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    return stored.join(winners.select("nct_id"), "nct_id", "left_anti")
+def _unseen_names(stored: DataFrame, mentions: DataFrame, key: str, users: DataFrame) -> DataFrame:
+    names = mentions.select("name").distinct()
+    unseen = names.join(_among(stored, names), "name", "left_anti")
+    return unseen.withColumn(key, ids_after(_last_id(key, stored, users)))
 
 
-def _add_names(stored: DataFrame, mentions: DataFrame, key: str, users: DataFrame) -> DataFrame:
-    unseen = mentions.select("name").distinct().join(stored, "name", "left_anti")
-    return stored.unionByName(unseen.withColumn(key, ids_after(_last_id(key, stored, users))))
+def _among(stored: DataFrame, names: DataFrame) -> DataFrame:
+    """A semi-join can broadcast a small load's names; an outer one would shuffle the table."""
+    return stored.join(names, "name", "left_semi")
 
 
 def _last_id(key: str, names: DataFrame, users: DataFrame) -> Column:

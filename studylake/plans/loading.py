@@ -16,13 +16,12 @@ from studylake.sources.tables import FolderTables, read_landed, read_staged, rea
 from studylake.storage.scratch import new_scratch_folder
 from studylake.storage.staging import Staging
 from studylake.storage.store import Tables
-from studylake.storage.warehouse import CHILD_TABLES, NAME_TABLES, Warehouse
+from studylake.storage.warehouse import BUSINESS_TABLES, CHILD_TABLES, NAME_TABLES, Warehouse
 
 # Fixed instants rather than the clock, so that a trial run gives the same rows every time.
 DEFAULT_JOB_TIME = datetime(2026, 3, 1, tzinfo=UTC)
 DEFAULT_INCREMENT_START = datetime(2025, 1, 1, tzinfo=UTC)
 
-_BUSINESS_TABLES = ("studies", *NAME_TABLES, *CHILD_TABLES)
 _CHILD_COUNTS = {
     "n_conditions": "study_conditions",
     "n_sponsors": "study_sponsors",
@@ -39,11 +38,11 @@ def validate_staged(spark: SparkSession, folder: str, run_id: int | None = None)
 
 def process_staged(spark: SparkSession, folder: str) -> DataFrame:
     """Load all staged records; return the load's counts and the size of each table afterwards."""
-    lake = _lake(spark, folder, _BUSINESS_TABLES)
+    lake = _lake(spark, folder, BUSINESS_TABLES)
     stats = asdict(lake.process())
     counts = spark.range(1, numPartitions=1).withColumns({k: F.lit(n) for k, n in stats.items()})
     tables = lake.warehouse.snapshot()
-    sizes = (tables[table].agg(F.lit(table), F.count("*")) for table in _BUSINESS_TABLES)
+    sizes = (tables[table].agg(F.lit(table), F.count("*")) for table in BUSINESS_TABLES)
     return reduce(DataFrame.union, sizes, counts.unpivot([], list(stats), "item", "n"))
 
 
@@ -51,7 +50,7 @@ def process_one_run(spark: SparkSession, folder: str) -> DataFrame:
     """Load only the run with the most records; return its counts and its new ledger entry."""
     runs = read_table(spark, folder, "raw_studies").groupBy("run_id").count()
     run_id = runs.agg(F.max_by("run_id", F.struct("count", "run_id"))).first()[0]
-    lake = _lake(spark, folder, _BUSINESS_TABLES, with_ledger=True)
+    lake = _lake(spark, folder, BUSINESS_TABLES, with_ledger=True)
     stats = asdict(lake.process(run_id))
     entry = lake.staging.runs().where(F.col("run_id") == run_id)
     summary = lake.warehouse.read("studies").agg(
@@ -75,7 +74,7 @@ def process_resume_after_stop(
     def cancel(table: str) -> None:
         raise InterruptedError(f"cancelled after writing {table}")
 
-    warehouse = _warehouse(spark, folder, *_BUSINESS_TABLES)
+    warehouse = _warehouse(spark, folder, *BUSINESS_TABLES)
     staged, is_later = read_staged(spark, folder), F.col("ingested_at") >= F.lit(increment_start)
     load_records(staged.where(~is_later), warehouse)
     with suppress(InterruptedError):
@@ -210,7 +209,7 @@ def _lake(
 
 
 def _load(spark: SparkSession, folder: str, *tables: str) -> Tables:
-    warehouse = _warehouse(spark, folder, *(name for name in tables if name in _BUSINESS_TABLES))
+    warehouse = _warehouse(spark, folder, *(name for name in tables if name in BUSINESS_TABLES))
     load_records(read_staged(spark, folder), warehouse, tables)
     return warehouse.snapshot()
 

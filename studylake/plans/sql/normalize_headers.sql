@@ -1,2 +1,2 @@
 -- uses: csv_files
-SELECT * FROM csv_headers
+SELECT * FROM csv_columns

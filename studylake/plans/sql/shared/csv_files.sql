@@ -22,18 +22,34 @@ csv_lines AS (
             WITH ORDINALITY AS lines(line, place)
     WHERE trim(line, (FROM blanks)) <> ''
 ),
+csv_labels AS (
+    SELECT
+        file_id,
+        place::INT AS column_no,
+        raw_header,
+        if(raw_header = '', 'Unnamed: ' || (place - 1), raw_header) AS label,
+        row_number() OVER (PARTITION BY file_id, label ORDER BY raw_header = '', place) AS turn,
+        list(label) OVER (PARTITION BY file_id) AS taken
+    FROM csv_lines, unnest(cells) WITH ORDINALITY AS headers(raw_header, place)
+    WHERE record_no = 0
+),
 csv_headers AS (
-    SELECT *, column_no = max(column_no) OVER (PARTITION BY file_id, column_name) AS kept
+    SELECT
+        file_id,
+        column_no,
+        raw_header,
+        regexp_replace(lower(trim(choices[turn], (FROM blanks))), '[ -]', '_', 'g') AS column_name
     FROM (
-        SELECT
-            file_id,
-            place::INT AS column_no,
-            raw_header,
-            regexp_replace(lower(trim(raw_header, (FROM blanks))), '[ -]', '_', 'g') AS column_name
-        FROM csv_lines, unnest(cells) WITH ORDINALITY AS headers(raw_header, place)
-        WHERE record_no = 0
+        SELECT *, [label] || [
+            label || '.' || n FOR n IN range(1, len(taken) + 1) IF label || '.' || n NOT IN taken
+        ] AS choices
+        FROM csv_labels
     )
 ),
+csv_columns AS (
+    SELECT *, column_no = max(column_no) OVER (PARTITION BY file_id, column_name) AS kept
+    FROM csv_headers
+),
 sound_csv_files AS (
     SELECT file_id, file_path
     FROM csv_texts JOIN csv_lines USING (file_id)
@@ -46,7 +62,7 @@ csv_cells AS (
         '', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
         '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'
     ), NULL, cells[column_no]) AS cell
-    FROM csv_lines JOIN sound_csv_files USING (file_id) JOIN csv_headers USING (file_id)
+    FROM csv_lines JOIN sound_csv_files USING (file_id) JOIN csv_columns USING (file_id)
     WHERE record_no > 0 AND kept
 ),
 csv_records AS (

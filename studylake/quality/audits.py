@@ -1,6 +1,6 @@
 """The value checks and keys that a database would enforce, counted over files that do not."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 
 from studylake.functions import codes
 from studylake.storage.store import Tables
-from studylake.storage.warehouse import NAME_TABLES
 
+# Per link table: the column that points at a name, and the table whose primary key that is.
+NAME_REFERENCES = {
+    "study_conditions": ("condition_id", "conditions"),
+    "study_sponsors": ("sponsor_id", "sponsors"),
+    "study_locations": ("country_id", "countries"),
+}
 _PRIMARY_KEYS = {
     "studies": ("nct_id",),
     "conditions": ("condition_id",),
@@ -20,16 +25,18 @@ _PRIMARY_KEYS = {
     "study_locations": ("location_id",),
     "interventions": ("intervention_id",),
 }
-# Child table, name of the check, and the table whose primary key it points at.
-_FOREIGN_KEYS = (
-    ("study_conditions", "missing_study", "studies"),
-    ("study_sponsors", "missing_study", "studies"),
-    ("study_locations", "missing_study", "studies"),
-    ("interventions", "missing_study", "studies"),
-    ("study_conditions", "missing_name", "conditions"),
-    ("study_sponsors", "missing_name", "sponsors"),
-    ("study_locations", "missing_name", "countries"),
-)
+_LOG_AND_DETAIL_KEYS = {
+    "ingestion_runs": ("run_id",),
+    "issue_log": ("staged_id", "field_name", "issue_type"),
+    "adverse_events": ("nct_id", "event_term", "is_serious"),
+    "outcomes": ("outcome_id",),
+    "eligibility": ("nct_id",),
+}
+_SOURCE_TYPES = ("csv", "json_api", "sql")
+_RUN_STATUSES = ("running", "success", "failed")
+
+# A check's table and name.
+_Check = tuple[str, str]
 
 
 def constraint_violations(tables: Tables) -> DataFrame:
@@ -37,37 +44,41 @@ def constraint_violations(tables: Tables) -> DataFrame:
 
     As in SQL, a null passes every rule but those that require a value.
     """
-    counts = (_count_violations(tables[table], rules) for table, rules in _value_rules().items())
-    return reduce(DataFrame.union, counts)
+    checked = ("studies", "eligibility", "outcomes", "study_sponsors")
+    counts = _value_violations(tables, checked)
+    return counts.select(F.col("check_name").alias("rule_name"), "violations")
 
 
 def key_violations(tables: Tables) -> DataFrame:
     """Per table and check: the keys and names that come twice, and the rows that point nowhere."""
-    tables = {table: tables[table] for table in _PRIMARY_KEYS}
-
-    def finding(table: str, check: str, rows: DataFrame, violations: Column) -> DataFrame:
-        labels = F.lit(table).alias("table_name"), F.lit(check).alias("check_name")
-        return rows.agg(*labels, F.zeroifnull(violations).alias("violations"))
+    unique = {(table, "primary_key"): key for table, key in _PRIMARY_KEYS.items()}
+    unique |= {(names, "unique_name"): ("name",) for _, names in NAME_REFERENCES.values()}
+    children = (*NAME_REFERENCES, "interventions")
+    references = {(table, "missing_study"): ("nct_id", "studies") for table in children}
+    references |= {(table, "missing_name"): target for table, target in NAME_REFERENCES.items()}
+    return _key_violations(tables, unique, references)
 
-    def repeated(table: str, check: str, key: tuple[str, ...]) -> DataFrame:
-        uses = tables[table].groupBy(*key).count()
-        return finding(table, check, uses, F.count_if(F.col("count") > 1))
 
-    def dangling(table: str, check: str, parent: str) -> DataFrame:
-        (key,) = _PRIMARY_KEYS[parent]
-        uses = tables[table].where(F.isnotnull(key)).groupBy(key).count()
-        return finding(table, check, uses.join(tables[parent], key, "left_anti"), F.sum("count"))
+def log_and_detail_violations(tables: Tables, runs: DataFrame) -> DataFrame:
+    """Per table and check, the violations that the other two audits leave out.
 
-    findings = (
-        *(repeated(table, "primary_key", key) for table, key in _PRIMARY_KEYS.items()),
-        *(repeated(table, "unique_name", ("name",)) for table in NAME_TABLES),
-        *(dangling(*foreign_key) for foreign_key in _FOREIGN_KEYS),
-    )
-    return reduce(DataFrame.union, findings)
+    These concern the ledger ``runs`` and the warehouse's issue log, adverse events, outcomes and
+    eligibility. Loading a record again repeats its issues, until the log is pruned.
+    """
+    details = ("adverse_events", "outcomes", "eligibility")
+    audited = {table: tables[table] for table in ("studies", *details)}
+    audited |= {"ingestion_runs": runs, "issue_log": tables["data_quality_issues"]}
+    keys = {"studies": _PRIMARY_KEYS["studies"], **_LOG_AND_DETAIL_KEYS}
+    references = {(table, "missing_study"): ("nct_id", "studies") for table in details}
+    references["issue_log", "missing_run"] = "staged_run_id", "ingestion_runs"
+    unique = {(table, "primary_key"): key for table, key in keys.items()}
+    by_key = _key_violations(audited, unique, references).where("table_name != 'studies'")
+    by_value = _value_violations(audited, ("ingestion_runs", "issue_log", "adverse_events"))
+    return by_key.union(by_value)
 
 
-def _value_rules() -> dict[str, dict[str, Column]]:
-    """For each table, its rules and the condition under which a row breaks them."""
+def value_rules(table: str) -> dict[str, Column]:
+    """The table's rules, each with the condition under which a row breaks it."""
 
     def lacks_any(*columns: str) -> Column:
         return reduce(lambda one, other: one | other, map(F.isnull, columns))
@@ -75,27 +86,100 @@ def _value_rules() -> dict[str, dict[str, Column]]:
     def outside(column: str, allowed: tuple[str, ...]) -> Column:
         return ~F.col(column).isin(*allowed)
 
-    return {
-        "studies": {
-            "required": lacks_any("nct_id", "brief_title", "first_loaded_at", "last_updated_at"),
-            "id_pattern": ~F.col("nct_id").rlike(rf"^{codes.STUDY_ID_PATTERN}\z"),
-            "enrollment": F.col("enrollment") < 0,
-            "enrollment_type": outside("enrollment_type", codes.ENROLLMENT_TYPES),
-            "date_order": F.col("completion_date") < F.col("start_date"),
-        },
-        "eligibility": {
-            "sex": outside("sex", codes.SEXES),
-            "min_age": F.col("min_age_years") < 0,
-            "max_age": F.col("max_age_years") < 0,
-        },
-        "outcomes": {
-            "outcome_type": outside("outcome_type", codes.OUTCOME_TYPES),
-            "outcome_required": lacks_any("outcome_type", "measure"),
-        },
-        "study_sponsors": {"role": outside("role", codes.SPONSOR_ROLES)},
+    match table:
+        case "studies":
+            required = ("nct_id", "brief_title", "first_loaded_at", "last_updated_at")
+            return {
+                "required": lacks_any(*required),
+                "id_pattern": ~F.col("nct_id").rlike(rf"^{codes.STUDY_ID_PATTERN}\z"),
+                "enrollment": F.col("enrollment") < 0,
+                "enrollment_type": outside("enrollment_type", codes.ENROLLMENT_TYPES),
+                "date_order": F.col("completion_date") < F.col("start_date"),
+            }
+        case "eligibility":
+            return {
+                "sex": outside("sex", codes.SEXES),
+                "min_age": F.col("min_age_years") < 0,
+                "max_age": F.col("max_age_years") < 0,
+            }
+        case "outcomes":
+            return {
+                "outcome_type": outside("outcome_type", codes.OUTCOME_TYPES),
+                "outcome_required": lacks_any("outcome_type", "measure"),
+            }
+        case "study_sponsors":
+            return {"role": outside("role", codes.SPONSOR_ROLES)}
+        case "ingestion_runs":
+            return {
+                "source_type": outside("source_type", _SOURCE_TYPES),
+                "status": outside("status", _RUN_STATUSES),
+            }
+        case "issue_log":
+            return {"required": lacks_any("field_name", "issue_type", "action")}
+        case "adverse_events":
+            return {
+                "subjects_affected": F.col("subjects_affected") < 0,
+                "subjects_at_risk": F.col("subjects_at_risk") < 0,
+                "required": lacks_any("nct_id", "event_term", "is_serious"),
+            }
+    return {}
+
+
+def _value_violations(tables: Tables, checked: Sequence[str]) -> DataFrame:
+    def of(table: str) -> DataFrame:
+        rules = value_rules(table).items()
+        return _findings(tables[table], {(table, name): F.count_if(rule) for name, rule in rules})
+
+    return reduce(DataFrame.union, map(of, checked))
+
+
+def _key_violations(
+    tables: Tables,
+    unique: Mapping[_Check, tuple[str, ...]],
+    references: Mapping[_Check, tuple[str, str]],
+) -> DataFrame:
+    """Count all checks with one scan per table and a single grouping.
+
+    Each row gives a value for each check on its table. A reference shares its *domain* with the
+    primary key that it points at, so the two meet in one group without a join.
+    """
+    checks = [*unique, *references]
+    domains = {check: checks.index(check) for check in unique}
+    domains |= {check: domains[to, "primary_key"] for check, (_, to) in references.items()}
+    columns = {**unique, **{check: (column,) for check, (column, _) in references.items()}}
+
+    def entry(check: _Check) -> Column:
+        value = F.array(*(F.col(column).cast("string") for column in columns[check]))
+        is_judged = F.lit(True) if check in unique else F.isnotnull(columns[check][0])
+        return F.struct(
+            F.lit(domains[check]).alias("domain"),
+            F.when(is_judged, checks.index(check)).alias("check_no"),
+            value.alias("value"),
+        )
+
+    def entries_of(table: str) -> DataFrame:
+        own = (entry(check) for check in checks if check[0] == table)
+        return tables[table].select(F.inline(F.array(*own)))
+
+    def uses(number: int) -> Column:
+        return F.col(f"uses_{number}")
+
+    entries = reduce(DataFrame.union, map(entries_of, dict.fromkeys(table for table, _ in checks)))
+    counts = (F.count_if(F.col("check_no") == n).alias(f"uses_{n}") for n in range(len(checks)))
+    violations = {check: F.count_if(uses(domains[check]) > 1) for check in unique} | {
+        check: F.zeroifnull(F.sum(F.when(uses(domains[check]) == 0, uses(checks.index(check)))))
+        for check in references
     }
+    return _findings(entries.groupBy("domain", "value").agg(*counts), violations)
 
 
-def _count_violations(rows: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
-    counts = rows.agg(*(F.count_if(is_broken).alias(name) for name, is_broken in rules.items()))
-    return counts.unpivot([], list(rules), "rule_name", "violations")
+def _findings(rows: DataFrame, counts: Mapping[_Check, Column]) -> DataFrame:
+    found = (
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(name).alias("check_name"),
+            count.alias("violations"),
+        )
+        for (table, name), count in counts.items()
+    )
+    return rows.agg(F.array(*found).alias("found")).select(F.inline("found"))

@@ -113,7 +113,9 @@ EXCHANGE_TABLES: dict[str, Schema] = {
         "name": "string",
         "description": "string",
     },
+    "vocabulary": {"term_id": "bigint", "term": "string", "synonyms": "array<string>"},
 }
+EXCHANGE_TABLES["partner_studies"] = EXCHANGE_TABLES["raw_studies"]
 
 STAGING_TABLES: dict[str, Schema] = {
     # ``id`` is the arrival order. ``record_no`` is the record's place in its file or pull.
@@ -128,6 +130,7 @@ STAGING_TABLES: dict[str, Schema] = {
     },
     # One row per change of a run; the highest ``revision`` is its current state. ``run_key`` is
     # the id of the file or pull that the run read, and ``staged_in`` the commit with its records.
+    # ``is_limited`` marks a run that was asked for only some of its source's records.
     "ingestion_runs": {
         **EXCHANGE_TABLES["ingestion_runs"],
         "records_extracted": "bigint",
@@ -137,6 +140,7 @@ STAGING_TABLES: dict[str, Schema] = {
         "first_file_id": "bigint",
         "last_record_id": "bigint",
         "staged_in": "bigint",
+        "is_limited": "boolean",
         "revision": "bigint",
     },
     "ingested_files": {
@@ -153,7 +157,13 @@ STAGING_TABLES: dict[str, Schema] = {
         "file_path": "string",
         "source_type": "string",
         "error_message": "string",
-        "body": "string",
+    },
+    # The whole text of each quarantined file, to be read in the order of ``part_no``.
+    "quarantined_parts": {
+        "file_id": "bigint",
+        "run_id": "bigint",
+        "part_no": "bigint",
+        "text": "string",
     },
 }
 
@@ -213,4 +223,14 @@ WAREHOUSE_TABLES: dict[str, Schema] = {
         "payload": "string",
         "detected_at": "timestamp",
     },
+    # What a repair took out of the other tables, with each whole row as a JSON object.
+    "removed_rows": {
+        "table_name": "string",
+        "nct_id": "string",
+        "reason": "string",
+        "row": "string",
+    },
+    # In the listed tables, rows with this key are outdated if they precede that load.
+    "replaced_keys": {"key": "string", "tables": "array<string>", "replaced_in": "bigint"},
 }
+WAREHOUSE_TABLES["archived_issues"] = WAREHOUSE_TABLES["data_quality_issues"]

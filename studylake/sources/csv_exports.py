@@ -10,6 +10,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studylake.functions.arrays import bind
 from studylake.functions.text import has_text, trim
 
 # Whole-cell values that exports use for "no value": the empty cell and pandas' default NA tokens.
@@ -39,6 +40,10 @@ NOT_UTF8 = "the file is not UTF-8 text"
 NO_HEADER = "the file has no header row"
 UNCLOSED_QUOTE = "the file ends inside a quoted cell"
 TOO_MANY_CELLS = "a record has more cells than the header"
+# A file with several flaws is reported with the first of these.
+FLAWS = (NOT_UTF8, NO_HEADER, UNCLOSED_QUOTE, TOO_MANY_CELLS)
+
+_UNNAMED = "Unnamed: %d"
 
 # A quote only opens at the start of a cell. The loops are possessive, so matching is linear.
 _QUOTED_TEXT = r'(?:[^"]+|"")*+'
@@ -59,14 +64,41 @@ def cells_of(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(record, F.lit(rf"({_CELL})(?:,|\r?\n)"), 1), _unquote)
 
 
-def kept_columns(header: Column) -> Column:
-    """A map from normalized name to cell index. Of headers that collide, the last is kept."""
-    backwards = F.reverse(F.transform(header, normalize_header))
-    names = F.reverse(F.array_distinct(backwards))
-    last_index = F.transform(
-        names, lambda name: (F.array_size(header) - F.array_position(backwards, name)).cast("int")
+def column_names(header: Column) -> Column:
+    """The normalized name of each header cell.
+
+    An empty cell is labelled ``Unnamed: N`` by its index. Going left to right, empty cells last, a
+    label that exactly repeats an earlier one gains the first of ``.1``, ``.2``, ... that is free.
+    """
+    labels = F.transform(
+        header, lambda cell, at: F.when(cell != "", cell).otherwise(F.printf(F.lit(_UNNAMED), at))
     )
-    return F.map_from_arrays(names, last_index)
+    turns = F.transform(header, lambda cell, at: F.struct(cell == "", at.alias("at")))
+
+    def told_apart(state: Column, at: Column) -> Column:
+        current, earlier = state["current"], state["earlier"]
+        label = current[at]
+        numbers = F.sequence(F.lit(1), F.array_size(current))
+        free = F.array_except(F.transform(numbers, lambda n: F.concat_ws(".", label, n)), current)
+        before, after = F.slice(current, 1, at), F.slice(current, at + 2, F.array_size(current))
+        renamed = F.concat(before, F.slice(free, 1, 1), after)
+        return F.struct(
+            F.when(F.array_contains(earlier, label), renamed).otherwise(current).alias("current"),
+            F.array_append(earlier, label).alias("earlier"),
+        )
+
+    def unique(given: Column) -> Column:
+        state_type = "struct<current:array<string>,earlier:array<string>>"
+        start = F.struct(given, F.array()).cast(state_type)
+        resolved = F.aggregate(F.sort_array(turns)["at"], start, told_apart)["current"]
+        return F.when(F.array_distinct(given) == given, given).otherwise(resolved)
+
+    return F.transform(bind(labels, unique), normalize_header)
+
+
+def kept_columns(header: Column) -> Column:
+    """A map from column name to cell index. Of headers with the same name, the last is kept."""
+    return bind(F.reverse(column_names(header)), _last_indexes)
 
 
 def named_cells(cells: Column, columns: Column) -> Column:
@@ -86,10 +118,11 @@ def read_headers(files: DataFrame) -> DataFrame:
         _is_complete(F.col("header"))
     )
     cells = complete.select("file_id", cells_of(F.col("header")).alias("cells"))
+    names = {"names": column_names(F.col("cells")), "columns": kept_columns(F.col("cells"))}
     named = (
-        cells.withColumn("columns", kept_columns(F.col("cells")))
-        .select("file_id", "columns", F.posexplode("cells").alias("index", "raw_header"))
-        .withColumn("column_name", normalize_header(F.col("raw_header")))
+        cells.withColumns(names)
+        .select("file_id", *names, F.posexplode("cells").alias("index", "raw_header"))
+        .withColumn("column_name", F.get("names", "index"))
     )
     return named.select(
         "file_id",
@@ -173,3 +206,9 @@ def _unquote(cell: Column) -> Column:
     inside, after = (F.regexp_extract(cell, rf'(?s)^"({_QUOTED_TEXT})"(.*)', n) for n in (1, 2))
     unquoted = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
     return F.when(cell.startswith('"'), unquoted).otherwise(cell)
+
+
+def _last_indexes(backwards: Column) -> Column:
+    names, size = F.reverse(F.array_distinct(backwards)), F.array_size(backwards)
+    indexes = F.transform(names, lambda name: size - F.array_position(backwards, name).cast("int"))
+    return F.map_from_arrays(names, indexes)

@@ -1,5 +1,6 @@
 """Rows of a caller's query on another database."""
 
+import logging
 from collections.abc import Mapping
 from typing import NamedTuple
 
@@ -11,6 +12,8 @@ from studylake.functions.dates import utc_text, wall_clock_text
 
 _FETCH_SIZE = 1000
 
+_log = logging.getLogger(__name__)
+
 
 class ParallelRead(NamedTuple):
     """Fetch a query over several connections, split by ranges of a numeric or time column.
@@ -42,6 +45,7 @@ def read_query(
 
     result = f"({query}) source_rows"
     if parallel is None:
+        _log.warning("one task reads the whole query result; name a column to split it by")
         return read(result)
     column = parallel.column
     bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {result}) bounds"

@@ -1,74 +1,76 @@
 """Files in storage as a table of delivered files, the form in which the ingest takes them."""
 
 import re
-from functools import reduce
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylake.operators.ordering import Total, with_totals_before
 from studylake.sources.large_csv import read_in_parts
-from studylake.storage.filesystem import FileInfo, FileSystem
+from studylake.storage.filesystem import FileSystem, listed_files, plain_path
+from studylake.storage.scratch import materialize
 
 # A CSV file above this size is not held as one value, but cut into parts.
 WHOLE_FILE_BYTES = 16 * 1024 * 1024
-_COMPRESSED_SUFFIXES = (".gz", ".bz2")
-_MAX_BROADCAST_FILES = 500_000
-# Parts take the file ids that follow their file's own.
-_FILE_ID_STEP = 1_000_000_000
+_COMPRESSED_NAME = r"\.(gz|bz2)$"
+_MAX_BROADCAST_FILES = 100_000
 
 
-def list_files(spark: SparkSession, path: str) -> list[FileInfo]:
-    """The file at ``path``, or the files of that folder in name order."""
-    storage = FileSystem(spark, path)
-    files = storage.files(path) if storage.exists(path) else []
-    if not files:
-        raise FileNotFoundError(f"no file found at {path}")
-    return files
-
+def list_files(spark: SparkSession, path: str, source_type: str) -> DataFrame:
+    """One row per visible file at or below ``path``, numbered in order of their paths.
 
-def describe_files(spark: SparkSession, files: list[FileInfo], source_type: str) -> DataFrame:
-    """One row per file, without reading any. API pages together make up one delivery."""
-    numbers = range(1, len(files) + 1)
-    columns = {
-        "file_id": [number * _FILE_ID_STEP for number in numbers],
-        "delivery_id": [number if source_type == "csv" else 1 for number in numbers],
-        "file_path": [file.path for file in files],
-    }
-    return spark.createDataFrame(pa.table(columns)).withColumn("source_type", F.lit(source_type))
+    No file is read. API pages together make up one delivery.
+    """
+    exists = FileSystem(spark, path).exists(path)
+    if not exists or (uris := listed_files(_scan(spark, path, "binaryFile"))).isEmpty():
+        raise FileNotFoundError(f"no file found at {path}")
+    paths = uris.select(plain_path(F.col("uri")).alias("file_path"))
+    number = F.col("files_before") + 1
+    listing = with_totals_before(paths, ["file_path"], files_before=Total(F.lit(1))).select(
+        number.alias("file_id"),
+        (number if source_type == "csv" else F.lit(1).cast("bigint")).alias("delivery_id"),
+        "file_path",
+        F.lit(source_type).alias("source_type"),
+    )
+    return materialize(listing)
 
 
-def read_files(spark: SparkSession, files: list[FileInfo], source_type: str) -> DataFrame:
-    """The rows of :func:`describe_files` with each file's text in ``body``.
+def read_files(listing: DataFrame, path: str, source_type: str) -> DataFrame:
+    """The rows of :func:`list_files`, each with ``part_no``, ``text`` and ``body``.
 
-    A large or compressed CSV file gives a row for each of its parts, which all repeat the header.
+    A file is one part, unless it is a large or compressed CSV file. Their ``text`` makes up the
+    file, and each ``body`` can be parsed by itself.
     """
-    is_csv = source_type == "csv"
-    large = [_exact_pattern(file) for file in files if is_csv and _may_be_large(file)]
-    whole = [_exact_pattern(file) for file in files if not (is_csv and _may_be_large(file))]
-    readers = ((_read_whole, whole), (read_in_parts, large))
-    parts = reduce(DataFrame.unionByName, (read(spark, paths) for read, paths in readers if paths))
-    described = describe_files(spark, files, source_type)
-    listing = F.broadcast(described) if len(files) <= _MAX_BROADCAST_FILES else described
-    delivered = parts.join(listing, "file_path").withColumn("file_id", F.expr("file_id + part_no"))
+    spark = listing.sparkSession
+    in_parts = _may_be_large() & F.lit(source_type == "csv")
+    content = F.col("content").cast("string")
+    parts = (
+        _scan(spark, path, "binaryFile")
+        .where(~in_parts)
+        .select(
+            plain_path(F.col("_metadata.file_path")).alias("file_path"),
+            F.lit(0).alias("part_no"),
+            content.alias("text"),
+            content.alias("body"),
+        )
+    )
+    lines = _scan(spark, path, "text").where(in_parts)
+    if not lines.isEmpty():
+        parts = parts.unionByName(read_in_parts(lines))
+    is_short = listing.count() <= _MAX_BROADCAST_FILES
+    delivered = parts.join(F.broadcast(listing) if is_short else listing, "file_path")
     # Spark's readers skip empty files, which must still end in a failed run.
-    empty = described.join(parts.select("file_path").distinct(), "file_path", "left_anti")
-    return delivered.drop("part_no").unionByName(empty.withColumn("body", F.lit("")))
-
+    empty = listing.join(parts.select("file_path").distinct(), "file_path", "left_anti")
+    nothing = {"part_no": F.lit(0), "text": F.lit(""), "body": F.lit("")}
+    return delivered.unionByName(empty.withColumns(nothing))
 
-def _may_be_large(file: FileInfo) -> bool:
-    return file.size > WHOLE_FILE_BYTES or file.path.endswith(_COMPRESSED_SUFFIXES)
 
+def _may_be_large() -> Column:
+    is_compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_NAME)
+    return (F.col("_metadata.file_size") > WHOLE_FILE_BYTES) | is_compressed
 
-def _exact_pattern(file: FileInfo) -> str:
-    """Spark takes each path as a glob pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file.path)
 
-
-def _read_whole(spark: SparkSession, paths: list[str]) -> DataFrame:
-    contents = spark.read.format("binaryFile").load(paths)
-    return contents.select(
-        F.col("path").alias("file_path"),
-        F.lit(0).alias("part_no"),
-        F.col("content").cast("string").alias("body"),
-    )
+def _scan(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+    reader = spark.read.options(recursiveFileLookup=True, lineSep="\n")
+    # Spark takes each path as a glob pattern.
+    return reader.format(file_format).load(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path))

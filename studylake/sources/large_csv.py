@@ -6,41 +6,42 @@ ways that it could begin, inside a quoted cell or outside. A scan over those few
 which is true, and lines that finish an earlier chunk's record move over to that chunk.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studylake.functions.text import SPACE
 from studylake.operators.ordering import EARLIER_ROWS
 from studylake.sources.csv_exports import BYTE_ORDER_MARK, RECORD, REST_OF_QUOTED_RECORD
+from studylake.storage.filesystem import plain_path
 from studylake.storage.scratch import materialize
 
 LINES_PER_CHUNK = 4096
 
 
-def read_in_parts(
-    spark: SparkSession, paths: list[str], lines_per_chunk: int = LINES_PER_CHUNK
-) -> DataFrame:
-    """``file_path``, ``part_no`` and ``body`` of parts that each hold a header and whole records.
+def read_in_parts(scan: DataFrame, lines_per_chunk: int = LINES_PER_CHUNK) -> DataFrame:
+    """Cut a text scan whose lines end at line feeds into parts of whole records.
 
-    A file that ends inside a quote gives only a stub that is broken in the same way, because its
-    last record could be as large as the file.
+    Returns ``file_path``, ``part_no``, the part's own ``text``, and its ``body``, which has the
+    header in front. The texts make up the file, with a final line feed and no byte order mark.
+    A file that ends inside a quote is cut anywhere, because its last record could be as large as
+    the file, and each body is only a stub that is broken in the same way.
     """
-    chunks = materialize(_with_endings(_chunks(spark, paths, lines_per_chunk)))
+    chunks = materialize(_with_endings(_chunks(scan, lines_per_chunk)))
     placed = chunks.select("file_path", "place", "text").join(
         _resolve_quoting(chunks), ["file_path", "place"]
     )
     parts = _regroup(placed.where(~F.col("is_unclosed")))
-    stubs = placed.where("is_unclosed AND chunk_no = 0").select(
-        "file_path", F.col("chunk_no").alias("part_no"), F.lit('"').alias("body")
+    stub = F.when(F.is_valid_utf8("text"), '"').otherwise(F.col("text"))
+    unclosed = placed.where("is_unclosed").select(
+        "file_path", F.col("chunk_no").alias("part_no"), "text", stub.alias("body")
     )
-    return _with_headers(materialize(parts)).unionByName(stubs)
+    return _with_headers(materialize(parts)).unionByName(unclosed)
 
 
-def _chunks(spark: SparkSession, paths: list[str], lines_per_chunk: int) -> DataFrame:
+def _chunks(scan: DataFrame, lines_per_chunk: int) -> DataFrame:
     """Consecutive lines joined into ``text``; ``place`` sorts the chunks of a file."""
-    encoded_path = F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))
-    lines = spark.read.text(paths, lineSep="\n").select(
-        F.url_decode(encoded_path).alias("file_path"),
+    lines = scan.select(
+        plain_path(F.col("_metadata.file_path")).alias("file_path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("line_no"),
         F.concat("value", F.lit("\n")).alias("text"),
@@ -103,30 +104,29 @@ def _regroup(placed: DataFrame) -> DataFrame:
         placed.select("file_path", "chunk_no", F.inline(pieces))
         .where(F.col("text") != "")
         .groupBy("file_path", "part_no")
-        .agg(_joined("chunk_no").alias("body"))
+        .agg(_joined("chunk_no").alias("text"))
     )
 
 
 def _with_headers(parts: DataFrame) -> DataFrame:
-    """Put the file's first non-blank record in front of each later part."""
+    """Put the file's first non-blank record in front of each other part."""
     blank_lines = rf"(?:[{SPACE}&&[^\n]]*+\n)*+"
-    first_record = F.regexp_extract("body", f"{BYTE_ORDER_MARK}?+{blank_lines}({RECORD})", 1)
+    first_record = F.regexp_extract("text", f"{BYTE_ORDER_MARK}?+{blank_lines}({RECORD})", 1)
     headers = (
         parts.select("file_path", "part_no", first_record.alias("header"))
         .where(F.col("header") != "")
         .groupBy("file_path")
         .agg(F.min_by("header", "part_no").alias("header"), F.min("part_no").alias("header_part"))
     )
-    prefix = F.when(F.col("part_no") > F.col("header_part"), F.col("header")).otherwise("")
+    prefix = F.when(F.col("part_no") != F.col("header_part"), F.col("header")).otherwise("")
     prefixes = (
-        parts.drop("body")
-        .join(headers, "file_path")
-        .where(F.col("part_no") >= F.col("header_part"))
+        parts.drop("text")
+        .join(headers, "file_path", "left")
         .select("file_path", "part_no", prefix.alias("prefix"))
     )
     # Bodies are joined part by part: a join by file would send a whole file to one task.
     return parts.join(materialize(prefixes), ["file_path", "part_no"]).select(
-        "file_path", "part_no", F.concat("prefix", "body").alias("body")
+        "file_path", "part_no", "text", F.concat("prefix", "text").alias("body")
     )
 
 

@@ -3,17 +3,10 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
-
-
-class FileInfo(NamedTuple):
-    """A file's fully qualified path and its size in bytes."""
-
-    path: str
-    size: int
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class FileSystem:
@@ -34,15 +27,6 @@ class FileSystem:
         for index in reversed(range(len(matches))):
             yield matches[index].getPath().toString()
 
-    def files(self, path: str) -> list[FileInfo]:
-        """The file itself, or the visible files directly in the folder, ordered by name."""
-        listed = (
-            FileInfo(status.getPath().toString(), status.getLen())
-            for status in self._fs.listStatus(self._path(path))
-            if status.isFile()
-        )
-        return sorted(file for file in listed if file.path.rsplit("/", 1)[1][0] not in "._")
-
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._path(path)).getLength()
@@ -56,6 +40,10 @@ class FileSystem:
         if self.exists(target) or not self._fs.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
+    def remove(self, own_folder: str) -> None:
+        """Delete a folder that the caller made itself."""
+        self._fs.delete(self._path(own_folder), True)
+
     @contextmanager
     def temporary_folder(self) -> Iterator[str]:
         """Make a new folder inside the location, and delete it when the ``with`` block ends."""
@@ -75,3 +63,21 @@ class FileSystem:
         folder = self._path(self._location, f"studylake-{uuid.uuid4().hex}")
         self._fs.mkdirs(folder)
         return folder
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark listed for a scan, even the empty ones that it skips.
+
+    This is ``inputFiles`` as a table: the listing stays in the JVM.
+    """
+    spark = scan.sparkSession
+    sequences = getattr(spark._jvm, "scala.collection.immutable.ArraySeq")
+    uris = sequences.unsafeWrapArray(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
+
+
+def plain_path(uri: Column) -> Column:
+    """A file's URI as Hadoop prints its path: without escapes, and without an empty authority."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, "^([^/]+):///", "$1:/")

@@ -53,9 +53,10 @@ class Staging(TableStore):
         return run_id, record_id or 0
 
     def last_api_pull_date(self) -> date | None:
-        """The UTC day on which the latest successful API run began."""
+        """The UTC day on which the latest successful API run began, leaving out limited ones."""
         pulls = self.runs().where("source_type = 'json_api' AND status = 'success'")
-        return pulls.agg(utc_date(F.max("started_at"))).first()[0]
+        complete = pulls.where("is_limited IS NOT TRUE")
+        return complete.agg(utc_date(F.max("started_at"))).first()[0]
 
     def note_rejected(self, run_id: int, rejected: int) -> None:
         """Overwrite a run's count of rejected records; a run that the ledger lacks is ignored."""

@@ -5,12 +5,12 @@ A job writes its tables into a hidden folder and publishes them with one rename:
     <root>/_pending/<random>/<table>/    being written, or left by a job that stopped
     <root>/0000000007[-tag]/<table>/     published
 
-A log table is the union of all its published folders; any other table is its newest one.
-Nothing is overwritten or deleted. Like Spark's streaming checkpoints, this needs a file system
-that renames folders atomically, and one writer at a time.
+A table is its newest whole copy plus the increments published after it. A log table's folders are
+increments unless they end in ``.whole``; any other table's are whole unless they end in ``.added``.
+Nothing is overwritten. Like Spark's streaming checkpoints, this needs a file system that renames
+folders atomically, and one writer at a time.
 """
 
-import itertools
 import uuid
 from collections import ChainMap
 from collections.abc import Iterator, Mapping
@@ -18,6 +18,7 @@ from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from studylake.concurrency import run_together
 from studylake.schemas import Schema, ddl
@@ -25,7 +26,11 @@ from studylake.storage.filesystem import FileSystem
 
 Tables = Mapping[str, DataFrame]
 
+# How many of its own commits a store object keeps in mind, to remove them once superseded.
+MAX_REMEMBERED_COMMITS = 1000
+
 _VERSION_DIGITS = 10
+_LAST_VERSION = 10**_VERSION_DIGITS - 1
 _ANY_VERSION = "[0-9]" * _VERSION_DIGITS
 
 
@@ -48,61 +53,106 @@ class TableStore:
         self.root = root.rstrip("/")
         self._seed = {} if seed is None else seed
         self._files = FileSystem(spark, root)
+        self._own_commits: list[Commit] = []
 
     def version(self) -> int:
         """The number of the latest commit; 0 before the first."""
-        newest = next(self._files.matches_descending(f"{self.root}/{_ANY_VERSION}*"), None)
-        return 0 if newest is None else _version_of(newest)
+        return self._newest("", _LAST_VERSION)
 
     def is_new(self) -> bool:
         """Whether there is neither a seed nor a commit."""
         return not self._seed and self.version() == 0
 
     def published_pattern(self, table: str) -> str:
-        """A glob pattern for every published folder of a table."""
+        """A glob pattern for every folder that :meth:`Commit.write` published for a table."""
         return f"{self.root}/{_ANY_VERSION}*/{table}"
 
     def has_table(self, table: str) -> bool:
         """Whether any commit has written the table."""
-        return any(self._files.matches_descending(self.published_pattern(table)))
+        folders = self.whole_folder(table), self.increment_folder(table)
+        return any(self._newest(folder, _LAST_VERSION) for folder in folders)
 
     def has_commit(self, tag: str) -> bool:
         """Whether a commit was published under this tag, so that a replay can be skipped."""
         return any(self._files.matches_descending(f"{self.root}/{_ANY_VERSION}-{tag}"))
 
+    def last_increment(self, table: str, version: int | None = None) -> int:
+        """The latest commit that added to the table's newest whole copy; 0 if none did."""
+        version = _LAST_VERSION if version is None else version
+        added = self._newest(self.increment_folder(table), version)
+        return added if added > self._newest(self.whole_folder(table), version) else 0
+
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """A table as of a commit, by default the latest. An absent table reads as empty."""
-        folders = (
-            folder
-            for folder in self._files.matches_descending(self.published_pattern(table))
-            if version is None or _version_of(folder.rsplit("/", 1)[0]) <= version
-        )
-        is_log = table in self.log_tables
-        paths = list(folders if is_log else itertools.islice(folders, 1))
-        if table not in self._seed or (paths and not is_log):
-            return self.read_folders(table, paths)
-        seeded = fit_schema(self._seed[table], self.schemas[table])
-        return seeded.union(self.read_folders(table, paths)) if paths else seeded
+        whole, added = self.parts(table, version)
+        return whole if added is None else whole.union(added)
+
+    def parts(self, table: str, version: int | None = None) -> tuple[DataFrame, DataFrame | None]:
+        """The table's newest whole copy, and the rows added since, if any commit added some.
+
+        However many commits there are, Spark gets one glob pattern for them.
+        """
+        version = _LAST_VERSION if version is None else version
+        copied = self._newest(self.whole_folder(table), version)
+        if copied:
+            whole = self._read_commits(table, self.whole_folder(table), copied, copied)
+        elif table in self._seed:
+            whole = fit_schema(self._seed[table], self.stored_schema(table))
+        else:
+            whole = fit_schema(self.spark.sql("SELECT 1 WHERE false"), self.stored_schema(table))
+        added = self._newest(self.increment_folder(table), version)
+        if added <= copied:
+            return whole, None
+        return whole, self._read_commits(table, self.increment_folder(table), copied + 1, added)
 
     def written_by(self, table: str, version: int) -> DataFrame:
         """The rows that one commit wrote to a table."""
-        return self.read_folders(table, [f"{self.root}/{version:0{_VERSION_DIGITS}d}*/{table}"])
+        return self._read_commits(table, table, version, version)
 
-    def read_folders(self, table: str, paths: list[str]) -> DataFrame:
-        """The rows in some folders of a table."""
-        if not paths:
-            return fit_schema(self.spark.sql("SELECT 1 WHERE false"), self.schemas[table])
-        return self.spark.read.schema(ddl(self.schemas[table])).parquet(*paths)
+    def rows_on_disk(self, table: str) -> int:
+        """The rows in all published files of a table, superseded ones included."""
+        folders = f"{{{self.whole_folder(table)},{self.increment_folder(table)}}}"
+        if not self.has_table(table):
+            return 0
+        return self.read_folder(table, self.published_pattern(folders)).count()
+
+    def read_folder(self, table: str, pattern: str) -> DataFrame:
+        """The rows in the folders of a table that a glob pattern matches."""
+        return self.spark.read.schema(ddl(self.stored_schema(table))).parquet(pattern)
+
+    def stored_schema(self, table: str) -> Schema:
+        """The columns in the table's files."""
+        return self.schemas[table]
+
+    def whole_folder(self, table: str) -> str:
+        """The name under which a commit holds a whole copy of the table."""
+        return f"{table}.whole" if table in self.log_tables else table
+
+    def increment_folder(self, table: str) -> str:
+        """The name under which a commit holds rows that it adds to the table."""
+        return table if table in self.log_tables else f"{table}.added"
 
     def snapshot(self, version: int | None = None) -> Tables:
         """All tables as of one commit, by default the latest, whatever is published later."""
         return _Snapshot(self, self.version() if version is None else version)
 
-    def superseded_folders(self, keep: int = 1) -> list[str]:
-        """The folders that a retention job may delete: all but each table's newest ``keep``."""
-        replaced = (table for table in self.schemas if table not in self.log_tables)
-        histories = (self._files.matches_descending(self.published_pattern(t)) for t in replaced)
-        return [folder for history in histories for folder in itertools.islice(history, keep, None)]
+    def superseded_folders(self) -> Iterator[str]:
+        """The folders that a retention job may delete: all before a table's newest whole copy."""
+        for table in self.schemas:
+            if copied := self._newest(self.whole_folder(table), _LAST_VERSION):
+                for folder in (self.whole_folder(table), self.increment_folder(table)):
+                    yield from self._files.matches_descending(self._pattern(folder, 0, copied - 1))
+
+    def remove_own_superseded_folders(self) -> None:
+        """Delete the superseded folders that were written through this very object.
+
+        Those of other jobs stay, since only the store's owner knows who still reads them.
+        """
+        copied = {t: self._newest(self.whole_folder(t), _LAST_VERSION) for t in self.schemas}
+        for commit in self._own_commits:
+            for table in [table for table in commit.written if commit.version < copied[table]]:
+                self._files.remove(f"{commit.folder}/{commit.written.pop(table)}")
+        self._own_commits = [commit for commit in self._own_commits if commit.written]
 
     @contextmanager
     def commit(self, tag: str | None = None) -> Iterator["Commit"]:
@@ -115,6 +165,7 @@ class TableStore:
         published = f"{self.root}/{commit.version:0{_VERSION_DIGITS}d}{f'-{tag}' if tag else ''}"
         self._files.rename(commit.folder, published)
         commit.folder = published
+        self._own_commits = [*self._own_commits[1 - MAX_REMEMBERED_COMMITS :], commit]
 
     def create(self, contents: Tables | None = None) -> None:
         """Write each table that does not exist yet, empty or from ``contents``.
@@ -129,19 +180,42 @@ class TableStore:
             initial = ChainMap({} if contents is None else contents, commit.before)
             commit.write_all({table: initial[table] for table in missing})
 
+    def _newest(self, folder: str, version: int) -> int:
+        """The last commit up to ``version`` that holds a folder of this name; 0 if none does."""
+        found = next(self._files.matches_descending(self._pattern(folder, 0, version)), None)
+        return int(found.split("/")[-2 if folder else -1][:_VERSION_DIGITS]) if found else 0
+
+    def _read_commits(self, table: str, folder: str, first: int, last: int) -> DataFrame:
+        return self.read_folder(table, self._pattern(folder, first, last))
+
+    def _pattern(self, folder: str, first: int, last: int) -> str:
+        return f"{self.root}/{{{','.join(_version_prefixes(first, last))}}}*/{folder}"
+
 
 class Commit:
-    """The tables that one job writes, and in ``before`` the state that it started from."""
+    """The tables that one job writes, and in ``before`` the state that it started from.
+
+    Where a table has a ``load_no``, rows that come without one get the commit's version.
+    """
 
     def __init__(self, store: TableStore, version: int, folder: str):
         self._store = store
         self.version = version
         self.folder = folder
         self.before = store.snapshot(version - 1)
+        self.written: dict[str, str] = {}
 
     def write(self, table: str, rows: DataFrame) -> None:
         """Replace a table by ``rows``, or append them if it is a log."""
-        fit_schema(rows, self._store.schemas[table]).write.parquet(f"{self.folder}/{table}")
+        self._write(table, table, rows)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to any table."""
+        self._write(table, self._store.increment_folder(table), rows)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        """Replace any table, even a log."""
+        self._write(table, self._store.whole_folder(table), rows)
 
     def write_all(self, tables: Tables) -> None:
         """Write several tables side by side."""
@@ -149,7 +223,14 @@ class Commit:
 
     def read(self, table: str) -> DataFrame:
         """The rows that this commit wrote. Ask again after publishing, as the folder moves."""
-        return self._store.read_folders(table, [f"{self.folder}/{table}"])
+        return self._store.read_folder(table, f"{self.folder}/{self.written[table]}")
+
+    def _write(self, table: str, folder: str, rows: DataFrame) -> None:
+        schema = self._store.stored_schema(table)
+        if "load_no" in schema and "load_no" not in rows.columns:
+            rows = rows.withColumn("load_no", F.lit(self.version))
+        fit_schema(rows, schema).write.parquet(f"{self.folder}/{folder}")
+        self.written[table] = folder
 
 
 class _Snapshot(Mapping):
@@ -178,5 +259,10 @@ def fit_schema(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def _version_of(commit_folder: str) -> int:
-    return int(commit_folder.rsplit("/", 1)[1][:_VERSION_DIGITS])
+def _version_prefixes(first: int, last: int) -> Iterator[str]:
+    """The fewest leading digits that stand for exactly the versions from ``first`` to ``last``."""
+    while first <= last:
+        aligned = (digits for digits in range(_VERSION_DIGITS) if first % 10**digits == 0)
+        free = max(digits for digits in aligned if first + 10**digits <= last + 1)
+        yield f"{first:0{_VERSION_DIGITS}d}"[: _VERSION_DIGITS - free]
+        first += 10**free

@@ -1,6 +1,14 @@
-"""The normalized warehouse: studies, their name and child tables, and the problem logs."""
+"""The normalized warehouse: studies, their name and child tables, and the problem logs.
 
-from studylake.schemas import WAREHOUSE_TABLES
+A load appends only what it changes, stamped with its ``load_no``, and notes in ``replaced_keys``
+whose rows it replaces in which tables. Readers drop the replaced rows by one anti-join, until a
+compaction folds the increments into a new whole copy.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from studylake.schemas import WAREHOUSE_TABLES, Schema
 from studylake.storage.store import TableStore
 
 NAME_TABLES = ("conditions", "sponsors", "countries")
@@ -12,10 +20,51 @@ CHILD_TABLES = (
     "outcomes",
     "eligibility",
 )
+BUSINESS_TABLES = ("studies", *NAME_TABLES, *CHILD_TABLES)
+
+# The tables in which a load replaces rows, with the column that says which.
+REPLACED_BY = {
+    "sponsors": "sponsor_id",
+    **dict.fromkeys(("studies", *CHILD_TABLES, "adverse_events"), "nct_id"),
+}
 
 
 class Warehouse(TableStore):
     """Clean, typed tables that reports read. Each load publishes all its tables at once."""
 
     schemas = WAREHOUSE_TABLES
-    log_tables = frozenset({"data_quality_issues", "rejected_records"})
+    log_tables = frozenset(
+        {
+            "data_quality_issues",
+            "archived_issues",
+            "rejected_records",
+            "removed_rows",
+            "replaced_keys",
+        }
+    )
+
+    def stored_schema(self, table: str) -> Schema:
+        """The table's columns, and ``load_no`` if its rows can be replaced."""
+        return self.schemas[table] | ({"load_no": "bigint"} if table in REPLACED_BY else {})
+
+    def read(
+        self, table: str, version: int | None = None, studies: DataFrame | None = None
+    ) -> DataFrame:
+        """A table's current rows as of a commit, or only those with an ``nct_id`` of ``studies``.
+
+        ``load_action`` says what the latest load did with a study.
+        """
+        whole, added = self.parts(table, version)
+        rows = whole if added is None else whole.union(added)
+        if studies is not None:
+            rows = rows.join(studies, "nct_id", "left_semi")
+        if table in REPLACED_BY and added is not None:
+            replaced = self.read("replaced_keys", version).where(F.array_contains("tables", table))
+            has_key = F.col(REPLACED_BY[table]).cast("string") == F.col("key")
+            is_older = F.zeroifnull("load_no") < F.col("replaced_in")
+            rows = rows.join(replaced, has_key & is_older, "left_anti")
+            if table == "studies":
+                is_latest = F.col("load_no") == self.last_increment(table, version)
+                action = F.when(is_latest, F.col("load_action")).otherwise("kept")
+                rows = rows.withColumn("load_action", action)
+        return rows.select(*self.schemas[table])

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studylake.operators.conform import accepted_records, winners_of
+from studylake.operators.merge import newer_than_stored
 from studylake.quality.monitoring import daily_quality
+from studylake.storage.scratch import materialize, temporary_folder
 from studylake.storage.store import TableStore
 from studylake.streaming.runner import Schedule, commit_each_batch, query_setting
 
 # Each state partition costs a checkpoint file per batch, and daily counts fill only a few.
 _DAILY_STATE_PARTITIONS = "4"
+_BIN = ["overall_status", "enrollment"]
 
 
 class LiveReports(TableStore):
@@ -31,13 +34,19 @@ class LiveReports(TableStore):
             "total_participants": "bigint",
             "largest_trial": "int",
         },
-        "enrollment_by_study": {
+        "enrollment_histogram": {
+            "overall_status": "string",
+            "enrollment": "int",
+            "trials": "bigint",
+        },
+        "study_versions": {
             "nct_id": "string",
             "id": "bigint",
             "overall_status": "string",
             "enrollment": "int",
         },
     }
+    log_tables = frozenset({"study_versions"})
 
 
 def track_daily_quality(
@@ -60,24 +69,34 @@ def track_daily_quality(
 def track_enrollment(staged: DataFrame, reports: LiveReports, schedule: Schedule) -> StreamingQuery:
     """Publish ``enrollment``: studies and participants per status, by each study's winner.
 
-    A maximum cannot be taken back when its study changes, so the report is recomputed from one
-    narrow row per study, which is committed along with it.
+    A batch appends only the studies that it changes. A maximum cannot be taken back, so the report
+    comes from a histogram of enrollments, in which each such study moves from one bin to another.
     """
 
     def publish(batch: DataFrame, tag: str) -> None:
-        with reports.commit(tag) as commit:
-            known = commit.before["enrollment_by_study"]
-            arrived = accepted_records(batch, ["overall_status", "enrollment"])
-            versions = known.union(arrived.select(*known.columns))
-            commit.write("enrollment_by_study", winners_of(versions))
-            commit.write("enrollment", _by_status(commit.read("enrollment_by_study")))
+        with temporary_folder(reports.spark) as scratch, reports.commit(tag) as commit:
+            arrived = materialize(winners_of(accepted_records(batch, _BIN)), scratch)
+            known = commit.before["study_versions"].join(arrived, "nct_id", "left_semi")
+            known = materialize(winners_of(known), scratch)
+            newer = newer_than_stored(arrived, known.withColumnRenamed("id", "staged_id"))
+            commit.append("study_versions", newer)
+
+            changed = commit.read("study_versions")
+            moves = (
+                commit.before["enrollment_histogram"]
+                .union(changed.select(*_BIN, F.lit(1)))
+                .union(known.join(changed, "nct_id", "left_semi").select(*_BIN, F.lit(-1)))
+            )
+            histogram = moves.groupBy(_BIN).agg(F.sum("trials").alias("trials"))
+            commit.write("enrollment_histogram", histogram.where("trials > 0"))
+            commit.write("enrollment", _by_status(commit.read("enrollment_histogram")))
 
     return commit_each_batch(staged, reports, schedule, publish)
 
 
-def _by_status(studies: DataFrame) -> DataFrame:
-    return studies.groupBy("overall_status").agg(
-        F.count("*").alias("trials"),
-        F.sum("enrollment").alias("total_participants"),
+def _by_status(histogram: DataFrame) -> DataFrame:
+    return histogram.groupBy("overall_status").agg(
+        F.sum("trials").alias("trials"),
+        F.sum(F.col("enrollment") * F.col("trials")).alias("total_participants"),
         F.max("enrollment").alias("largest_trial"),
     )

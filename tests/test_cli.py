@@ -1,5 +1,7 @@
 """The command line, from files to reports. The files are made up."""
 
+import logging
+
 import pytest
 
 from studylake.cli import main
@@ -14,7 +16,8 @@ def run(lake, capsys):
         folders = ["--staging", lake.staging.root, "--warehouse", lake.warehouse.root]
         return main([*folders, *map(str, arguments)]), capsys.readouterr().out
 
-    return command
+    yield command
+    logging.getLogger("studylake").setLevel(logging.NOTSET)
 
 
 def test_all_stages_in_turn(run, tmp_path):
@@ -24,11 +27,22 @@ def test_all_stages_in_turn(run, tmp_path):
     (tmp_path / "pull" / "1.json").write_text(page(nested(), about_gout))
 
     assert run("ingest-csv", tmp_path / "export.csv")[0] == 0
-    assert run("ingest-api", tmp_path / "pull", "--condition", "gout")[0] == 0
+    assert run("search-api", tmp_path / "pull", "--condition", "gout")[0] == 0
     assert "nct_id: invalid_nct_id" in run("validate")[1]
     assert "invalid_nct_id" not in run("validate", "--run-id", 2)[1]
     assert run("process") == (0, "2 loaded, 1 rejected, 1 issues logged\n")
     assert "|Gout|2|100.0|" in run("report", "--name", "conditions")[1].replace(" ", "")
+    assert run("prune-issues")[0] == 0
+    assert "studies.added" in run("compact")[1]
+    assert "|issue_log|missing_run|0|" in run("audit")[1].replace(" ", "")
+    assert run("repair", tmp_path / "repaired")[0] == 0
+
+
+def test_a_whole_pull_is_staged_and_its_progress_logged(run, tmp_path, caplog):
+    (tmp_path / "pull").mkdir()
+    (tmp_path / "pull" / "1.json").write_text(page(*[nested()] * 1500))
+    assert run("ingest-api", tmp_path / "pull")[0] == 0
+    assert "ingest: staged 1500 records in 1 runs, of which 0 failed" in caplog.messages
 
 
 def test_stored_tables_can_be_imported(run, lake, data_dir):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from studylake.jobs.compact import compact
 from studylake.jobs.ingest import IngestError, Selection, ingest_files
 from studylake.sources import deliveries
-from studylake.sources.csv_exports import NOT_UTF8
+from studylake.sources.csv_exports import NOT_UTF8, TOO_MANY_CELLS, UNCLOSED_QUOTE
 from studylake.sources.database import ParallelRead
 from studylake.storage.staging import Staging
 from tests.builders import file_rows, nested, page, rows_of, sorted_rows, staged, study_id, table
@@ -43,7 +43,7 @@ def test_each_csv_file_of_a_folder_is_a_run(lake, tmp_path):
         (4, f"csv:file:{folder}/d", "failed", 0),
     ]
     assert all(run.error_message for run in ingested.failures().collect())
-    assert sorted_rows(lake.staging.read("quarantined_files"), "body") == [("",), ("a\n1,2",)]
+    assert sorted_rows(lake.staging.read("quarantined_parts"), "text") == [("",), ("a\n1,2",)]
     at_first = lake.staging.read("ingestion_runs", version=1)
     assert set(rows_of(at_first, "status", "completed_at")) == {("running", None)}
 
@@ -74,15 +74,36 @@ def test_a_large_csv_file_is_one_run_in_file_order(lake, tmp_path, monkeypatch):
 
     expected = [(1, n + 1, str(n)) for n in range(9000)] + [(2, 1, "last")]
     assert in_arrival_order(lake.staging, "run_id", "record_no", "nct_id") == expected
-    assert lake.staging.read("ingested_files").count() > 2
+    log = lake.staging.read("ingested_files")
+    assert sorted_rows(log, "file_id", "records") == [(1, 9000), (2, 1)]
+
+
+@pytest.mark.parametrize(
+    ("ending", "flaw"), [("1,2,3\n", TOO_MANY_CELLS), ('1,"\n', UNCLOSED_QUOTE)]
+)
+def test_files_fare_alike_at_any_size_suffix_and_depth(lake, tmp_path, monkeypatch, ending, flaw):
+    body = "nct_id,title\n" + "".join(f"{n},Sleep\n" for n in range(9000)) + ending
+    monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", len(body))
+    folder = write_files(tmp_path / "exports", a_small=body, b_large="\n" + body)
+    (tmp_path / "exports" / "c.csv.gz").write_bytes(gzip.compress(body.encode()))
+    write_files(tmp_path / "exports" / "year=2026", sound="nct_id\ndeep")
+    lake.ingest_csv(folder)
+
+    log = sorted_rows(lake.staging.read("ingested_files"), "file_id", "status")
+    assert log == [(1, "quarantined"), (2, "quarantined"), (3, "quarantined"), (4, "staged")]
+    assert rows_of(lake.staging.read("quarantined_files"), "error_message") == [(flaw,)] * 3
+    parts = sorted_rows(lake.staging.read("quarantined_parts"), "file_id", "part_no", "text")
+    texts = ["".join(text for file_id, _, text in parts if file_id == n) for n in (1, 2, 3)]
+    assert texts == [body, "\n" + body, body] and len(parts) > 3
+    assert in_arrival_order(lake.staging, "nct_id") == [("deep",)]
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_the_parts_of_one_file_go_to_many_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(deliveries, "WHOLE_FILE_BYTES", 1000)
     lines = (f"{uuid.uuid4()}\n" for _ in range(300_000))
-    files = deliveries.list_files(spark, write_files(tmp_path / "exports", large="".join(lines)))
-    parts = deliveries.read_files(spark, files, "csv")
+    folder = write_files(tmp_path / "exports", large="".join(lines))
+    parts = deliveries.read_files(deliveries.list_files(spark, folder, "csv"), folder, "csv")
     assert len(set(rows_of(parts.select(F.spark_partition_id())))) >= 3
 
 
@@ -133,6 +154,17 @@ def test_only_a_successful_pull_moves_the_incremental_start(lake, tmp_path):
     assert lake.staging.records(run_id=3).inputFiles() == second.records.inputFiles()
 
 
+def test_limited_pulls_cost_a_later_incremental_one_nothing(lake, tmp_path):
+    old = {"lastUpdatePostDateStruct": {"date": "2001"}}
+    studies = [nested(study_id(n), status=old) for n in range(1500)]
+    pages = {f"page_{n:04d}": page(*studies[n : n + 100]) for n in range(0, 1500, 100)}
+    pull = write_files(tmp_path / "pull", **pages)
+    assert lake.search_api(pull).records.count() == 1000
+    assert lake.search_api(pull, "gout", max_records=None).records.isEmpty()
+    assert lake.ingest_api(pull, incremental=True).records.count() == 1500
+    assert lake.ingest_api(pull).records.count() == 1500
+
+
 @pytest.mark.parametrize("parallel", [None, ParallelRead('"n"', connections=3)])
 def test_database_rows_are_staged_as_json_in_order(spark, lake, parallel):
     url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"

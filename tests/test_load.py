@@ -1,5 +1,6 @@
 """Loading and reloading the warehouse. All records are made up."""
 
+import json
 from datetime import UTC, datetime
 
 import pytest
@@ -175,3 +176,10 @@ def test_validation_lists_the_most_frequent_issues_first(spark):
 def test_an_unknown_table_is_refused(spark, lake):
     with pytest.raises(ValueError, match="unknown tables"):
         load_records(staged(spark), lake.warehouse, ["study"])
+
+
+def test_a_repeated_key_beside_a_bracketed_title_loads_its_study(spark, lake):
+    payload = '{"x": {"a": 1, "a": 2}, ' + json.dumps(flat(official_title="[18F] scan"))[1:]
+    load_records(staged(spark, payload), lake.warehouse, ["studies"])
+    studies = lake.warehouse.read("studies")
+    assert rows_of(studies, "nct_id", "official_title") == [(STUDY, "[18F] scan")]

@@ -46,13 +46,6 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, configure):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_selecting_by_more_ids_than_can_be_broadcast_is_exact(spark, monkeypatch):
-    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 16)
-    selected = keys.with_ids_in(spark.range(-900, 900), spark.range(-700, 2100, 7), most_ids=400)
-    assert sorted_rows(selected) == [(number,) for number in range(-700, 900, 7)]
-
-
 @pytest.mark.usefixtures("as_if_large")
 def test_a_tiled_join_spreads_a_hot_key_and_loses_no_match(spark, monkeypatch):
     monkeypatch.setattr(pairs, "TILE_ROWS", 8)

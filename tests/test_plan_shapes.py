@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from studylake.jobs.load import winning_records
 from studylake.operators.conform import accepted_records, unnest
 from studylake.sources.tables import read_table
 from studylake.storage.staging import Staging
@@ -35,10 +36,27 @@ def test_cleaning_is_one_scan_in_the_jvm_without_a_shuffle(spark, folder, plan_o
 def test_filters_do_not_repeat_the_parse_and_unused_modules_are_skipped(spark, folder, plan_of):
     records = accepted_records(read_table(spark, folder, "raw_studies"), ["sponsors"])
     plan = plan_of(unnest(records.where("layout = 'api' AND nct_id > 'NCT1'"), "sponsors"))
-    assert plan.count("columnNameOfCorruptRecord") == 1
+    # One is the quick reading, and one the check for valid JSON that guards the careful reading.
+    assert plan.count("columnNameOfCorruptRecord") == 2
     assert "outcomesModule" not in plan
 
 
+def test_the_layout_is_worked_out_once(spark, folder, plan_of):
+    assert plan_of(find_job("conform_flat")(spark, folder)).count("jsonObjectKeys") == 1
+
+
+def test_the_key_audit_scans_each_table_once_and_groups_once(spark, folder, plan_of):
+    plan = plan_of(find_job("audit_keys")(spark, folder))
+    assert (plan.count("ReadSchema"), plan.count("hashpartitioning")) == (8, 1)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_winners_are_reduced_before_their_only_shuffle(spark, folder, plan_of):
+    plan = plan_of(winning_records(read_table(spark, folder, "raw_studies")))
+    assert plan.count("hashpartitioning") == 1 and "partial_max_by" in plan
+    assert not re.search("Broadcast|Join ", plan)
+
+
 def test_reading_one_run_is_pushed_down(spark, folder, tmp_path, plan_of):
     seed = {"raw_studies": read_table(spark, folder, "raw_studies")}
     assert "EqualTo(run_id,7)" in plan_of(Staging(spark, str(tmp_path), seed).records(7))

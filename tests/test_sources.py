@@ -74,6 +74,16 @@ def test_the_last_of_colliding_headers_is_kept(spark):
     assert rows_of(cells) == [(1, 1, "a/b__c", "2"), (1, 1, "study_type", "3")]
 
 
+def test_repeated_and_empty_headers_get_labels_of_their_own(spark):
+    headers = {
+        "x,x,x.1,x,X": ["x", "x.2", "x.1", "x.3", "x"],
+        ",Unnamed: 0,,b": ["unnamed:_0.1", "unnamed:_0", "unnamed:_2", "b"],
+    }
+    found = rows_of(csv_exports.read_headers(files(spark, *headers)), "column_name", "kept")
+    assert [name for name, _ in found] == [name for names in headers.values() for name in names]
+    assert [kept for _, kept in found] == [False, *[True] * 8]
+
+
 @pytest.mark.parametrize("lines_per_chunk", [1, 3])
 def test_a_file_cut_into_parts_reads_like_the_whole(spark, tmp_path, configure, lines_per_chunk):
     configure({"spark.sql.files.maxPartitionBytes": "64", "spark.sql.files.maxPartitionNum": "8"})
@@ -83,7 +93,8 @@ def test_a_file_cut_into_parts_reads_like_the_whole(spark, tmp_path, configure,
         start = rng.choice(["", BYTE_ORDER_MARK, f"{BYTE_ORDER_MARK}\n \n\n\n"])
         (tmp_path / path.rsplit("/", 1)[1]).write_bytes((start + body).encode())
 
-    parts = csv_exports.with_payloads(read_in_parts(spark, list(bodies), lines_per_chunk))
+    lines = spark.read.text(list(bodies), lineSep="\n")
+    parts = csv_exports.with_payloads(read_in_parts(lines, lines_per_chunk))
     found = {path: [] for path in bodies}
     for part in parts.orderBy("part_no").collect():
         so_far = found[part.file_path]
@@ -95,11 +106,16 @@ def test_a_file_cut_into_parts_reads_like_the_whole(spark, tmp_path, configure,
 
 def test_pages_keep_each_element_equal_in_value(spark):
     objects = [{"z": None, "a": [1, 2.5, 'é\n"'], "big": 10**30}, {}]
-    mixed = [{"a": 1}, None, "text", "5", 5, [True]]
+    mixed = [{"a": 1}, None, "text", "5", 5, [True], '{"a": "\\n']
     bodies = [json.dumps({"studies": studies}, indent=2) for studies in (objects, mixed)]
     assert outcomes(api_pages.with_payloads(files(spark, *bodies))) == [objects, mixed]
 
 
+def test_a_repeated_key_costs_a_page_none_of_its_records(spark):
+    bodies = '{"studies": [{"a": 1, "a": 2}, null]}', '{"studies": ["{"]}'
+    assert outcomes(api_pages.with_payloads(files(spark, *bodies))) == [[{"a": 2}, None], ["{"]]
+
+
 def test_a_page_without_a_list_is_sound_but_empty(spark):
     bodies = ["{}", ' {"studies": []}\n', '{"studies": null}', '{"studies": {"a": 1}}']
     assert outcomes(api_pages.with_payloads(files(spark, *bodies))) == [[]] * len(bodies)

@@ -38,7 +38,18 @@ def test_logs_grow_and_other_tables_are_replaced(store):
     assert contents(store.snapshot()) == {"latest": [2], "log": [0, 1, 2]}
     assert contents(earlier) == {"latest": [1], "log": [0, 1]}
     assert store.has_commit("first") and not store.has_commit("second")
-    assert store.superseded_folders() == [f"file:{store.root}/0000000001-first/latest"]
+    assert list(store.superseded_folders()) == [f"file:{store.root}/0000000001-first/latest"]
+
+
+def test_a_read_takes_the_newest_whole_copy_and_the_increments_up_to_its_version(spark, store):
+    for number in range(1, 23):
+        with store.commit() as commit:
+            write = commit.replace if number == 8 else commit.append
+            for table in store.schemas:
+                write(table, spark.range(number, number + 1, numPartitions=1))
+    for version, first in ((7, 0), (8, 8), (19, 8), (21, 8)):
+        expected = list(range(first, version + 1))
+        assert contents(store.snapshot(version)) == {"latest": expected, "log": expected}
 
 
 def test_a_commit_that_raises_publishes_nothing(spark, store):
@@ -61,7 +72,9 @@ def test_creating_tables_twice_is_harmless(spark, lake):
         lake.warehouse.create()
     assert lake.warehouse.version() == 1
     for table, schema in WAREHOUSE_TABLES.items():
-        assert dict(spark.read.parquet(lake.warehouse.published_pattern(table)).dtypes) == schema
+        files = spark.read.parquet(lake.warehouse.published_pattern(table))
+        assert dict(files.dtypes) == lake.warehouse.stored_schema(table)
+        assert dict(lake.warehouse.read(table).dtypes) == schema
 
 
 def test_temporary_results_lie_in_the_shared_folder_and_are_removed(spark):
