@@ -121,9 +121,26 @@ def _teams(tables: Tables) -> DataFrame:
 
 
 def _partner_counts(links: DataFrame) -> DataFrame:
-    """Everyone else in a sponsor's largest study, plus those whom it only meets in other ones."""
-    memberships = with_home_groups(links, "nct_id", "sponsor_id")
-    at_home = memberships.where("group = home").selectExpr("member", "size - 1 AS partners")
-    away = meetings_away_from_home(memberships).where("NOT also_at_home").selectExpr("member", "1")
-    everywhere = at_home.union(away).groupBy(F.col("member").alias("node"))
-    return everywhere.agg(F.sum("partners").alias("partners"))
+    """Everyone else in a sponsor's largest study, plus those whom it only meets in other ones.
+
+    Sponsors that share the very same studies with others have the same partners, so one of them
+    stands for all. Such a class is recognized by 128 bits of hashes over its studies.
+    """
+    teams = links.groupBy("nct_id").agg(F.count("*").alias("team_size")).where("team_size > 1")
+    shared = checkpoint(look_up(links, teams, "nct_id"))
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "nct_id")) for half in range(2))
+    sponsors = checkpoint(shared.groupBy("sponsor_id").agg(F.array(*halves).alias("class")))
+    classes = sponsors.groupBy("class").agg(
+        F.min("sponsor_id").alias("sponsor_id"), F.count("*").alias("weight")
+    )
+    standing = shared.join(classes, "sponsor_id", "left_semi")
+    memberships = with_home_groups(standing, "nct_id", "sponsor_id")
+
+    homes = memberships.where("group = home").withColumnRenamed("group", "nct_id")
+    at_home = look_up(homes, teams, "nct_id").selectExpr("member", "team_size - 1 AS partners")
+    away = meetings_away_from_home(memberships).where("NOT also_at_home")
+    away = away.join(classes, F.col("other") == F.col("sponsor_id")).select("member", "weight")
+    per_class = at_home.union(away).groupBy(F.col("member").alias("sponsor_id"))
+    per_class = per_class.agg(F.sum("partners").alias("partners")).join(classes, "sponsor_id")
+    counts = sponsors.join(per_class.select("class", "partners"), "class")
+    return counts.select(F.col("sponsor_id").alias("node"), "partners")

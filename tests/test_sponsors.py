@@ -7,7 +7,7 @@ from itertools import combinations, product
 import pytest
 
 from studylake.analytics import sponsors
-from studylake.operators import page_rank
+from studylake.operators import page_rank, pairs
 from tests import brute_force
 from tests.builders import rows_of, sorted_rows, warehouse_tables
 
@@ -88,3 +88,19 @@ def test_name_clusters_miss_no_match(spark):
         (sponsor, min(cluster), len(cluster), names[min(cluster, key=lambda n: (-uses[n], n))])
         for sponsor, cluster in sorted(brute_force.components(range(len(names)), matches).items())
     ]
+
+
+def test_sponsors_that_share_two_huge_studies_are_not_paired(spark, monkeypatch):
+    def counting_join(*arguments):
+        joined = tiled_join(*arguments)
+        paired.append(joined.count())
+        return joined
+
+    paired, tiled_join = [], pairs.tiled_join
+    monkeypatch.setattr(pairs, "tiled_join", counting_join)
+    crowd = [(study, n, "LEAD") for n in range(5000) for study in ("a", "b", f"own {n}")]
+    known = [(n, f"Sponsor {n}", None) for n in range(5002)]
+    links = [*crowd, ("a", 5000, "LEAD"), ("b", 5001, "LEAD")]
+    found = sponsors.networks(warehouse_tables(spark, sponsors=known, study_sponsors=links))
+    assert Counter(rows_of(found, "partners")) == {(5001,): 5000, (5000,): 2}
+    assert 0 < sum(paired) < 10
