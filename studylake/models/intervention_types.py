@@ -13,10 +13,12 @@ _FEATURE_COUNT = 2**15
 _SMOOTHING = 0.01
 
 
-def inferred_types(interventions: DataFrame) -> Predictions:
+def inferred_types(interventions: DataFrame, max_types: int = 64) -> Predictions:
     """A ``predicted_type`` for every intervention, by naive Bayes, which trains in one pass.
 
     Studies whose ID ends in 0 or 1 are held out whole, so none is both learned from and tested.
+    Any text before a colon can be a type, and each type costs the model 256 KB. So only the rows of
+    the ``max_types`` most frequent types are learned from; every row is still scored.
     """
     subset = (
         F.when(F.isnull("intervention_type"), "score")
@@ -25,6 +27,9 @@ def inferred_types(interventions: DataFrame) -> Predictions:
     )
     examples = with_features(interventions.withColumn("subset", subset), _tokens(), _FEATURE_COUNT)
     train = examples.where("subset = 'train'")
+    usage = train.groupBy("intervention_type").count()
+    by_use = usage.orderBy(F.desc("count"), "intervention_type")
+    train = train.where(F.col("intervention_type").isin([row[0] for row in by_use.take(max_types)]))
     indexer = StringIndexer(
         inputCol="intervention_type", outputCol="label", stringOrderType="alphabetAsc"
     ).fit(train)

@@ -80,6 +80,15 @@ def test_intervention_types_from_one_type_or_none(spark, known_type):
     assert predictions.test_score is None
 
 
+def test_rare_types_are_not_learned_but_their_rows_are_scored(spark):
+    oddities = [(f"ODD{n}", "Stent") for n in range(50)]
+    kinds = [("DRUG", "Tablet"), ("DEVICE", "Stent")] * 3 + oddities
+    rows = [(n, study_id(2), *kind, None) for n, kind in enumerate(kinds)]
+    interventions = warehouse_tables(spark, interventions=rows)["interventions"]
+    scored = intervention_types.inferred_types(interventions, max_types=2).rows
+    assert sorted_rows(scored, "predicted_type") == [("DEVICE",)] * 53 + [("DRUG",)] * 3
+
+
 def test_planted_topics_are_recovered(spark):
     rng = random.Random(7)
     subjects = [
