@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from studylake.analytics import estimates, history, landscape, sponsors
+from studylake.analytics import estimates, history, landscape, safety, sponsors
 from studylake.jobs.export import export_documents
+from studylake.jobs.load import load_records
 from studylake.sources.tables import FolderTables, read_staged, read_table
 from studylake.storage.scratch import new_scratch_folder
+from studylake.storage.warehouse import Warehouse
 
 
 def study_lineage(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,3 +105,10 @@ def approx_duration_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def frequent_facilities(spark: SparkSession, folder: str) -> DataFrame:
     """The facility names that account for at least 0.2% of all sites."""
     return estimates.frequent_facilities(read_table(spark, folder, "study_locations"))
+
+
+def adverse_event_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each staged adverse event occurs under each intervention, and in other studies."""
+    warehouse = Warehouse(spark, new_scratch_folder(spark))
+    load_records(read_staged(spark, folder), warehouse, ["interventions", "adverse_events"])
+    return safety.adverse_event_rates(warehouse.snapshot())

@@ -1,0 +1,71 @@
+"""Upkeep of the folder's warehouse and of the log that loading its staged records leaves."""
+
+from datetime import UTC, datetime
+from functools import partial
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from studylake.concurrency import run_together
+from studylake.jobs import maintain
+from studylake.jobs.load import load_records
+from studylake.sources.tables import FolderTables, read_staged, read_table
+from studylake.storage.scratch import new_scratch_folder, temporary_folder
+from studylake.storage.staging import Staging
+from studylake.storage.warehouse import BUSINESS_TABLES, Warehouse
+
+DEFAULT_SECOND_LOAD_START = datetime(2025, 12, 1, tzinfo=UTC)
+
+
+def compact_warehouse(
+    spark: SparkSession, folder: str, second_load_start: datetime = DEFAULT_SECOND_LOAD_START
+) -> DataFrame:
+    """Load a copy of the warehouse twice and compact it; return the rows seen and held."""
+    staged, is_later = read_staged(spark, folder), F.col("ingested_at") >= F.lit(second_load_start)
+
+    def sizes(warehouse: Warehouse, table: str) -> tuple[int, int]:
+        return warehouse.read(table).count(), warehouse.rows_on_disk(table)
+
+    with temporary_folder(spark) as copy:
+        warehouse = Warehouse(spark, copy)
+        warehouse.create(FolderTables(spark, folder))
+        load_records(staged.where(~is_later), warehouse)
+        load_records(staged.where(is_later), warehouse)
+        measures = [partial(sizes, warehouse, table) for table in BUSINESS_TABLES]
+        visible_before, held_before = zip(*run_together(spark, measures))
+        maintain.compact_warehouse(warehouse)
+        visible_after, held_after = zip(*run_together(spark, measures))
+    columns = {
+        "table_name": BUSINESS_TABLES,
+        "visible_before": visible_before,
+        "visible_after": visible_after,
+        "held_before": held_before,
+        "held_after": held_after,
+    }
+    return spark.createDataFrame(pa.table(columns))
+
+
+def prune_issue_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Log all issues twice and prune the log; return the entries kept and archived per problem."""
+    seed = {"raw_studies": read_table(spark, folder, "raw_studies")}
+    warehouse = Warehouse(spark, new_scratch_folder(spark))
+    for _ in range(2):
+        load_records(read_staged(spark, folder), warehouse, ["data_quality_issues"])
+    maintain.prune_issue_log(Staging(spark, new_scratch_folder(spark), seed), warehouse)
+    kept = warehouse.read("data_quality_issues").withColumn("is_kept", F.lit(True))
+    entries = kept.union(warehouse.read("archived_issues").withColumn("is_kept", F.lit(False)))
+    return entries.groupBy("nct_id", "field_name", "issue_type").agg(
+        F.count_if("is_kept").alias("kept"),
+        F.count_if(~F.col("is_kept")).alias("archived"),
+        F.min("staged_id").alias("first_id"),
+        F.max("staged_id").alias("last_id"),
+    )
+
+
+def repair_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a copy of the warehouse that breaks no rule; return what was left out, and why."""
+    repaired = Warehouse(spark, new_scratch_folder(spark))
+    maintain.repair_warehouse(FolderTables(spark, folder), repaired)
+    removed = repaired.read("removed_rows").groupBy("table_name", "nct_id", "reason")
+    return removed.agg(F.count("*").alias("removed"))

@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studylake.concurrency import spread
 from studylake.jobs.compact import compact
+from studylake.jobs.load import load_records
 from studylake.quality import audits, duplicates, monitoring, plausibility, rejections, vocabulary
 from studylake.sources.tables import FolderTables, read_staged, read_table
 from studylake.storage.scratch import new_scratch_folder
 from studylake.storage.staging import Staging
+from studylake.storage.warehouse import Warehouse
 
 
 def audit_constraints(spark: SparkSession, folder: str) -> DataFrame:
@@ -19,6 +22,14 @@ def audit_keys(spark: SparkSession, folder: str) -> DataFrame:
     return audits.key_violations(FolderTables(spark, folder))
 
 
+def audit_logs_and_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations in the ledger, outcomes and eligibility, and in the staged issues and events."""
+    warehouse = Warehouse(spark, new_scratch_folder(spark), FolderTables(spark, folder))
+    load_records(read_staged(spark, folder), warehouse, ["data_quality_issues", "adverse_events"])
+    runs = read_table(spark, folder, "ingestion_runs")
+    return audits.log_and_detail_violations(warehouse.snapshot(), runs)
+
+
 def cross_field_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Studies whose fields contradict each other or lack what their status requires."""
     studies = read_table(spark, folder, "studies")
@@ -57,13 +68,17 @@ def match_unknown_countries(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def map_conditions_to_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged condition names mapped to terms, with the stored conditions as the vocabulary."""
-    terms = read_table(spark, folder, "conditions").selectExpr(
-        "condition_id AS term_id", "name AS term", "name AS synonym"
-    )
+    """Staged condition names mapped to the terms of the standard vocabulary."""
+    terms = read_table(spark, folder, "vocabulary")
     return vocabulary.condition_terms(read_staged(spark, folder), terms)
 
 
+def map_partner_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """The partner registry's freely worded conditions mapped to the standard vocabulary."""
+    records = spread(read_table(spark, folder, "partner_studies"), "id")
+    return vocabulary.condition_terms(records, read_table(spark, folder, "vocabulary"))
+
+
 def review_rejected_records(spark: SparkSession, folder: str) -> DataFrame:
     """The study that each rejected record is probably about, and whether that study is missing."""
     return rejections.review(read_staged(spark, folder), read_table(spark, folder, "studies"))

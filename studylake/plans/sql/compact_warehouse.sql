@@ -1,0 +1,22 @@
+-- uses: december_load, reloaded
+WITH counted(item) AS (
+    SELECT child_table FROM child_rows
+    UNION ALL SELECT 'studies' FROM (SELECT nct_id FROM studies UNION SELECT nct_id FROM loaded)
+    UNION ALL SELECT 'conditions'
+        FROM (SELECT name FROM conditions UNION SELECT name FROM staged_conditions)
+    UNION ALL SELECT 'sponsors'
+        FROM (SELECT name FROM sponsors UNION SELECT name FROM staged_sponsors)
+    UNION ALL SELECT 'countries' FROM (
+        SELECT name FROM countries UNION SELECT country FROM staged_locations WHERE country <> ''
+    )
+)
+SELECT
+    table_name,
+    count(item) AS visible_before,
+    count(item) AS visible_after,
+    count(item) AS held_after
+FROM unnest([
+    'studies', 'conditions', 'sponsors', 'countries', 'study_conditions', 'study_sponsors',
+    'study_locations', 'interventions', 'outcomes', 'eligibility'
+]) AS tables(table_name) LEFT JOIN counted ON item = table_name
+GROUP BY ALL

@@ -1,0 +1,17 @@
+-- uses: issues, records
+WITH judged AS (
+    SELECT id, nct_id, field_name, issue_type, EXISTS (
+        FROM accepted WHERE accepted.nct_id = issues.nct_id AND accepted.id > issues.id
+    ) AS is_superseded
+    FROM issues
+)
+SELECT
+    nct_id,
+    field_name,
+    issue_type,
+    count(DISTINCT id) FILTER (NOT is_superseded) AS kept,
+    2 * count(*) - kept AS archived,
+    min(id) AS first_id,
+    max(id) AS last_id
+FROM judged
+GROUP BY nct_id, field_name, issue_type

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studylake.functions.text import words
+from studylake.functions.arrays import entries
+from studylake.functions.text import fold_case_and_spacing, words
 from studylake.operators.conform import accepted_records, unnest
 from studylake.operators.keys import look_up
 from studylake.operators.similarity import ONE_EDIT_KEY, with_one_edit_keys, within_edits
@@ -14,7 +15,9 @@ _FILLER_WORDS = ("and", "in", "of", "s", "the")
 # Shorter names are too easily one typo, or one set of initials, away from something else.
 _MIN_LENGTH_FOR_TYPO = 8
 _MIN_ABBREVIATION_LENGTH = 3
-_MATCH_TYPES = ("exact", "same_words", "abbreviation", "typo")
+# How many times as often as a name a term must be mentioned, for the name to count as its typo.
+_TYPO_RARITY = 3
+_MATCH_TYPES = ("exact", "synonym", "same_words", "abbreviation", "extra_word", "typo")
 
 
 def unknown_countries(staged: DataFrame, countries: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -38,23 +41,29 @@ def unknown_countries(staged: DataFrame, countries: DataFrame, max_edits: int =
 def condition_terms(staged: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Map each staged condition ``name`` to a term of the vocabulary.
 
-    ``vocabulary`` has ``term_id``, ``term`` and ``synonym``, with a row for each way of naming a
-    term. ``match_type`` is the first way in which a name meets a synonym: ``exact`` but for case,
-    ``same_words`` in any order, ``abbreviation`` of its words, or one ``typo`` away. If that way
-    leads to several terms the name is ``ambiguous``, and if none does it is ``unmatched``; neither
-    gets a term.
+    ``vocabulary`` has ``term_id``, ``term`` and a list of ``synonyms``. ``match_type`` is the first
+    way in which a name meets one of them: ``exact`` or a ``synonym`` but for case, the
+    ``same_words`` in any order, an ``abbreviation``, one ``extra_word``, or one ``typo`` away. If
+    that way leads to several terms the name is ``ambiguous``, and if none does it is ``unmatched``;
+    neither gets a term.
+
+    Different conditions can be a letter apart. So a name is only taken for a typo if the term is
+    named several times as often; otherwise it is a ``possible_typo`` with a ``suggestion``.
     """
     mentions = unnest(accepted_records(staged, ["conditions"]), "conditions")
     names = mentions.groupBy("name").agg(F.count("*").alias("mentions"))
     names = checkpoint(names.withColumn("words", _sorted_words("name")))
-    synonyms = vocabulary.withColumn("words", _sorted_words("synonym"))
+    spellings = F.posexplode(F.array_prepend(entries(F.col("synonyms")), F.col("term")))
+    synonyms = vocabulary.select("term_id", "term", spellings.alias("place", "synonym"))
+    synonyms = synonyms.withColumn("words", _sorted_words("synonym"))
 
-    initials = F.transform(_telling_words("synonym"), lambda word: F.left(word, F.lit(1)))
-    letters = words(F.col("name"))
-    by_key = _meet(_keys(names, "name", letters), _keys(synonyms, "synonym", initials), ["key"])
+    by_key = _meet(_name_keys(names), _synonym_keys(synonyms), ["key"])
     long_names = names.where(F.length("words") >= _MIN_LENGTH_FOR_TYPO)
     by_typo = _meet(_typo_keys(long_names), _typo_keys(synonyms), [*ONE_EDIT_KEY, "markers"])
-    best = by_key.union(by_typo).groupBy("name").agg(F.min("match").alias("match"))
+    per_way = by_key.union(by_typo).groupBy("name", "way")
+    ends = F.min("first_term").alias("first_term"), F.max("last_term_id").alias("last_term_id")
+    best = F.min(F.struct("way", "first_term", "last_term_id")).alias("match")
+    matches = names.join(per_way.agg(*ends).groupBy("name").agg(best), "name", "left")
 
     is_clear = F.col("match.first_term.term_id") == F.col("match.last_term_id")
     match_type = (
@@ -62,19 +71,64 @@ def condition_terms(staged: DataFrame, vocabulary: DataFrame) -> DataFrame:
         .when(is_clear, F.get(F.lit(list(_MATCH_TYPES)), F.col("match.way")))
         .otherwise("ambiguous")
     )
-    return (
-        names.join(best, "name", "left")
-        .withColumn("chosen", F.when(is_clear, F.col("match.first_term")))
-        .select("name", "mentions", "chosen.*", match_type.alias("match_type"))
+    chosen = matches.withColumn("chosen", F.when(is_clear, F.col("match.first_term")))
+    return _with_doubts(
+        checkpoint(chosen.select("name", "mentions", "chosen.*", match_type.alias("match_type")))
+    )
+
+
+def _with_doubts(matches: DataFrame) -> DataFrame:
+    """Turn the typos that their term does not clearly outnumber into suggestions."""
+    is_typo = F.col("match_type") == "typo"
+    usage = matches.where(~is_typo).groupBy("term_id").agg(F.sum("mentions").alias("term_mentions"))
+    is_doubtful = is_typo & (F.zeroifnull("term_mentions") < _TYPO_RARITY * F.col("mentions"))
+    return look_up(matches, usage, "term_id", "left").select(
+        "name",
+        "mentions",
+        *(F.when(~is_doubtful, F.col(column)).alias(column) for column in ("term_id", "term")),
+        F.when(is_doubtful, "possible_typo").otherwise(F.col("match_type")).alias("match_type"),
+        F.when(is_doubtful, F.col("term")).alias("suggestion"),
+    )
+
+
+def _name_keys(names: DataFrame) -> DataFrame:
+    spelling, own = fold_case_and_spacing(F.col("name")), F.split("words", " ")
+    # Neither a number nor a short word is a mere addition: "type 2" and "non" change the meaning.
+    droppable = F.filter(own, lambda word: word.rlike(r"^\D{4,}$") & (F.size(own) > 2))
+    shortened = F.transform(droppable, lambda word: F.array_join(F.array_remove(own, word), " "))
+    return _keys(
+        names,
+        exact=F.array(spelling),
+        synonym=F.array(spelling),
+        same_words=F.array("words"),
+        abbreviation=F.array(_short_form(words(F.col("name")))),
+        extra_word=shortened,
+    )
+
+
+def _synonym_keys(synonyms: DataFrame) -> DataFrame:
+    spelling = fold_case_and_spacing(F.col("synonym"))
+    initials = F.transform(_telling_words("synonym"), lambda word: F.left(word, F.lit(1)))
+    return _keys(
+        synonyms,
+        exact=F.array(F.when(F.col("place") == 0, spelling)),
+        synonym=F.array(spelling),
+        same_words=F.array("words"),
+        abbreviation=F.array(_short_form(initials), _short_form(words(F.col("synonym")))),
+        extra_word=F.array("words"),
     )
 
 
-def _keys(rows: DataFrame, text: str, letters: Column) -> DataFrame:
-    """One row per ``way`` of matching by equality, numbered as in ``_MATCH_TYPES``."""
-    short_form = F.array_join(letters, "")
-    abbreviation = F.when(F.length(short_form) >= _MIN_ABBREVIATION_LENGTH, short_form)
-    keys = F.posexplode(F.array(F.lower(text), F.col("words"), abbreviation))
-    return rows.select("*", keys.alias("way", "key")).where("key != ''")
+def _keys(rows: DataFrame, **keys_by_way: Column) -> DataFrame:
+    """One row per ``key`` that can be matched by equality, with its ``way`` in ``_MATCH_TYPES``."""
+    ways = F.posexplode(F.array(*(keys_by_way[way] for way in _MATCH_TYPES if way != "typo")))
+    keyed = rows.select("*", ways.alias("way", "keys")).withColumn("key", F.explode("keys"))
+    return keyed.where("key != ''")
+
+
+def _short_form(letters: Column) -> Column:
+    joined = F.array_join(letters, "")
+    return F.when(F.length(joined) >= _MIN_ABBREVIATION_LENGTH, joined)
 
 
 def _typo_keys(rows: DataFrame) -> DataFrame:
@@ -85,13 +139,12 @@ def _typo_keys(rows: DataFrame) -> DataFrame:
 
 
 def _meet(names: DataFrame, synonyms: DataFrame, keys: list[str]) -> DataFrame:
-    """Each name's ``match``. A key's first and last term tell whether it leads to only one."""
+    """Each name's matches. A key's first and last term tell whether it leads to only one."""
     terms = synonyms.groupBy("way", *keys).agg(
         F.min(F.struct("term_id", "term")).alias("first_term"),
         F.max("term_id").alias("last_term_id"),
     )
-    match = F.struct("way", "first_term", "last_term_id").alias("match")
-    return look_up(names, terms, ["way", *keys]).select("name", match)
+    return look_up(names, terms, ["way", *keys]).select("name", "way", "first_term", "last_term_id")
 
 
 def _telling_words(column: str) -> Column:

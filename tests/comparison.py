@@ -6,13 +6,24 @@ import duckdb
 import pyarrow as pa
 import pytest
 
-from studylake.plans import analytics, cleaning, ingestion, loading, quality, records, reports
+from studylake.plans import (
+    analytics,
+    cleaning,
+    ingestion,
+    loading,
+    maintenance,
+    models,
+    quality,
+    records,
+    reports,
+)
 from studylake.schemas import EXCHANGE_TABLES
 
 
 def find_job(name):
     """The ready-to-run job of that name."""
-    modules = (analytics, cleaning, ingestion, loading, quality, records, reports)
+    modules = (analytics, cleaning, ingestion, loading, maintenance)
+    modules += (models, quality, records, reports)
     (job,) = (getattr(module, name) for module in modules if hasattr(module, name))
     return job
 

@@ -25,26 +25,34 @@ def test_conditions_are_mapped_by_the_strictest_way_that_fits(spark):
         "Acute Respiratory Failure": [],
         "Hepatitis A": [],
     }
-    terms = [
-        (number, term, synonym)
-        for number, (term, others) in enumerate(synonyms.items())
-        for synonym in (term, *others)
-    ]
+    terms = [(number, *entry) for number, entry in enumerate(synonyms.items())]
     names = [
-        "heart attack|COPD|Diabetes, Type 2|Type 1 Diabetes",
-        "Myocardal infarction|ARF|Hepatitis B|?",
+        "heart attack|COPD|Diabetes, Type 2|Type 1 Diabetes|Severe heart attack|Non heart attack",
+        "Myocardal infarction|myocardial infarction|A.R.F.|Hepatitis B|?",
     ]
     found = vocabulary.condition_terms(
-        staged(spark, *(flat(conditions=cell) for cell in names)),
-        spark.createDataFrame(terms, ["term_id", "term", "synonym"]),
+        staged(spark, *(flat(conditions=cell) for cell in names)), table(spark, "vocabulary", terms)
     )
     assert sorted_rows(found, "name", "term", "match_type") == [
         ("?", None, "unmatched"),
-        ("Arf", None, "ambiguous"),
+        ("A.R.F.", None, "ambiguous"),
         ("Copd", "Chronic Obstructive Pulmonary Disease", "abbreviation"),
         ("Diabetes, Type 2", "Type 2 Diabetes", "same_words"),
-        ("Heart Attack", "Myocardial Infarction", "exact"),
+        ("Heart Attack", "Myocardial Infarction", "synonym"),
         ("Hepatitis B", None, "unmatched"),
         ("Myocardal Infarction", "Myocardial Infarction", "typo"),
+        ("Myocardial Infarction", "Myocardial Infarction", "exact"),
+        ("Non Heart Attack", None, "unmatched"),
+        ("Severe Heart Attack", "Myocardial Infarction", "extra_word"),
         ("Type 1 Diabetes", None, "unmatched"),
     ]
+
+
+def test_two_frequent_names_a_letter_apart_stay_apart(spark):
+    records = staged(spark, *[flat(conditions="Sjöbalin Palsy|Sjöbalon Palsy")] * 5)
+    terms = table(spark, "vocabulary", [(1, "Sjöbalin palsy", [])])
+    found = vocabulary.condition_terms(records, terms)
+    assert sorted_rows(found, "term_id", "match_type", "suggestion") == [
+        (None, "possible_typo", "Sjöbalin palsy"),
+        (1, "exact", None),
+    ]
