@@ -4,6 +4,7 @@ import json
 from datetime import UTC, datetime
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -74,11 +75,21 @@ def warehouse_tables(spark, **rows):
     return {name: _frame(spark, WAREHOUSE_TABLES[name], content) for name, content in rows.items()}
 
 
+def write_tables(folder, **rows):
+    """An exchange folder with the given rows, and all other tables empty."""
+    for name, schema in EXCHANGE_TABLES.items():
+        pq.write_table(_arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def _frame(spark, schema, rows):
     """Handing the rows over as Arrow spares each job the start of Python workers."""
+    return spark.createDataFrame(_arrow_table(schema, rows))
+
+
+def _arrow_table(schema, rows):
     dicts = [row if isinstance(row, dict) else dict(zip(schema, row, strict=True)) for row in rows]
-    arrow_schema = to_arrow_schema(StructType.fromDDL(ddl(schema)))
-    return spark.createDataFrame(pa.Table.from_pylist(dicts, arrow_schema))
+    return pa.Table.from_pylist(dicts, to_arrow_schema(StructType.fromDDL(ddl(schema))))
 
 
 def rows_of(frame, *columns):
