@@ -97,8 +97,8 @@ def labelled_tokens(
     """Training samples for a corpus in which nobody has marked the secrets.
 
     Ordinary are up to ``max_words`` distinct words and numbers from up to ``max_documents`` ids,
-    both chosen by hash, also in the usual spellings of identifiers. Random are their digests in
-    the usual encodings of keys.
+    both chosen by hash, also spelled as identifiers and with serial numbers. Random are their
+    digests in the usual encodings of keys.
     """
     draw = F.xxhash64("doc_id").alias("draw")
     drawn = F.broadcast(documents.select(draw).orderBy("draw").limit(max_documents))
@@ -112,6 +112,7 @@ def labelled_tokens(
     spellings = (
         F.concat(lower, title),
         F.concat(title, F.length("word").cast("string"), title),
+        F.concat_ws("_", lower, F.crc32("word")),
         *(F.concat_ws(separator, lower, lower) for separator in "_-/"),
         F.upper(F.concat_ws("_", lower, lower)),
     )

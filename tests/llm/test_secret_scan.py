@@ -56,7 +56,8 @@ def test_labelled_samples_tell_unseen_keys_from_unseen_identifiers(spark):
 
 def test_a_corpus_can_supply_its_own_samples(spark):
     rng = random.Random(3)
-    corpus = documents(spark, [f"{prose(rng, 200)} {rng.randrange(10**12)}" for _ in range(40)])
+    corpus = documents(spark, [prose(rng, 200) for _ in range(40)])
     model = fit_randomness_model(labelled_tokens(corpus))
     text = "é badefigo_hukalemi_nupura kaleMinupuRasetivo 4111222233334444 xQ7rT2mZ9vLp4WcY8bNs3KdH"
     assert spans_of(spark, [text], model) == [[("random", len(text) - 24, len(text))]]
+    assert not any(spans_of(spark, [str(rng.randrange(10**19)) for _ in range(100)], model))
