@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from studylake.concurrency import spread
 from studylake.llm import mixing, quality_rules, secret_scan, sharding
 from studylake.llm.embedding_dedup import near_duplicate_vectors
 from studylake.llm.line_dedup import remove_repeated_lines
@@ -50,7 +51,7 @@ def standard_codec(tokenizer_dir: str | None = None) -> PieceCodec:
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, with its abusive clauses and the weight of its worst passage."""
-    documents = read_documents(spark, folder)
+    documents = _spread_texts(spark, folder)
     model = fit_toxicity_model(documents, read_training_labels(spark, folder))
     scored = score_toxicity(documents, model)
     return scored.select(*_prediction(MIN_TOXIC_SCORE), "n_clauses", "passage_weight")
@@ -58,19 +59,19 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without the three-line passages that occurred before."""
-    cleaned = remove_repeated_lines(read_documents(spark, folder))
-    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines")
+    return remove_repeated_lines(read_documents(spark, folder).select("doc_id", "text"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's group of near copies, and whether it is the one to keep."""
-    return near_duplicate_groups(read_documents(spark, folder))
+    return near_duplicate_groups(_spread_texts(spark, folder))
 
 
 def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard and slot, its size and checksum, and its shard if one is added.
 
-    The ``law`` is ``key``: nothing but the id and the number of shards decides the shard.
+    The ``law`` is ``key``: nothing but the id and the number of shards decides the shard. A null
+    text has no bytes, so its checksum is 0.
     """
     content = F.coalesce("text", F.lit("")).cast("binary")
     records = read_documents(spark, folder).select(
@@ -119,14 +120,14 @@ def mixing_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's probability of being of good quality."""
-    documents = read_documents(spark, folder)
+    documents = _spread_texts(spark, folder)
     network = fit_quality_network(documents, read_training_labels(spark, folder))
     return score_quality(documents, network).select(*_prediction(MIN_QUALITY_SCORE))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of their decoded text."""
-    return encode_and_decode(read_documents(spark, folder), standard_codec()).select(
+    return encode_and_decode(_spread_texts(spark, folder), standard_codec()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
@@ -136,12 +137,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's counts and verdict, under cutoffs that are calibrated per language."""
-    documents = read_documents(spark, folder).select("doc_id", "lang", "text")
+    documents = _spread_texts(spark, folder, "lang")
     counted = materialize(quality_rules.with_counts(documents).drop("text"))
     cutoffs = quality_rules.calibrate_cutoffs(counted, read_labels(spark, folder))
     return quality_rules.apply_cutoffs(counted, cutoffs).drop("lang", "n_lines", "n_capitals")
 
 
+def _spread_texts(spark: SparkSession, folder: str, *more_columns: str) -> DataFrame:
+    """Ids and texts, dealt to all cores if the table has too few splits to keep them busy."""
+    return spread(read_documents(spark, folder).select("doc_id", "text", *more_columns), "doc_id")
+
+
 def _prediction(min_score: float) -> list[Column | str]:
     predicted = (F.col("score") >= min_score).cast("int").alias("predicted")
     return ["doc_id", is_held_out().alias("held_out"), "score", predicted]
