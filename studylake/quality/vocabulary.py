@@ -14,7 +14,9 @@ from studylake.storage.scratch import checkpoint
 _FILLER_WORDS = ("and", "in", "of", "s", "the")
 # Shorter names are too easily one typo, or one set of initials, away from something else.
 _MIN_LENGTH_FOR_TYPO = 8
-_MIN_ABBREVIATION_LENGTH = 3
+_ABBREVIATION_LENGTHS = (3, 8)
+# All swaps of a text take the square of its length, and anything longer is a sentence, not a name.
+_MAX_LENGTH_FOR_SWAPS = 1000
 # How many times as often as a name a term must be mentioned, for the name to count as its typo.
 _TYPO_RARITY = 3
 _MATCH_TYPES = ("exact", "synonym", "same_words", "abbreviation", "extra_word", "typo")
@@ -43,7 +45,7 @@ def condition_terms(staged: DataFrame, vocabulary: DataFrame) -> DataFrame:
 
     ``vocabulary`` has ``term_id``, ``term`` and a list of ``synonyms``. ``match_type`` is the first
     way in which a name meets one of them: ``exact`` or a ``synonym`` but for case, the
-    ``same_words`` in any order, an ``abbreviation``, one ``extra_word``, or one ``typo`` away. If
+    ``same_words`` in any order, an ``abbreviation``, one ``extra_word``, or a ``typo`` apart. If
     that way leads to several terms the name is ``ambiguous``, and if none does it is ``unmatched``;
     neither gets a term.
 
@@ -103,6 +105,7 @@ def _name_keys(names: DataFrame) -> DataFrame:
         same_words=F.array("words"),
         abbreviation=F.array(_short_form(words(F.col("name")))),
         extra_word=shortened,
+        typo=_with_letters_swapped(F.col("words")),
     )
 
 
@@ -116,26 +119,38 @@ def _synonym_keys(synonyms: DataFrame) -> DataFrame:
         same_words=F.array("words"),
         abbreviation=F.array(_short_form(initials), _short_form(words(F.col("synonym")))),
         extra_word=F.array("words"),
+        typo=F.array("words"),
     )
 
 
 def _keys(rows: DataFrame, **keys_by_way: Column) -> DataFrame:
     """One row per ``key`` that can be matched by equality, with its ``way`` in ``_MATCH_TYPES``."""
-    ways = F.posexplode(F.array(*(keys_by_way[way] for way in _MATCH_TYPES if way != "typo")))
+    ways = F.posexplode(F.array(*(keys_by_way[way] for way in _MATCH_TYPES)))
     keyed = rows.select("*", ways.alias("way", "keys")).withColumn("key", F.explode("keys"))
     return keyed.where("key != ''")
 
 
 def _short_form(letters: Column) -> Column:
     joined = F.array_join(letters, "")
-    return F.when(F.length(joined) >= _MIN_ABBREVIATION_LENGTH, joined)
+    return F.when(F.length(joined).between(*_ABBREVIATION_LENGTHS), joined)
 
 
 def _typo_keys(rows: DataFrame) -> DataFrame:
-    """Numbers and short words must agree: type 1 is no typo of type 2, nor stage II of III."""
-    markers = F.regexp_extract_all("words", F.lit(r"\d+|(?<!\S)\S{1,3}(?!\S)"), 0)
-    marked = rows.withColumns({"markers": markers, "way": F.lit(_MATCH_TYPES.index("typo"))})
-    return with_one_edit_keys(marked, "words")
+    """Keys for a character that is missing, added or wrong."""
+    marks = {"markers": _markers(F.col("words")), "way": F.lit(_MATCH_TYPES.index("typo"))}
+    return with_one_edit_keys(rows.withColumns(marks), "words")
+
+
+def _with_letters_swapped(text: Column) -> Column:
+    is_telling = F.length(text).between(_MIN_LENGTH_FOR_TYPO, _MAX_LENGTH_FOR_SWAPS)
+    places = F.when(is_telling, F.sequence(F.lit(1), F.length(text) - 1))
+    swaps = F.transform(places, lambda at: F.overlay(text, F.reverse(F.substring(text, at, 2)), at))
+    return F.filter(swaps, lambda swapped: _markers(swapped) == _markers(text))
+
+
+def _markers(text: Column) -> Column:
+    """Numbers and short words must agree: type 1 is no typo of type 2, nor stage IV of VI."""
+    return F.regexp_extract_all(text, F.lit(r"\d+|(?<!\S)\S{1,3}(?!\S)"), 0)
 
 
 def _meet(names: DataFrame, synonyms: DataFrame, keys: list[str]) -> DataFrame:

@@ -28,7 +28,7 @@ def test_conditions_are_mapped_by_the_strictest_way_that_fits(spark):
     terms = [(number, *entry) for number, entry in enumerate(synonyms.items())]
     names = [
         "heart attack|COPD|Diabetes, Type 2|Type 1 Diabetes|Severe heart attack|Non heart attack",
-        "Myocardal infarction|myocardial infarction|A.R.F.|Hepatitis B|?",
+        "Myocardal infarction|myocardial infarction|A.R.F.|Haert attack|Hepatitis B|?",
     ]
     found = vocabulary.condition_terms(
         staged(spark, *(flat(conditions=cell) for cell in names)), table(spark, "vocabulary", terms)
@@ -38,6 +38,7 @@ def test_conditions_are_mapped_by_the_strictest_way_that_fits(spark):
         ("A.R.F.", None, "ambiguous"),
         ("Copd", "Chronic Obstructive Pulmonary Disease", "abbreviation"),
         ("Diabetes, Type 2", "Type 2 Diabetes", "same_words"),
+        ("Haert Attack", "Myocardial Infarction", "typo"),
         ("Heart Attack", "Myocardial Infarction", "synonym"),
         ("Hepatitis B", None, "unmatched"),
         ("Myocardal Infarction", "Myocardial Infarction", "typo"),
