@@ -9,7 +9,6 @@ from importlib.resources import files
 
 # Values that a job is free to choose, and that its statement therefore leaves out.
 FREE_COLUMNS = {
-    "compact_warehouse": ("held_before",),
     "ingest_run_ledger": ("run_id", "error_message"),
     "merge_conditions": ("condition_id",),
     "merge_countries": ("country_id",),

@@ -11,7 +11,6 @@ from studylake.plans import (
     cleaning,
     ingestion,
     loading,
-    maintenance,
     models,
     quality,
     records,
@@ -22,8 +21,7 @@ from studylake.schemas import EXCHANGE_TABLES
 
 def find_job(name):
     """The ready-to-run job of that name."""
-    modules = (analytics, cleaning, ingestion, loading, maintenance)
-    modules += (models, quality, records, reports)
+    modules = (analytics, cleaning, ingestion, loading, models, quality, records, reports)
     (job,) = (getattr(module, name) for module in modules if hasattr(module, name))
     return job
 
