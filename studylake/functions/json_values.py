@@ -22,7 +22,6 @@ _OPENING_QUOTE = r'(?<!\\)"'
 _SPACES_AND_BRACKET = r"(?: |\\u0{2}20)*+(?:[\[{]|\\u0{2}[57][bB])"
 _BRACKETED_VALUE = rf"{_OPENING_QUOTE}[\[{{]{REST_OF_STRING}(?!:)"
 # Numbers that do not survive being read and printed: fractions, exponents and minus zero.
-_MAY_HOLD_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d++[.eE])"
 _UP_TO_FRAGILE_NUMBER = (
     rf'\G((?:[^"\d-]++|"{REST_OF_STRING}|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
@@ -51,29 +50,23 @@ def is_one_object(text: Column) -> Column:
     return bind(quick_reading(text, T.StructType().add("any", "string")), is_flawless)
 
 
-def may_respell_numbers(text: Column) -> Column:
-    """Whether a quick reading might print one of the text's numbers differently."""
-    return text.rlike(_MAY_HOLD_FRAGILE_NUMBER)
-
-
-def member(document: Column, kind: T.DataType, path: str) -> Column:
+def member(document: str, kind: T.DataType, path: str) -> Column:
     """The value at a dotted path. A map holds every repeat of a key, so the last is looked up."""
-    for key in path.split("."):
-        if isinstance(kind, T.MapType):
-            from_end = F.array_position(F.reverse(F.map_keys(document)), key).cast("int")
-            document = F.get(F.reverse(F.map_values(document)), from_end - 1)
-            kind = kind.valueType
-        else:
-            document, kind = document[key], kind[key].dataType
-    return document
+    *parents, key = path.split(".")
+    for parent in parents:
+        document, kind = f"{document}.`{parent}`", kind[parent].dataType
+    if not isinstance(kind, T.MapType):
+        return F.col(f"{document}.`{key}`")
+    from_end = F.array_position(F.reverse(F.map_keys(document)), key).cast("int")
+    return F.get(F.reverse(F.map_values(document)), from_end - 1)
 
 
-def has_bracketed_text(parsed: Iterable[tuple[Column, T.DataType]]) -> Column:
-    """Whether any text in some parsed values could be the JSON text of a list or an object.
+def has_suspect_text(parsed: Iterable[tuple[Column, T.DataType]]) -> Column:
+    """Whether any text in some parsed values could have been a list, an object or a fragile number.
 
-    The values, given with their types, may be text, objects, or lists of either.
+    The values, given with their types, may be variants, text, objects, or lists of the last two.
     """
-    texts, lists = [], []
+    texts, lists, variants = [], [], []
     for value, kind in parsed:
         is_list = isinstance(kind, T.ArrayType)
         found, element = (lists, kind.elementType) if is_list else (texts, kind)
@@ -81,11 +74,17 @@ def has_bracketed_text(parsed: Iterable[tuple[Column, T.DataType]]) -> Column:
             found.append(value)
         elif isinstance(element, T.StructType):
             found += [value[f.name] for f in element if isinstance(f.dataType, T.StringType)]
+        elif isinstance(element, T.VariantType):
+            variants.append(value.cast("string"))
 
-    def is_bracketed(text: Column) -> Column:
-        return text.startswith("[") | text.startswith("{")
+    def is_suspect(text: Column) -> Column:
+        # Such a number is printed with a point, as 0 or as "Infinity", which all sort before ":".
+        looks_fragile = text.contains(".") | (text == "0") | text.endswith('Infinity"')
+        return text.startswith("[") | text.startswith("{") | (text < ":") & looks_fragile
 
-    return F.exists(F.array(F.array(*texts), *lists), lambda values: F.exists(values, is_bracketed))
+    in_text = F.exists(F.array(F.array(*texts), *lists), lambda own: F.exists(own, is_suspect))
+    holds_number = F.concat_ws(",", *variants).rlike(r"(?:^|[\[,])-?\d")
+    return in_text | holds_number
 
 
 def careful_reading(text: Column, schema: T.StructType) -> Column:

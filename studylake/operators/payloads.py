@@ -152,8 +152,7 @@ def with_lookup_id(records: DataFrame) -> DataFrame:
 
     It is trimmed but not checked: judging a record is left to the load.
     """
-    schema = _schema_of(dict.fromkeys(_LOOKUP_ID_PATHS, _ANY))
-    parsed = records.withColumn("document", F.from_json("payload", schema, STRICT_JSON))
+    parsed = records.withColumn("document", F.from_json("payload", _lookup_schema(), STRICT_JSON))
     return parsed.select(*records.columns, _lookup_id())
 
 
@@ -164,9 +163,14 @@ def with_top_level_values(staged: DataFrame) -> DataFrame:
     return parsed.withColumns({"n_keys": F.size("values"), "n_filled": F.array_size(filled)})
 
 
+def _lookup_schema() -> T.StructType:
+    return _schema_of(dict.fromkeys(_LOOKUP_ID_PATHS, _ANY))
+
+
 @cache
 def _lookup_id() -> Column:
-    texts = (json_values.as_text(F.col(_inside("document", path))) for path in _LOOKUP_ID_PATHS)
+    values = (member("document", _lookup_schema(), path) for path in _LOOKUP_ID_PATHS)
+    texts = map(json_values.as_text, values)
     return trim(F.coalesce(*map(empty_to_null, texts))).alias("nct_id")
 
 
@@ -175,12 +179,8 @@ def _readings(fields: tuple[str, ...]) -> tuple[Column, Column]:
     """The payload's first ``reading``, and its ``document`` and ``is_nested`` after any second."""
     kinds = _kinds_of_all(fields)
     payload, schema = F.col("payload"), _schema_of(kinds)
-    parts = [(member(F.col("parsed"), schema, path), kind) for path, kind in kinds.items()]
-    is_doubtful = (
-        ~json_values.is_flawless(F.col("reading"))
-        | json_values.has_bracketed_text(parts)
-        | json_values.may_respell_numbers(payload)
-    )
+    parts = [(member("parsed", schema, path), kind) for path, kind in kinds.items()]
+    is_doubtful = ~json_values.is_flawless(F.col("reading")) | json_values.has_suspect_text(parts)
     careful = json_values.careful_reading(payload, schema)
     document = F.when(is_doubtful, careful).otherwise(F.col("parsed"))
     # Behind a generator, the parse is not copied into each filter that gets pushed down.
@@ -205,14 +205,14 @@ def _raw_values(fields: tuple[str, ...]) -> list[Column]:
 
 def _raw_value(field: str, schema: T.StructType) -> Column:
     def if_nested(path: str | None) -> Column:
-        return F.when(F.col("is_nested"), member(F.col("document"), schema, path) if path else None)
+        return F.when(F.col("is_nested"), member("document", schema, path) if path else None)
 
     if field in NESTED_PARTS:
         path, kind = NESTED_PARTS[field]
         value = entries(if_nested(path)) if isinstance(kind, T.ArrayType) else if_nested(path)
     else:
         path, keys = TEXT_FIELDS[field]
-        cells = [_inside("document", key) for key in keys]
+        cells = [member("document", schema, key) for key in keys]
         value = if_nested(path).otherwise(F.coalesce(*cells) if cells else None)
     return value.alias(f"raw_{field}")
 
@@ -237,7 +237,3 @@ def _schema_of(kinds: dict[str, T.DataType]) -> T.StructType:
         below.setdefault(key, {})[rest] = kind
     members = {key: rest[""] if "" in rest else _schema_of(rest) for key, rest in below.items()}
     return _object(**members)
-
-
-def _inside(column: str, path: str) -> str:
-    return ".".join(f"`{key}`" for key in (column, *path.split(".")))

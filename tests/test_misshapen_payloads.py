@@ -101,7 +101,7 @@ def test_repeated_keys_and_fractions_read_alike_for_any_choice_of_columns(spark)
 
 @pytest.mark.parametrize("title", ["T", "[18F] T"])
 def test_numbers_are_logged_as_they_were_spelled(spark, title):
-    numbers = ["-1.50", "-1e3", "3000000000.0", "-5.0"]
+    numbers = ["-1.50", "-1e3", "3000000000.0", "-5.0", "1e999", "-1e999"]
     start = f'{{"x":{{"a":1,"a":2}}, "nct_id": "{STUDY}", "title": "{title}, 1.50", "enrollment": '
     records = conform(staged(spark, *(f"{start}{number}}}" for number in numbers)), ["issues"])
     found = rows_of(records, "brief_title", "issues.raw_value")
