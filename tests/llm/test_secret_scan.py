@@ -1,12 +1,11 @@
 """Finding secrets. Every key, token and password here is made up for the test."""
 
-import builtins
-import os
 import random
 import string
 import unittest
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.secret_scan import find_secrets, fit_randomness_model, labelled_tokens
@@ -45,8 +44,7 @@ def test_patterns_match_what_python_finds(spark):
 
 def test_labelled_samples_tell_unseen_keys_from_unseen_identifiers(spark):
     rng = random.Random(2)
-    owners = builtins, os, unittest.TestCase, F, pa
-    names = sorted({name for owner in owners for name in dir(owner)})
+    names = sorted({*F.__all__, *dir(unittest.TestCase), *dir(DataFrame), *dir(pa.Table)})
     ordinary = [*names[::2], None, "", "é"]
     model = fit_randomness_model(samples(spark, ordinary, random_keys(rng, 500)))
     identifiers = [name for name in names[1::2] if len(name) >= 16]
