@@ -189,7 +189,7 @@ class TableStore:
         return self.read_folder(table, self._pattern(folder, first, last))
 
     def _pattern(self, folder: str, first: int, last: int) -> str:
-        return f"{self.root}/{{{','.join(_version_prefixes(first, last))}}}*/{folder}"
+        return f"{self.root}/{{{','.join(_version_patterns(first, last))}}}*/{folder}"
 
 
 class Commit:
@@ -259,10 +259,10 @@ def fit_schema(rows: DataFrame, schema: Schema) -> DataFrame:
     )
 
 
-def _version_prefixes(first: int, last: int) -> Iterator[str]:
-    """The fewest leading digits that stand for exactly the versions from ``first`` to ``last``."""
+def _version_patterns(first: int, last: int) -> Iterator[str]:
+    """A few glob patterns that together match exactly the versions from ``first`` to ``last``."""
     while first <= last:
         aligned = (digits for digits in range(_VERSION_DIGITS) if first % 10**digits == 0)
         free = max(digits for digits in aligned if first + 10**digits <= last + 1)
-        yield f"{first:0{_VERSION_DIGITS}d}"[: _VERSION_DIGITS - free]
+        yield f"{first:0{_VERSION_DIGITS}d}"[: _VERSION_DIGITS - free] + "[0-9]" * free
         first += 10**free

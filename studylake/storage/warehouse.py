@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studylake.schemas import WAREHOUSE_TABLES, Schema
-from studylake.storage.store import TableStore
+from studylake.storage.store import Tables, TableStore
 
 NAME_TABLES = ("conditions", "sponsors", "countries")
 CHILD_TABLES = (
@@ -47,6 +47,11 @@ class Warehouse(TableStore):
         """The table's columns, and ``load_no`` if its rows can be replaced."""
         return self.schemas[table] | ({"load_no": "bigint"} if table in REPLACED_BY else {})
 
+    def create(self, contents: Tables | None = None) -> None:
+        """Create the missing tables. Another warehouse's ``replaced_keys`` mean nothing here."""
+        wanted = (self.schemas.keys() - {"replaced_keys"}) & set(contents or ())
+        super().create({table: contents[table] for table in wanted})
+
     def read(
         self, table: str, version: int | None = None, studies: DataFrame | None = None
     ) -> DataFrame:
@@ -59,12 +64,18 @@ class Warehouse(TableStore):
         if studies is not None:
             rows = rows.join(studies, "nct_id", "left_semi")
         if table in REPLACED_BY and added is not None:
-            replaced = self.read("replaced_keys", version).where(F.array_contains("tables", table))
-            has_key = F.col(REPLACED_BY[table]).cast("string") == F.col("key")
-            is_older = F.zeroifnull("load_no") < F.col("replaced_in")
-            rows = rows.join(replaced, has_key & is_older, "left_anti")
+            rows = self._without_replaced(rows, table, version)
             if table == "studies":
                 is_latest = F.col("load_no") == self.last_increment(table, version)
                 action = F.when(is_latest, F.col("load_action")).otherwise("kept")
                 rows = rows.withColumn("load_action", action)
         return rows.select(*self.schemas[table])
+
+    def _without_replaced(self, rows: DataFrame, table: str, version: int | None) -> DataFrame:
+        _, replaced = self.parts("replaced_keys", version)
+        if replaced is None:
+            return rows
+        has_key = F.col(REPLACED_BY[table]).cast("string") == F.col("key")
+        is_older = F.zeroifnull("load_no") < F.col("replaced_in")
+        in_table = replaced.where(F.array_contains("tables", table))
+        return rows.join(in_table, has_key & is_older, "left_anti")

@@ -78,6 +78,17 @@ def test_compaction_leaves_the_folders_of_other_jobs_to_their_owner(spark, lake)
     assert old == ["0000000001/studies.added", "0000000001/replaced_keys"]
 
 
+def test_a_warehouse_started_from_another_loses_no_study_at_its_next_load(spark, lake, tmp_path):
+    for _ in range(2):
+        load_records(staged(spark, flat()), lake.warehouse, ["studies"])
+    seeded = Warehouse(spark, str(tmp_path / "seeded"), lake.warehouse.snapshot())
+    copied = Warehouse(spark, str(tmp_path / "copied"))
+    copied.create(lake.warehouse.snapshot())
+    for warehouse in (seeded, copied):
+        load_records(staged(spark, flat(OTHER_STUDY)), warehouse, ["studies"])
+        assert sorted_rows(warehouse.read("studies"), "nct_id") == [(STUDY,), (OTHER_STUDY,)]
+
+
 def test_pruning_keeps_each_current_problem_once(spark, lake, tmp_path):
     untitled = flat(title="")
     records = staged(spark, flat(sex="?"), untitled, flat(sex="!"), untitled, flat("bad"))

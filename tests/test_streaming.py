@@ -136,6 +136,8 @@ def test_a_running_load_ends_like_one_batch_load(spark, lake, data_dir, tmp_path
 
     def summary(warehouse):
         sizes = {name: rows.count() for name, rows in warehouse.snapshot().items()}
+        # Each load notes its own keys, so only this bookkeeping depends on the number of loads.
+        del sizes["replaced_keys"]
         return sizes, sorted_rows(warehouse.read("studies"), "nct_id", "staged_id", "brief_title")
 
     assert summary(lake.warehouse) == summary(at_once)
