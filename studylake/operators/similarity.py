@@ -68,7 +68,17 @@ def within_edits(queries: DataFrame, entries: DataFrame, max_edits: int) -> Data
         .where((edits_behind <= max_edits - F.col("segment_no")) & (start + F.col("shift") >= 0))
         .withColumn("segment", F.substr("query", start + F.col("shift") + 1, width))
     )
-    candidates = probes.join(indexed, ["entry_length", "segment_no", "segment"])
+    key = F.xxhash64("entry_length", "segment_no", "segment").alias("key")
+    probes, indexed = probes.select("query", key), indexed.select("entry", key)
+    # Tiles are for segments that are common on both sides; adaptive execution splits the others.
+    sizes = (
+        probes.groupBy("key")
+        .agg(F.count("*").alias("n_probes"))
+        .join(indexed.groupBy("key").agg(F.count("*").alias("n_entries")), "key")
+        .select("key", F.least("n_probes", "n_entries").alias("size"))
+    )
+    sides = (look_up(side, sizes, "key") for side in (probes, indexed))
+    candidates = tiled_join(*sides, "key", "query", "entry")
     return (
         candidates.select("query", "entry", F.levenshtein("query", "entry").alias("distance"))
         .where(F.col("distance") <= max_edits)

@@ -72,8 +72,9 @@ def test_components_of_a_long_chain_a_star_and_strays(spark):
     assert sorted(sorted(members) for _, members in found) == sorted(map(sorted, expected))
 
 
-@pytest.mark.parametrize("max_edits", [1, 2])
-def test_every_text_within_the_edit_distance_is_found(spark, max_edits):
+@pytest.mark.parametrize(("max_edits", "tile_rows"), [(1, 512), (2, 512), (2, 4)])
+def test_every_text_within_the_edit_distance_is_found(spark, monkeypatch, max_edits, tile_rows):
+    monkeypatch.setattr(pairs, "TILE_ROWS", tile_rows)
     rng = random.Random(max_edits)
     texts = {"".join(rng.choices("aé診𝔘", k=rng.randrange(8))) for _ in range(250)}
     frame = spark.createDataFrame([(text, text) for text in texts], "query string, entry string")
