@@ -3,6 +3,10 @@
 On unit vectors, a high cosine is a short Euclidean distance. Each table cuts several Gaussian
 projections into intervals, and vectors that fall into the same intervals share a bucket. Tasks
 check each bucket with one exact matrix product and return counts and spanning links, never pairs.
+
+Vectors within half the linking angle of one centre are all linked with each other. Such a *clique*
+is looked for wherever buckets are crowded. Its links follow from its size, so its members only meet
+outsiders, and a huge group of close copies costs time in proportion to its size, not to its square.
 """
 
 import math
@@ -10,12 +14,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.frames import as_lookup, packed, unpacked, with_connected_minimum
 from studylake.llm.tasks import with_computed
-from studylake.storage.scratch import materialize, temporary_folder
+from studylake.operators.keys import latest_per_key, look_up
+from studylake.storage.scratch import checkpoint, materialize, temporary_folder
 
 # The width of an interval, in units of the largest distance that still links two vectors.
 INTERVAL_WIDTH = 5.0
@@ -24,6 +29,8 @@ BUCKET_ROWS = 128
 MIN_PROJECTIONS = 4
 MAX_PROJECTIONS = 24
 
+# Taken off a clique's radius, in radians, so that rounding never links a pair below the threshold.
+_ANGLE_MARGIN = 1e-6
 _FINDINGS = "node long, root long, links long"
 
 
@@ -79,7 +86,7 @@ def near_duplicate_vectors(
     nothing, nor are vectors of different lengths. Repeated rows are linked with each other.
 
     Equal vectors are compared once. A bucket of more than ``block_rows`` different ones is split,
-    and each pair of its blocks is a task of its own.
+    and each pair of its blocks is a task of its own, unless both belong to its largest clique.
     """
     if not (0 < min_cosine < 1 and 0 < max_miss < 1):
         raise ValueError("the cosine and the chance of a miss must lie between 0 and 1")
@@ -103,13 +110,18 @@ def near_duplicate_vectors(
         hashed = with_computed(
             nodes, "vector", "buckets array<long>", lambda vector: (hashes.buckets(vector),)
         )
+        hashed = materialize(hashed, folder)
+        crowds = _crowds(hashed, block_rows, folder)
+        cliques = _cliques(crowds, nodes, min_cosine, folder)
+        splits = materialize(_splits(crowds, cliques, block_rows), folder)
+        hashed = hashed.join(as_lookup(cliques.drop("links")), "node", "left")
         n_packs = n_nodes * hashes.tables // (4 * block_rows) + 1
-        found = materialize(
-            _tiled(materialize(hashed, folder), n_packs, block_rows, folder)
+        checked = (
+            _tiled(hashed, splits, n_packs)
             .groupBy("pack", "low", "high")
-            .applyInArrow(lambda pack: _check(pack, min_cosine), _FINDINGS),
-            folder,
+            .applyInArrow(lambda pack: _check(pack, min_cosine), _FINDINGS)
         )
+        found = materialize(checked, folder).union(cliques)
         totals = found.groupBy("node").agg(F.sum("links").alias("links"))
         groups = with_connected_minimum(nodes.drop("vector"), found.drop("links"), "first_id")
         groups = materialize(groups.join(totals, "node", "left"))
@@ -125,23 +137,106 @@ def near_duplicate_vectors(
     )
 
 
-def _tiled(hashed: DataFrame, n_packs: int, block_rows: int, folder: str) -> DataFrame:
-    """Deal small buckets into packs, and copy each block of a large one to all its pairings."""
+def _crowds(hashed: DataFrame, block_rows: int, folder: str) -> DataFrame:
+    """Each ``node`` of each ``bucket`` that overflows a block, with the bucket's ``size``."""
+    entries = hashed.select("node", F.explode("buckets").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
+    crowded = materialize(sizes.where(F.col("size") > block_rows), folder)
+    return materialize(entries.join(as_lookup(crowded), "bucket"), folder)
+
+
+def _cliques(crowds: DataFrame, nodes: DataFrame, min_cosine: float, folder: str) -> DataFrame:
+    """Each ``node`` of a ``clique``, which is named after a member, with its ``links`` inside it.
+
+    Its centre is the mean of one leader's followers. A poor centre makes the clique smaller, but
+    never wrong.
+    """
+    if crowds.isEmpty():
+        return crowds.selectExpr("node", "node AS clique", "0L AS links").limit(0)
+    followers = materialize(_followers(crowds, nodes, min_cosine, folder), folder)
+    centres = (
+        followers.select("leader", F.posexplode("unit").alias("axis", "value"))
+        .groupBy("leader", "axis")
+        .agg(F.avg("value").alias("value"))
+        .groupBy("leader")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("centre"))
+        .withColumn("length", F.sqrt(_dot("centre", "centre")))
+    )
+    radius = max(math.acos(min_cosine) / 2 - _ANGLE_MARGIN, 0.0)
+    is_inside = _dot("unit", "centre") > math.cos(radius) * F.col("length")
+    members = look_up(followers, centres, "leader").where(is_inside)
+    members = checkpoint(members.select("node", "leader", "copies"))
+    totals = members.groupBy("leader").agg(
+        F.min("node").alias("clique"), F.sum("copies").alias("total")
+    )
+    links = (F.col("total") - F.col("copies")).alias("links")
+    return materialize(look_up(members, totals, "leader").select("node", "clique", links), folder)
+
+
+def _followers(crowds: DataFrame, nodes: DataFrame, min_cosine: float, folder: str) -> DataFrame:
+    """Nodes with their ``unit`` vector and a ``leader`` that they are linked to.
+
+    Each crowded bucket offers its node of highest hash, and a node takes the highest linked offer.
+    Close copies therefore agree on one leader, even where another crowd shares some of its buckets.
+    """
+    crowded = nodes.join(crowds, "node", "left_semi")
+    units = with_computed(
+        crowded, "vector", "unit array<double>", lambda vector: (_normalized(np.array(vector)),)
+    )
+    units = materialize(units.select("node", "copies", "unit"), folder)
+    drawn = crowds.groupBy("bucket").agg(F.max_by("node", F.xxhash64("node")).alias("leader"))
+    offers = look_up(crowds, drawn, "bucket").select("node", "leader").distinct()
+    leading = units.selectExpr("node AS leader", "unit AS leader_unit")
+    offers = look_up(offers.join(units, "node"), leading.join(drawn, "leader", "semi"), "leader")
+    linked = offers.where(_dot("unit", "leader_unit") >= min_cosine).drop("leader_unit")
+    return latest_per_key(linked, ["node"], F.xxhash64("leader"))
+
+
+def _dot(first: str, second: str) -> Column:
+    products = F.zip_with(first, second, lambda a, b: a * b)
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+
+def _splits(crowds: DataFrame, cliques: DataFrame, block_rows: int) -> DataFrame:
+    """Per crowded bucket: its ``main_clique``, and the numbers of blocks inside and outside it."""
+    shares = crowds.join(cliques, "node", "left").groupBy("bucket", "size", "clique").count()
+    largest = F.max(F.when(F.isnotnull("clique"), F.struct("count", "clique"))).alias("main")
+    inside = F.zeroifnull("main.count")
+    return (
+        shares.groupBy("bucket", "size")
+        .agg(largest)
+        .select(
+            "bucket",
+            F.col("main.clique").alias("main_clique"),
+            F.ceil(inside / block_rows).alias("n_inside"),
+            F.ceil((F.col("size") - inside) / block_rows).alias("n_outside"),
+        )
+    )
+
+
+def _tiled(hashed: DataFrame, splits: DataFrame, n_packs: int) -> DataFrame:
+    """Deal small buckets into packs, and copy each block of a large one to all its pairings.
+
+    The blocks outside a bucket's main clique come first. Those inside are paired with them alone.
+    """
     entries = hashed.select("*", F.posexplode("buckets").alias("table_no", "bucket"))
-    n_blocks = F.ceil(F.count("*") / block_rows).alias("n_blocks")
-    crowded = materialize(entries.groupBy("bucket").agg(n_blocks).where("n_blocks > 1"), folder)
-    partner = F.explode_outer(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    block = F.pmod(F.xxhash64("node"), "n_blocks")
-    pack = F.when(F.isnull("n_blocks"), F.pmod("bucket", F.lit(n_packs))).otherwise(F.col("bucket"))
+    n_inside, n_outside, draw = F.col("n_inside"), F.col("n_outside"), F.xxhash64("node")
+    is_inside = F.col("clique") == F.col("main_clique")
+    block = F.when(is_inside, n_outside + F.pmod(draw, n_inside)).otherwise(F.pmod(draw, n_outside))
+    n_partners = F.when(is_inside, n_outside).otherwise(n_outside + n_inside)
+    pack = F.when(F.isnull(n_outside), F.pmod("bucket", F.lit(n_packs))).otherwise(F.col("bucket"))
     return (
-        entries.join(as_lookup(crowded), "bucket", "left")
-        .withColumn("partner", partner)
+        entries.join(as_lookup(splits), "bucket", "left")
+        .where(~n_outside.eqNullSafe(0))
+        .withColumn("block", block)
+        .withColumn("partner", F.explode_outer(F.sequence(F.lit(0), n_partners - 1)))
         .select(
             pack.alias("pack"),
-            F.least(block, "partner").alias("low"),
-            F.greatest(block, "partner").alias("high"),
-            F.zeroifnull(block - F.col("partner")).alias("side"),
+            F.least("block", "partner").alias("low"),
+            F.greatest("block", "partner").alias("high"),
+            F.zeroifnull(F.col("block") - F.col("partner")).alias("side"),
             F.slice("buckets", 1, F.col("table_no")).alias("earlier_buckets"),
+            F.coalesce("clique", "node").alias("clique"),
             *("bucket", "node", "copies", "vector"),
         )
     )
@@ -170,8 +265,8 @@ def _check_bucket(bucket: pa.RecordBatch, min_cosine: float) -> np.ndarray:
     is_linked = vectors[left] @ vectors[right].T >= min_cosine
     a, b = np.nonzero(is_linked if sides.any() else np.triu(is_linked, 1))
     a, b = left[a], right[b]
-    # A pair counts in the first table that brings it together.
-    for table in earlier_buckets.T if a.size else ():
+    # A pair counts in its clique, or else in the first table that brings it together.
+    for table in (bucket["clique"].to_numpy(), *earlier_buckets.T) if a.size else ():
         is_new = table[a] != table[b]
         a, b = a[is_new], b[is_new]
     links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))

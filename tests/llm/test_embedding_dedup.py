@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from studylake.llm import embedding_dedup
 from studylake.llm.embedding_dedup import StableHashes, near_duplicate_vectors
 from tests.builders import sorted_rows
 from tests.llm.corpora import by_id
@@ -51,6 +52,25 @@ def test_a_hot_cluster_split_into_blocks_matches_all_pairs(spark):
     assert by_id(found, *RESULT, key="vec_id") == vector_groups_by_all_pairs(vectors)
 
 
+def test_crowds_of_close_copies_are_counted_without_meeting_themselves(spark, monkeypatch):
+    rng, shipped, tiled = np.random.default_rng(3), [], embedding_dedup._tiled
+
+    def counting_tiled(*arguments):
+        tiles = tiled(*arguments)
+        shipped.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiled", counting_tiled)
+    centres = rng.normal(size=(2, 24))
+    crowds = [at_cosine(rng, centre, 0.995) for centre in centres for _ in range(400)]
+    fringe = [at_cosine(rng, centres[0], cosine) for cosine in (0.94, 0.955, 0.96)]
+    vectors = rng.permutation(crowds + fringe + crowds[:3] * 5)
+    found = near_duplicate_vectors(embeddings(spark, list(vectors)), max_miss=1e-7, block_rows=10)
+    assert by_id(found, *RESULT, key="vec_id") == vector_groups_by_all_pairs(vectors)
+    tables = StableHashes(len(vectors), 0.95, 1e-7, seed=0).tables
+    assert shipped[0] < 2 * tables * len(vectors)
+
+
 def test_unusable_vectors_odd_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0], [1.0, 1.0], [1.0, 1.0, 0.0]]
