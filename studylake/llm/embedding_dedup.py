@@ -1,8 +1,8 @@
-"""Find near-duplicate embeddings with p-stable hashing (Datar, Immorlica, Indyk and Mirrokni).
+"""Find near-duplicate embeddings by p-stable hashing and exact cosines.
 
-On unit vectors, a high cosine is a short Euclidean distance. Each table cuts several Gaussian
-projections into intervals, and vectors that fall into the same intervals share a bucket. Tasks
-check each bucket with one exact matrix product and return counts and spanning links, never pairs.
+:mod:`~studylake.llm.stable_hashes` puts each vector into one bucket per table, and
+:mod:`~studylake.llm.neighbourhoods` works out which of those buckets need the vector itself. Tasks
+check each with one exact matrix product and return counts and spanning links, never pairs.
 
 Vectors within half the linking angle of one centre are all linked with each other. Such a *clique*
 is looked for wherever buckets are crowded. Its links follow from its size, so its members only meet
@@ -18,59 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studylake.llm.frames import as_lookup, packed, unpacked, with_connected_minimum
+from studylake.llm.neighbourhoods import buckets_to_check, joined, plausible_links
+from studylake.llm.stable_hashes import StableHashes, normalized
 from studylake.llm.tasks import with_computed
 from studylake.operators.keys import latest_per_key, look_up
 from studylake.storage.scratch import checkpoint, materialize, temporary_folder
 
-# The width of an interval, in units of the largest distance that still links two vectors.
-INTERVAL_WIDTH = 5.0
-# Projections are added until a bucket holds about this many unrelated vectors.
-BUCKET_ROWS = 128
-MIN_PROJECTIONS = 4
-MAX_PROJECTIONS = 24
-
 # Taken off a clique's radius, in radians, so that rounding never links a pair below the threshold.
 _ANGLE_MARGIN = 1e-6
 _FINDINGS = "node long, root long, links long"
 
 
-class StableHashes:
-    """Tables for ``n_vectors`` that miss a pair at ``min_cosine`` with chance ``max_miss``."""
-
-    def __init__(self, n_vectors: int, min_cosine: float, max_miss: float, seed: int):
-        radius = math.sqrt(2 - 2 * min_cosine)
-        self.width = INTERVAL_WIDTH * radius
-        unrelated = collision_chance(math.sqrt(2), self.width)
-        wanted = math.ceil(math.log(BUCKET_ROWS / max(n_vectors, 1), unrelated))
-        self.projections = min(max(wanted, MIN_PROJECTIONS), MAX_PROJECTIONS)
-        found_per_table = collision_chance(radius, self.width) ** self.projections
-        self.tables = math.ceil(math.log(max_miss, 1 - found_per_table))
-        self._seed = seed
-        self._by_dimension: dict[int, tuple[np.ndarray, ...]] = {}
-
-    def buckets(self, vector: list[float]) -> np.ndarray:
-        """The vector's bucket in each table. No two tables or dimensions share a bucket."""
-        if len(vector) not in self._by_dimension:
-            random = np.random.default_rng([self._seed, len(vector)])
-            shape = self.tables, self.projections
-            self._by_dimension[len(vector)] = (
-                random.normal(size=(*shape, len(vector))) / self.width,
-                random.uniform(size=shape),
-                random.integers(2**63, size=shape),
-                random.integers(2**63, size=self.tables),
-            )
-        directions, offsets, multipliers, salts = self._by_dimension[len(vector)]
-        intervals = np.floor(directions @ _normalized(np.array(vector)) + offsets).astype(np.int64)
-        return (intervals * multipliers).sum(axis=1) + salts
-
-
-def collision_chance(distance: float, width: float) -> float:
-    """How often one projection puts two points at that distance into the same interval."""
-    ratio = width / distance
-    spill = math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-(ratio**2) / 2))
-    return math.erf(ratio / math.sqrt(2)) - spill
-
-
 def near_duplicate_vectors(
     embeddings: DataFrame,
     min_cosine: float = 0.95,
@@ -107,15 +65,12 @@ def near_duplicate_vectors(
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), folder)
         n_nodes = nodes.count()
         hashes = StableHashes(n_nodes, min_cosine, max_miss, seed)
-        hashed = with_computed(
-            nodes, "vector", "buckets array<long>", lambda vector: (hashes.buckets(vector),)
-        )
-        hashed = materialize(hashed, folder)
-        crowds = _crowds(hashed, block_rows, folder)
+        suspects, crowds = _suspects_and_crowds(nodes, n_nodes, hashes, block_rows, folder)
         cliques = _cliques(crowds, nodes, min_cosine, folder)
         splits = materialize(_splits(crowds, cliques, block_rows), folder)
-        hashed = hashed.join(as_lookup(cliques.drop("links")), "node", "left")
-        n_packs = n_nodes * hashes.tables // (4 * block_rows) + 1
+        (n_entries,) = suspects.agg(F.zeroifnull(F.sum(F.size("buckets")))).first()
+        n_packs = n_entries // (4 * block_rows) + 1
+        hashed = suspects.join(nodes, "node").join(as_lookup(cliques.drop("links")), "node", "left")
         checked = (
             _tiled(hashed, splits, n_packs)
             .groupBy("pack", "low", "high")
@@ -137,12 +92,24 @@ def near_duplicate_vectors(
     )
 
 
-def _crowds(hashed: DataFrame, block_rows: int, folder: str) -> DataFrame:
-    """Each ``node`` of each ``bucket`` that overflows a block, with the bucket's ``size``."""
+def _suspects_and_crowds(
+    nodes: DataFrame, n_nodes: int, hashes: StableHashes, block_rows: int, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """What the hashes alone tell, as two tables without vectors.
+
+    The first has each ``node`` that may have a link, with the ``buckets`` to check it in. The
+    second has each ``node`` of each ``bucket`` that overflows a block, with the bucket's ``size``.
+    """
+    fields = "buckets array<long>, signs binary"
+    hashed = with_computed(nodes, "vector", fields, hashes.buckets_and_signs)
+    hashed = materialize(hashed.select("node", "buckets", "signs"), folder)
     entries = hashed.select("node", F.explode("buckets").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size"))
     crowded = materialize(sizes.where(F.col("size") > block_rows), folder)
-    return materialize(entries.join(as_lookup(crowded), "bucket"), folder)
+    crowds = materialize(entries.join(as_lookup(crowded), "bucket"), folder)
+    links = plausible_links(hashed, crowded, n_nodes * hashes.tables, hashes.max_flips)
+    suspects = buckets_to_check(hashed, materialize(links, folder), crowds, block_rows)
+    return materialize(suspects, folder), crowds
 
 
 def _cliques(crowds: DataFrame, nodes: DataFrame, min_cosine: float, folder: str) -> DataFrame:
@@ -181,7 +148,7 @@ def _followers(crowds: DataFrame, nodes: DataFrame, min_cosine: float, folder: s
     """
     crowded = nodes.join(crowds, "node", "left_semi")
     units = with_computed(
-        crowded, "vector", "unit array<double>", lambda vector: (_normalized(np.array(vector)),)
+        crowded, "vector", "unit array<double>", lambda vector: (normalized(np.array(vector)),)
     )
     units = materialize(units.select("node", "copies", "unit"), folder)
     drawn = crowds.groupBy("bucket").agg(F.max_by("node", F.xxhash64("node")).alias("leader"))
@@ -260,7 +227,7 @@ def _check_bucket(bucket: pa.RecordBatch, min_cosine: float) -> np.ndarray:
         bucket[name].flatten().to_numpy().reshape(len(nodes), -1)
         for name in ("vector", "earlier_buckets")
     )
-    vectors = _normalized(vectors.astype(np.float64))
+    vectors = normalized(vectors.astype(np.float64))
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     is_linked = vectors[left] @ vectors[right].T >= min_cosine
     a, b = np.nonzero(is_linked if sides.any() else np.triu(is_linked, 1))
@@ -270,21 +237,6 @@ def _check_bucket(bucket: pa.RecordBatch, min_cosine: float) -> np.ndarray:
         is_new = table[a] != table[b]
         a, b = a[is_new], b[is_new]
     links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
-    found = np.stack([nodes, nodes[_roots(len(nodes), a, b)], links.astype(np.int64)])
+    roots = joined(np.arange(len(nodes)), a, b)
+    found = np.stack([nodes, nodes[roots], links.astype(np.int64)])
     return found[:, links > 0]
-
-
-def _roots(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The smallest node that the edges from ``a`` to ``b`` connect each node with."""
-    roots = np.arange(n_nodes)
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
-def _normalized(vectors: np.ndarray) -> np.ndarray:
-    """Scaled by the largest value first, so that no square overflows or vanishes."""
-    scaled = vectors / np.abs(vectors).max(axis=-1, keepdims=True)
-    return scaled / np.linalg.norm(scaled, axis=-1, keepdims=True)

@@ -7,7 +7,8 @@ import pyarrow as pa
 import pytest
 
 from studylake.llm import embedding_dedup
-from studylake.llm.embedding_dedup import StableHashes, near_duplicate_vectors
+from studylake.llm.embedding_dedup import near_duplicate_vectors
+from studylake.llm.stable_hashes import StableHashes
 from tests.builders import sorted_rows
 from tests.llm.corpora import by_id
 from tests.llm.plain import vector_groups_by_all_pairs
@@ -27,6 +28,34 @@ def at_cosine(rng, vector, cosine):
     return cosine * unit + math.sqrt(1 - cosine**2) * across / np.linalg.norm(across)
 
 
+@pytest.fixture
+def shipped(monkeypatch):
+    """Per search, the number of vectors that were sent to exact checks."""
+    counts, tiled = [], embedding_dedup._tiled
+
+    def counting_tiled(*arguments):
+        tiles = tiled(*arguments)
+        counts.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_dedup, "_tiled", counting_tiled)
+    return counts
+
+
+@pytest.mark.parametrize("n_vectors", [1000, 10**9])
+def test_signs_keep_pairs_at_the_threshold_and_part_strangers(n_vectors):
+    rng, hashes = np.random.default_rng(4), StableHashes(n_vectors, 0.95, 1e-3, seed=0)
+
+    def flips(vector, cosine):
+        pair = vector, at_cosine(rng, vector, cosine)
+        a, b = (int.from_bytes(hashes.buckets_and_signs(own)[1]) for own in pair)
+        return (a ^ b).bit_count()
+
+    vectors = rng.normal(size=(1000, 64))
+    assert max(flips(vector, 0.95) for vector in vectors) <= hashes.max_flips
+    assert min(flips(vector, 0.2) for vector in vectors) > hashes.max_flips
+
+
 @pytest.mark.parametrize("n_vectors", [1000, 10**9])
 def test_pairs_at_the_threshold_collide_at_any_size_and_strangers_seldom(n_vectors):
     rng, hashes = np.random.default_rng(1), StableHashes(n_vectors, 0.95, 1e-3, seed=0)
@@ -52,15 +81,8 @@ def test_a_hot_cluster_split_into_blocks_matches_all_pairs(spark):
     assert by_id(found, *RESULT, key="vec_id") == vector_groups_by_all_pairs(vectors)
 
 
-def test_crowds_of_close_copies_are_counted_without_meeting_themselves(spark, monkeypatch):
-    rng, shipped, tiled = np.random.default_rng(3), [], embedding_dedup._tiled
-
-    def counting_tiled(*arguments):
-        tiles = tiled(*arguments)
-        shipped.append(tiles.count())
-        return tiles
-
-    monkeypatch.setattr(embedding_dedup, "_tiled", counting_tiled)
+def test_crowds_of_close_copies_are_counted_without_meeting_themselves(spark, shipped):
+    rng = np.random.default_rng(3)
     centres = rng.normal(size=(2, 24))
     crowds = [at_cosine(rng, centre, 0.995) for centre in centres for _ in range(400)]
     fringe = [at_cosine(rng, centres[0], cosine) for cosine in (0.94, 0.955, 0.96)]
@@ -71,6 +93,16 @@ def test_crowds_of_close_copies_are_counted_without_meeting_themselves(spark, mo
     assert shipped[0] < 2 * tables * len(vectors)
 
 
+def test_loners_stay_where_they_are_and_small_groups_travel_once(spark, shipped):
+    rng = np.random.default_rng(5)
+    originals = list(rng.normal(size=(1000, 64)))
+    copies = [at_cosine(rng, v, cosine) for v in originals[:30] for cosine in (0.949, 0.951, 0.99)]
+    vectors = rng.permutation(originals + copies)
+    found = near_duplicate_vectors(embeddings(spark, list(vectors)))
+    assert by_id(found, *RESULT, key="vec_id") == vector_groups_by_all_pairs(vectors)
+    assert 120 <= shipped[0] < 140
+
+
 def test_unusable_vectors_odd_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [[1e300, 1e300], [1e-300, 1e-300], [1.0, 1.0], [1.0, 1.0], [1.0, 1.0, 0.0]]
