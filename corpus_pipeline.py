@@ -14,6 +14,7 @@ from studylake.llm.line_dedup import remove_repeated_lines
 from studylake.llm.near_duplicates import drop_near_duplicates
 from studylake.llm.piece_codec import encode_and_decode
 from studylake.llm.quality_classifier import fit_quality_network, score_quality
+from studylake.llm.stored_order import with_stored_position
 from studylake.storage.scratch import materialize
 
 
@@ -58,10 +59,15 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, their number, and whether decoding them gives the text back."""
-    return encode_and_decode(docs, plans.standard_codec()).select(
+    """Each row's token ids, their number, and whether decoding them gives the text back.
+
+    ``position`` is the row's place in the table that mixing wrote, and so in the training order.
+    """
+    ordered = with_stored_position(docs.select("doc_id", "source", "text"))
+    return encode_and_decode(ordered, plans.standard_codec()).select(
         "doc_id",
         "source",
+        "position",
         "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("round_trips"),

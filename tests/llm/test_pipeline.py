@@ -6,10 +6,11 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from studylake.llm.plans import read_documents, standard_codec
+from studylake.llm import mixing
+from studylake.llm.plans import MIX_BLOCK_ROWS, read_documents, standard_codec
 from studylake.storage.scratch import materialize
 from tests.builders import rows_of
-from tests.llm.corpora import documents, edited, labels, prose
+from tests.llm.corpora import by_id, documents, edited, labels, prose
 from tests.llm.test_odd_rows import odd_documents, odd_labels
 
 
@@ -51,6 +52,19 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     assert sorted(decoded) == sorted(rows_of(mixed, "doc_id", "text"))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_tokens_keep_the_order_that_mixing_chose(spark):
+    rng = random.Random(2)
+    rows = [(n, prose(rng, rng.randrange(200)), "en", rng.choice("aaabc")) for n in range(120)]
+    docs = documents(spark, rows)
+    shares = mixing.tempered_shares(mixing.source_sizes(docs))
+    schedule = mixing.mix_sources(docs, shares, len(rows), MIX_BLOCK_ROWS)
+    mixed = materialize(corpus_pipeline.mix_to_target_weights(spark, docs, ""))
+    tokens = corpus_pipeline.tokenize(spark, mixed, "")
+    assert len(mixed.inputFiles()) > 1
+    assert by_id(tokens, "doc_id", key="position") == by_id(schedule, "doc_id", key="position")
+
+
 def test_odd_rows_pass_through_with_all_their_columns(spark, tmp_path):
     docs = odd_documents(spark)
     folder = write_folder(tmp_path, docs, odd_labels(spark).limit(0))
