@@ -21,12 +21,13 @@ def look_up(
 ) -> DataFrame:
     """Join rows to an aggregate that was grouped by the join key.
 
-    Adaptive execution only splits a hot join key if both sides come straight from a shuffle, and
-    such an aggregate would feed the join without one. Restating its keys hides how it is
-    partitioned. Spark then shuffles it for the join, or broadcasts it if it is small.
+    Adaptive execution only splits a hot join key if both sides come straight from a shuffle and no
+    later step relies on how the result is partitioned. Restating the keys hides the partitioning,
+    before the join and after it. Spark then shuffles the aggregate for the join, or broadcasts it
+    if it is small, and a hot key is split under the default settings too.
     """
-    keys = [on] if isinstance(on, str) else on
-    return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), on, how)
+    restated = {key: F.greatest(key, key) for key in ([on] if isinstance(on, str) else on)}
+    return rows.join(summary.withColumns(restated), on, how).withColumns(restated)
 
 
 def highest(rows: DataFrame, column: str) -> Column:

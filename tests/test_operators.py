@@ -32,9 +32,11 @@ def test_running_totals_carry_across_slices(spark):
     assert max(size for _, size in rows_of(slice_sizes)) < len(rows) / 5
 
 
-def test_a_lookup_lets_spark_split_a_hot_key(spark, configure):
+@pytest.mark.parametrize("then_grouped", [False, True])
+def test_a_lookup_lets_spark_split_a_hot_key(spark, configure, then_grouped):
     configure(
         {
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
             "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -42,7 +44,9 @@ def test_a_lookup_lets_spark_split_a_hot_key(spark, configure):
     )
     rows = spark.range(20_000, numPartitions=8).selectExpr("id", "greatest(id, 19000) AS key")
     joined = keys.look_up(rows, rows.groupBy("key").count(), "key")
-    assert len(joined.collect()) == 20_000
+    if then_grouped:
+        joined = joined.groupBy("key").agg(F.max("id"), F.max("count"))
+    assert len(joined.collect()) == (1000 if then_grouped else 20_000)
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
