@@ -93,9 +93,10 @@ def name_clusters(tables: Tables) -> DataFrame:
     spellings = sponsors.where("text != ''").groupBy("text").agg(F.min("sponsor_id").alias("id"))
     spellings = checkpoint(spellings)
     uses = tables["study_sponsors"].groupBy("sponsor_id").count()
+    # Every side of these joins has about a row per sponsor, so none is worth broadcasting.
     nodes = (
-        sponsors.join(spellings, "text", "left")
-        .join(uses, "sponsor_id", "left")
+        sponsors.join(spellings.hint("merge"), "text", "left")
+        .join(uses.hint("merge"), "sponsor_id", "left")
         .select("sponsor_id", "name", "count", F.coalesce("id", "sponsor_id").alias("node"))
     )
     members = checkpoint(connected_components(nodes, one_edit_links(spellings)))
@@ -104,7 +105,7 @@ def name_clusters(tables: Tables) -> DataFrame:
         F.count("*").alias("cluster_size"),
         F.min_by("name", F.struct(-F.zeroifnull("count"), "sponsor_id")).alias("preferred_name"),
     )
-    return look_up(members, clusters, "component").select(
+    return look_up(members, clusters.hint("merge"), "component").select(
         "sponsor_id", "cluster_id", "cluster_size", "preferred_name"
     )
 

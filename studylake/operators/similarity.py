@@ -20,11 +20,14 @@ def with_one_edit_keys(rows: DataFrame, text: str) -> DataFrame:
 
     A key stands for the text with a wildcard in place of one character or in one gap. It is made
     of two independent hashes, so it has 128 bits whatever the length of the text.
+
+    Spark takes the copies to be no larger than ``rows``, so their join is told not to broadcast.
     """
     slots = rows.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
     before, after = F.expr(f"left({text}, slot DIV 2)"), F.expr(f"substr({text}, (slot + 3) DIV 2)")
     halves = F.xxhash64(F.length(before), before, after), F.xxhash64(after, F.length(after), before)
-    return slots.withColumns(dict(zip(ONE_EDIT_KEY, halves, strict=True))).drop("slot")
+    keyed = slots.withColumns(dict(zip(ONE_EDIT_KEY, halves, strict=True)))
+    return keyed.drop("slot").hint("merge")
 
 
 def one_edit_links(texts: DataFrame) -> DataFrame:
