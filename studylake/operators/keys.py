@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The most keys or names that are sent to every executor: a few megabytes.
+MAX_BROADCAST_KEYS = 2**15
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Column | str) -> DataFrame:
     """The row with the highest ``order`` for each key.
@@ -30,6 +33,16 @@ def look_up(
     return rows.join(summary.withColumns(restated), on, how).withColumns(restated)
 
 
+def join_side(keys: DataFrame, most_rows: int) -> DataFrame:
+    """Have the next join broadcast short rows if they are few, and else shuffle both its sides.
+
+    Left alone, Spark goes by the size of the files, where a million keys can pass for a small
+    table. A session that has turned broadcasts off gets none.
+    """
+    is_off = keys.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return keys.hint("merge" if is_off or most_rows > MAX_BROADCAST_KEYS else "broadcast")
+
+
 def highest(rows: DataFrame, column: str) -> Column:
     """The largest value of a column as a scalar subquery; 0 if there is none."""
     return F.coalesce(rows.agg(F.max(column)).scalar(), F.lit(0))

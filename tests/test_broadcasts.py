@@ -1,8 +1,16 @@
 """Many rows are never broadcast, however small their files are. All records are made up."""
 
+from pyspark.sql import functions as F
+
 from studylake.operators.similarity import one_edit_links
 from studylake.storage.scratch import materialize
 
+MANY = 40_000
+
+
+def study_ids(spark, count):
+    return spark.range(count).select("id", F.format_string("NCT%08d", "id").alias("nct_id"))
+
 
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -13,3 +21,17 @@ def test_the_edit_keys_of_a_small_table_are_not_broadcast(spark):
     links = one_edit_links(texts)
     assert "Broadcast" not in plan_of(links)
     assert {tuple(link) for link in links.collect()} == {(number, 0) for number in range(10)}
+
+
+def test_replaced_keys_are_broadcast_only_while_they_are_few(spark, lake):
+    warehouse = lake.warehouse
+    for count in (3, MANY):
+        with warehouse.commit() as commit:
+            studies = study_ids(spark, count)
+            noted = {"tables": F.lit(["studies"]), "replaced_in": F.lit(commit.version)}
+            commit.append("studies", studies)
+            commit.append("replaced_keys", studies.withColumns({"key": F.col("nct_id"), **noted}))
+        assert ("Broadcast" in plan_of(warehouse.read("studies"))) == (count < MANY)
+    assert "Broadcast" in plan_of(warehouse.read("studies", version=1))
+    lake.compact()
+    assert warehouse.read("studies").count() == warehouse.rows_on_disk("studies") == MANY
