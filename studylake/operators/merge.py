@@ -11,16 +11,17 @@ from pyspark.sql import functions as F
 
 from studylake.functions.dates import duration_days
 from studylake.operators.conform import unnest
-from studylake.operators.keys import highest, ids_after, look_up
+from studylake.operators.keys import highest, ids_after, join_side, look_up
 
 
 def loaded_studies(stored: DataFrame, winners: DataFrame, job_time: datetime) -> DataFrame:
     """The row of each winner's study, which replaces all stored values, nulls included.
 
-    ``load_action`` says whether the study was ``inserted`` or ``updated``.
+    ``stored`` holds only the winners' studies. ``load_action`` says whether the study was
+    ``inserted`` or ``updated``.
     """
     first_loads, now = stored.select("nct_id", "first_loaded_at"), F.lit(job_time)
-    return winners.join(first_loads, "nct_id", "left").withColumns(
+    return winners.join(join_side(first_loads, winners.count()), "nct_id", "left").withColumns(
         {
             "staged_id": F.col("id"),
             "duration_days": duration_days(),
@@ -32,10 +33,13 @@ def loaded_studies(stored: DataFrame, winners: DataFrame, job_time: datetime) ->
 
 
 def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """The winners that arrived later than the record which their stored study came from."""
+    """The winners that arrived later than the record which their stored study came from.
+
+    ``stored`` holds only the winners' studies.
+    """
     loaded = stored.select(F.col("nct_id").alias("stored_nct_id"), "staged_id")
     is_outdated = (F.col("nct_id") == F.col("stored_nct_id")) & (F.col("id") <= F.col("staged_id"))
-    return winners.join(loaded, is_outdated, "left_anti")
+    return winners.join(join_side(loaded, winners.count()), is_outdated, "left_anti")
 
 
 def new_conditions(stored: DataFrame, accepted: DataFrame, links: DataFrame) -> DataFrame:

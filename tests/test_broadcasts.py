@@ -1,9 +1,14 @@
 """Many rows are never broadcast, however small their files are. All records are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from studylake.jobs.load import load_records
 from studylake.operators.similarity import one_edit_links
 from studylake.storage.scratch import materialize
+from studylake.storage.store import Commit
+from studylake.storage.warehouse import Warehouse
+from tests.builders import NOON
 
 MANY = 40_000
 
@@ -16,6 +21,26 @@ def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def many_records(spark, **cells):
+    named = (cell.alias(key) for key, cell in {"title": F.lit("Sleep"), **cells}.items())
+    payload = F.to_json(F.struct("nct_id", *named))
+    lineage = {"run_id": F.lit(1), "source": F.lit("csv:test")}
+    return study_ids(spark, MANY).withColumns({**lineage, "payload": payload})
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of the rows that were last appended to each table."""
+    plans, append = {}, Commit.append
+
+    def watched(commit, table, rows):
+        plans[table] = plan_of(rows)
+        append(commit, table, rows)
+
+    monkeypatch.setattr(Commit, "append", watched)
+    return plans
+
+
 def test_the_edit_keys_of_a_small_table_are_not_broadcast(spark):
     texts = materialize(spark.range(10).selectExpr("id", "concat('owllab', id) AS text"))
     links = one_edit_links(texts)
@@ -35,3 +60,12 @@ def test_replaced_keys_are_broadcast_only_while_they_are_few(spark, lake):
     assert "Broadcast" in plan_of(warehouse.read("studies", version=1))
     lake.compact()
     assert warehouse.read("studies").count() == warehouse.rows_on_disk("studies") == MANY
+
+
+def test_a_large_load_broadcasts_no_studies(spark, tmp_path, written_plans):
+    stored = materialize(study_ids(spark, MANY - 1).withColumn("first_loaded_at", F.lit(NOON)))
+    warehouse = Warehouse(spark, str(tmp_path), {"studies": stored})
+    load_records(many_records(spark), warehouse, ["studies"])
+    assert "Broadcast" not in written_plans["studies"]
+    actions = warehouse.read("studies").groupBy("load_action").count()
+    assert dict(actions.collect()) == {"updated": MANY - 1, "inserted": 1}
