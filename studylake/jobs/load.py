@@ -30,8 +30,9 @@ _log = logging.getLogger(__name__)
 
 
 class _NameTable(NamedTuple):
-    """A shared table of names: how the new ones are found, and the table that holds their ids."""
+    """A shared table of names: how a load lists them and finds the new ones, and who uses them."""
 
+    mentioned: Callable[[DataFrame, str], DataFrame]
     merge: Callable[[DataFrame, DataFrame, DataFrame], DataFrame]
     used_by: str
 
@@ -46,9 +47,9 @@ class _ChildTable(NamedTuple):
 
 
 _NAME_TABLES = {
-    "conditions": _NameTable(merge.new_conditions, used_by="study_conditions"),
-    "sponsors": _NameTable(merge.changed_sponsors, used_by="study_sponsors"),
-    "countries": _NameTable(merge.new_countries, used_by="study_locations"),
+    "conditions": _NameTable(merge.mentioned_names, merge.new_conditions, "study_conditions"),
+    "sponsors": _NameTable(merge.mentioned_sponsors, merge.changed_sponsors, "study_sponsors"),
+    "countries": _NameTable(merge.mentioned_names, merge.new_countries, "study_locations"),
 }
 _LINK_TABLES = {names.used_by for names in _NAME_TABLES.values()}
 _CHILD_TABLES = {
@@ -155,7 +156,8 @@ def load_records(
 
         _log.info("load %d: checking and cleaning the staged records", commit.version)
         records, winners = run_together(spark, [check_records, clean_winners])
-        load = _Load(warehouse, commit, records, winners, run_id, job_time or datetime.now(UTC))
+        job_time = job_time or datetime.now(UTC)
+        load = _Load(warehouse, commit, scratch, records, winners, run_id, job_time)
         stats = load.stats()
         _log.info("load %d: %d accepted, %d rejected, %d issues", commit.version, *astuple(stats))
         # Link tables need the ids of the new names, so they go last.
@@ -185,6 +187,7 @@ class _Load:
 
     warehouse: Warehouse
     commit: Commit
+    scratch: str
     records: DataFrame
     winners: DataFrame | None
     run_id: int | None
@@ -206,7 +209,8 @@ class _Load:
             return merge.loaded_studies(stored, self.winners, self.job_time)
         if table in _NAME_TABLES:
             names, accepted = _NAME_TABLES[table], self.records.where(~F.col("rejected"))
-            return names.merge(before[table], accepted, before[names.used_by])
+            mentioned = materialize(names.mentioned(accepted, table), self.scratch)
+            return names.merge(before[table], mentioned, before[names.used_by])
         child = _CHILD_TABLES[table]
         all_names = (before[n].union(self.commit.read(n).drop("load_no")) for n in child.names)
         rows = child.build(self.winners, *all_names)

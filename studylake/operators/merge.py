@@ -42,23 +42,32 @@ def newer_than_stored(winners: DataFrame, stored: DataFrame) -> DataFrame:
     return winners.join(join_side(loaded, winners.count()), is_outdated, "left_anti")
 
 
-def new_conditions(stored: DataFrame, accepted: DataFrame, links: DataFrame) -> DataFrame:
+def mentioned_names(accepted: DataFrame, list_name: str) -> DataFrame:
+    """Each ``name`` in the records' conditions or countries, once."""
+    return unnest(accepted, list_name).select("name").distinct()
+
+
+def mentioned_sponsors(accepted: DataFrame, list_name: str) -> DataFrame:
+    """Each sponsor's ``name`` once, with the class of its first mention as ``first_class``."""
+    first_class = F.min_by("agency_class", F.struct("id", "ordinal")).alias("first_class")
+    return unnest(accepted, list_name, "id").groupBy("name").agg(first_class)
+
+
+def new_conditions(stored: DataFrame, mentioned: DataFrame, links: DataFrame) -> DataFrame:
     """The condition names that are not stored yet, with new ids."""
-    return _unseen_names(stored, unnest(accepted, "conditions"), "condition_id", links)
+    return _unseen_names(stored, mentioned, "condition_id", links)
 
 
-def new_countries(stored: DataFrame, accepted: DataFrame, sites: DataFrame) -> DataFrame:
+def new_countries(stored: DataFrame, mentioned: DataFrame, sites: DataFrame) -> DataFrame:
     """The country names that are not stored yet, with new ids."""
-    return _unseen_names(stored, unnest(accepted, "countries"), "country_id", sites)
+    return _unseen_names(stored, mentioned, "country_id", sites)
 
 
-def changed_sponsors(stored: DataFrame, accepted: DataFrame, links: DataFrame) -> DataFrame:
+def changed_sponsors(stored: DataFrame, mentioned: DataFrame, links: DataFrame) -> DataFrame:
     """Unseen sponsors, and those whose missing class the name's first mention fills.
 
     A known class is never overwritten, and later mentions in the same load are not consulted.
     """
-    first_class = F.min_by("agency_class", F.struct("id", "ordinal")).alias("first_class")
-    mentioned = unnest(accepted, "sponsors", "id").groupBy("name").agg(first_class)
     new_id = ids_after(_last_id("sponsor_id", stored, links))
     changed = mentioned.join(_among(stored, mentioned), "name", "left").where(
         "sponsor_id IS NULL OR agency_class IS NULL AND first_class IS NOT NULL"
@@ -117,15 +126,15 @@ def with_fresh_keys(new_rows: DataFrame, stored: DataFrame, key: str) -> DataFra
     return new_rows.withColumn(key, ids_after(highest(stored, key)))
 
 
-def _unseen_names(stored: DataFrame, mentions: DataFrame, key: str, users: DataFrame) -> DataFrame:
-    names = mentions.select("name").distinct()
+def _unseen_names(stored: DataFrame, names: DataFrame, key: str, users: DataFrame) -> DataFrame:
     unseen = names.join(_among(stored, names), "name", "left_anti")
     return unseen.withColumn(key, ids_after(_last_id(key, stored, users)))
 
 
 def _among(stored: DataFrame, names: DataFrame) -> DataFrame:
     """A semi-join can broadcast a small load's names; an outer one would shuffle the table."""
-    return stored.join(names, "name", "left_semi")
+    count = names.count()
+    return join_side(stored.join(join_side(names, count), "name", "left_semi"), count)
 
 
 def _last_id(key: str, names: DataFrame, users: DataFrame) -> Column:
@@ -134,4 +143,5 @@ def _last_id(key: str, names: DataFrame, users: DataFrame) -> Column:
 
 
 def _with_name_id(rows: DataFrame, names: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    return look_up(rows, names.groupBy("name").agg(F.min(key).alias(key)), "name", how)
+    ids = names.groupBy("name").agg(F.min(key).alias(key))
+    return look_up(rows, join_side(ids, names.count()), "name", how)

@@ -69,3 +69,13 @@ def test_a_large_load_broadcasts_no_studies(spark, tmp_path, written_plans):
     assert "Broadcast" not in written_plans["studies"]
     actions = warehouse.read("studies").groupBy("load_action").count()
     assert dict(actions.collect()) == {"updated": MANY - 1, "inserted": 1}
+
+
+def test_a_large_load_broadcasts_neither_many_names_nor_their_mentions(spark, lake, written_plans):
+    records = many_records(spark, sponsors=F.format_string("Lab %d", "id"), conditions=F.lit("Flu"))
+    lake.warehouse.create()
+    load_records(records, lake.warehouse, ["study_sponsors", "study_conditions"])
+    assert "Broadcast" not in written_plans["sponsors"] + written_plans["study_sponsors"]
+    assert "BuildRight" in written_plans["study_conditions"]
+    tables = "sponsors", "study_sponsors", "conditions", "study_conditions"
+    assert [lake.warehouse.read(table).count() for table in tables] == [MANY, MANY, 1, MANY]
