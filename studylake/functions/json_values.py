@@ -26,6 +26,10 @@ _UP_TO_FRAGILE_NUMBER = (
     rf'\G((?:[^"\d-]++|"{REST_OF_STRING}|(?!-0)-?\d++(?![.eE]))*+)'
     r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 )
+# Only real strings can hold a NUL. With four in a row, a search can skip over the text between.
+_SEPARATOR = "\0" * 4
+# A text that may be a container or a fragile number, which prints with a point, as 0 or "Infinity".
+_SUSPECT_TEXT = _SEPARATOR + r'(?:[\[{]|0\x00|(?=[\x01-9])[^\x00]*?(?:\.|Infinity"\x00))'
 
 
 def quick_reading(text: Column, schema: T.StructType) -> Column:
@@ -66,23 +70,17 @@ def has_suspect_text(parsed: Iterable[tuple[Column, T.DataType]]) -> Column:
 
     The values, given with their types, may be variants, text, objects, or lists of the last two.
     """
-    texts, lists, variants = [], [], []
+    texts, variants = [], []
     for value, kind in parsed:
-        is_list = isinstance(kind, T.ArrayType)
-        found, element = (lists, kind.elementType) if is_list else (texts, kind)
+        element = kind.elementType if isinstance(kind, T.ArrayType) else kind
         if isinstance(element, T.StringType):
-            found.append(value)
+            texts.append(value)
         elif isinstance(element, T.StructType):
-            found += [value[f.name] for f in element if isinstance(f.dataType, T.StringType)]
+            texts += [value[f.name] for f in element if isinstance(f.dataType, T.StringType)]
         elif isinstance(element, T.VariantType):
             variants.append(value.cast("string"))
 
-    def is_suspect(text: Column) -> Column:
-        # Such a number is printed with a point, as 0 or as "Infinity", which all sort before ":".
-        looks_fragile = text.contains(".") | (text == "0") | text.endswith('Infinity"')
-        return text.startswith("[") | text.startswith("{") | (text < ":") & looks_fragile
-
-    in_text = F.exists(F.array(F.array(*texts), *lists), lambda own: F.exists(own, is_suspect))
+    in_text = F.concat_ws(_SEPARATOR, F.lit(""), *texts, F.lit("")).rlike(_SUSPECT_TEXT)
     holds_number = F.concat_ws(",", *variants).rlike(r"(?:^|[\[,])-?\d")
     return in_text | holds_number
 

@@ -64,7 +64,9 @@ _CHILD_TABLES = {
 
 # The tables of each pass, with the conformed columns that they need.
 _FROM_RECORDS = {
-    **{table: (table,) for table in _NAME_TABLES},
+    "conditions": ("conditions",),
+    "sponsors": ("sponsor_spellings",),
+    "countries": ("countries",),
     "data_quality_issues": ("issues",),
     "rejected_records": ("rejection", "rejected_payload"),
 }
@@ -209,7 +211,7 @@ class _Load:
             return merge.loaded_studies(stored, self.winners, self.job_time)
         if table in _NAME_TABLES:
             names, accepted = _NAME_TABLES[table], self.records.where(~F.col("rejected"))
-            mentioned = materialize(names.mentioned(accepted, table), self.scratch)
+            mentioned = materialize(names.mentioned(accepted, *_FROM_RECORDS[table]), self.scratch)
             return names.merge(before[table], mentioned, before[names.used_by])
         child = _CHILD_TABLES[table]
         all_names = (before[n].union(self.commit.read(n).drop("load_no")) for n in child.names)

@@ -84,6 +84,9 @@ _VALUES = {
         ("primary_outcomes", "secondary_outcomes", "other_outcomes"), lists.outcomes
     ),
     "adverse_events": _Value(("serious_events", "other_events"), lists.adverse_events),
+    "sponsor_spellings": _Value(
+        ("sponsors", "lead_sponsor", "collaborators"), lists.sponsor_spellings
+    ),
 }
 
 # Columns that are put together from several values. Any other is the value of its own name.
@@ -103,6 +106,7 @@ def conform(staged: DataFrame, columns: Sequence[str] = FULL_RECORD) -> DataFram
     cleaned ``nct_id`` and ``brief_title``, and ``columns``. Those may be any of ``FULL_RECORD``,
     ``posted_date``, ``countries``, ``adverse_events``, ``rejection`` and ``rejected_payload``.
     A record is rejected without a valid ID or a title; it then has empty lists and no eligibility.
+    ``sponsor_spellings`` gives any record's sponsors uncleaned, to clean each spelling just once.
     """
     columns = list(dict.fromkeys(["nct_id", "brief_title", *columns]))
     values = dict.fromkeys(name for out in columns for name in _COMPOSED_OF.get(out, (out,)))

@@ -26,7 +26,7 @@ def record_issues() -> Column:
     """All issues of a record. A rejected record has only the reason for its rejection."""
     start, completion = F.col("start_date"), F.col("completion_date")
     youngest, oldest = F.col("min_age_years"), F.col("max_age_years")
-    checks = F.array(
+    failed = F.concat(
         _nulled("enrollment", enrollment_issue(raw("enrollment"), F.col("enrollment"))),
         *map(_date_check, _DATES),
         _nulled("completion_date", date_order_issue(start, completion), completion),
@@ -38,7 +38,6 @@ def record_issues() -> Column:
         _nulled("max_age_years", age_issue(raw("maximum_age"), oldest), raw("maximum_age")),
         _nulled("age", age_range_issue(raw("age"), youngest, oldest)),
     )
-    failed = F.filter(checks, lambda check: F.isnotnull(check["issue_type"]))
     return F.when(F.col("rejected"), F.array(rejection())).otherwise(failed)
 
 
@@ -54,12 +53,18 @@ def issue_rows(records: DataFrame) -> DataFrame:
 
 def _date_check(field: str) -> Column:
     action = F.when(F.isnull(field), "set_null").otherwise("approximated_to_period_start")
-    return _issue(field, date_issue(raw(field), F.col(field)), raw(field), action)
+    return _if_found(field, date_issue(raw(field), F.col(field)), raw(field), action)
 
 
 def _nulled(field: str, issue_type: Column, raw_value: Column | None = None) -> Column:
     shown = raw(field) if raw_value is None else raw_value
-    return _issue(field, issue_type, shown, F.lit("set_null"))
+    return _if_found(field, issue_type, shown, F.lit("set_null"))
+
+
+def _if_found(field: str, issue_type: Column, raw_value: Column, action: Column) -> Column:
+    """A list of the issue, or an empty one. Spark would interpret the checks under a filter."""
+    found = F.array(_issue(field, issue_type, raw_value, action))
+    return F.when(F.isnotnull(issue_type), found).otherwise(F.array())
 
 
 def _issue(field: str, issue_type: Column, raw_value: Column, action: Column) -> Column:

@@ -39,6 +39,14 @@ def sponsors() -> Column:
     return _having("name", _by_layout(nested, flat))
 
 
+def sponsor_spellings() -> Column:
+    """``name`` and ``agency_class`` of the :func:`sponsors` before cleaning, nameless ones too."""
+    nested = F.concat(F.array(raw("lead_sponsor")), raw("collaborators"))
+    names = _by_layout(nested["name"], split_packed(raw("sponsors")))
+    pairs = F.arrays_zip(names, _by_layout(nested["class"], F.array()))
+    return pairs.cast("array<struct<name: string, agency_class: string>>")
+
+
 def interventions() -> Column:
     """``intervention_type``, ``name`` and ``description``. Flat items read ``Type: Name``."""
     nested = F.transform(

@@ -9,7 +9,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studylake.functions.codes import clean_enum
 from studylake.functions.dates import duration_days
+from studylake.functions.text import clean_text, has_text
 from studylake.operators.conform import unnest
 from studylake.operators.keys import highest, ids_after, join_side, look_up
 
@@ -49,8 +51,11 @@ def mentioned_names(accepted: DataFrame, list_name: str) -> DataFrame:
 
 def mentioned_sponsors(accepted: DataFrame, list_name: str) -> DataFrame:
     """Each sponsor's ``name`` once, with the class of its first mention as ``first_class``."""
-    first_class = F.min_by("agency_class", F.struct("id", "ordinal")).alias("first_class")
-    return unnest(accepted, list_name, "id").groupBy("name").agg(first_class)
+    name, mention = F.col("name"), F.struct("id", "ordinal", "agency_class")
+    mentions = unnest(accepted, list_name, "id").where(has_text(name))
+    spellings = mentions.groupBy("name").agg(F.min(mention).alias("first"))
+    first_class = clean_enum(F.min("first")["agency_class"]).alias("first_class")
+    return spellings.groupBy(clean_text(name).alias("name")).agg(first_class)
 
 
 def new_conditions(stored: DataFrame, mentioned: DataFrame, links: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from studylake.functions import json_values
-from studylake.functions.arrays import entries
+from studylake.functions.arrays import bind, entries
 from studylake.functions.json_values import STRICT_JSON, member
 from studylake.functions.text import empty_to_null, trim
 
@@ -121,10 +121,11 @@ def with_raw_fields(staged: DataFrame, fields: Iterable[str]) -> DataFrame:
     A nested list comes without its null entries, and is empty if it is missing.
     """
     fields = tuple(dict.fromkeys(("nct_id", *fields)))
-    first_reading, document = _readings(fields)
+    first_reading, is_doubtful, document = _readings(fields)
     return (
         staged.select("*", first_reading)
         .withColumn("parsed", F.get("reading.values", 0))
+        .withColumn("is_doubtful", is_doubtful)
         .select(*staged.columns, document)
         .select(*staged.columns, "is_nested", *_raw_values(fields))
     )
@@ -175,17 +176,19 @@ def _lookup_id() -> Column:
 
 
 @cache
-def _readings(fields: tuple[str, ...]) -> tuple[Column, Column]:
-    """The payload's first ``reading``, and its ``document`` and ``is_nested`` after any second."""
+def _readings(fields: tuple[str, ...]) -> tuple[Column, Column, Column]:
+    """The first ``reading``, whether it needs a second, and ``document`` and ``is_nested``."""
     kinds = _kinds_of_all(fields)
     payload, schema = F.col("payload"), _schema_of(kinds)
     parts = [(member("parsed", schema, path), kind) for path, kind in kinds.items()]
-    is_doubtful = ~json_values.is_flawless(F.col("reading")) | json_values.has_suspect_text(parts)
+    # The lambda keeps this wide check out of a fused method, which could be too large to compile.
+    is_flawless = bind(F.col("reading"), json_values.is_flawless)
+    is_doubtful = ~is_flawless | json_values.has_suspect_text(parts)
     careful = json_values.careful_reading(payload, schema)
-    document = F.when(is_doubtful, careful).otherwise(F.col("parsed"))
+    document = F.when(F.col("is_doubtful"), careful).otherwise(F.col("parsed"))
     # Behind a generator, the parse is not copied into each filter that gets pushed down.
     settled = F.inline(F.transform(F.array(document), _with_layout))
-    return json_values.quick_reading(payload, schema).alias("reading"), settled
+    return json_values.quick_reading(payload, schema).alias("reading"), is_doubtful, settled
 
 
 def _with_layout(document: Column) -> Column:

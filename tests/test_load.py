@@ -95,6 +95,20 @@ def test_only_a_loads_first_mention_can_fill_a_sponsors_class(spark, lake):
     assert load_classes("FED") == [("NETWORK",)]
 
 
+def test_spellings_of_one_name_are_merged_and_its_first_mention_counts(spark, lake):
+    first = {"leadSponsor": {"class": "NIH"}, "collaborators": [{"name": "Lab ", "class": "fed"}]}
+    records = staged(
+        spark,
+        nested(sponsorCollaborators=first, conditions={"conditions": [" FLU", " ", None]}),
+        nested(sponsorCollaborators={"leadSponsor": {"name": "Lab", "class": "AMBIG"}}),
+        flat(conditions="flu| |Flu", sponsors=" |Lab", locations="Ward|A, B, peru |C,|D,PERU"),
+    )
+    load_records(records, lake.warehouse, NAME_TABLES)
+    assert rows_of(lake.warehouse.read("sponsors"), "name", "agency_class") == [("Lab", "FED")]
+    assert rows_of(lake.warehouse.read("conditions"), "name") == [("Flu",)]
+    assert rows_of(lake.warehouse.read("countries"), "name") == [("Peru",)]
+
+
 def test_a_new_name_never_inherits_dangling_links(spark, tmp_path):
     dangling = [(OTHER_STUDY, number) for number in range(2, 50)]
     stored = warehouse_tables(spark, conditions=[(1, "Flu")], study_conditions=dangling)

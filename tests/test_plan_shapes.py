@@ -5,7 +5,7 @@ import re
 import pytest
 
 from studylake.jobs.load import winning_records
-from studylake.operators.conform import accepted_records, unnest
+from studylake.operators.conform import accepted_records, conform, unnest
 from studylake.sources.tables import read_table
 from studylake.storage.staging import Staging
 from tests.comparison import find_job
@@ -41,6 +41,11 @@ def test_filters_do_not_repeat_the_parse_and_unused_modules_are_skipped(spark, f
     assert "outcomesModule" not in plan
 
 
+def test_the_checks_of_every_record_stand_outside_interpreted_lambdas(spark, folder, plan_of):
+    plan = plan_of(conform(read_table(spark, folder, "raw_studies"), ["issues"]))
+    assert "exists(" not in plan and "filter(array(" not in plan
+
+
 def test_the_layout_is_worked_out_once(spark, folder, plan_of):
     assert plan_of(find_job("conform_flat")(spark, folder)).count("jsonObjectKeys") == 1
 
