@@ -10,7 +10,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,7 +114,7 @@ def search_api(
 
 def ingest_sql(
     staging: Staging,
-    url: str,
+    url: str | Sequence[str],
     query: str,
     parallel: ParallelRead | None = None,
     options: Mapping[str, str] | None = None,
@@ -122,11 +122,16 @@ def ingest_sql(
     """Stage the rows of a query on the database at a JDBC ``url``.
 
     They arrive in the query's order, or in that of the column by which they are read in parallel.
+    Several URLs name the shards of one database: the query runs on each, and their rows arrive in
+    one run, shard after shard.
     """
-    if not url or not query:
+    urls = [url] if isinstance(url, str) else url
+    if not urls or not all(urls) or not query:
         raise ValueError("a database source needs both a connection URL and a query")
     with _open_runs(staging, _single_run(staging, SQL_SOURCE, "sql")) as opened:
-        rows = read_query(staging.spark, url, query, parallel, options)
+        read = partial(read_query, staging.spark, query=query, parallel=parallel, options=options)
+        shards = run_together(staging.spark, [partial(read, shard) for shard in urls])
+        rows = reduce(DataFrame.unionByName, shards)
         ordered = rows if parallel is None else rows.sortWithinPartitions(parallel.column_name)
         return _stage_rows(staging, opened, ordered)
 

@@ -55,12 +55,12 @@ class StudyLake:
 
     def ingest_sql(
         self,
-        url: str,
+        url: str | Sequence[str],
         query: str,
         parallel: ParallelRead | None = None,
         options: Mapping[str, str] | None = None,
     ) -> ingest.Ingested:
-        """Stage the rows of a query on another database."""
+        """Stage the rows of a query on another database, or on each of its shards."""
         return ingest.ingest_sql(self.staging, url, query, parallel, options)
 
     def ingest_files(self, files: DataFrame) -> ingest.Ingested:

@@ -183,6 +183,34 @@ def test_database_rows_are_staged_as_json_in_order(spark, lake, parallel):
     assert (run.source_type, run.status, run.records_loaded) == ("sql", "success", 9)
 
 
+def shard_with(spark, numbers):
+    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    spark.createDataFrame([(n,) for n in numbers], "n long").coalesce(1).write.jdbc(url, "trials")
+    return url
+
+
+@pytest.mark.parametrize("parallel", [None, ParallelRead('"n"', connections=2)])
+def test_the_shards_of_a_database_are_staged_in_order_as_one_run(spark, lake, parallel):
+    urls = [shard_with(spark, numbers) for numbers in ([7, 8, 9], [], [1, 1, 7])]
+    ingested = lake.ingest_sql(urls, "SELECT * FROM trials", parallel)
+    payloads = [json.loads(text) for (text,) in in_arrival_order(lake.staging, "payload")]
+    assert payloads == [{"n": n} for n in (7, 8, 9, 1, 1, 7)]
+    assert rows_of(ingested.runs, "status", "records_loaded") == [("success", 6)]
+
+
+def test_a_missing_shard_fails_the_whole_run(spark, lake):
+    with pytest.raises(IngestError):
+        lake.ingest_sql([shard_with(spark, [1]), "jdbc:derby:memory:none"], "SELECT * FROM trials")
+    assert lake.staging.records().isEmpty()
+    assert rows_of(lake.staging.runs(), "status") == [("failed",)]
+
+
+@pytest.mark.parametrize("url", [None, "", [], ["jdbc:derby:memory:none", ""]])
+def test_every_shard_needs_a_url(lake, url):
+    with pytest.raises(ValueError, match="connection URL and a query"):
+        lake.ingest_sql(url, "SELECT * FROM trials")
+
+
 def test_a_source_that_fails_halfway_stages_nothing(spark, lake):
     rows = spark.range(100).selectExpr("if(id < 99, id, raise_error('connection lost')) AS n")
     with pytest.raises(IngestError, match="connection lost"):
